@@ -1,0 +1,13 @@
+"""Filtering on a condition over many derived columns."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
+    """The same rows as `rows.where(condition)`, but filtered right here and not pushed towards the scan.
+
+    A condition such as "fails any error rule" cannot help a scan. Pushed down, it would parse each column again for
+    every mention, and Spark would derive a number of constraints from it that doubles with each column it names.
+    """
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
