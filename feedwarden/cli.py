@@ -16,7 +16,7 @@ from feedwarden.contracts import FEEDS, Contract, ContractError, load_contract
 from feedwarden.operators.routing import Limits
 from feedwarden.operators.rules import check_rules
 from feedwarden.plans.gate import ExitCode, Outcome, run_delivery
-from feedwarden.session import start_session
+from feedwarden.session import local_settings, start_session
 from feedwarden.sources.workspace import clear_workspace
 
 
@@ -35,6 +35,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--max-quarantine-rate", type=float, metavar="SHARE", help="limit on quarantined rows")
     parser.add_argument("--max-flagged-rate", type=float, metavar="SHARE", help="limit on flagged rows")
     parser.add_argument("--lint", action="store_true", help="only check the contract; no data is read")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
     arguments = parser.parse_args(argv)
     if not arguments.lint and not arguments.current:
         parser.error("give --current or --lint")
@@ -59,7 +60,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> ExitCode:
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = parse_arguments(argv)
-    spark = start_session()
+    spark = start_session(local_settings(arguments.local) if arguments.local else None)
     try:
         return run(spark, arguments)
     finally:

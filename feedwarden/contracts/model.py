@@ -114,6 +114,11 @@ class Comparison:
         optional = [self.status_field, self.group_field, self.breakdown_field]
         return list(dict.fromkeys([*self.tracked_fields, *filter(None, optional), *self.resolved_dates.values()]))
 
+    @property
+    def status_columns(self) -> list[str]:
+        """The status field, if there is one."""
+        return [self.status_field] if self.status_field else []
+
     @property
     def tracks_reopening(self) -> bool:
         return bool(self.status_field and self.resolved and self.reopened)

@@ -1,8 +1,9 @@
-"""Small building blocks for turning aggregates into long-format results."""
+"""Small building blocks for aggregates, constants and long-format results."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -25,11 +26,29 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left | right, conditions, F.lit(False))
 
 
-def lookup(key: Column, table: Mapping[Any, Any]) -> Column:
-    """The entry of a small constant table, null for an unknown key."""
-    if not table:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
+def constant(value: Any, schema: str) -> Column:
+    """A nested constant, handed to Spark in one piece instead of element by element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    return constant(list(texts), "array<string>")
+
+
+def lookup(key: Column, table: Mapping[str, str]) -> Column:
+    """The entry of a small constant table of texts, null for an unknown key."""
+    return F.try_element_at(constant(dict(table), "map<string, string>"), key)
+
+
+def constant_rows(schema: str, rows: Iterable[Iterable[Any]]) -> Column:
+    """A generator that repeats each input row beside every one of the given constant rows."""
+    names = [field.split()[0] for field in schema.split(",")]
+    return F.inline(constant([dict(zip(names, row)) for row in rows], f"array<struct<{schema}>>"))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, working the value out once however often `use` needs it, even inside a lambda."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def as_rows(schema: str, rows: Iterable[Iterable[Any]]) -> Column:

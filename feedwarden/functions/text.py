@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType
 
+from feedwarden.functions.measures import text_array, with_value
+
 DOUBLE_DIGITS = 17
 
 
@@ -35,13 +37,13 @@ def number_text(number: Column) -> Column:
     """A double in the fewest digits that identify it, with a decimal and never an exponent."""
     plain = number.cast("string")
     sign = F.when(number < 0, "-").otherwise("")
-    expanded = F.concat(sign, _with_value(_shortest_scientific(F.abs(number)), _without_exponent))
+    expanded = F.concat(sign, with_value(_shortest_scientific(F.abs(number)), _without_exponent))
     return F.when(plain.contains("E"), expanded).otherwise(plain)
 
 
 def _shortest_scientific(number: Column) -> Column:
     """The first of `1e+07`, `1.2e+07`, `1.25e+07` and so on that reads back as the number."""
-    formats = F.split(F.lit(" ".join(f"%.{decimals}e" for decimals in range(DOUBLE_DIGITS))), " ")
+    formats = text_array(f"%.{decimals}e" for decimals in range(DOUBLE_DIGITS))
     spellings = F.transform(formats, lambda pattern: F.printf(pattern, number))
     return F.get(F.filter(spellings, lambda spelling: spelling.cast("double") == number), 0)
 
@@ -54,8 +56,3 @@ def _without_exponent(scientific: Column) -> Column:
         .when(whole_digits >= F.length(digits), F.concat(F.rpad(digits, whole_digits, "0"), F.lit(".0")))
         .otherwise(F.overlay(digits, F.lit("."), whole_digits + 1, 0))
     )
-
-
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, working the value out once however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.functions.measures import text_array
 from feedwarden.sources.tables import text_table
 
 
@@ -15,7 +16,7 @@ def cells(rows: DataFrame, values: Mapping[str, Column] | Sequence[str], keep: S
     names = list(values)
     array = F.array(*(values.values() if isinstance(values, Mapping) else names))
     numbered = rows.select(*keep, F.posexplode(array).alias("_place", "value"))
-    return numbered.select(*keep, F.get(F.lit(names), "_place").cast("string").alias("column_name"), "value")
+    return numbered.select(*keep, F.get(text_array(names), "_place").alias("column_name"), "value")
 
 
 def for_every_column(findings: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from feedwarden.contracts import Comparison
 from feedwarden.functions.measures import any_of, as_rows
 from feedwarden.functions.text import text_form
-from feedwarden.operators.filtering import keep_rows
 from feedwarden.operators.matching import SIDES, is_matched, matching_counts, side_values
 from feedwarden.operators.ordering import number_rows
+from feedwarden.operators.plan_hints import keep_rows
+from feedwarden.sources.workspace import stage_counted
 
 REPORTED_TRANSITIONS = 8
 
@@ -68,7 +69,9 @@ def changes_by_status(ledger: DataFrame, field: str, status: str) -> DataFrame:
 
 def ranked(counts: DataFrame) -> DataFrame:
     """Number the rows of a table of counts in `place`: the greatest `n` first, ties by the other columns."""
-    return number_rows(counts, _most_common_first(counts), "place").withColumn("place", F.col("place").cast("int"))
+    counts, groups = stage_counted(counts, "counts")
+    placed = number_rows(counts, _most_common_first(counts), "place", row_count=groups)
+    return placed.withColumn("place", F.col("place").cast("int"))
 
 
 def top_transitions(transitions: DataFrame, k: int = REPORTED_TRANSITIONS) -> DataFrame:

@@ -9,30 +9,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.functions.measures import total
+from feedwarden.functions.measures import text_array, total
+from feedwarden.functions.text import joined_labels, labels_of
 from feedwarden.operators.cells import cells, for_every_column
 from feedwarden.operators.conform import beside_published, published
 from feedwarden.operators.matching import SIDES, both_releases, on_side, side_counts, stack
 from feedwarden.operators.ordering import exact_percentile, running_totals
 
 NULL_RATE_THRESHOLD = 0.01
+NULLS = "_nulls"
 
 # The symbol that stands for each class of characters in a value's shape.
 SHAPE_SYMBOLS = {string.digits: "9", string.ascii_uppercase: "A", string.ascii_lowercase: "a"}
 
 
+def null_rates(typed: DataFrame, contract: Contract) -> DataFrame:
+    """`(column_name, null_rate)` for each non-personal column; the rate is null if there are no rows.
+
+    Rows that went through `note_nulls` need not have kept their columns.
+    """
+    columns = contract.public_columns
+    if NULLS in typed.columns:
+        combinations = typed.groupBy(NULLS).count().union(typed.sparkSession.sql("SELECT '', 0"))
+        nulls = total("count", where=F.array_contains(labels_of(F.col(NULLS)), F.col("column_name")))
+        per_column = combinations.withColumn("column_name", F.explode(text_array(columns))).groupBy("column_name")
+        return per_column.agg(F.try_divide(nulls, F.sum("count")).alias("null_rate"))
+    counts = _filled_counts(typed, columns).select("rows", F.explode_outer("filled").alias("column_name", "filled"))
+    return counts.select("column_name", F.try_divide(F.col("rows") - F.col("filled"), "rows").alias("null_rate"))
+
+
+def note_nulls(typed: DataFrame, contract: Contract) -> DataFrame:
+    """Add one column that lists the row's null columns, which is far cheaper to store and read than all of them."""
+    return typed.withColumn(NULLS, joined_labels({name: F.isnull(name) for name in contract.public_columns}))
+
+
 def null_rate_drift(
     previous: DataFrame, current: DataFrame, contract: Contract, threshold: float = NULL_RATE_THRESHOLD
 ) -> DataFrame:
-    """Each non-personal column's share of nulls in both releases (null for an empty one), and whether it `shifted`."""
-    columns = contract.public_columns
-    counts = both_releases(_filled_counts(previous, columns), _filled_counts(current, columns), ["rows", "filled"])
-    filled = counts.select("release_name", "rows", F.explode_outer("filled").alias("column_name", "filled"))
-    rate = F.try_divide(F.col("rows") - F.col("filled"), "rows")
-    rates = filled.groupBy("column_name").agg(*(F.max(F.when(on_side(s), rate)).alias(f"null_{s}") for s in SIDES))
+    """The `null_rates` of both releases side by side, and whether each `shifted` by more than the threshold."""
+    both = both_releases(null_rates(previous, contract), null_rates(current, contract), ["column_name", "null_rate"])
+    rates = (F.max(F.when(on_side(side), F.col("null_rate"))).alias(f"null_{side}") for side in SIDES)
     change = F.col("null_current") - F.col("null_previous")
     shifted = F.coalesce(F.abs(change) > threshold, F.lit(False))
-    return rates.withColumns({"rate_change": change, "shifted": shifted})
+    return both.groupBy("column_name").agg(*rates).withColumns({"rate_change": change, "shifted": shifted})
 
 
 def null_rate_shifts(drift: DataFrame, threshold: float = NULL_RATE_THRESHOLD) -> DataFrame:
@@ -114,5 +133,5 @@ def _histograms(previous: DataFrame, current: DataFrame, columns: Sequence[str])
 
 def _filled_counts(typed: DataFrame, columns: Sequence[str], *group: str) -> DataFrame:
     """Per group, its `rows` and a map from each column to its number of `filled` values."""
-    filled = F.map_from_arrays(F.lit(list(columns)), F.array(*map(F.count, columns)))
+    filled = F.map_from_arrays(text_array(columns), F.array(*map(F.count, columns)))
     return typed.groupBy(*group).agg(F.count("*").alias("rows"), filled.alias("filled"))

@@ -7,13 +7,12 @@ copies the key has. `releases` is the sorted list of release numbers; two are co
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.functions.measures import lookup
+from feedwarden.functions.measures import constant
 from feedwarden.operators.changes import reopens
 from feedwarden.operators.matching import is_matched, match_records
 from feedwarden.operators.revisions import has_loose_key
@@ -28,7 +27,8 @@ def release_numbers(rows: DataFrame) -> list[int]:
 
 def following(release: Column, releases: Sequence[int]) -> Column:
     """The number of the release after this one; null for the last."""
-    return lookup(release, dict(pairwise(releases))).cast("int")
+    earlier, later = releases[:-1], releases[1:]
+    return F.try_element_at(F.map_from_arrays(*(constant(part, "array<int>") for part in (earlier, later))), release)
 
 
 def consecutive_ledger(typed: DataFrame, contract: Contract, releases: Sequence[int]) -> DataFrame:
@@ -36,7 +36,7 @@ def consecutive_ledger(typed: DataFrame, contract: Contract, releases: Sequence[
     release = F.col(RELEASE)
     earlier = typed.where(release.isin(*releases[:-1])).withColumn(RELEASE, following(release, releases))
     later = typed.where(release.isin(*releases[1:]))
-    return match_records(earlier, later, [RELEASE, *contract.key], contract.compare.columns)
+    return match_records(earlier, later, [RELEASE, *contract.key], contract.compare.status_columns)
 
 
 def key_timeline(typed: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
 from feedwarden.functions import csv_text
-from feedwarden.functions.measures import lookup, total
+from feedwarden.functions.measures import constant, lookup, text_array, total
 from feedwarden.operators.conform import conform
 from feedwarden.operators.matching import SIDES, both_releases, on_side
 from feedwarden.sources.archive import data_lines
@@ -133,15 +133,13 @@ def _layouts(files: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def _declared_columns(contract: Contract) -> Column:
-    return F.arrays_zip(
-        F.lit(contract.columns).alias("name"),
-        F.lit([field.header for field in contract.fields]).alias("header"),
-        F.lit(["missing_required" if field.required else "missing_optional" for field in contract.fields]),
-    ).cast("array<struct<name string, header string, if_absent string>>")
+    if_absent = {True: "missing_required", False: "missing_optional"}
+    fields = [{"name": f.name, "header": f.header, "if_absent": if_absent[f.required]} for f in contract.fields]
+    return constant(fields, "array<struct<name string, header string, if_absent string>>")
 
 
 def _unexpected(names: Column, contract: Contract) -> Column:
-    return F.array_except(names, F.lit(["", *(field.header for field in contract.fields)]))
+    return F.array_except(names, text_array(["", *(field.header for field in contract.fields)]))
 
 
 def _sighting(column_name: Column, status: Column, found: Column) -> Column:

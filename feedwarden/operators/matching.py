@@ -45,18 +45,22 @@ def side_counts(template: str = "{}_count") -> list[Column]:
 def match_records(previous: DataFrame, current: DataFrame, key: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """The ledger: the key, `<side>_count`, and `<side>_row_id` and `<side>_<carried column>` where the count is 1.
 
-    Carried columns that nothing uses later are pruned all the way down to the scan.
+    A row's carried values travel as one struct, which is much cheaper than aggregating each of them.
     """
-    values = list(dict.fromkeys(["row_id", *carry]))
-    aggregates, only_if_unique = side_counts(), {}
+    carry = list(dict.fromkeys(carry))
+    rows = both_releases(previous, current, [*key, "row_id", *carry])
+    aggregates, values = side_counts(), []
     for side in SIDES:
-        here, unique = on_side(side), F.col(f"{side}_count") == 1
-        for name in values:
-            aggregates.append(F.max(F.when(here, F.col(name))).alias(f"{side}_{name}"))
-            only_if_unique[f"{side}_{name}"] = F.when(unique, F.col(f"{side}_{name}"))
-    # Spark sorts the rows when it aggregates text; a leading hash settles nearly every comparison of that sort.
-    keys = both_releases(previous, current, [*key, *values]).groupBy(F.xxhash64(*key).alias("_hash"), *key)
-    return keys.agg(*aggregates).drop("_hash").withColumns(only_if_unique)
+        unique = F.col(f"{side}_count") == 1
+        aggregates.append(F.max(F.when(on_side(side), F.col("row_id"))).alias(f"_{side}_id"))
+        values.append(F.when(unique, F.col(f"_{side}_id")).alias(f"{side}_row_id"))
+        if carry:
+            rows = rows.withColumn(f"_{side}", F.when(on_side(side), F.struct(*carry)))
+            aggregates.append(F.first(f"_{side}", ignorenulls=True).alias(f"_{side}"))
+            values += [F.when(unique, F.col(f"_{side}.{name}")).alias(f"{side}_{name}") for name in carry]
+    # Spark sorts the rows when it aggregates structs; a leading hash settles nearly every comparison of that sort.
+    keys = rows.groupBy(F.xxhash64(*key), *key) if carry else rows.groupBy(*key)
+    return keys.agg(*aggregates).select(*key, "previous_count", "current_count", *values)
 
 
 def is_matched() -> Column:

@@ -1,4 +1,4 @@
-"""Running totals and ranks that never bring a whole group into one task."""
+"""Running totals and ranks that never bring a large group into one task."""
 
 from __future__ import annotations
 
@@ -9,16 +9,28 @@ from pyspark.sql import functions as F
 
 from feedwarden.sources.workspace import stage
 
+ONE_RANGE_ROWS = 100_000
+
 
 def running_totals(
-    rows: DataFrame, order_by: Sequence[Column | str], counts: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    counts: Sequence[str],
+    within: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add `<count>_so_far` (this row included) and `<count>_total` for each count, per `within` group.
 
     The rows are cut into ordered ranges, which are staged so that both later readers see the same cuts. Each range is
     summed on its own; only one subtotal per range is summed across ranges. `order_by` must tell all rows of a group
-    apart, and the `within` columns must not be null.
+    apart, and the `within` columns must not be null. Rows whose `row_count` is known to be small are one range.
     """
+    if row_count is not None and row_count <= ONE_RANGE_ROWS:
+        whole = Window.partitionBy(*within)
+        frames = {"so_far": whole.orderBy(*order_by), "total": whole}
+        sums = {f"{name}_{kind}": F.sum(name).over(frame) for name in counts for kind, frame in frames.items()}
+        return rows.coalesce(1).withColumns(sums)
+
     cut = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
     ranges = stage(cut, "ranges")
     group = Window.partitionBy(*within).orderBy("_range")
@@ -36,9 +48,15 @@ def running_totals(
     return ranges.join(offsets, [*within, "_range"]).withColumns(so_far).drop("_range")
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    within: Sequence[str] = (),
+    row_count: int | None = None,
+) -> DataFrame:
     """Put a column in front that counts the rows of each group from 1, without gaps, in the given order."""
-    counted = running_totals(rows.withColumn("_rows", F.lit(1)), order_by, ["_rows"], within)
+    counted = running_totals(rows.withColumn("_rows", F.lit(1)), order_by, ["_rows"], within, row_count)
     return counted.select(F.col("_rows_so_far").alias(name), *(column for column in rows.columns if column != name))
 
 

@@ -1,8 +1,10 @@
-"""Filtering on a condition over many derived columns."""
+"""Two ways of writing ordinary steps that keep Spark quick on rows with many derived columns."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MORE_THAN_ALL_PARTITIONS = 2**31 - 1
+
 
 def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
     """The same rows as `rows.where(condition)`, but filtered right here and not pushed towards the scan.
@@ -11,3 +13,12 @@ def keep_rows(rows: DataFrame, condition: Column) -> DataFrame:
     every mention, and Spark would derive a number of constraints from it that doubles with each column it names.
     """
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
+def compiled_apart(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, with a break in the generated code after them.
+
+    Otherwise a sort or an aggregate that follows takes typing and all rules into its own loop, which the JVM then
+    runs less than half as fast.
+    """
+    return rows.coalesce(MORE_THAN_ALL_PARTITIONS)

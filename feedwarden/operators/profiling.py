@@ -13,7 +13,7 @@ from feedwarden.functions.measures import any_of
 from feedwarden.functions.text import number_text
 from feedwarden.operators.cells import cells, for_every_column
 from feedwarden.operators.conform import typed_value
-from feedwarden.operators.filtering import keep_rows
+from feedwarden.operators.plan_hints import keep_rows
 
 # The types to propose for a new column, narrowest first.
 DRAFT_TYPES = ("boolean", "date", "integer", "number")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedwarden.contracts import Contract
 from feedwarden.contracts.model import VERDICT_COLUMNS
 from feedwarden.functions.measures import any_of, as_rows, share
-from feedwarden.operators.filtering import keep_rows
+from feedwarden.operators.plan_hints import compiled_apart, keep_rows
 from feedwarden.operators.rules import failed_rules, fails, flag_name
 
 CLEAN, QUARANTINE = "clean", "quarantine"
@@ -36,16 +36,15 @@ class Limits:
 def row_status(checked: DataFrame, contract: Contract) -> DataFrame:
     """Add each row's verdict. `flagged` means clean but with a warning; info rules leave no mark."""
     has_error, has_warning = (any_of(map(fails, contract.rules_of(severity))) for severity in ("error", "warning"))
-    return checked.withColumns(
-        {
-            "has_error": has_error,
-            "has_warning": has_warning,
-            "destination": F.when(has_error, QUARANTINE).otherwise(CLEAN),
-            "flagged": has_warning & ~has_error,
-            "error_rules": F.when(has_error, failed_rules(contract, "error")),
-            "warning_rules": F.when(has_warning, failed_rules(contract, "warning")),
-        }
-    )
+    status = {
+        "has_error": has_error,
+        "has_warning": has_warning,
+        "destination": F.when(has_error, QUARANTINE).otherwise(CLEAN),
+        "flagged": has_warning & ~has_error,
+        "error_rules": F.when(has_error, failed_rules(contract, "error")),
+        "warning_rules": F.when(has_warning, failed_rules(contract, "warning")),
+    }
+    return compiled_apart(checked.withColumns(status))
 
 
 def verdict(has_error: Column, has_warning: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedwarden.contracts import Contract
 from feedwarden.functions.measures import total
 from feedwarden.functions.text import labels_of
-from feedwarden.operators.filtering import keep_rows
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, match_records, on_side
+from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.routing import row_status, verdict
 from feedwarden.operators.rules import apply_rules, check_release, failed_rules, rule_summary
 from feedwarden.sources.tables import text_table

@@ -1,4 +1,4 @@
-"""Evaluating a contract's rules: all of them in one projection, and all their counts in one aggregate."""
+"""Evaluating a contract's rules: all of them in one projection, and all their counts in one pass."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from functools import lru_cache
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from feedwarden.contracts import Contract, ContractError, Rule
 from feedwarden.contracts.model import DERIVED_COLUMNS
-from feedwarden.functions.measures import as_rows, share
-from feedwarden.functions.text import label_list, number_text
+from feedwarden.functions.measures import as_rows, constant_rows, lookup, share, text_array, total
+from feedwarden.functions.text import label_list, labels_of, number_text
 from feedwarden.operators.keys import add_key_count, add_snapshot_key
+from feedwarden.operators.plan_hints import compiled_apart
 from feedwarden.operators.skew import ROW_IDENTITY
 
 MASK = "<personal>"
@@ -74,40 +74,59 @@ def check_release(
 
 def rule_failures(checked: DataFrame, contract: Contract) -> DataFrame:
     """`(row_id, rule_id, severity)` for every rule that a row fails, info rules included."""
-    outcomes = ((rule.id, rule.severity, fails(rule)) for rule in contract.rules)
-    every_rule = checked.select("row_id", as_rows("rule_id string, severity string, failed boolean", outcomes))
-    return every_rule.where("failed").drop("failed")
+    failures = checked.select("row_id", F.explode(F.split(failed_rules(contract), ",")).alias("rule_id"))
+    severity = lookup(F.col("rule_id"), {rule.id: rule.severity for rule in contract.rules})
+    return failures.withColumn("severity", severity)
 
 
-def rule_summary(
-    checked: DataFrame, contract: Contract, within: Sequence[str] = (), examples: bool = False
-) -> DataFrame:
-    """One row per rule with the number and share of rows that fail it.
+def rule_summary(checked: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, also without failures: the number and share of rows that fail it, and the first of them.
+
+    Rows fail few different combinations of rules, so the pass over them only counts those.
+    """
+    rows = compiled_apart(checked.select(*within, "row_id", failed_rules(contract).alias("ids")))
+    combinations = rows.groupBy(*within, "ids").agg(F.count("*").alias("n"), F.min("row_id").alias("first"))
+    if not within:
+        combinations = combinations.union(checked.sparkSession.sql("SELECT NULL, 0, NULL"))
+    rules = constant_rows(
+        "rule_id string, check_kind string, severity string, description string",
+        [(rule.id, rule.check, rule.severity, rule.description) for rule in contract.rules],
+    )
+    failing = F.array_contains(labels_of(F.col("ids")), F.col("rule_id"))
+    per_rule = combinations.select("*", rules).groupBy(*within, "rule_id", "check_kind", "severity", "description")
+    return per_rule.agg(
+        total("n", where=failing).alias("failed"),
+        F.sum("n").alias("row_count"),
+        share(total("n", where=failing), F.sum("n")).alias("fail_rate"),
+        F.min(F.when(failing, F.col("first"))).alias("first_row_id"),
+    )
 
-    With `examples`, the same pass also finds each rule's first failing row (`row_id`) and spells out its values in
-    the rule's columns (`example`). Personal values are masked.
+
+def rule_examples(summary: DataFrame, rows: DataFrame, contract: Contract) -> DataFrame:
+    """Add to a release's `rule_summary` an `example`: the first failing row's values in the rule's columns.
+
+    Only those rows are looked up in `rows`, by a filter that reaches the scan. Personal values are masked.
     """
-    schema = "rule_id string, check_kind string, severity string, description string, failed bigint"
-    measures = [F.count("*").alias("row_count")]
-    rows = []
-    for place, rule in enumerate(contract.rules):
-        measures.append(F.count_if(fails(rule)).alias(f"_failed_{place}"))
-        rows.append([rule.id, rule.check, rule.severity, rule.description, F.col(f"_failed_{place}")])
-        if examples:
-            public = [name for name in _shown(rule) if name != "row_id" and name not in contract.personal_columns]
-            measures.append(F.min(F.when(fails(rule), F.struct("row_id", *public))).alias(f"_first_{place}"))
-            first = F.col(f"_first_{place}")
-            rows[-1] += [first["row_id"], _example_cells(first, rule, contract, checked.schema)]
-    if examples:
-        schema += ", row_id bigint, example array<struct<name string, text string, number double>>"
-    summary = checked.groupBy(*within).agg(*measures).select(*within, as_rows(schema, rows), "row_count")
-    summary = summary.withColumn("fail_rate", share(F.col("failed"), F.col("row_count")))
-    return summary.withColumn("example", _example_text(F.col("example"))) if examples else summary
-
-
-def rule_examples(checked: DataFrame, contract: Contract) -> DataFrame:
-    """`(rule_id, row_id, example)`: the failing row with the lowest id, so that reruns show the same one."""
-    return rule_summary(checked, contract, examples=True).select("rule_id", "row_id", "example")
+    per_rule = summary.toArrow()
+    ids = sorted(set(per_rule["first_row_id"].drop_null().to_pylist()))
+    shown = {rule.id: [name for name in rule.columns if name != "snapshot_key"] for rule in contract.rules}
+    names = sorted({name for columns in shown.values() for name in columns} - set(contract.personal_columns))
+    numbers = [name for name, kind in rows.select(*names).dtypes if kind == "double"]
+    others = [name for name in names if name not in numbers]
+    texts = F.concat(
+        F.transform(F.array(*numbers).cast("array<double>"), number_text),
+        F.array(*(F.col(name).cast("string") for name in others), *(F.lit(MASK) for _ in contract.personal_columns)),
+    )
+    values = F.map_from_arrays(text_array([*numbers, *others, *contract.personal_columns]), texts)
+    examples = rows.where(F.col("row_id").isin(ids)).select(F.col("row_id").alias("first_row_id"), values.alias("_row"))
+
+    def spell(name: Column) -> Column:
+        return F.concat_ws("=", name, F.coalesce(F.col("_row")[name], F.lit("missing")))
+
+    columns = lookup(F.col("rule_id"), {rule: ",".join(names) for rule, names in shown.items() if names})
+    example = F.when(F.isnotnull("_row"), F.array_join(F.transform(F.split(columns, ","), spell), "; "))
+    with_rows = rows.sparkSession.createDataFrame(per_rule).join(examples, "first_row_id", "left")
+    return with_rows.select(*summary.columns, example.alias("example"))
 
 
 def outside_allowed_values(typed: DataFrame, contract: Contract) -> DataFrame:
@@ -134,30 +153,3 @@ def _failure_sql(contract: Contract, rule: Rule) -> str:
 
 def _with_flags(keyed: DataFrame, contract: Contract) -> DataFrame:
     return keyed.withColumns({flag_name(rule): F.expr(_failure_sql(contract, rule)) for rule in contract.rules})
-
-
-def _shown(rule: Rule) -> list[str]:
-    return [name for name in dict.fromkeys(rule.columns) if name != "snapshot_key"]
-
-
-def _example_cells(row: Column, rule: Rule, contract: Contract, schema: StructType) -> Column:
-    """The values to show, in one shape for all rules so that a single expression can spell them out."""
-
-    def cell(name: str) -> Column:
-        text, number = F.lit(None), F.lit(None)
-        if name in contract.personal_columns:
-            text = F.lit(MASK)
-        elif isinstance(schema[name].dataType, DoubleType):
-            number = row[name]
-        else:
-            text = row[name]
-        return F.struct(F.lit(name), text, number).cast("struct<name string, text string, number double>")
-
-    return F.when(row.isNotNull(), F.array(*map(cell, _shown(rule)))) if _shown(rule) else F.lit(None)
-
-
-def _example_text(cells: Column) -> Column:
-    def spell(cell: Column) -> Column:
-        return F.concat_ws("=", cell["name"], F.coalesce(cell["text"], number_text(cell["number"]), F.lit("missing")))
-
-    return F.array_join(F.transform(cells, spell), "; ")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.functions.measures import total
+from feedwarden.functions.measures import text_array, total
 from feedwarden.functions.text import label_list
 from feedwarden.operators.changes import is_reopened
 from feedwarden.operators.matching import is_new, match_records
@@ -23,9 +23,9 @@ def reporter_scorecard(previous: DataFrame, current: DataFrame, contract: Contra
     failures = F.array(*(F.count_if(fails(rule)) for rule in rules)).alias("_failures")
     verdicts = judged.groupBy(reporter).agg(*verdict_counts(), failures)
     most = F.array_max("_failures")
-    top_rule = F.get(F.lit([rule.id for rule in rules]), (F.array_position("_failures", most) - 1).cast("int"))
+    top_rule = F.get(text_array(rule.id for rule in rules), (F.array_position("_failures", most) - 1).cast("int"))
 
-    ledger = match_records(previous, current, contract.key, [reporter, *contract.compare.columns])
+    ledger = match_records(previous, current, contract.key, [reporter, *contract.compare.status_columns])
     movements = ledger.groupBy(F.coalesce(f"current_{reporter}", F.lit("")).alias(reporter)).agg(
         F.count_if(is_new()).alias("new_rows"), F.count_if(is_reopened(contract.compare)).alias("reopened")
     )

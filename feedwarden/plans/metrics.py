@@ -20,12 +20,13 @@ from feedwarden.functions.text import text_form
 from feedwarden.operators import changes
 from feedwarden.operators.conform import sum_fixes
 from feedwarden.operators.drift import null_rate_drift
-from feedwarden.operators.filtering import keep_rows
 from feedwarden.operators.layout import layout_findings, release_summary
 from feedwarden.operators.matching import is_matched, match_records, matching_counts, new_by_group
+from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.revisions import probable_revisions, revision_summary
 from feedwarden.operators.routing import route, split_summary
-from feedwarden.operators.rules import check_release, rule_summary
+from feedwarden.operators.rules import check_release, rule_examples, rule_summary
+from feedwarden.sources.tables import empty_table
 from feedwarden.sources.workspace import stage
 
 METRIC_SCHEMA = "section string, subject string, metric string, amount double, detail string"
@@ -47,14 +48,13 @@ def quality_metrics(previous: DataFrame, current: DataFrame, contract: Contract)
     checked = check_release(current, contract)
     differences = stage(differences_between(previous, current, contract), "differences")
     parts = [
-        size_metrics(release_summary(previous, contract), "previous"),
-        size_metrics(release_summary(current, contract), "current"),
-        fix_metrics(previous, "previous"),
-        fix_metrics(current, "current"),
+        value_metrics(previous, contract, "previous"),
+        value_metrics(current, contract, "current"),
         rule_metrics(checked, contract),
         split_metrics(route(checked, contract)),
         null_rate_metrics(previous, current, contract),
-        *comparison_metrics(differences, contract, current.count()).values(),
+        change_metrics(differences, contract, current.count()),
+        revision_metrics(differences, contract),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -66,19 +66,18 @@ def file_metrics(headers: DataFrame, contract: Contract, side: str) -> DataFrame
     return _metrics(headers, [size]).union(_metrics(layout_findings(headers, contract), [finding]))
 
 
-def size_metrics(summary: DataFrame, side: str) -> DataFrame:
-    return _metrics(summary, [("rows", "all", side, F.col("row_count")), ("as_of", "all", side, None, F.col("as_of"))])
-
-
-def fix_metrics(noted: DataFrame, side: str) -> DataFrame:
-    return _metrics(sum_fixes(noted), [(f"fixes_{side}", F.col("column_name"), F.col("kind"), F.col("n"))])
+def value_metrics(noted: DataFrame, contract: Contract, side: str) -> DataFrame:
+    """A release's number of rows, its date, and the repairs that its values needed."""
+    size = [("rows", "all", side, F.col("row_count")), ("as_of", "all", side, None, F.col("as_of"))]
+    fix = (f"fixes_{side}", F.col("column_name"), F.col("kind"), F.col("n"))
+    return _metrics(release_summary(noted, contract), size).union(_metrics(sum_fixes(noted), [fix]))
 
 
 def rule_metrics(checked: DataFrame, contract: Contract) -> DataFrame:
     rule = F.col("rule_id")
     figures = [("rule", rule, name, F.col(name)) for name in ("failed", "fail_rate")]
-    example = ("example", rule, "row_id", F.col("row_id"), F.col("example"))
-    return _metrics(rule_summary(checked, contract, examples=True), [*figures, example])
+    example = ("example", rule, "row_id", F.col("first_row_id"), F.col("example"))
+    return _metrics(rule_examples(rule_summary(checked, contract), checked, contract), [*figures, example])
 
 
 def split_metrics(routed: DataFrame) -> DataFrame:
@@ -99,24 +98,28 @@ def differences_between(previous: DataFrame, current: DataFrame, contract: Contr
     return keep_rows(ledger, ~is_matched() | changes.differs(*compared))
 
 
-def comparison_metrics(differences: DataFrame, contract: Contract, current_rows: int) -> dict[str, DataFrame]:
-    """The comparisons that the contract asks for, by name, from the stored result of `differences_between`."""
+def change_metrics(differences: DataFrame, contract: Contract, current_rows: int) -> DataFrame:
+    """The comparisons that the contract asks for, from the stored result of `differences_between`."""
     compare = contract.compare
-    parts = {"matching": _matching_metrics(differences, contract, current_rows)}
+    parts = [_matching_metrics(differences, contract, current_rows)]
     if compare.group_field:
         groups = _as_text(new_by_group(differences, compare.group_field))
-        parts["new_by_group"] = _metrics(groups, [("new_by_group", F.col(compare.group_field), "n", F.col("n"))])
+        parts.append(_metrics(groups, [("new_by_group", F.col(compare.group_field), "n", F.col("n"))]))
     if compare.status_field:
         moves = _as_text(changes.status_transitions(differences, compare.status_field))
-        parts["transition"] = _metrics(moves, [("transition", *map(F.col, moves.columns))])
+        parts.append(_metrics(moves, [("transition", *map(F.col, moves.columns))]))
     if compare.status_field and compare.breakdown_field:
         statuses = _as_text(changes.changes_by_status(differences, compare.breakdown_field, compare.status_field))
-        parts["changes_by_status"] = _metrics(statuses, [("changes_by_status", F.col("status_now"), "n", F.col("n"))])
-    if contract.revisable_key:
-        fields = revision_summary(probable_revisions(differences, contract), contract)
-        figures = [("revisions", "all", "n", F.col("records")), ("revised", F.col("field_name"), "n", F.col("n"))]
-        parts["revisions"] = _metrics(fields, figures).distinct()
-    return parts
+        parts.append(_metrics(statuses, [("changes_by_status", F.col("status_now"), "n", F.col("n"))]))
+    return reduce(DataFrame.union, parts)
+
+
+def revision_metrics(differences: DataFrame, contract: Contract) -> DataFrame:
+    if not contract.revisable_key:
+        return empty_table(differences.sparkSession, METRIC_SCHEMA)
+    fields = revision_summary(probable_revisions(differences, contract), contract)
+    figures = [("revisions", "all", "n", F.col("records")), ("revised", F.col("field_name"), "n", F.col("n"))]
+    return _metrics(fields, figures).distinct()
 
 
 def _matching_metrics(differences: DataFrame, contract: Contract, current_rows: int) -> DataFrame:

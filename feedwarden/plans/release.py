@@ -7,16 +7,17 @@ number of rules, columns or files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
 from feedwarden.operators.conform import FIXES, conform_noting_fixes
-from feedwarden.operators.layout import missing_required, release_summary
+from feedwarden.operators.drift import NULLS, note_nulls
+from feedwarden.operators.layout import missing_required
 from feedwarden.operators.routing import route
 from feedwarden.operators.rules import apply_rules, check_release, check_rules
 from feedwarden.plans import metrics
@@ -69,7 +70,8 @@ def validate_release(
         steps = {"rows": partial(run.publish_rows, typed["current"])}
         if previous is not None:
             steps["comparison"] = partial(run.compare, typed["previous"], typed["current"])
-        rows = run_together(spark, steps | {"description": partial(run.describe, files, typed)})["rows"]
+        steps |= {side: partial(run.describe, side, files[side], typed[side]) for side in files}
+        rows = run_together(spark, steps)["rows"]
         figures = run.read_metrics()
         report = quality_report(figures, contract)
         tables.storage.write_text(f"{version.path}/{REPORT_FILE}", strict_json(report))
@@ -97,56 +99,54 @@ class _Run:
     folder: str
 
     def ingest(self, side: str, release: CsvRelease) -> DataFrame:
-        """The typed rows of a release, with `row_id` and their noted repairs."""
+        """The typed rows of a release, with `row_id` and their noted repairs and nulls."""
         raw = release.scan([field.header for field in self.contract.fields])
-        typed = conform_noting_fixes(raw, self.contract, keep=POSITION_COLUMNS)
-        kept = typed.select(*POSITION_COLUMNS, *self._needed_columns(side), FIXES)
+        typed = note_nulls(conform_noting_fixes(raw, self.contract, keep=POSITION_COLUMNS), self.contract)
+        kept = typed.select(*POSITION_COLUMNS, *self._needed_columns(side), FIXES, NULLS)
         rows = assign_row_ids(write_table(kept, f"{self.scratch}/{side}"))
         return rows.withColumnRenamed("_row_id", "row_id").drop("_file_name", "_line_no")
 
     def publish_rows(self, current: DataFrame) -> DataFrame:
         contract = self.contract
         unread = {name: F.lit(None) for name in contract.columns if name not in current.columns}
-        checked = check_release(current.drop(FIXES).withColumns(unread), contract, wide=True)
+        checked = check_release(current.drop(FIXES, NULLS).withColumns(unread), contract, wide=True)
         rows = write_split(route(checked, contract), f"{self.folder}/rows")
         # The written rows already have their key counts, so counting failures there saves joining those on again.
         if not contract.rules_reading(*contract.personal_columns):
             checked = apply_rules(rows, contract)
-        self._write({"rules": metrics.rule_metrics(checked, contract), "split": metrics.split_metrics(rows)})
+        self._write(
+            rules=partial(metrics.rule_metrics, checked, contract),
+            split=partial(metrics.split_metrics, rows),
+        )
         return rows
 
     def compare(self, previous: DataFrame, current: DataFrame) -> None:
-        differences = metrics.differences_between(previous, current, self.contract)
-        stored = write_table(differences, f"{self.scratch}/differences")
-        self._write(metrics.comparison_metrics(stored, self.contract, current.count()))
-
-    def describe(self, files: Mapping[str, CsvRelease], typed: Mapping[str, DataFrame]) -> None:
-        parts = {}
-        for side, rows in typed.items():
-            parts[f"files_{side}"] = metrics.file_metrics(files[side].headers, self.contract, side)
-            parts[f"size_{side}"] = metrics.size_metrics(release_summary(rows, self.contract), side)
-            parts[f"fixes_{side}"] = metrics.fix_metrics(rows, side)
-        if "previous" in typed:
-            parts["null_rates"] = metrics.null_rate_metrics(typed["previous"], typed["current"], self.contract)
-        self._write(parts)
+        contract = self.contract
+        differences = write_table(metrics.differences_between(previous, current, contract), f"{self.scratch}/differing")
+        self._write(
+            changes=lambda: metrics.change_metrics(differences, contract, current.count()),
+            revisions=partial(metrics.revision_metrics, differences, contract),
+            null_rates=partial(metrics.null_rate_metrics, previous, current, contract),
+        )
+
+    def describe(self, side: str, release: CsvRelease, typed: DataFrame) -> None:
+        files = metrics.file_metrics(release.headers, self.contract, side)
+        self._write(**{side: lambda: files.union(metrics.value_metrics(typed, self.contract, side))})
 
     def read_metrics(self) -> DataFrame:
         reader = self.spark.read.schema(metrics.METRIC_SCHEMA)
         return reader.json(literal_pattern(f"{self.folder}/metrics"), recursiveFileLookup=True, mode="FAILFAST")
 
-    def _write(self, parts: Mapping[str, DataFrame]) -> None:
+    def _write(self, **parts: Callable[[], DataFrame]) -> None:
         def write(name: str) -> None:
-            parts[name].write.json(f"{self.folder}/metrics/{name}", ignoreNullFields=False)
+            parts[name]().write.json(f"{self.folder}/metrics/{name}", ignoreNullFields=False)
 
         run_together(self.spark, {name: partial(write, name) for name in parts})
 
-    def _needed_columns(self, side: str) -> list[Column | str]:
+    def _needed_columns(self, side: str) -> list[str]:
         """Personal values are stored only if a rule reads them, and earlier values only if they are compared."""
         contract = self.contract
         if side == "current":
             return [field.name for field in contract.fields if not field.pii or contract.rules_reading(field.name)]
         compared = {*contract.key, *contract.compare.columns, contract.as_of}
-        return [
-            name if name in compared else F.when(F.isnotnull(name), True).alias(name)
-            for name in contract.public_columns
-        ]
+        return [name for name in contract.public_columns if name in compared]

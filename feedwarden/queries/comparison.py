@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.contracts import LOANS, RETAIL
+from feedwarden.contracts import LOANS, RETAIL, Contract
 from feedwarden.operators import changes, keys, matching, revisions
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
@@ -70,7 +70,7 @@ _LOAN_IN_BRIEF = (*LOANS.key, "loan_status")
 
 def removed_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans of the previous release that have no partner in the current one."""
-    return matching.removed_records(inputs.ledger(spark, folder, "loans"), _LOAN_IN_BRIEF)
+    return matching.removed_records(inputs.ledger(spark, folder, "loans", ["loan_status"]), _LOAN_IN_BRIEF)
 
 
 REMOVED_LOANS_SQL = f"WITH {_LOANS_SQL} SELECT row_id, {sql.listed(_LOAN_IN_BRIEF)} FROM removed"
@@ -78,7 +78,7 @@ REMOVED_LOANS_SQL = f"WITH {_LOANS_SQL} SELECT row_id, {sql.listed(_LOAN_IN_BRIE
 
 def new_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loans of the current release that have no partner in the previous one."""
-    return matching.new_records(inputs.ledger(spark, folder, "loans"), _LOAN_IN_BRIEF)
+    return matching.new_records(inputs.ledger(spark, folder, "loans", ["loan_status"]), _LOAN_IN_BRIEF)
 
 
 NEW_LOANS_SQL = f"WITH {_LOANS_SQL} SELECT row_id, {sql.listed(_LOAN_IN_BRIEF)} FROM added"
@@ -146,7 +146,7 @@ AMBIGUOUS_KEYS_SQL = sql.each_feed(
 
 def new_by_fiscal_year(spark: SparkSession, folder: str) -> DataFrame:
     """New loans per fiscal year of approval, which separates fresh approvals from old loans that appear late."""
-    return matching.new_by_group(inputs.ledger(spark, folder, "loans"), LOANS.compare.group_field)
+    return matching.new_by_group(inputs.ledger(spark, folder, "loans", ["approval_fy"]), "approval_fy")
 
 
 NEW_BY_FISCAL_YEAR_SQL = f"""
@@ -155,7 +155,7 @@ NEW_BY_FISCAL_YEAR_SQL = f"""
 
 def new_lines_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """New invoice lines per country."""
-    return matching.new_by_group(inputs.ledger(spark, folder, "retail"), "country")
+    return matching.new_by_group(inputs.ledger(spark, folder, "retail", ["country"]), "country")
 
 
 NEW_LINES_BY_COUNTRY_SQL = f"""
@@ -164,11 +164,12 @@ NEW_LINES_BY_COUNTRY_SQL = f"""
 
 def changed_fields(spark: SparkSession, folder: str) -> DataFrame:
     """For each tracked field, the number of matched records in which it changed."""
-    return inputs.per_feed(
-        lambda feed, contract: changes.changed_fields(
-            inputs.ledger(spark, folder, feed), contract.compare.tracked_fields
-        )
-    )
+
+    def count_changes(feed: str, contract: Contract) -> DataFrame:
+        tracked = contract.compare.tracked_fields
+        return changes.changed_fields(inputs.ledger(spark, folder, feed, tracked), tracked)
+
+    return inputs.per_feed(count_changes)
 
 
 CHANGED_FIELDS_SQL = sql.each_feed(
@@ -182,7 +183,7 @@ CHANGED_FIELDS_SQL = sql.each_feed(
 
 def field_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each change to a tracked field of a matched loan, with its old and new value."""
-    return changes.field_change_log(inputs.ledger(spark, folder, "loans"), LOANS.compare)
+    return changes.field_change_log(inputs.ledger(spark, folder, "loans", LOANS.compare.tracked_fields), LOANS.compare)
 
 
 FIELD_CHANGE_LOG_SQL = f"WITH {_LOANS_SQL} " + sql.union(
@@ -195,7 +196,7 @@ FIELD_CHANGE_LOG_SQL = f"WITH {_LOANS_SQL} " + sql.union(
 
 
 def _transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.status_transitions(inputs.ledger(spark, folder, "loans"), LOANS.compare.status_field)
+    return changes.status_transitions(inputs.ledger(spark, folder, "loans", ["loan_status"]), "loan_status")
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,10 +223,14 @@ def top_transitions(spark: SparkSession, folder: str) -> DataFrame:
 TOP_TRANSITIONS_SQL = f"SELECT previous_status, current_status, n FROM ({STATUS_TRANSITIONS_SQL}) WHERE in_report"
 
 
+def _changes_by_status(spark: SparkSession, folder: str, field: str) -> DataFrame:
+    ledger = inputs.ledger(spark, folder, "loans", [field, "loan_status"])
+    return changes.changes_by_status(ledger, field, "loan_status")
+
+
 def term_changes_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """The current statuses of the loans whose term was rewritten, ranked."""
-    compare, ledger = LOANS.compare, inputs.ledger(spark, folder, "loans")
-    return changes.ranked(changes.changes_by_status(ledger, compare.breakdown_field, compare.status_field))
+    return changes.ranked(_changes_by_status(spark, folder, "term_months"))
 
 
 TERM_CHANGES_BY_STATUS_SQL = f"""
@@ -237,7 +242,7 @@ TERM_CHANGES_BY_STATUS_SQL = f"""
 
 def industry_changes_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """The current statuses of the loans whose industry code was changed."""
-    return changes.changes_by_status(inputs.ledger(spark, folder, "loans"), "naics_code", LOANS.compare.status_field)
+    return _changes_by_status(spark, folder, "naics_code")
 
 
 INDUSTRY_CHANGES_BY_STATUS_SQL = f"""
@@ -247,7 +252,7 @@ INDUSTRY_CHANGES_BY_STATUS_SQL = f"""
 
 def reopened_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The resolved loans that are active again, to raise with the publisher."""
-    ledger = inputs.ledger(spark, folder, "loans", carry=["lender_id"])
+    ledger = inputs.ledger(spark, folder, "loans", ["lender_id", "loan_status", *LOANS.compare.resolved_dates.values()])
     return changes.reopened_records(ledger, LOANS.compare, ["lender_id", "approval_date", "gross_approval"])
 
 
@@ -262,7 +267,7 @@ REOPENED_LOANS_SQL = f"""
 
 def reopened_count(spark: SparkSession, folder: str) -> DataFrame:
     """Just the number of reopened loans."""
-    return changes.resolved_reopened(inputs.ledger(spark, folder, "loans"), LOANS.compare)
+    return changes.resolved_reopened(inputs.ledger(spark, folder, "loans", ["loan_status"]), LOANS.compare)
 
 
 REOPENED_COUNT_SQL = f"SELECT count(*) AS n FROM ({REOPENED_LOANS_SQL})"
@@ -289,7 +294,7 @@ REVISION_SUMMARY_SQL = f"WITH {_LOANS_SQL} " + sql.union(
 
 def unexplained_removals(spark: SparkSession, folder: str) -> DataFrame:
     """The loans that left the feed with no probable revision to account for them."""
-    ledger = inputs.ledger(spark, folder, "loans", carry=["lender_id"])
+    ledger = inputs.ledger(spark, folder, "loans", ["lender_id", "loan_status"])
     columns = ["lender_id", "approval_date", "gross_approval", "loan_status"]
     return revisions.unexplained_removals(ledger, LOANS, columns)
 
@@ -304,7 +309,8 @@ UNEXPLAINED_REMOVALS_SQL = f"""
 
 def retail_overlap_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, where the two retail releases overlap and whether they agree there."""
-    days = changes.overlap_by(inputs.ledger(spark, folder, "retail"), "invoice_ts", RETAIL.compare.tracked_fields)
+    tracked = RETAIL.compare.tracked_fields
+    days = changes.overlap_by(inputs.ledger(spark, folder, "retail", tracked), "invoice_ts", tracked)
     return days.withColumnRenamed("invoice_ts", "invoice_day")
 
 

@@ -12,7 +12,6 @@ from feedwarden.queries import sql_parts as sql
 from feedwarden.sources import manifest
 from feedwarden.sources.archive import with_header_line
 from feedwarden.sources.csv_release import read_release
-from feedwarden.sources.tables import read_table
 
 
 def _files(spark: SparkSession, folder: str, feed: str | None = None, *tags: str) -> DataFrame:
@@ -21,7 +20,7 @@ def _files(spark: SparkSession, folder: str, feed: str | None = None, *tags: str
 
 def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Hash the files as they lie in the landing folder: which were changed, never came or were never announced."""
-    listed = read_table(spark, folder, "feed_manifest")
+    listed = inputs.table(spark, folder, "feed_manifest")
     return manifest.verify_manifest(spark, inputs.landed(spark, folder).pattern(), listed)
 
 

@@ -13,8 +13,9 @@ from feedwarden.operators.history import RELEASE
 from feedwarden.operators.matching import SIDES, match_records, stack
 from feedwarden.operators.routing import Limits
 from feedwarden.operators.rules import check_release
+from feedwarden.session import suit_to_wide_rows
 from feedwarden.sources.archive import LandingFolder, land_files
-from feedwarden.sources.tables import read_table
+from feedwarden.sources.tables import read_table, spread_if_small
 from feedwarden.sources.workspace import workspace_path
 
 # The shares of quarantined and flagged rows up to which a release of either feed may be used.
@@ -24,8 +25,17 @@ LIMITS = Limits(max_quarantine_rate=0.001, max_flagged_rate=0.05)
 FULL_DELIVERIES = {"loans": ("2026q1", "2026q2"), "retail": ("2024", "2025")}
 
 
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    suit_to_wide_rows(spark)
+    return read_table(spark, folder, name)
+
+
+def table_to_type(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spread_if_small(table(spark, folder, name), by="row_id")
+
+
 def raw(spark: SparkSession, folder: str, feed: str, side: str = "current") -> DataFrame:
-    return read_table(spark, folder, f"{feed}_{side}")
+    return table_to_type(spark, folder, f"{feed}_{side}")
 
 
 def typed(spark: SparkSession, folder: str, feed: str, side: str = "current") -> DataFrame:
@@ -45,12 +55,11 @@ def typed_pair(spark: SparkSession, folder: str, feed: str) -> list[DataFrame]:
 
 
 def ledger(spark: SparkSession, folder: str, feed: str, carry: Sequence[str] = ()) -> DataFrame:
-    contract = FEEDS[feed]
-    return match_records(*typed_pair(spark, folder, feed), contract.key, [*contract.compare.columns, *carry])
+    return match_records(*typed_pair(spark, folder, feed), FEEDS[feed].key, carry)
 
 
 def raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "loan_history")
+    return table_to_type(spark, folder, "loan_history")
 
 
 def typed_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +68,7 @@ def typed_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive(spark: SparkSession, folder: str, feed: str | None = None, tags: Sequence[str] = ()) -> DataFrame:
     """The archived files: all of them, those of one feed, or those of some of its deliveries."""
-    files = read_table(spark, folder, "feed_files")
+    files = table(spark, folder, "feed_files")
     if feed is not None:
         files = files.where(F.col("feed") == feed)
     return files.where(F.col("release_tag").isin(*tags)) if tags else files

@@ -12,13 +12,12 @@ from feedwarden.learning.matcher import PAIR, RecordMatcher, evaluate, link_revi
 from feedwarden.learning.oddities import Habits
 from feedwarden.learning.range_limits import RangeLimits
 from feedwarden.learning.rates import RateModel
-from feedwarden.operators.filtering import keep_rows
 from feedwarden.operators.matching import new_records
+from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.routing import row_status
 from feedwarden.operators.rules import apply_rules
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
-from feedwarden.sources.tables import read_table
 from feedwarden.sources.versions import VersionedFolder
 from feedwarden.sources.workspace import stage, workspace_path
 
@@ -77,7 +76,7 @@ LEARN_RANGE_LIMITS_SQL = f"WITH {sql.compared_feed('loans')} " + sql.union(
 
 
 def _labelled_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    verdicts = read_table(spark, folder, "match_reviews")
+    verdicts = inputs.table(spark, folder, "match_reviews")
     return stage(with_evidence(verdicts, *inputs.typed_pair(spark, folder, "loans"), LOANS.public_columns), "evidence")
 
 

@@ -48,7 +48,8 @@ RETAIL_RULE_FLAGS_SQL = f"""
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails in the current release of each feed."""
-    return inputs.per_feed(lambda feed, contract: rules.rule_summary(inputs.checked(spark, folder, feed), contract))
+    summary = inputs.per_feed(lambda feed, contract: rules.rule_summary(inputs.checked(spark, folder, feed), contract))
+    return summary.drop("first_row_id")
 
 
 RULE_SUMMARY_SQL = sql.each_feed(
@@ -62,7 +63,13 @@ RULE_SUMMARY_SQL = sql.each_feed(
 
 def rule_examples(spark: SparkSession, folder: str) -> DataFrame:
     """For each rule the first failing row and its offending values."""
-    return inputs.per_feed(lambda feed, contract: rules.rule_examples(inputs.checked(spark, folder, feed), contract))
+
+    def examples(feed: str, contract: Contract) -> DataFrame:
+        typed = inputs.typed(spark, folder, feed)
+        summary = rules.rule_summary(rules.check_release(typed, contract), contract)
+        return rules.rule_examples(summary, typed, contract).select("rule_id", "first_row_id", "example")
+
+    return inputs.per_feed(examples).withColumnRenamed("first_row_id", "row_id")
 
 
 def _rule_examples_sql(feed: str, contract: Contract) -> str:

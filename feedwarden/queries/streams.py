@@ -9,7 +9,6 @@ from feedwarden.contracts import LOANS, RETAIL
 from feedwarden.operators.history import RELEASE
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
-from feedwarden.sources.tables import read_table
 from feedwarden.sources.workspace import workspace_path
 from feedwarden.streaming import jobs
 from feedwarden.streaming.arrivals import replay_table
@@ -18,7 +17,7 @@ _ROUTED_LINE = ("row_id", *RETAIL.columns, "destination", "error_rules", "warnin
 
 
 def _arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return replay_table(read_table(spark, folder, table), workspace_path(spark, "inbox"))
+    return replay_table(inputs.table(spark, folder, table), workspace_path(spark, "inbox"))
 
 
 def stream_route_retail(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +77,7 @@ STREAM_CHANGE_ALERTS_SQL = f"""
 
 def stream_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Check files against the manifest as they land, and tell which announced releases are complete."""
-    job = jobs.DeliveryIntake(spark, workspace_path(spark, "intake"), read_table(spark, folder, "feed_manifest"))
+    job = jobs.DeliveryIntake(spark, workspace_path(spark, "intake"), inputs.table(spark, folder, "feed_manifest"))
     return job.catch_up(_arriving(spark, folder, "feed_files"))
 
 

@@ -12,25 +12,57 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-SQL_DEFAULTS = {
-    # Typing forty columns makes a generated method too long for the JVM to compile; above this size Spark splits it.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+# Results never depend on any of these settings; speed does.
+WIDE_ROW_SETTINGS = {
     # A filter over many typed columns would make Spark derive exponentially many constraints from it.
     "spark.sql.constraintPropagation.enabled": "false",
+    # The JVM only interprets methods above this size, which typing forty columns exceeds. Spark then splits them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+SETTINGS = WIDE_ROW_SETTINGS | {
     # Split a skewed join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loading ICU's case tables takes every JVM seconds, and the JVM's own serve as well for codes and headers.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # A run generates several hundred classes, which the next run can use again if they are kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Contracts make wide plans, for which call sites and long plan descriptions are costly to record.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
+LOCAL_JVM_OPTIONS = (
+    "-XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 MAX_PARALLEL_JOBS = 8
 
 
-def start_session(name: str = "feedwarden", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. Whatever `settings`, `spark-submit` or the cluster set comes first."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session wherever Spark is configured to run, with `SETTINGS` and then the given ones."""
+    return SparkSession.builder.appName("feedwarden").config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Settings for `start_session` that run everything on this machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -Xms{memory}",
+        # This JVM is told to compile methods of any size, which is faster still than splitting them.
+        "spark.sql.codegen.hugeMethodLimit": "65535",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
+def suit_to_wide_rows(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the `WIDE_ROW_SETTINGS`, except those that its owner has set."""
+    for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 def run_together(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwarden.functions.csv_text import header_names, split_fields, without_carriage_return
+from feedwarden.functions.measures import constant, text_array, with_value
 from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import broadcast_if_few
 from feedwarden.sources.files import file_name, folder_name, scan_files
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import stage, stage_counted
 
 # Where a line was read: its file, the start of its split, and two counters that rise by one within a split, the first
 # with every line and the second with every line that is not empty.
@@ -62,10 +63,11 @@ class CsvRelease:
         to `assign_row_ids`.
         """
         columns = list(dict.fromkeys(columns))
-        names = self.headers.select("_path", "size_bytes", header_names(F.col("header_line")).alias("names"))
-        wanted = F.lit(columns).cast("array<string>")
-        places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-        layouts = names.select("_path", "size_bytes", places.alias("_places"))
+
+        def places_in(names: Column) -> Column:
+            return F.transform(text_array(columns), lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+        layouts = self.headers.withColumn("_places", with_value(header_names(F.col("header_line")), places_in))
         (usual_files, usual), files, last_place = (
             layouts.groupBy("_places")
             .count()
@@ -75,7 +77,7 @@ class CsvRelease:
         width = max(last_place or 0, 0) + 1
 
         # Only the files that depart from the usual layout are looked up, and most releases have none.
-        lines, places = self._lines, F.lit(usual).cast("array<int>")
+        lines, places = self._lines, constant(usual, "array<int>")
         if usual_files < files:
             stretches = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / STRETCH_BYTES))).alias("_stretch")
             unusual = layouts.where(F.col("_places") != places).select("_path", stretches, "_places")
@@ -105,8 +107,9 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
         (F.min("_filled_line") + header_rows).alias("first_row"),
     )
     splits = splits.withColumns({"_folder": folder_name(F.col("_path")), "_file_name": file_name(F.col("_path"))})
+    splits, split_count = stage_counted(splits, "splits")
     lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
-    starts = running_totals(splits, ["_file_name", "_path", "_split"], ["rows"], within).select(
+    starts = running_totals(splits, ["_file_name", "_path", "_split"], ["rows"], within, split_count).select(
         "_path",
         "_split",
         *within,
@@ -114,8 +117,8 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
         (lines_so_far - F.col("lines") - F.col("first_line") + 1).alias("_line_shift"),
         (F.col("rows_so_far") - F.col("rows") - F.col("first_row") + 1).alias("_row_shift"),
     )
-    starts = stage(starts, "split-starts")
-    placed = stored_lines.join(broadcast_if_few(starts, starts.count()), ["_path", "_split"]).select(
+    starts = broadcast_if_few(stage(starts, "split-starts"), split_count)
+    placed = stored_lines.join(starts, ["_path", "_split"]).select(
         *within,
         (F.col("_filled_line") + F.col("_row_shift")).alias("_row_id"),
         "_file_name",

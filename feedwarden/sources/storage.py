@@ -38,6 +38,9 @@ class Storage:
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_bytes(self, path: str) -> int:
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

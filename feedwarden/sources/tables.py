@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden.sources.storage import literal_pattern
+from feedwarden.sources.storage import Storage, literal_pattern
 
 ORIGIN_COLUMNS = ("source_file", "source_row")
 
+# From the size at which sharing out the work starts to pay, up to that of one Parquet row group.
+SPREAD_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_if_small(table: DataFrame, by: str) -> DataFrame:
+    """Deal a table's rows out over all cores if it is a single file that one task might read alone.
+
+    Typing costs far more than reading, so this pays even though it is a shuffle. Larger tables are left as they are.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    small = len(files) == 1 and Storage(spark, unquote(files[0])).size_bytes(unquote(files[0])) in SPREAD_BYTES
+    return table.repartition(cores, by) if small else table
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path)

@@ -6,7 +6,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.sources.storage import OwnFolder
 from feedwarden.sources.tables import write_table
@@ -50,6 +51,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, workspace_path(rows.sparkSession, label))
 
 
+def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As `stage`, and the number of rows, which are counted while they are written."""
+    written = Observation()
+    staged = stage(rows.observe(written, F.count("*").alias("rows")), label)
+    return staged, written.get["rows"]
+
+
 def clear_workspace(spark: SparkSession) -> None:
     """Remove what this application put in the shared folder. DataFrames built on it cannot be read afterwards."""
     with _workspaces_lock:

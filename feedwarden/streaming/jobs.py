@@ -18,9 +18,9 @@ from feedwarden.functions.measures import total
 from feedwarden.functions.text import label_list
 from feedwarden.operators.changes import differs, is_reopened
 from feedwarden.operators.conform import conform
-from feedwarden.operators.filtering import keep_rows
 from feedwarden.operators.history import RELEASE, key_timeline
 from feedwarden.operators.keys import add_snapshot_key
+from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.routing import Limits, route, verdict_counts
 from feedwarden.operators.rules import apply_rules
 from feedwarden.sources.storage import literal_pattern
