@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
+from feedwarden.functions.measures import constant
+from feedwarden.learning.stored import StoredModel
 from feedwarden.operators.linkage import sole_pairs, without_each
 from feedwarden.operators.matching import SIDES, both_releases, is_new, is_removed, match_records, on_side
-from feedwarden.sources.versions import VersionedFolder
 from feedwarden.sources.workspace import stage
 
 PAIR = ["previous_row_id", "current_row_id"]
@@ -35,44 +36,32 @@ def with_evidence(pairs: DataFrame, previous: DataFrame, current: DataFrame, col
 
 
 @dataclass(frozen=True)
-class RecordMatcher:
-    """A logistic regression on which of `columns` agree.
+class RecordMatcher(StoredModel):
+    """A logistic regression: each of the `columns` that agrees adds its weight to the log-odds of a match."""
 
-    Without examples of both outcomes there is nothing to learn. The matcher then has no model, and calls a pair the
-    same record if nine tenths of its columns agree.
-    """
-
-    columns: Sequence[str]
-    model: LogisticRegressionModel | None
+    columns: list[str]
+    weights: list[float]
+    intercept: float
 
     @classmethod
     def train(cls, evidence: DataFrame, label: str, columns: Sequence[str]) -> RecordMatcher:
-        """Fit on the stored result of `with_evidence`, using the rows whose boolean `label` is not null."""
+        """Fit on the stored result of `with_evidence`, using the rows whose boolean `label` is not null.
+
+        Without examples of both outcomes there is nothing to learn. All columns then weigh the same, and a pair is
+        taken for one record if nine tenths of them agree.
+        """
         examples = evidence.where(F.isnotnull(label))
         if not examples.agg(F.bool_or(label) & ~F.bool_and(label)).first()[0]:
-            return cls(columns, None)
+            return cls(list(columns), [1.0] * len(columns), -0.9 * len(columns))
         training = examples.select(array_to_vector("agrees").alias("features"), F.col(label).cast("int").alias("label"))
-        return cls(columns, LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(training))
-
-    @classmethod
-    def load(cls, store: VersionedFolder) -> RecordMatcher:
-        version = store.current()
-        model = LogisticRegressionModel.load(f"{version.path}/model") if version.note["trained"] else None
-        return cls(version.note["columns"], model)
-
-    def save(self, store: VersionedFolder, **findings: object) -> None:
-        with store.new_version(columns=list(self.columns), trained=self.model is not None, **findings) as version:
-            if self.model is not None:
-                self.model.save(f"{version.path}/model")
+        fitted = LogisticRegression(regParam=0.002, maxIter=40, tol=1e-4).fit(training)
+        return cls(list(columns), fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def score(self, evidence: DataFrame) -> DataFrame:
         """Add `score`, the estimated chance that a pair is one record, and whether it is `predicted` to be."""
-        if self.model is None:
-            agreeing = F.size(F.array_remove("agrees", 0.0)) / len(self.columns)
-            scored = evidence.withColumn("score", F.greatest(F.lit(0.0), 1 - (1 - agreeing) * 5))
-        else:
-            judged = self.model.transform(evidence.withColumn("features", array_to_vector("agrees")))
-            scored = judged.select(*evidence.columns, vector_to_array("probability")[1].alias("score"))
+        terms = F.zip_with("agrees", constant(self.weights, "array<double>"), lambda agrees, weight: agrees * weight)
+        log_odds = F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
+        scored = evidence.withColumn("score", 1 / (1 + F.exp(-log_odds)))
         return scored.withColumn("predicted", F.col("score") >= THRESHOLD)
 
 

@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.sources.versions import VersionedFolder
+from feedwarden.functions.measures import constant
+from feedwarden.learning.stored import StoredModel
+from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.sources.workspace import stage
 
 LOWEST_RATE, HIGHEST_RATE = 2.0, 25.0
 SUSPICIOUS_GAP = 3.0
 
-CODES = ("processing_method", "fixed_or_variable", "revolver", "collateral", "business_type")
-CODE_SLOTS = 256
+CODES = ("processing_method", "fixed_or_variable", "revolver", "collateral")
+CODE_SLOTS = 128
 MAX_YEARS = 60
 
 
-def usable(loans: DataFrame) -> DataFrame:
-    """The loans that have a rate, an approval date and a positive amount."""
-    return loans.where(F.isnotnull("interest_rate") & F.isnotnull("approval_date") & (F.col("gross_approval") > 0))
+def is_usable() -> Column:
+    """Whether a loan has a rate, an approval date and a positive amount."""
+    return F.isnotnull("interest_rate") & F.isnotnull("approval_date") & (F.col("gross_approval") > 0)
 
 
 def is_plausible() -> Column:
@@ -32,60 +33,50 @@ def is_plausible() -> Column:
 
 
 @dataclass(frozen=True)
-class RateModel:
-    """A ridge regression on the year of approval, the logarithm of the amount and a few product codes.
+class RateModel(StoredModel):
+    """Rate = level of the approval year + slope * logarithm of the amount + effects of a few product codes.
 
-    Each year is a step up or down from the year before, so a year with few loans or none keeps its neighbour's level.
-    Codes are hashed, which needs no list of them and copes with unseen ones. If the training rates do not vary there
-    is no regression, and every loan is expected to have the `median`.
+    It is fitted by ridge regression with each year as a step from the year before, so a year with few loans or none
+    keeps its neighbour's level. Codes are hashed into slots, which needs no list of them and copes with unseen ones.
     """
 
     first_year: int
-    last_year: int
+    year_levels: list[float]
+    amount_slope: float
+    code_effects: list[float]
     median: float
-    pipeline: PipelineModel | None
 
     @classmethod
     def train(cls, loans: DataFrame) -> RateModel:
-        narrow = stage(loans.select("interest_rate", "approval_date", "gross_approval", *CODES), "rate-training")
-        training = usable(narrow).where(is_plausible())
-        years, median, varies = training.agg(
-            F.percentile_approx(F.year("approval_date"), [0.001, 0.999]),
-            F.percentile_approx("interest_rate", 0.5),
-            F.min("interest_rate") < F.max("interest_rate"),
-        ).first()
-        if not varies:
-            return cls(0, 0, median or (LOWEST_RATE + HIGHEST_RATE) / 2, None)
-        first_year, last_year = max(years[0], years[1] - MAX_YEARS), years[1]
-        stages = [
-            FeatureHasher(inputCols=list(CODES), outputCol="codes", numFeatures=CODE_SLOTS),
-            VectorAssembler(inputCols=["measures", "codes"], outputCol="features"),
-            LinearRegression(labelCol="interest_rate", solver="normal", regParam=1e-3, standardization=False),
-        ]
-        pipeline = Pipeline(stages=stages).fit(_with_measures(training, first_year, last_year))
-        return cls(first_year, last_year, median, pipeline)
-
-    @classmethod
-    def load(cls, store: VersionedFolder) -> RateModel:
-        version = store.current()
-        pipeline = PipelineModel.load(f"{version.path}/model") if version.note["trained"] else None
-        return cls(*version.note["years"], version.note["median"], pipeline)
-
-    def save(self, store: VersionedFolder, **findings: object) -> None:
-        facts = {"years": [self.first_year, self.last_year], "median": self.median, "trained": bool(self.pipeline)}
-        with store.new_version(**facts, **findings) as version:
-            if self.pipeline:
-                self.pipeline.save(f"{version.path}/model")
+        training = keep_rows(loans, is_usable() & is_plausible())
+        year = F.year("approval_date")
+        outline = F.percentile_approx(year, [0.001, 0.999]), F.percentile_approx("interest_rate", 0.5)
+        span, median = training.agg(*outline).first()
+        if median is None:
+            middle = (LOWEST_RATE + HIGHEST_RATE) / 2
+            return cls(0, [middle], 0.0, [0.0] * CODE_SLOTS, middle)
+        years = list(range(max(span[0], span[1] - MAX_YEARS), span[1] + 1))
+
+        # Alike loans are averaged first, so the regression sees a weighted row per kind of loan and not per loan.
+        kinds = training.groupBy(year.alias("year"), F.array(*_code_slots()).alias("slots"), F.round(_size() * 2)).agg(
+            F.avg(_size()).alias("size"), F.avg("interest_rate").alias("label"), F.count("*").alias("loans")
+        )
+        steps = F.transform(constant(years, "array<int>"), lambda step: F.col("year") >= step)
+        slots = F.transform(F.sequence(F.lit(0), F.lit(CODE_SLOTS - 1)), lambda slot: F.array_contains("slots", slot))
+        features = array_to_vector(F.array_append(F.concat(steps, slots).cast("array<double>"), F.col("size")))
+        regression = LinearRegression(weightCol="loans", solver="normal", regParam=1e-3, standardization=False)
+        fitted = regression.fit(stage(kinds, "kinds-of-loan").withColumn("features", features))
+        year_steps, code_effects, (slope,) = np.split(fitted.coefficients.toArray(), [len(years), -1])
+        levels = fitted.intercept + np.cumsum(year_steps)
+        return cls(years[0], levels.tolist(), float(slope), code_effects.tolist(), median)
 
     def score(self, loans: DataFrame) -> DataFrame:
         """`(row_id, interest_rate, expected_rate, suspicious)` for each usable loan."""
-        loans = usable(loans)
-        if self.pipeline:
-            predicted = self.pipeline.transform(_with_measures(loans, self.first_year, self.last_year))
-        else:
-            predicted = loans.withColumn("prediction", F.lit(self.median))
-        expected = F.least(F.greatest("prediction", F.lit(LOWEST_RATE)), F.lit(HIGHEST_RATE)).alias("expected_rate")
-        rates = predicted.select("row_id", "interest_rate", expected)
+        levels, effects = (constant(values, "array<double>") for values in (self.year_levels, self.code_effects))
+        year_no = _clamp(F.year("approval_date") - self.first_year, 0, len(self.year_levels) - 1)
+        rate = F.get(levels, year_no) + self.amount_slope * _size() + sum(F.get(effects, at) for at in _code_slots())
+        expected = _clamp(rate, LOWEST_RATE, HIGHEST_RATE).alias("expected_rate")
+        rates = keep_rows(loans, is_usable()).select("row_id", "interest_rate", expected)
         return rates.withColumn("suspicious", F.abs(F.col("interest_rate") - F.col("expected_rate")) > SUSPICIOUS_GAP)
 
     def errors(self, scored: DataFrame) -> dict[str, float | None]:
@@ -99,8 +90,13 @@ class RateModel:
         return measures.first().asDict()
 
 
-def _with_measures(loans: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    years = F.sequence(F.lit(first_year), F.lit(last_year))
-    steps = F.transform(years, lambda year: (F.col("year") >= year).cast("double"))
-    measures = array_to_vector(F.array_append(steps, F.log1p("gross_approval")))
-    return loans.withColumn("year", F.year("approval_date")).withColumn("measures", measures)
+def _size() -> Column:
+    return F.log1p("gross_approval")
+
+
+def _code_slots() -> list[Column]:
+    return [F.pmod(F.hash(F.lit(name), name), CODE_SLOTS) for name in CODES]
+
+
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -13,7 +13,7 @@ from feedwarden.functions.text import text_form
 from feedwarden.operators.matching import SIDES, is_matched, matching_counts, side_values
 from feedwarden.operators.ordering import number_rows
 from feedwarden.operators.plan_hints import keep_rows
-from feedwarden.sources.workspace import stage_counted
+from feedwarden.sources.workspace import stage
 
 REPORTED_TRANSITIONS = 8
 
@@ -69,8 +69,8 @@ def changes_by_status(ledger: DataFrame, field: str, status: str) -> DataFrame:
 
 def ranked(counts: DataFrame) -> DataFrame:
     """Number the rows of a table of counts in `place`: the greatest `n` first, ties by the other columns."""
-    counts, groups = stage_counted(counts, "counts")
-    placed = number_rows(counts, _most_common_first(counts), "place", row_count=groups)
+    counts = stage(counts, "counts")
+    placed = number_rows(counts, _most_common_first(counts), "place", row_count=counts.count())
     return placed.withColumn("place", F.col("place").cast("int"))
 
 

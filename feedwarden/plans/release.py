@@ -21,6 +21,7 @@ from feedwarden.operators.layout import missing_required
 from feedwarden.operators.routing import route
 from feedwarden.operators.rules import apply_rules, check_release, check_rules
 from feedwarden.plans import metrics
+from feedwarden.plans.page import report_page
 from feedwarden.plans.report import Document, quality_report
 from feedwarden.plans.split import SplitTables, write_split
 from feedwarden.session import run_together
@@ -31,6 +32,7 @@ from feedwarden.sources.tables import write_table
 from feedwarden.sources.workspace import scratch_folder
 
 REPORT_FILE = "quality_report.json"
+PAGE_FILE = "quality_report.html"
 
 
 class ReleaseRefused(Exception):
@@ -75,6 +77,7 @@ def validate_release(
         figures = run.read_metrics()
         report = quality_report(figures, contract)
         tables.storage.write_text(f"{version.path}/{REPORT_FILE}", strict_json(report))
+        tables.storage.write_text(f"{version.path}/{PAGE_FILE}", report_page(report))
     return Validation(version.path, rows, figures, report)
 
 

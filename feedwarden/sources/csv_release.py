@@ -17,7 +17,7 @@ from feedwarden.functions.measures import constant, text_array, with_value
 from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import broadcast_if_few
 from feedwarden.sources.files import file_name, folder_name, scan_files
-from feedwarden.sources.workspace import stage, stage_counted
+from feedwarden.sources.workspace import stage
 
 # Where a line was read: its file, the start of its split, and two counters that rise by one within a split, the first
 # with every line and the second with every line that is not empty.
@@ -107,7 +107,8 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
         (F.min("_filled_line") + header_rows).alias("first_row"),
     )
     splits = splits.withColumns({"_folder": folder_name(F.col("_path")), "_file_name": file_name(F.col("_path"))})
-    splits, split_count = stage_counted(splits, "splits")
+    splits = stage(splits, "splits")
+    split_count = splits.count()
     lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
     starts = running_totals(splits, ["_file_name", "_path", "_split"], ["rows"], within, split_count).select(
         "_path",
