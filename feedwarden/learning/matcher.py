@@ -16,6 +16,7 @@ from feedwarden.functions.measures import constant
 from feedwarden.learning.stored import StoredModel
 from feedwarden.operators.linkage import sole_pairs, without_each
 from feedwarden.operators.matching import SIDES, both_releases, is_new, is_removed, match_records, on_side
+from feedwarden.operators.skew import fits_broadcast
 from feedwarden.sources.workspace import stage
 
 PAIR = ["previous_row_id", "current_row_id"]
@@ -26,11 +27,16 @@ MIN_AGREEING_KEY_FIELDS = 3
 def with_evidence(pairs: DataFrame, previous: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `agrees`, a 1 or 0 per column, to the pairs whose two rows exist. Null agrees with null.
 
-    Rows travel through the joins as one hash per column, so long texts are not shuffled.
+    `pairs` is a stored table of ids and flags. If it is small, only the rows that it names get typed. If not, rows
+    travel through the joins as one hash per column, so that long texts are not shuffled.
     """
-    hashes = F.array(*map(F.xxhash64, columns))
+    hashes, named = F.array(*map(F.xxhash64, columns)), pairs.select(*PAIR)
+    few = fits_broadcast(pairs.count(), row_bytes=32)
     for side, typed in zip(SIDES, (previous, current)):
-        pairs = pairs.join(typed.select("row_id", hashes).toDF(f"{side}_row_id", f"_{side}"), f"{side}_row_id")
+        row_id = f"{side}_row_id"
+        if few:
+            typed = typed.join(F.broadcast(named.select(F.col(row_id).alias("row_id"))), "row_id", "left_semi")
+        pairs = pairs.join(typed.select("row_id", hashes).toDF(row_id, f"_{side}").hint("merge"), row_id)
     agrees = F.zip_with("_previous", "_current", lambda before, now: (before == now).cast("double"))
     return pairs.withColumn("agrees", agrees).drop("_previous", "_current")
 
@@ -101,7 +107,7 @@ def link_revised(
 
     parts_of_key = [*without_each(contract.key, contract.key), list(contract.loose_key)]
     blocks = [[*part, *extra] for part in parts_of_key for extra in [(), *tie_breakers]] + list(tie_breakers[-1:])
-    candidates = sole_pairs(unmatched, [fields for fields in blocks if fields]).distinct()
+    candidates = stage(sole_pairs(unmatched, [fields for fields in blocks if fields]).distinct(), "candidates")
     evidence = with_evidence(candidates, *(unmatched.where(on_side(side)) for side in SIDES), matcher.columns)
     agreeing_key_fields = sum(F.col("agrees")[list(matcher.columns).index(name)] for name in contract.key)
     scored = stage(matcher.score(evidence), "scored-candidates")

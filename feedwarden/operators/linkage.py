@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.components import connected_components
+from feedwarden.operators.key_search import match_counts
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, on_side, side_counts
 from feedwarden.operators.skew import with_group_facts
 from feedwarden.sources.storage import literal_pattern
@@ -51,17 +52,21 @@ def stepwise_matching(
     leftovers = stage(_unpaired(both, on_key), "leftovers").dropna(subset=list(needed))
 
     folder = workspace_path(spark, "later-pairs")
-    found, idle_passes = on_key.limit(0), 0
-    for step in count():
-        if idle_passes == len(later_passes):
-            return on_key.union(found)
+    found, step = on_key.limit(0), 0
+    while later_passes:
         repeats, place = divmod(step, len(later_passes))
-        pairs = pairs_of(_unpaired(leftovers, found), later_passes[place], repeats + 1, place + 2)
-        if write_table(pairs, f"{folder}/step-{step}").isEmpty():
-            idle_passes += 1
-        else:
-            idle_passes = 0
+        unpaired = _unpaired(leftovers, found)
+        pairs = write_table(pairs_of(unpaired, later_passes[place], repeats + 1, place + 2), f"{folder}/step-{step}")
+        if not pairs.isEmpty():
             found = spark.read.schema(on_key.schema).parquet(literal_pattern(folder), recursiveFileLookup=True)
+            step += 1
+            continue
+        # Nothing changes until a pass pairs something, so one job can tell which pass that will be, if any.
+        yields = match_counts(unpaired, later_passes).first()["matched"]
+        if not any(yields):
+            break
+        step = next(later for later in count(step) if yields[later % len(later_passes)])
+    return on_key.union(found)
 
 
 def lookalike_groups(typed: DataFrame, owner: str, fields: Sequence[str], needed: Sequence[str] = ()) -> DataFrame:

@@ -108,7 +108,8 @@ def row_outcomes(previous: DataFrame, current: DataFrame, key: Sequence[str]) ->
     ]
     schema = "release_name string, row_id bigint, outcome string, partner_row_id bigint"
     unique = match_records(previous, current, key).select(as_rows(schema, sides)).where(F.isnotnull("row_id"))
-    rows = both_releases(previous, current, ["row_id", *key]).join(unique, ["row_id", "release_name"], "left")
+    rows = both_releases(previous, current, ["row_id", *key])
+    rows = rows.join(unique.hint("merge"), ["row_id", "release_name"], "left")
     outcome = F.coalesce("outcome", F.lit("ambiguous")).alias("outcome")
     return rows.select("release_name", "row_id", outcome, "partner_row_id", *key)
 

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 SLICES = 64
 ROW_IDENTITY = ("row_id",)
 
-# At the few hundred bytes that a row of the lookups in this library can take, about 100 MB.
-BROADCAST_ROWS = 250_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def group_facts(
@@ -61,17 +60,21 @@ def with_group_facts(
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", identity: Sequence[str] = ROW_IDENTITY
 ) -> DataFrame:
-    """Join a stored table of narrow rows, one per non-null key: by broadcast if it is small, in slices if not."""
-    if lookup.count() <= BROADCAST_ROWS:
+    """Join a stored table with a few numbers per non-null key: by broadcast if it is small, in slices if not."""
+    if fits_broadcast(lookup.count(), row_bytes=128):
         return rows.join(F.broadcast(lookup), list(keys), how)
     addresses = group_facts(rows, keys, [], identity=identity)
     facts = addresses.join(lookup.withColumn("_group", F.struct(*keys)).drop(*keys), "_group")
     return attach_facts(rows, facts, keys, how, identity)
 
 
-def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
-    """Ask for a broadcast of a table of narrow rows only if it is known to be small."""
-    return F.broadcast(lookup) if row_count <= BROADCAST_ROWS else lookup
+def fits_broadcast(row_count: int, row_bytes: int) -> bool:
+    return row_count * row_bytes <= BROADCAST_BYTES
+
+
+def by_measured_size(side: DataFrame, row_count: int, row_bytes: int) -> DataFrame:
+    """Have this side of a join broadcast if it is known to be small, and neither side otherwise."""
+    return side.hint("broadcast" if fits_broadcast(row_count, row_bytes) else "merge")
 
 
 def _slice(identity: Sequence[str]) -> Column:

@@ -25,7 +25,7 @@ from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
 from feedwarden.session import run_together
 from feedwarden.sources.storage import literal_pattern
-from feedwarden.sources.tables import ORIGIN_COLUMNS, empty_table, with_origin
+from feedwarden.sources.tables import ORIGIN_COLUMNS, empty_table, spread_if_small, with_origin
 from feedwarden.sources.workspace import workspace_path
 
 log = logging.getLogger(__name__)
@@ -262,9 +262,9 @@ PREPARE_RETAIL_RELEASES_SQL = sql.each_side(
 
 def validate_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Split the typed order lines under their own contract, and count the combinations of rules that they fail."""
-    lines = adopt_typed(with_origin(inputs.table(spark, folder, "lineitem")), ORDER_LINES)
+    lines = spread_if_small(with_origin(inputs.table(spark, folder, "lineitem")), by="source_row")
     tables = SplitTables(spark, workspace_path(spark, "order-lines"))
-    tables.publish(lines, ORDER_LINES, identity=ORIGIN_COLUMNS)
+    tables.publish(adopt_typed(lines, ORDER_LINES), ORDER_LINES, identity=ORIGIN_COLUMNS)
     return failure_patterns(apply_rules(tables.rows(), ORDER_LINES), ORDER_LINES)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +11,28 @@ from feedwarden.contracts import LOANS, RETAIL
 from feedwarden.operators.history import RELEASE
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
+from feedwarden.session import suit_to_wide_rows
+from feedwarden.sources.tables import table_path
 from feedwarden.sources.workspace import workspace_path
 from feedwarden.streaming import jobs
 from feedwarden.streaming.arrivals import replay_table
 
 _ROUTED_LINE = ("row_id", *RETAIL.columns, "destination", "error_rules", "warning_rules")
 
+# The source columns that the jobs read. No personal one is among them.
+_LINE = ("row_id", *(field.header for field in RETAIL.fields))
+_LOAN = ("row_id", *(field.header for field in LOANS.fields if field.name in (*LOANS.key, *LOANS.compare.columns)))
+
 
-def _arriving(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return replay_table(inputs.table(spark, folder, table), workspace_path(spark, "inbox"))
+def _arriving(spark: SparkSession, folder: str, table: str, columns: Sequence[str]) -> DataFrame:
+    suit_to_wide_rows(spark)
+    return replay_table(spark, table_path(folder, table), columns)
 
 
 def stream_route_retail(spark: SparkSession, folder: str) -> DataFrame:
     """Type and check invoice lines as they arrive, sending each to the clean or the quarantine table exactly once."""
     job = jobs.Router(spark, workspace_path(spark, "routing"), RETAIL)
-    return job.catch_up(_arriving(spark, folder, "retail_current")).select(*_ROUTED_LINE)
+    return job.catch_up(_arriving(spark, folder, "retail_current", _LINE)).select(*_ROUTED_LINE)
 
 
 STREAM_ROUTE_RETAIL_SQL = f"""
@@ -36,7 +45,7 @@ def stream_daily_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Running quality counts per invoice day, with the gate raised for days that breach a limit."""
     also_count = {"no_customer": F.isnull("customer_id")}
     job = jobs.DailyGate(spark, workspace_path(spark, "daily-gate"), RETAIL, inputs.LIMITS, also_count)
-    days = job.catch_up(_arriving(spark, folder, "retail_current"))
+    days = job.catch_up(_arriving(spark, folder, "retail_current", _LINE))
     return days.withColumnsRenamed({"day": "invoice_day", "row_count": "line_count"})
 
 
@@ -51,7 +60,7 @@ STREAM_DAILY_GATE_SQL = f"""
 def stream_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The uniqueness rule on a stream: the invoice lines that have arrived more than once."""
     job = jobs.RepeatedKeys(spark, workspace_path(spark, "repeated-lines"), RETAIL)
-    return job.catch_up(_arriving(spark, folder, "retail_current"))
+    return job.catch_up(_arriving(spark, folder, "retail_current", _LINE))
 
 
 STREAM_REPEATED_KEYS_SQL = f"""
@@ -63,7 +72,7 @@ def stream_change_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The standing alerts for changed and reopened loans, raised while the current release is still arriving."""
     previous = inputs.typed(spark, folder, "loans", "previous")
     job = jobs.ChangeAlerts(spark, workspace_path(spark, "alerts"), LOANS, previous)
-    return job.catch_up(_arriving(spark, folder, "loans_current"))
+    return job.catch_up(_arriving(spark, folder, "loans_current", _LOAN))
 
 
 STREAM_CHANGE_ALERTS_SQL = f"""
@@ -78,7 +87,7 @@ STREAM_CHANGE_ALERTS_SQL = f"""
 def stream_delivery_intake(spark: SparkSession, folder: str) -> DataFrame:
     """Check files against the manifest as they land, and tell which announced releases are complete."""
     job = jobs.DeliveryIntake(spark, workspace_path(spark, "intake"), inputs.table(spark, folder, "feed_manifest"))
-    return job.catch_up(_arriving(spark, folder, "feed_files"))
+    return job.catch_up(_arriving(spark, folder, "feed_files", ("file_name", "landed_at", "content")))
 
 
 STREAM_DELIVERY_INTAKE_SQL = """
@@ -91,7 +100,7 @@ STREAM_DELIVERY_INTAKE_SQL = """
 def stream_latest_loan_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's latest known state, from a stream of releases that may arrive in any order."""
     job = jobs.LatestState(spark, workspace_path(spark, "latest-state"), LOANS)
-    return job.catch_up(_arriving(spark, folder, "loan_history")).drop(*LOANS.key)
+    return job.catch_up(_arriving(spark, folder, "loan_history", (RELEASE, *_LOAN))).drop(*LOANS.key)
 
 
 STREAM_LATEST_LOAN_STATE_SQL = f"""

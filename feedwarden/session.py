@@ -44,12 +44,16 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("feedwarden").config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
-def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
-    """Settings for `start_session` that run everything on this machine."""
+def local_settings(cores: int, memory: str = "8g", brief: bool = False) -> dict[str, str]:
+    """Settings for `start_session` that run everything on this machine.
+
+    `brief` is for small data, on which a run is over before the JVM's optimizing compiler has paid for itself.
+    """
+    options = [LOCAL_JVM_OPTIONS, f"-Xms{memory}", *(["-XX:TieredStopAtLevel=1"] if brief else [])]
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -Xms{memory}",
+        "spark.driver.extraJavaOptions": " ".join(options),
         # This JVM is told to compile methods of any size, which is faster still than splitting them.
         "spark.sql.codegen.hugeMethodLimit": "65535",
         "spark.sql.shuffle.partitions": str(cores),

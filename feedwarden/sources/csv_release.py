@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from feedwarden.functions.csv_text import header_names, split_fields, without_carriage_return
 from feedwarden.functions.measures import constant, text_array, with_value
 from feedwarden.operators.ordering import running_totals
-from feedwarden.operators.skew import broadcast_if_few
+from feedwarden.operators.skew import by_measured_size
 from feedwarden.sources.files import file_name, folder_name, scan_files
 from feedwarden.sources.workspace import stage
 
-# Where a line was read: its file, the start of its split, and two counters that rise by one within a split, the first
-# with every line and the second with every line that is not empty.
-POSITION_COLUMNS = ("_path", "_split", "_line", "_filled_line")
+# Where a line was read: its file, the start of its split, a short name for that split, and two counters that rise by
+# one within a split, the first with every line and the second with every line that is not empty.
+SPLIT_NAME = ["_task", "_split_hash"]
+POSITION_COLUMNS = ("_path", "_split", *SPLIT_NAME, "_line", "_filled_line")
 
 # Lines meet their file's layout per stretch of this many bytes, so that a huge file is never one join group.
 STRETCH_BYTES = 128 * 1024 * 1024
@@ -40,6 +41,8 @@ class CsvRelease:
             F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
+            F.spark_partition_id().alias("_task"),
+            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("_split_hash"),
             F.monotonically_increasing_id().alias("_line"),
             F.when(~F.col("value").isin("", "\r"), F.monotonically_increasing_id()).alias("_filled_line"),
         )
@@ -68,10 +71,10 @@ class CsvRelease:
             return F.transform(text_array(columns), lambda name: (F.array_position(names, name) - 1).cast("int"))
 
         layouts = self.headers.withColumn("_places", with_value(header_names(F.col("header_line")), places_in))
-        (usual_files, usual), files, last_place = (
+        (usual_files, usual), files, size, last_place = (
             layouts.groupBy("_places")
-            .count()
-            .agg(F.max(F.struct("count", "_places")), F.sum("count"), F.max(F.array_max("_places")))
+            .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size"))
+            .agg(F.max(F.struct("files", "_places")), F.sum("files"), F.sum("size"), F.max(F.array_max("_places")))
             .first()
         )
         width = max(last_place or 0, 0) + 1
@@ -82,7 +85,8 @@ class CsvRelease:
             stretches = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / STRETCH_BYTES))).alias("_stretch")
             unusual = layouts.where(F.col("_places") != places).select("_path", stretches, "_places")
             lines = lines.withColumn("_stretch", F.floor(F.col("_split") / STRETCH_BYTES))
-            lines = lines.join(broadcast_if_few(unusual, files - usual_files), ["_path", "_stretch"], "left")
+            unusual = by_measured_size(unusual, files - usual_files + size // STRETCH_BYTES, 256 + 4 * len(columns))
+            lines = lines.join(unusual, ["_path", "_stretch"], "left")
             places = F.coalesce("_places", places)
         cut = lines.select(*POSITION_COLUMNS, places.alias("_places"), split_fields(F.col("_text"), width).alias("cut"))
         fields = cut.select(*POSITION_COLUMNS, "_places", F.array("cut.*").alias("_fields"))
@@ -100,26 +104,23 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
     within = ["_folder"] if per_folder else []
     first_filled = F.min(F.when(F.isnotnull("_filled_line"), F.col("_line")))
     header_rows = ((F.col("_split") == 0) & first_filled.eqNullSafe(F.min("_line"))).cast("int")
-    splits = stored_lines.groupBy("_path", "_split").agg(
+    splits = stored_lines.groupBy("_path", "_split", *SPLIT_NAME).agg(
         F.count("*").alias("lines"),
         F.min("_line").alias("first_line"),
         (F.count("_filled_line") - header_rows).alias("rows"),
         (F.min("_filled_line") + header_rows).alias("first_row"),
     )
-    splits = splits.withColumns({"_folder": folder_name(F.col("_path")), "_file_name": file_name(F.col("_path"))})
-    splits = stage(splits, "splits")
+    names = {"_folder": folder_name(F.col("_path")), "_file_name": file_name(F.col("_path"))}
+    splits = stage(splits.withColumns(names), "splits")
     split_count = splits.count()
     lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
     starts = running_totals(splits, ["_file_name", "_path", "_split"], ["rows"], within, split_count).select(
-        "_path",
-        "_split",
-        *within,
-        "_file_name",
+        *SPLIT_NAME,
         (lines_so_far - F.col("lines") - F.col("first_line") + 1).alias("_line_shift"),
         (F.col("rows_so_far") - F.col("rows") - F.col("first_row") + 1).alias("_row_shift"),
     )
-    starts = broadcast_if_few(stage(starts, "split-starts"), split_count)
-    placed = stored_lines.join(starts, ["_path", "_split"]).select(
+    starts = by_measured_size(stage(starts, "split-starts"), split_count, row_bytes=64)
+    placed = stored_lines.join(starts, SPLIT_NAME).withColumns(names).select(
         *within,
         (F.col("_filled_line") + F.col("_row_shift")).alias("_row_id"),
         "_file_name",

@@ -70,4 +70,5 @@ def arrow_uri(uri: Column) -> Column:
 def _original_name(uri_part: Column) -> Column:
     name = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
     unescaped = F.try_url_decode(F.substr(name, F.lit(len(ESCAPE_PREFIX) + 1)))
-    return F.coalesce(F.when(name.startswith(ESCAPE_PREFIX), unescaped), name)
+    decoded = F.coalesce(F.when(name.startswith(ESCAPE_PREFIX), unescaped), name)
+    return F.when(uri_part.contains("%") | uri_part.startswith(ESCAPE_PREFIX), decoded).otherwise(uri_part)

@@ -18,8 +18,12 @@ ORIGIN_COLUMNS = ("source_file", "source_row")
 SPREAD_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def spread_if_small(table: DataFrame, by: str) -> DataFrame:

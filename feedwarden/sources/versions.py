@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedwarden.sources.storage import Storage, literal_pattern, strict_json
+from feedwarden.sources.storage import OwnFolder, Storage, literal_pattern, strict_json
 
 COMMIT_MARKER = "_COMMITTED.json"
 
@@ -29,14 +29,15 @@ class VersionedFolder:
     """A folder of versions `v000001`, `v000002`, ..., of which only the committed ones count.
 
     A writer fills a new version and commits it last, with one small file. Readers keep seeing the version before
-    until then, and a writer that stops halfway leaves a folder that nobody reads. Nothing is ever deleted, so how long
-    old versions are kept is up to the owner of the folder. There must be one writer at a time.
+    until then, and a writer that stops halfway leaves a folder that nobody reads. What earlier runs wrote is never
+    deleted, so how long it is kept is up to the owner of the folder. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.storage = Storage(spark, self.root)
+        self._made_here: dict[str, OwnFolder] = {}
 
     def committed(self) -> Iterator[Version]:
         """The committed versions, newest first."""
@@ -64,10 +65,15 @@ class VersionedFolder:
         """An empty version that is committed if the `with` block ends without an error."""
         name = f"v{max((int(name[1:]) for name in self._names()), default=0) + 1:06d}"
         version = Version(name, f"{self.root}/{name}", note)
-        self.storage.make_folder(version.path)
+        self._made_here[name] = OwnFolder(self.spark, version.path)
         yield version
         self.storage.write_text(f"{version.path}/{COMMIT_MARKER}", strict_json(version.note))
 
+    def remove_own_versions(self, but: Collection[str]) -> None:
+        """Remove the versions that this very object made, except the named ones."""
+        for name in set(self._made_here) - set(but):
+            self._made_here.pop(name).remove()
+
     def _names(self) -> list[str]:
         names = (name for name in self.storage.names_in(self.root) if re.fullmatch(r"v\d+", name))
         return sorted(names, key=lambda name: int(name[1:]))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedwarden.sources.storage import literal_pattern
+from feedwarden.sources.storage import Storage, literal_pattern
+from feedwarden.sources.workspace import workspace_path
+
+BYTES_WORTH_A_TASK = 128 * 1024
 
 
 def arriving_files(
@@ -20,9 +24,15 @@ def arriving_files(
     return reader.parquet(literal_pattern(inbox))
 
 
-def replay_table(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
-    """Deliver a whole stored table into a new inbox and stream it in about this many batches, to catch a job up."""
-    spark = table.sparkSession
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(inbox)
-    files = len(spark.read.schema(table.schema).parquet(literal_pattern(inbox)).inputFiles())
-    return arriving_files(spark, inbox, table.schema, math.ceil(files / batches))
+def replay_table(spark: SparkSession, path: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
+    """Stream these columns of a whole stored table in about this many batches, to catch a job up.
+
+    A table with enough files is streamed from where it lies. Any other is first cut into files in the shared folder.
+    """
+    table = spark.read.parquet(path).select(*columns)
+    files = len(table.inputFiles())
+    if files < batches:
+        tasks = math.ceil(Storage(spark, path).size_bytes(path) / batches / BYTES_WORTH_A_TASK)
+        files, path = batches * min(tasks, spark.sparkContext.defaultParallelism), workspace_path(spark, "inbox")
+        table.repartition(files).write.parquet(path)
+    return arriving_files(spark, path, table.schema, files // batches)

@@ -49,6 +49,8 @@ class UpsertTable(VersionedFolder):
             return
         parts, changes = latest.note["parts"] if latest else [], changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if len(parts) >= self.max_parts:
+            # The parts replaced last time can go now; those replaced this time may still have readers.
+            self.remove_own_versions(but=parts)
             parts, changes = [], self.fold(changes.unionByName(self._read(parts, changes.sparkSession)))
         with self.new_version(batch=batch_id) as version:
             version.note["parts"] = [*parts, version.name]

@@ -11,11 +11,9 @@ from tests import odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = local_settings(cores=min(8, os.cpu_count()), memory="4g") | {
+    settings = local_settings(cores=min(8, os.cpu_count()), memory="4g", brief=True) | {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Tests are over before the optimizing compiler would pay for itself.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1",
     }
     session = start_session(settings)
     session.sparkContext.setLogLevel("OFF")

@@ -3,6 +3,7 @@
 import copy
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +39,11 @@ def test_the_shipped_contracts_compile(spark, contract):
     check_rules(spark, contract)
 
 
+def test_the_example_contract_compiles(spark):
+    pytest.importorskip("yaml")
+    check_rules(spark, load_contract(Path(__file__).parents[1] / "examples/meter_readings.yaml"))
+
+
 @pytest.mark.parametrize("suffix", [".json", ".yaml"])
 def test_a_contract_is_read_from_a_file(tmp_path, suffix):
     dump = json.dumps if suffix == ".json" else pytest.importorskip("yaml").safe_dump

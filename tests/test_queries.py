@@ -1,26 +1,20 @@
 """Every query that has SQL beside it returns what that SQL does: on ordinary, on very odd and on empty tables."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import feedwarden.queries
+from feedwarden.queries.__main__ import main
+from feedwarden.queries.catalog import all_queries
 from feedwarden.sources.files import NoFilesError
 from tests.compare import assert_matches_sql
 
-
-def queries_with_sql():
-    for found in pkgutil.iter_modules(feedwarden.queries.__path__):
-        module = importlib.import_module(f"feedwarden.queries.{found.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL") and not constant.startswith("_"):
-                name = constant.removesuffix("_SQL").lower()
-                yield name, (getattr(module, name), sql)
-
-
-QUERIES = dict(queries_with_sql())
+QUERIES = {
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 NEED_FILES = ("read_loan_files", "read_retail_files")
 
 # One query for each way in which large tables are joined, ranged or sliced.
@@ -57,7 +51,13 @@ def test_query_equals_sql(comparisons, tables, name):
 
 @pytest.mark.parametrize("name", JOINING)
 def test_the_ways_for_large_tables_give_the_same_rows(spark, odd_folder, as_if_large, monkeypatch, name):
-    monkeypatch.setattr("feedwarden.operators.skew.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("feedwarden.operators.skew.BROADCAST_BYTES", -1)
     monkeypatch.setattr("feedwarden.operators.ordering.ONE_RANGE_ROWS", -1)
     query, sql = QUERIES[name]
     assert_matches_sql(query(spark, odd_folder), sql, odd_folder)
+
+
+def test_the_listing_says_what_each_query_is_for(capsys):
+    main([])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(all_queries()) and all(purpose.endswith(".") for purpose in listed.values())

@@ -84,3 +84,12 @@ def test_an_upsert_table_stores_a_batch_once_and_compacts_its_parts(spark, tmp_p
         table.upsert(spark.range(batch_id, batch_id + 2).withColumn("value", F.lit(-batch_id)), batch_id)
     assert tuples(table.rows()) == [(0, 0), (1, -1), (2, -2), (3, -3), (4, -4), (5, -4)]
     assert table.current().note["parts"] == ["v000004", "v000005"]
+
+
+def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
+    UpsertTable(spark, str(tmp_path), latest_per("id")).upsert(spark.range(1), 0)
+    table = UpsertTable(spark, str(tmp_path), latest_per("id"), max_parts=1)
+    for batch_id in (1, 2, 3):
+        table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
+    assert table.rows().count() == 4
