@@ -170,6 +170,12 @@ class Contract:
         """The key fields that a probable revision may have changed; empty if there is no loose key."""
         return [name for name in self.key if name not in self.loose_key] if self.loose_key else []
 
+    @property
+    def checked_columns(self) -> list[str]:
+        """The columns that it takes to check a row: the key, and what the rules read or show."""
+        needed = {*self.key, *(name for rule in self.rules for name in rule.columns)}
+        return [name for name in self.columns if name in needed or self.rules_reading(name)]
+
     def fields_of_type(self, *types: str) -> list[Field]:
         """The non-personal fields declared with one of these types."""
         return [item for item in self.public_fields if item.type in types]

@@ -100,7 +100,7 @@ def link_revised(
     ledger = match_records(previous, current, contract.key)
     ids = stage(ledger.where(is_new() | is_removed()).select(*PAIR), "unmatched-ids")
     sides = (
-        typed.join(ids.select(F.col(f"{side}_row_id").alias("row_id")), "row_id", "left_semi")
+        typed.join(ids.select(F.col(f"{side}_row_id").alias("row_id")).dropna(), "row_id", "left_semi")
         for side, typed in zip(SIDES, (previous, current))
     )
     unmatched = stage(both_releases(*sides, ["row_id", *contract.public_columns]), "unmatched-rows")

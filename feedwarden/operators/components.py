@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two bigint columns.
     """
-    edges = stage(_shortcut_within_batches(edges), "edges")
+    # Shortcuts depend on the order of rows, so they are stored before any shuffle could mix those of two attempts.
+    edges = stage(_shortcut_within_batches(edges), "edges").distinct()
     while not _are_stars(edges):
         edges = stage(_small_star(stage(_large_star(edges), "edges")), "edges")
     sizes = group_facts(edges, ["low"], [(F.count("*") + 1).alias("size")], identity=["high"])
@@ -46,7 +47,7 @@ def _shortcut_within_batches(edges: DataFrame) -> DataFrame:
             moved = nodes != nodes[lowest]
             yield pa.record_batch({"high": nodes[moved], "low": nodes[lowest][moved]})
 
-    return edges.toDF("high", "low").mapInArrow(shortcut, "high bigint, low bigint").distinct()
+    return edges.toDF("high", "low").mapInArrow(shortcut, "high bigint, low bigint")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,16 +57,25 @@ def published(name: str) -> str:
     return f"_published_{name}"
 
 
-def beside_published(raw: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
-    """Every contract column both typed and as published. Spark works out only the ones that are used later."""
+def beside_published(
+    raw: DataFrame, contract: Contract, keep: Sequence[str] = (), only: Collection[str] | None = None
+) -> DataFrame:
+    """The contract's columns, or `only` some of them, both typed and as published."""
     sources = {clean_name(name): name for name in reversed(raw.columns)}
-    texts = (_published_text(sources.get(field.header), field.name) for field in contract.fields)
-    return raw.select(*keep, *texts).select("*", *_typed_columns(contract))
+    fields = [field for field in contract.fields if only is None or field.name in only]
+    texts = raw.select(*keep, *(_published_text(sources.get(field.header), field.name) for field in fields))
+    return texts.select("*", *(_typed_column(contract, field) for field in fields))
 
 
-def conform(raw: DataFrame, contract: Contract, keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """The `keep` columns, then the contract's columns, typed. Absent columns are null and extra ones are dropped."""
-    return beside_published(raw, contract, keep).drop(*map(published, contract.columns))
+def conform(
+    raw: DataFrame, contract: Contract, keep: Sequence[str] = ("row_id",), only: Collection[str] | None = None
+) -> DataFrame:
+    """The `keep` columns, then the contract's columns, typed. Absent columns are null and extra ones are dropped.
+
+    Spark never works out a column that is not used later. Naming the `only` ones needed just makes planning quicker.
+    """
+    both = beside_published(raw, contract, keep, only)
+    return both.drop(*(name for name in both.columns if name.startswith(published(""))))
 
 
 def conform_noting_fixes(raw: DataFrame, contract: Contract, keep: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -131,12 +140,9 @@ def _published_text(source: str | None, name: str) -> Column:
     return text.cast("string").alias(published(name))
 
 
-@lru_cache(maxsize=64)
-def _typed_columns(contract: Contract) -> tuple[Column, ...]:
-    return tuple(
-        typed_value(F.col(published(field.name)), field.type, contract.spellings).alias(field.name)
-        for field in contract.fields
-    )
+@lru_cache(maxsize=4096)
+def _typed_column(contract: Contract, field: Field) -> Column:
+    return typed_value(F.col(published(field.name)), field.type, contract.spellings).alias(field.name)
 
 
 @lru_cache(maxsize=64)

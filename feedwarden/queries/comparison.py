@@ -27,7 +27,7 @@ _OUTCOMES_SQL = """
 
 def snapshot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan's key, and the number and the first of the rows in its release that share it."""
-    both = matching.both_releases(*inputs.typed_pair(spark, folder, "loans"), ["row_id", *LOANS.key])
+    both = matching.both_releases(*inputs.typed_pair(spark, folder, "loans", LOANS.key), ["row_id", *LOANS.key])
     return keys.key_membership(both, LOANS.key, ["release_name"])
 
 
@@ -58,7 +58,7 @@ RETAIL_KEY_COUNTS_SQL = f"SELECT row_id, key_count FROM {sql.keyed(RETAIL, 'reta
 
 def match_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of both loan releases, marked matched, removed, new or ambiguous."""
-    return matching.row_outcomes(*inputs.typed_pair(spark, folder, "loans"), LOANS.key)
+    return matching.row_outcomes(*inputs.typed_pair(spark, folder, "loans", LOANS.key), LOANS.key)
 
 
 MATCH_RECORDS_SQL = f"""
@@ -97,7 +97,7 @@ AMBIGUOUS_LOANS_SQL = f"""
 
 def row_count_change(spark: SparkSession, folder: str) -> DataFrame:
     """By how many rows each feed grew between its releases."""
-    return inputs.per_feed(lambda feed, _: matching.row_count_change(*inputs.raw_pair(spark, folder, feed)))
+    return inputs.per_feed(spark, lambda feed, _: matching.row_count_change(*inputs.raw_pair(spark, folder, feed)))
 
 
 ROW_COUNT_CHANGE_SQL = sql.each_feed(
@@ -110,7 +110,7 @@ ROW_COUNT_CHANGE_SQL = sql.each_feed(
 
 def matching_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of matched, removed, new and ambiguous records of each feed."""
-    return inputs.per_feed(lambda feed, _: matching.matching_summary(inputs.ledger(spark, folder, feed)))
+    return inputs.per_feed(spark, lambda feed, _: matching.matching_summary(inputs.ledger(spark, folder, feed)))
 
 
 MATCHING_SUMMARY_SQL = sql.each_feed(
@@ -127,7 +127,7 @@ MATCHING_SUMMARY_SQL = sql.each_feed(
 def ambiguous_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that several current records share, telling plain copies from different records."""
     return inputs.per_feed(
-        lambda feed, contract: keys.ambiguous_keys(*inputs.typed_pair(spark, folder, feed), contract)
+        spark, lambda feed, contract: keys.ambiguous_keys(*inputs.typed_pair(spark, folder, feed), contract)
     )
 
 
@@ -169,7 +169,7 @@ def changed_fields(spark: SparkSession, folder: str) -> DataFrame:
         tracked = contract.compare.tracked_fields
         return changes.changed_fields(inputs.ledger(spark, folder, feed, tracked), tracked)
 
-    return inputs.per_feed(count_changes)
+    return inputs.per_feed(spark, count_changes)
 
 
 CHANGED_FIELDS_SQL = sql.each_feed(

@@ -30,7 +30,7 @@ def _per_column_sql(feed: str, contract: Contract, columns: Sequence[str], selec
 def null_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's share of missing values in both releases, with shifts of more than one point marked."""
     return inputs.per_feed(
-        lambda feed, contract: drift.null_rate_drift(*inputs.typed_pair(spark, folder, feed), contract)
+        spark, lambda feed, contract: drift.null_rate_drift(*inputs.typed_pair(spark, folder, feed), contract)
     )
 
 
@@ -78,7 +78,7 @@ def format_drift(spark: SparkSession, folder: str) -> DataFrame:
     def compare(feed: str, contract: Contract) -> DataFrame:
         return drift.format_drift(*(count_fixes(raw, contract) for raw in inputs.raw_pair(spark, folder, feed)))
 
-    return inputs.per_feed(compare)
+    return inputs.per_feed(spark, compare)
 
 
 FORMAT_DRIFT_SQL = sql.each_feed(

@@ -66,7 +66,9 @@ HEADER_STYLES_SQL = f"""
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """For every header of every file, its normalized name and the contract column that it feeds."""
-    headers = inputs.per_feed(lambda feed, contract: layout.normalize_headers(_files(spark, folder, feed), contract))
+    headers = inputs.per_feed(
+        spark, lambda feed, contract: layout.normalize_headers(_files(spark, folder, feed), contract)
+    )
     return headers.drop("feed")
 
 
@@ -93,7 +95,7 @@ NORMALIZE_HEADERS_SQL = f"WITH {sql.CSV_FILES} SELECT * EXCLUDE (feed) FROM ({sq
 def check_release_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's headers against its contract: columns present, missing and unexpected."""
     return inputs.per_feed(
-        lambda feed, contract: layout.check_schema(_files(spark, folder, feed), contract, ["release_tag"])
+        spark, lambda feed, contract: layout.check_schema(_files(spark, folder, feed), contract, ["release_tag"])
     )
 
 
@@ -120,7 +122,7 @@ CHECK_RELEASE_SCHEMA_SQL = f"""
 def file_schema_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The missing and unexpected columns of each single file, which the check of a whole delivery can hide."""
     checks = inputs.per_feed(
-        lambda feed, contract: layout.check_schema(_files(spark, folder, feed), contract, ["file_name"])
+        spark, lambda feed, contract: layout.check_schema(_files(spark, folder, feed), contract, ["file_name"])
     )
     return checks.where(F.col("status") != "present").select("feed", "file_name", "column_name", "status")
 
@@ -135,7 +137,7 @@ FILE_SCHEMA_FAULTS_SQL = f"""
 def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's number of files and rows, and the date it describes."""
     return inputs.per_feed(
-        lambda feed, contract: layout.delivery_summary(_files(spark, folder, feed), contract, ["release_tag"])
+        spark, lambda feed, contract: layout.delivery_summary(_files(spark, folder, feed), contract, ["release_tag"])
     )
 
 
@@ -169,7 +171,7 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
         previous, current = (_files(spark, folder, feed, tag) for tag in inputs.FULL_DELIVERIES[feed])
         return layout.schema_drift(previous, current, contract)
 
-    return inputs.per_feed(drift)
+    return inputs.per_feed(spark, drift)
 
 
 def _schema_drift_sql(feed: str, contract: Contract) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from feedwarden.operators.history import RELEASE
 from feedwarden.operators.matching import SIDES, match_records, stack
 from feedwarden.operators.routing import Limits
 from feedwarden.operators.rules import check_release
-from feedwarden.session import suit_to_wide_rows
+from feedwarden.session import run_together, suit_to_wide_rows
 from feedwarden.sources.archive import LandingFolder, land_files
 from feedwarden.sources.tables import read_table, spread_if_small
 from feedwarden.sources.workspace import workspace_path
@@ -24,46 +25,54 @@ LIMITS = Limits(max_quarantine_rate=0.001, max_flagged_rate=0.05)
 # The tags of each feed's previous and current full delivery.
 FULL_DELIVERIES = {"loans": ("2026q1", "2026q2"), "retail": ("2024", "2025")}
 
+# The typed columns that a query needs; None stands for all.
+Columns = Collection[str] | None
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     suit_to_wide_rows(spark)
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, name, schema)
 
 
-def table_to_type(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread_if_small(table(spark, folder, name), by="row_id")
+def _published(spark: SparkSession, folder: str, name: str, contract: Contract, ids: str) -> DataFrame:
+    """A raw table under the schema that its contract declares, which saves a job to find the schema out."""
+    texts = ", ".join(f"{field.header} string" for field in contract.fields)
+    return spread_if_small(table(spark, folder, name, f"{ids}, {texts}"), by="row_id")
 
 
 def raw(spark: SparkSession, folder: str, feed: str, side: str = "current") -> DataFrame:
-    return table_to_type(spark, folder, f"{feed}_{side}")
+    return _published(spark, folder, f"{feed}_{side}", FEEDS[feed], "row_id bigint")
 
 
-def typed(spark: SparkSession, folder: str, feed: str, side: str = "current") -> DataFrame:
-    return conform(raw(spark, folder, feed, side), FEEDS[feed])
+def raw_pair(spark: SparkSession, folder: str, feed: str) -> list[DataFrame]:
+    return [raw(spark, folder, feed, side) for side in SIDES]
 
 
-def checked(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return check_release(typed(spark, folder, feed), FEEDS[feed])
+def raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _published(spark, folder, "loan_history", LOANS, f"row_id bigint, {RELEASE} int")
 
 
-def raw_pair(spark: SparkSession, folder: str, feed: str) -> list[DataFrame]:
-    return [raw(spark, folder, feed, side) for side in SIDES]
+def typed(spark: SparkSession, folder: str, feed: str, side: str = "current", only: Columns = None) -> DataFrame:
+    return conform(raw(spark, folder, feed, side), FEEDS[feed], only=only)
 
 
-def typed_pair(spark: SparkSession, folder: str, feed: str) -> list[DataFrame]:
-    return [typed(spark, folder, feed, side) for side in SIDES]
+def typed_pair(spark: SparkSession, folder: str, feed: str, only: Columns = None) -> list[DataFrame]:
+    return [typed(spark, folder, feed, side, only) for side in SIDES]
 
 
-def ledger(spark: SparkSession, folder: str, feed: str, carry: Sequence[str] = ()) -> DataFrame:
-    return match_records(*typed_pair(spark, folder, feed), FEEDS[feed].key, carry)
+def typed_history(spark: SparkSession, folder: str, only: Columns = None) -> DataFrame:
+    return conform(raw_history(spark, folder), LOANS, ["row_id", RELEASE], only)
 
 
-def raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    return table_to_type(spark, folder, "loan_history")
+def checked(spark: SparkSession, folder: str, feed: str, also: Sequence[str] = ()) -> DataFrame:
+    """The current release with the rules applied, in the columns that this takes and `also` some others."""
+    contract = FEEDS[feed]
+    return check_release(typed(spark, folder, feed, only=[*contract.checked_columns, *also]), contract)
 
 
-def typed_history(spark: SparkSession, folder: str) -> DataFrame:
-    return conform(raw_history(spark, folder), LOANS, keep=["row_id", RELEASE])
+def ledger(spark: SparkSession, folder: str, feed: str, carry: Sequence[str] = ()) -> DataFrame:
+    key = FEEDS[feed].key
+    return match_records(*typed_pair(spark, folder, feed, [*key, *carry]), key, carry)
 
 
 def archive(spark: SparkSession, folder: str, feed: str | None = None, tags: Sequence[str] = ()) -> DataFrame:
@@ -79,6 +88,7 @@ def landed(spark: SparkSession, folder: str, feed: str | None = None, tags: Sequ
     return land_files(archive(spark, folder, feed, tags), workspace_path(spark, "landing"))
 
 
-def per_feed(build: Callable[[str, Contract], DataFrame]) -> DataFrame:
+def per_feed(spark: SparkSession, build: Callable[[str, Contract], DataFrame]) -> DataFrame:
     """The results for all feeds, named in a first column `feed`."""
-    return stack("feed", {feed: build(feed, contract) for feed, contract in FEEDS.items()})
+    builds = {feed: partial(build, feed, contract) for feed, contract in FEEDS.items()}
+    return stack("feed", run_together(spark, builds))

@@ -139,5 +139,5 @@ def row_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The current loans without any error or warning, ranked by how oddly they combine their values."""
     habits = Habits(spark, workspace_path(spark, "loan-habits"), loan_traits(), LOAN_EXPECTATIONS)
     habits.learn(_trusted_loans(spark, folder))
-    current = row_status(inputs.checked(spark, folder, "loans"), LOANS)
+    current = row_status(inputs.checked(spark, folder, "loans", also=LOANS.public_columns), LOANS)
     return habits.rank(keep_rows(current, ~F.col("has_error") & ~F.col("has_warning")))

@@ -12,6 +12,7 @@ from feedwarden.operators.history import RELEASE
 from feedwarden.operators.matching import SIDES, stack
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
+from feedwarden.sources.tables import spread_if_small
 from feedwarden.sources.workspace import stage
 
 LENDER_ATTRIBUTES = (
@@ -68,7 +69,8 @@ LENDER_ATTRIBUTE_CONFLICTS_SQL = _CURRENT_SQL + sql.union(
 
 def draft_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed type for each raw column of the previous loan release, as a first draft of a contract."""
-    raw = inputs.raw(spark, folder, "loans", "previous").drop(*(field.header for field in LOANS.fields if field.pii))
+    personal = (field.header for field in LOANS.fields if field.pii)
+    raw = spread_if_small(inputs.table(spark, folder, "loans_previous"), by="row_id").drop(*personal)
     return profiling.draft_column_types(raw, [name for name, kind in raw.dtypes if kind == "string"], LOANS.spellings)
 
 

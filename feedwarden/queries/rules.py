@@ -48,7 +48,9 @@ RETAIL_RULE_FLAGS_SQL = f"""
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails in the current release of each feed."""
-    summary = inputs.per_feed(lambda feed, contract: rules.rule_summary(inputs.checked(spark, folder, feed), contract))
+    summary = inputs.per_feed(
+        spark, lambda feed, contract: rules.rule_summary(inputs.checked(spark, folder, feed), contract)
+    )
     return summary.drop("first_row_id")
 
 
@@ -65,11 +67,11 @@ def rule_examples(spark: SparkSession, folder: str) -> DataFrame:
     """For each rule the first failing row and its offending values."""
 
     def examples(feed: str, contract: Contract) -> DataFrame:
-        typed = inputs.typed(spark, folder, feed)
+        typed = inputs.typed(spark, folder, feed, only=contract.checked_columns)
         summary = rules.rule_summary(rules.check_release(typed, contract), contract)
         return rules.rule_examples(summary, typed, contract).select("rule_id", "first_row_id", "example")
 
-    return inputs.per_feed(examples).withColumnRenamed("first_row_id", "row_id")
+    return inputs.per_feed(spark, examples).withColumnRenamed("first_row_id", "row_id")
 
 
 def _rule_examples_sql(feed: str, contract: Contract) -> str:
@@ -123,7 +125,7 @@ RULE_COOCCURRENCE_SQL = f"""
 
 def rule_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """For each loan rule, the failures that the new release introduced, mended or carried over."""
-    return rule_insights.rule_regressions(*inputs.typed_pair(spark, folder, "loans"), LOANS)
+    return rule_insights.rule_regressions(*inputs.typed_pair(spark, folder, "loans", LOANS.checked_columns), LOANS)
 
 
 RULE_REGRESSIONS_SQL = f"""
@@ -142,7 +144,7 @@ RULE_REGRESSIONS_SQL = f"""
 
 def rule_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each loan rule's failure rate through the series of releases."""
-    return rule_insights.rule_trend(inputs.typed_history(spark, folder), LOANS, RELEASE)
+    return rule_insights.rule_trend(inputs.typed_history(spark, folder, LOANS.checked_columns), LOANS, RELEASE)
 
 
 RULE_TREND_SQL = f"""

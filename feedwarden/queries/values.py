@@ -47,7 +47,7 @@ SHAREABLE_HISTORY_SQL = f"SELECT * FROM {sql.typed(LOANS, 'loan_history', ['row_
 
 def raw_loans_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw loan releases aligned by column name, so that a column which only one of them has can be seen."""
-    releases = (inputs.raw(spark, folder, "loans", side).withColumn("release_name", F.lit(side)) for side in SIDES)
+    releases = (inputs.table(spark, folder, f"loans_{side}").withColumn("release_name", F.lit(side)) for side in SIDES)
     return conform.union_by_name(releases).drop(*(field.header for field in LOANS.fields if field.pii))
 
 
@@ -86,7 +86,9 @@ COUNT_UNPARSEABLE_SQL = f"SELECT release_no, column_name, n FROM ({COUNT_FIXES_S
 
 def unparseable_values(spark: SparkSession, folder: str) -> DataFrame:
     """The texts that typing could not read, to raise with the publisher or to add to the contract."""
-    return inputs.per_feed(lambda feed, contract: conform.unparseable_values(inputs.raw(spark, folder, feed), contract))
+    return inputs.per_feed(
+        spark, lambda feed, contract: conform.unparseable_values(inputs.raw(spark, folder, feed), contract)
+    )
 
 
 def _unparseable_values_sql(feed: str, contract: Contract) -> str:

@@ -17,8 +17,8 @@ from feedwarden.sources.workspace import workspace_path
 _VERDICT_COUNTS_SQL = "count(*) FILTER (r.quarantined) AS quarantined, count(*) FILTER (r.flagged) AS flagged"
 
 
-def _routed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    return routing.route(inputs.checked(spark, folder, feed), FEEDS[feed])
+def _routed(spark: SparkSession, folder: str, feed: str, *also: str) -> DataFrame:
+    return routing.route(inputs.checked(spark, folder, feed, also), FEEDS[feed])
 
 
 def _published(spark: SparkSession, folder: str, feed: str, contract: Contract) -> SplitTables:
@@ -52,7 +52,7 @@ QUARANTINE_LOANS_SQL = _table_sql("loans", "error_rules, warning_rules, {data}",
 
 def clean_retail_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The current invoice lines without errors."""
-    return routing.clean_rows(_routed(spark, folder, "retail"))
+    return routing.clean_rows(_routed(spark, folder, "retail", *RETAIL.columns))
 
 
 CLEAN_RETAIL_LINES_SQL = _table_sql("retail", "{data}, flagged, warning_rules", "clean")
@@ -60,7 +60,7 @@ CLEAN_RETAIL_LINES_SQL = _table_sql("retail", "{data}, flagged, warning_rules",
 
 def quarantined_retail_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The current invoice lines with an error, and the rules that caught them."""
-    return routing.quarantine_rows(_routed(spark, folder, "retail"))
+    return routing.quarantine_rows(_routed(spark, folder, "retail", *RETAIL.columns))
 
 
 QUARANTINED_RETAIL_LINES_SQL = _table_sql("retail", "error_rules, warning_rules, {data}", "quarantine")
@@ -103,7 +103,7 @@ LOAN_ROW_STATUS_SQL = f"""
 
 def split_by_release(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined, flagged and clean rows of each release in the series."""
-    checked = check_release(inputs.typed_history(spark, folder), LOANS, [RELEASE])
+    checked = check_release(inputs.typed_history(spark, folder, LOANS.checked_columns), LOANS, [RELEASE])
     return routing.split_summary(routing.route(checked, LOANS), [RELEASE])
 
 
@@ -115,7 +115,7 @@ SPLIT_BY_RELEASE_SQL = f"""
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the share of quarantined or flagged rows in each current release breaches its limit."""
     return inputs.per_feed(
-        lambda feed, _: routing.quality_gate(routing.split_summary(_routed(spark, folder, feed)), inputs.LIMITS)
+        spark, lambda feed, _: routing.quality_gate(routing.split_summary(_routed(spark, folder, feed)), inputs.LIMITS)
     )
 
 
@@ -133,7 +133,8 @@ QUALITY_GATE_SQL = sql.each_feed(
 
 def lender_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each lender's verdicts, most failed rule, and new and reopened loans."""
-    return scorecards.reporter_scorecard(*inputs.typed_pair(spark, folder, "loans"), LOANS, "lender_id")
+    releases = inputs.typed_pair(spark, folder, "loans", [*LOANS.checked_columns, "lender_id"])
+    return scorecards.reporter_scorecard(*releases, LOANS, "lender_id")
 
 
 LENDER_SCORECARD_SQL = f"""
@@ -167,7 +168,7 @@ _SHARED_BY_AN_INVOICE = ("country", "customer_id", "invoice_ts")
 
 def invoice_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Line verdicts per invoice, showing the invoices that quarantine splits and those whose lines disagree."""
-    lines = inputs.checked(spark, folder, "retail")
+    lines = inputs.checked(spark, folder, "retail", _SHARED_BY_AN_INVOICE)
     return scorecards.document_verdicts(lines, RETAIL, "invoice", _SHARED_BY_AN_INVOICE)
 
 

@@ -15,15 +15,15 @@ from feedwarden.sources.storage import Storage, literal_pattern
 ORIGIN_COLUMNS = ("source_file", "source_row")
 
 # From the size at which sharing out the work starts to pay, up to that of one Parquet row group.
-SPREAD_BYTES = range(1024 * 1024, 128 * 1024 * 1024)
+SPREAD_BYTES = range(256 * 1024, 128 * 1024 * 1024)
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    return spark.read.load(table_path(folder, name), "parquet", schema)
 
 
 def spread_if_small(table: DataFrame, by: str) -> DataFrame:

@@ -37,8 +37,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plan as for large tables: nothing is broadcast for being small, and shuffles keep all their partitions."""
+def as_if_large(configure, monkeypatch):
+    """Plan as for large tables: nothing is spread or broadcast for being small, and shuffles keep their partitions."""
+    monkeypatch.setattr("feedwarden.sources.tables.SPREAD_BYTES", ())
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
