@@ -21,6 +21,7 @@ SPARK_TYPES = {
     "boolean": "boolean",
 }
 SEVERITIES = ("error", "warning", "info")
+SEPARATORS = (",", ";", "|", "\t")
 
 # Columns that the library adds to every row and that rules may read.
 DERIVED_COLUMNS = {"row_id": "bigint", "snapshot_key": "string", "key_count": "bigint"}
@@ -81,12 +82,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class Spellings:
-    """How the publisher may write dates (`strptime` formats), yes/no values and statuses."""
+    """How the publisher may write dates (`strptime` formats), yes/no values and statuses, and what separates fields."""
 
     date_formats: Sequence[str] = ("%Y-%m-%d",)
     boolean_true: Sequence[str] = ("TRUE",)
     boolean_false: Sequence[str] = ("FALSE",)
     status_map: Mapping[str, str] = field(default_factory=dict)
+    separator: str = ","
 
 
 @dataclass(frozen=True)
@@ -221,6 +223,8 @@ class Contract:
                 yield f"column {item.name} has unknown type {item.type!r}"
             if item.allowed and item.allowed not in self.allowed:
                 yield f"column {item.name} names unknown value list {item.allowed!r}"
+        if self.spellings.separator not in SEPARATORS:
+            yield f"the separator must be one of {SEPARATORS}"
         for date_format in self.spellings.date_formats:
             try:
                 date_shape(date_format)

@@ -78,6 +78,12 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(bare, ","))
 
 
-def split_fields(line: Column, width: int) -> Column:
+def split_fields(line: Column, width: int, separator: str = ",") -> Column:
     """A struct of exactly `width` texts. Empty and absent fields are null, and surplus fields are ignored."""
-    return F.from_csv(line, ", ".join(f"field_{place} string" for place in range(width)), _RFC_4180)
+    schema = ", ".join(f"field_{place} string" for place in range(width))
+    return F.from_csv(line, schema, _RFC_4180 | {"sep": separator})
+
+
+def with_commas(header_line: Column, separator: str) -> Column:
+    """A header line with another separator as it would read with commas. Its cleaned headers stay the same."""
+    return header_line if separator == "," else F.translate(header_line, f"{separator},", ", ")

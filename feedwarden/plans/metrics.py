@@ -26,6 +26,7 @@ from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.revisions import probable_revisions, revision_summary
 from feedwarden.operators.routing import route, split_summary
 from feedwarden.operators.rules import check_release, rule_examples, rule_summary
+from feedwarden.sources.csv_release import RAGGED
 from feedwarden.sources.tables import empty_table
 from feedwarden.sources.workspace import stage
 
@@ -66,6 +67,10 @@ def file_metrics(headers: DataFrame, contract: Contract, side: str) -> DataFrame
     return _metrics(headers, [size]).union(_metrics(layout_findings(headers, contract), [finding]))
 
 
+def ragged_metrics(lines: DataFrame, side: str) -> DataFrame:
+    return _metrics(lines.agg(F.count_if(RAGGED).alias("n")), [("ragged_lines", "all", side, F.col("n"))])
+
+
 def value_metrics(noted: DataFrame, contract: Contract, side: str) -> DataFrame:
     """A release's number of rows, its date, and the repairs that its values needed."""
     size = [("rows", "all", side, F.col("row_count")), ("as_of", "all", side, None, F.col("as_of"))]

@@ -34,6 +34,8 @@ def report_page(report: Document) -> str:
 def _verdicts(release: Document) -> Iterator[str]:
     counts = [release["split"][name] for name in ("rows", "quarantined", "clean", "flagged")]
     yield _table(["As of", "Rows", "Quarantined", "Clean", "Clean but flagged"], [[release["as_of"], *counts]])
+    if ragged := release["schema"]["ragged_lines"]:
+        yield _element("p", f"Lines that were padded or cut to fit their header: {ragged:,}.")
     yield _element("h2", "Rules")
     shown = ("rule_id", "severity", "check", "description", "failed", "fail_rate", "example")
     rows = ([rule[name] for name in shown] for rule in release["rules"])

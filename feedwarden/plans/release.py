@@ -25,7 +25,7 @@ from feedwarden.plans.page import report_page
 from feedwarden.plans.report import Document, quality_report
 from feedwarden.plans.split import SplitTables, write_split
 from feedwarden.session import run_together
-from feedwarden.sources.csv_release import POSITION_COLUMNS, CsvRelease, assign_row_ids
+from feedwarden.sources.csv_release import POSITION_COLUMNS, RAGGED, CsvRelease, assign_row_ids
 from feedwarden.sources.files import NoFilesError
 from feedwarden.sources.storage import literal_pattern, strict_json
 from feedwarden.sources.tables import write_table
@@ -34,6 +34,9 @@ from feedwarden.sources.workspace import scratch_folder
 REPORT_FILE = "quality_report.json"
 PAGE_FILE = "quality_report.html"
 
+# What is noted about a row while it is read, to be counted later.
+NOTES = (RAGGED, FIXES, NULLS)
+
 
 class ReleaseRefused(Exception):
     """A release has no files, or lacks a required column in all of them. Nothing was written."""
@@ -83,7 +86,7 @@ def validate_release(
 
 def _admit(spark: SparkSession, contract: Contract, side: str, pattern: str) -> CsvRelease:
     try:
-        release = CsvRelease(spark, pattern)
+        release = CsvRelease(spark, pattern, contract.spellings.separator)
     except NoFilesError as error:
         raise ReleaseRefused(str(error)) from error
     missing = missing_required(release.headers, contract)
@@ -102,17 +105,17 @@ class _Run:
     folder: str
 
     def ingest(self, side: str, release: CsvRelease) -> DataFrame:
-        """The typed rows of a release, with `row_id` and their noted repairs and nulls."""
+        """The typed rows of a release, with `row_id` and their `NOTES`."""
         raw = release.scan([field.header for field in self.contract.fields])
-        typed = note_nulls(conform_noting_fixes(raw, self.contract, keep=POSITION_COLUMNS), self.contract)
-        kept = typed.select(*POSITION_COLUMNS, *self._needed_columns(side), FIXES, NULLS)
+        typed = note_nulls(conform_noting_fixes(raw, self.contract, keep=[*POSITION_COLUMNS, RAGGED]), self.contract)
+        kept = typed.select(*POSITION_COLUMNS, *self._needed_columns(side), *NOTES)
         rows = assign_row_ids(write_table(kept, f"{self.scratch}/{side}"))
         return rows.withColumnRenamed("_row_id", "row_id").drop("_file_name", "_line_no")
 
     def publish_rows(self, current: DataFrame) -> DataFrame:
         contract = self.contract
         unread = {name: F.lit(None) for name in contract.columns if name not in current.columns}
-        checked = check_release(current.drop(FIXES, NULLS).withColumns(unread), contract, wide=True)
+        checked = check_release(current.drop(*NOTES).withColumns(unread), contract, wide=True)
         rows = write_split(route(checked, contract), f"{self.folder}/rows")
         # The written rows already have their key counts, so counting failures there saves joining those on again.
         if not contract.rules_reading(*contract.personal_columns):
@@ -133,7 +136,7 @@ class _Run:
         )
 
     def describe(self, side: str, release: CsvRelease, typed: DataFrame) -> None:
-        files = metrics.file_metrics(release.headers, self.contract, side)
+        files = metrics.file_metrics(release.headers, self.contract, side).union(metrics.ragged_metrics(typed, side))
         self._write(**{side: lambda: files.union(metrics.value_metrics(typed, self.contract, side))})
 
     def read_metrics(self) -> DataFrame:

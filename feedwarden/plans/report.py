@@ -79,6 +79,7 @@ def _release(figures: Figures, contract: Contract, side: str) -> Document:
             "files": [name for name, _ in files],
             "file_count": file_count,
             "rows": figures.count("rows", "all", side),
+            "ragged_lines": figures.count("ragged_lines", "all", side),
             "header_style": [f"{name}: {style}" for name, style in files],
             "missing_required": [field.name for field in absent if field.required],
             "missing_optional": [field.name for field in absent if not field.required],

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwarden.functions.csv_text import header_names, split_fields, without_carriage_return
+from feedwarden.functions.csv_text import header_names, split_fields, with_commas, without_carriage_return
 from feedwarden.functions.measures import constant, text_array, with_value
 from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import by_measured_size
@@ -26,6 +26,11 @@ POSITION_COLUMNS = ("_path", "_split", *SPLIT_NAME, "_line", "_filled_line")
 
 # Lines meet their file's layout per stretch of this many bytes, so that a huge file is never one join group.
 STRETCH_BYTES = 128 * 1024 * 1024
+LAYOUT_TYPE = "struct<fields int, places array<int>>"
+
+# Whether a line has fewer or more fields than its header, or leaves a quote open.
+RAGGED = "_ragged"
+END_MARK = "\x03"
 
 
 class CsvRelease:
@@ -34,7 +39,8 @@ class CsvRelease:
     `headers` has a row per file, empty ones included, with its `file_name` and `header_line`.
     """
 
-    def __init__(self, spark: SparkSession, pattern: str):
+    def __init__(self, spark: SparkSession, pattern: str, separator: str = ","):
+        self._separator = separator
         text, paths = scan_files(spark, pattern, "text", lineSep="\n")
         self._lines = text.select(
             without_carriage_return(F.col("value")).alias("_text"),
@@ -47,9 +53,10 @@ class CsvRelease:
             F.when(~F.col("value").isin("", "\r"), F.monotonically_increasing_id()).alias("_filled_line"),
         )
         starts = self._lines.where(F.col("_split") == 0).unionByName(paths.toDF("_path"), allowMissingColumns=True)
+        # A file has one size. Taking it as a set makes Spark hash the lines by file, where it would else sort them.
         files = starts.groupBy("_path").agg(
-            F.coalesce(F.min_by("_text", "_line"), F.lit("")).alias("header_line"),
-            F.coalesce(F.max("_size"), F.lit(0)).alias("size_bytes"),
+            with_commas(F.coalesce(F.min_by("_text", "_line"), F.lit("")), separator).alias("header_line"),
+            F.coalesce(F.array_max(F.collect_set("_size")), F.lit(0)).alias("size_bytes"),
         )
         self.headers = stage(files.withColumn("file_name", file_name(F.col("_path"))), "headers")
 
@@ -60,38 +67,53 @@ class CsvRelease:
         return [row["col"] for row in sorted(first_seen.collect(), key=lambda row: (row["at"], row["col"]))]
 
     def scan(self, columns: Sequence[str]) -> DataFrame:
-        """Every line, header and empty ones included, as its `POSITION_COLUMNS` and these cleaned-header columns.
+        """Every line, header and empty ones included, as `POSITION_COLUMNS`, `RAGGED` and these cleaned headers.
 
         The positions hold for one reading only. Store the rows, after any row-by-row work, and pass the stored table
         to `assign_row_ids`.
         """
         columns = list(dict.fromkeys(columns))
+        lines, most_fields = self._with_layout(columns)
+
+        def cut(text: Column) -> Column:
+            return split_fields(text, most_fields + 1, self._separator)
 
-        def places_in(names: Column) -> Column:
-            return F.transform(text_array(columns), lambda name: (F.array_position(names, name) - 1).cast("int"))
+        # A mark is put after each line. Where it does not come out right after the header's last field the line is
+        # ragged, and only such lines are cut a second time, without it.
+        marked = lines.withColumn("cut", cut(F.concat("_text", F.lit(self._separator + END_MARK))))
+        judged = marked.withColumn(RAGGED, ~F.array("cut.*")[F.col("_layout.fields")].eqNullSafe(END_MARK))
+        recut = judged.withColumn("cut", F.when(F.col(RAGGED), cut(F.col("_text"))).otherwise(F.col("cut")))
+        picks = (f"get(_fields, _layout.places[{place}]) AS `{name}`" for place, name in enumerate(columns))
+        return recut.withColumn("_fields", F.array("cut.*")).selectExpr(*POSITION_COLUMNS, RAGGED, *picks)
 
-        layouts = self.headers.withColumn("_places", with_value(header_names(F.col("header_line")), places_in))
-        (usual_files, usual), files, size, last_place = (
-            layouts.groupBy("_places")
+    def _with_layout(self, columns: Sequence[str]) -> tuple[DataFrame, int]:
+        """The lines with their file's `_layout`, and the greatest number of fields in any header.
+
+        A layout is the header's number of `fields` and the `places` of the columns among them, -1 if absent.
+        """
+
+        def layout_of(names: Column) -> Column:
+            places = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
+            return F.struct(F.size(names), places).cast(LAYOUT_TYPE)
+
+        layouts = self.headers.withColumn("_layout", with_value(header_names(F.col("header_line")), layout_of))
+        (usual_files, usual), files, size, most_fields = (
+            layouts.groupBy("_layout")
             .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size"))
-            .agg(F.max(F.struct("files", "_places")), F.sum("files"), F.sum("size"), F.max(F.array_max("_places")))
+            .agg(F.max(F.struct("files", "_layout")), F.sum("files"), F.sum("size"), F.max("_layout.fields"))
             .first()
         )
-        width = max(last_place or 0, 0) + 1
-
-        # Only the files that depart from the usual layout are looked up, and most releases have none.
-        lines, places = self._lines, constant(usual, "array<int>")
-        if usual_files < files:
-            stretches = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / STRETCH_BYTES))).alias("_stretch")
-            unusual = layouts.where(F.col("_places") != places).select("_path", stretches, "_places")
-            lines = lines.withColumn("_stretch", F.floor(F.col("_split") / STRETCH_BYTES))
-            unusual = by_measured_size(unusual, files - usual_files + size // STRETCH_BYTES, 256 + 4 * len(columns))
-            lines = lines.join(unusual, ["_path", "_stretch"], "left")
-            places = F.coalesce("_places", places)
-        cut = lines.select(*POSITION_COLUMNS, places.alias("_places"), split_fields(F.col("_text"), width).alias("cut"))
-        fields = cut.select(*POSITION_COLUMNS, "_places", F.array("cut.*").alias("_fields"))
-        picks = (f"get(_fields, _places[{place}]) AS `{name}`" for place, name in enumerate(columns))
-        return fields.selectExpr(*POSITION_COLUMNS, *picks)
+        usual = constant(usual.asDict(), LAYOUT_TYPE)
+        if usual_files == files:
+            return self._lines.withColumn("_layout", usual), most_fields
+
+        # Only the files that depart from the usual layout are looked up.
+        stretches = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / STRETCH_BYTES))).alias("_stretch")
+        unusual = layouts.where(F.col("_layout") != usual).select("_path", stretches, "_layout")
+        unusual = by_measured_size(unusual, files - usual_files + size // STRETCH_BYTES, 256 + 4 * len(columns))
+        lines = self._lines.withColumn("_stretch", F.floor(F.col("_split") / STRETCH_BYTES))
+        looked_up = lines.join(unusual, ["_path", "_stretch"], "left")
+        return looked_up.withColumn("_layout", F.coalesce("_layout", usual)), most_fields
 
 
 def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFrame:
@@ -131,15 +153,19 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
 
 
 def read_release(
-    spark: SparkSession, pattern: str, columns: Sequence[str] | None = None, folder_as: str | None = None
+    spark: SparkSession,
+    pattern: str,
+    columns: Sequence[str] | None = None,
+    folder_as: str | None = None,
+    separator: str = ",",
 ) -> DataFrame:
     """One row per data line of the matching files: `row_id`, `file_name`, `line_no` and the columns as text.
 
     `columns` are cleaned headers, by default all that occur; one that is named like an added column gets the prefix
     `source_`. With `folder_as`, each folder is read as a release of its own and named in a first column of that name.
     """
-    release = CsvRelease(spark, pattern)
-    lines = stage(release.scan(release.column_names() if columns is None else columns), "lines")
+    release = CsvRelease(spark, pattern, separator)
+    lines = stage(release.scan(release.column_names() if columns is None else columns).drop(RAGGED), "lines")
     rows = assign_row_ids(lines, per_folder=folder_as is not None)
     added = {"_folder": folder_as, "_row_id": "row_id", "_file_name": "file_name", "_line_no": "line_no"}
     displaced = {name: f"source_{name}" for name in added.values()}

@@ -60,6 +60,13 @@ def test_ragged_blank_and_header_like_lines_are_rows(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("separator", ";|\t")
+def test_other_separators(spark, tmp_path, separator):
+    path = write_file(tmp_path / "a.csv", 'Net, EUR;"A;B"\n1,5;"x;y"\n;z'.replace(";", separator))
+    rows = read_release(spark, path, separator=separator)
+    assert tuples(rows, "net_eur", "a_b") == [("1,5", f"x{separator}y"), (None, "z")]
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\n1\n2\n"))
     assert tuples(read_release(spark, str(tmp_path)), "row_id", "a") == [(1, "1"), (2, "2")]

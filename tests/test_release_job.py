@@ -162,12 +162,19 @@ def test_bad_arguments_are_not_mistaken_for_a_breached_limit():
     assert stop.value.code == 1
 
 
-def test_the_smallest_contract_runs_too(spark, tmp_path):
-    document = {"dataset": "Ids", "columns": {"order": {"source": "id", "type": "integer"}}, "snapshot_key": ["order"]}
-    contract, ids = write_file(tmp_path / "ids.json", json.dumps(document)), write_file(tmp_path / "a.csv", "id\n1\n2")
+def test_the_smallest_contract_runs_too_and_ragged_lines_are_counted(spark, tmp_path):
+    document = {
+        "dataset": "Ids",
+        "columns": {"order": {"source": "id", "type": "integer"}},
+        "normalize": {"separator": ";"},
+        "snapshot_key": ["order"],
+    }
+    contract = write_file(tmp_path / "ids.json", json.dumps(document))
+    ids = write_file(tmp_path / "ids.csv", 'id;note\n1;a,b\n2;\n3\n4;a;\n5;"open')
     options = ["--contract", contract, "--current", ids, "--previous", ids, "--out", f"{tmp_path}/out"]
     assert cli.run(spark, cli.parse_arguments(options)) == 0
-    assert json.loads((tmp_path / "out/v000001" / REPORT_FILE).read_text())["diff"]["matching"]["matched"] == 2
+    report = json.loads((tmp_path / "out/v000001" / REPORT_FILE).read_text())
+    assert (report["diff"]["matching"]["matched"], report["current"]["schema"]["ragged_lines"]) == (5, 3)
 
 
 def test_the_published_report_agrees_with_the_published_metrics(spark, usual_folder):
