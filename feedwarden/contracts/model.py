@@ -215,7 +215,7 @@ class Contract:
         for item in self.fields:
             if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", item.name):
                 yield f"column name {item.name!r} must be a letter followed by letters, digits or underscores"
-            if item.name.lower() in (*DERIVED_COLUMNS, *VERDICT_COLUMNS):
+            if item.name.lower() in (*DERIVED_COLUMNS, *VERDICT_COLUMNS, "release_name"):
                 yield f"column name {item.name} is reserved"
             if not item.header:
                 yield f"column {item.name} has no usable source header"

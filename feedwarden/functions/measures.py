@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep the expressions that a function builds, per Spark application. Each step of building one is a JVM call."""
+    kept = lru_cache(maxsize=4096)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: kept(SparkContext.getOrCreate(), *arguments))
+
+
 def share(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 when there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

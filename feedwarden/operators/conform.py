@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from feedwarden.contracts import Contract, Field, Spellings
 from feedwarden.functions import parsing
 from feedwarden.functions.csv_text import clean_name
-from feedwarden.functions.measures import as_rows
+from feedwarden.functions.measures import as_rows, built_once
 from feedwarden.functions.text import joined_labels, labels_of
 
 PARSED_TYPES = ("date", "number", "integer", "boolean")
@@ -133,19 +133,18 @@ def _unreadable_cells(raw: DataFrame, contract: Contract, keep: Sequence[str]) -
     return cells.where(F.col("raw_value") != "")
 
 
-# Every step of building an expression is a call into the JVM, so those that depend only on a contract are built once.
-@lru_cache(maxsize=4096)
+@built_once
 def _published_text(source: str | None, name: str) -> Column:
     text = F.lit(None) if source is None else F.col("`" + source.replace("`", "``") + "`")
     return text.cast("string").alias(published(name))
 
 
-@lru_cache(maxsize=4096)
+@built_once
 def _typed_column(contract: Contract, field: Field) -> Column:
     return typed_value(F.col(published(field.name)), field.type, contract.spellings).alias(field.name)
 
 
-@lru_cache(maxsize=64)
+@built_once
 def _fix_labels(contract: Contract) -> Column:
     return joined_labels(
         {

@@ -37,7 +37,7 @@ def on_side(side: str) -> Column:
     return F.col("release_name") == side
 
 
-def side_counts(template: str = "{}_count") -> list[Column]:
+def side_counts(template: str = "{}_key_count") -> list[Column]:
     """Aggregates over `both_releases`: the number of rows from each."""
     return [F.count_if(on_side(side)).alias(template.format(side)) for side in SIDES]
 
@@ -51,7 +51,7 @@ def match_records(previous: DataFrame, current: DataFrame, key: Sequence[str], c
     rows = both_releases(previous, current, [*key, "row_id", *carry])
     aggregates, values = side_counts(), []
     for side in SIDES:
-        unique = F.col(f"{side}_count") == 1
+        unique = F.col(f"{side}_key_count") == 1
         aggregates.append(F.max(F.when(on_side(side), F.col("row_id"))).alias(f"_{side}_id"))
         values.append(F.when(unique, F.col(f"_{side}_id")).alias(f"{side}_row_id"))
         if carry:
@@ -60,23 +60,23 @@ def match_records(previous: DataFrame, current: DataFrame, key: Sequence[str], c
             values += [F.when(unique, F.col(f"_{side}.{name}")).alias(f"{side}_{name}") for name in carry]
     # Spark sorts the rows when it aggregates structs; a leading hash settles nearly every comparison of that sort.
     keys = rows.groupBy(F.xxhash64(*key), *key) if carry else rows.groupBy(*key)
-    return keys.agg(*aggregates).select(*key, "previous_count", "current_count", *values)
+    return keys.agg(*aggregates).select(*key, "previous_key_count", "current_key_count", *values)
 
 
 def is_matched() -> Column:
-    return (F.col("previous_count") == 1) & (F.col("current_count") == 1)
+    return (F.col("previous_key_count") == 1) & (F.col("current_key_count") == 1)
 
 
 def is_removed() -> Column:
-    return (F.col("previous_count") == 1) & (F.col("current_count") != 1)
+    return (F.col("previous_key_count") == 1) & (F.col("current_key_count") != 1)
 
 
 def is_new() -> Column:
-    return (F.col("current_count") == 1) & (F.col("previous_count") != 1)
+    return (F.col("current_key_count") == 1) & (F.col("previous_key_count") != 1)
 
 
 def is_ambiguous(side: str) -> Column:
-    return F.col(f"{side}_count") > 1
+    return F.col(f"{side}_key_count") > 1
 
 
 def side_values(ledger: DataFrame, side: str, names: Sequence[str]) -> list[Column]:
@@ -117,12 +117,12 @@ def row_outcomes(previous: DataFrame, current: DataFrame, key: Sequence[str]) ->
 def matching_counts() -> list[Column]:
     """Aggregates over a ledger. On each side, rows = matched + only + ambiguous."""
     return [
-        *(total(f"{side}_count").alias(f"rows_{side}") for side in SIDES),
-        (total("current_count") - total("previous_count")).alias("row_change"),
+        *(total(f"{side}_key_count").alias(f"rows_{side}") for side in SIDES),
+        (total("current_key_count") - total("previous_key_count")).alias("row_change"),
         F.count_if(is_matched()).alias("matched"),
         F.count_if(is_removed()).alias("only_previous"),
         F.count_if(is_new()).alias("only_current"),
-        *(total(f"{side}_count", where=is_ambiguous(side)).alias(f"ambiguous_{side}") for side in SIDES),
+        *(total(f"{side}_key_count", where=is_ambiguous(side)).alias(f"ambiguous_{side}") for side in SIDES),
     ]
 
 
@@ -145,7 +145,7 @@ def reconcile_amounts(ledger: DataFrame, amount: str, by: Column) -> DataFrame:
 
     All copies of a key then have the same amount, so the ledger is enough to account for ambiguous rows too.
     """
-    held = {side: F.col(amount) * F.col(f"{side}_count") for side in SIDES}
+    held = {side: F.col(amount) * F.col(f"{side}_key_count") for side in SIDES}
     return ledger.groupBy(by).agg(
         *(total(held[side]).alias(f"total_{side}") for side in SIDES),
         total(amount, where=is_matched()).alias("matched_amount"),

@@ -73,14 +73,14 @@ def unexplained_removals(ledger: DataFrame, contract: Contract, columns: Sequenc
         both = (F.bool_or(is_new()) & F.bool_or(is_removed())).alias("_revised")
         revised = group_facts(unmatched.where(has_loose_key(contract)), contract.loose_key, [both], F.col("_revised"))
         removed = attach_facts(removed, revised, contract.loose_key, "left_anti")
-    reason = F.when(F.col("current_count") > 1, "now_ambiguous").otherwise("vanished")
+    reason = F.when(F.col("current_key_count") > 1, "now_ambiguous").otherwise("vanished")
     return removed.select("row_id", reason.alias("reason"), *columns)
 
 
 def _unmatched(ledger: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """The new and the removed rows, staged so that the releases are matched only once."""
     row_id = F.coalesce("previous_row_id", "current_row_id").alias("row_id")
-    rows = ledger.where(is_new() | is_removed()).select(row_id, "previous_count", "current_count", *columns)
+    rows = ledger.where(is_new() | is_removed()).select(row_id, "previous_key_count", "current_key_count", *columns)
     return stage(rows, "unmatched")
 
 

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.contracts import Contract
+from feedwarden.contracts import Contract, Rule
 from feedwarden.contracts.model import VERDICT_COLUMNS
 from feedwarden.functions.measures import any_of, as_rows, share
 from feedwarden.operators.plan_hints import compiled_apart, keep_rows
-from feedwarden.operators.rules import failed_rules, fails, flag_name
+from feedwarden.operators.rules import apply_rules, failed_rules, fails, flag_name
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -61,6 +61,17 @@ def route(checked: DataFrame, contract: Contract) -> DataFrame:
     return public.drop("has_error", "has_warning", *map(flag_name, contract.rules))
 
 
+def recheck(routed: DataFrame, contract: Contract, settled: Sequence[Rule]) -> DataFrame:
+    """`apply_rules` on rows that were routed before. The `settled` error and warning rules keep their outcome."""
+
+    def failed_before(rule: Rule) -> Column:
+        listed = (F.array_contains(F.split(ids, ","), rule.id) for ids in ("error_rules", "warning_rules"))
+        return any_of(listed).eqNullSafe(True)
+
+    kept = routed.withColumns({flag_name(rule): failed_before(rule) for rule in settled})
+    return apply_rules(kept, contract.without_rules(*(rule.id for rule in settled)))
+
+
 def clean_rows(routed: DataFrame) -> DataFrame:
     """The clean table: rows without errors, flagged ones included."""
     return keep_rows(routed, F.col("destination") == CLEAN).select(*_data_columns(routed), "flagged", "warning_rules")

@@ -55,7 +55,8 @@ def rule_trend(typed: DataFrame, contract: Contract, release: str) -> DataFrame:
 
 def rule_regressions(previous: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
     """Per rule, the failures that matched pairs gained, lost or kept, and those of rows without a partner."""
-    both = check_release(both_releases(previous, current, ["row_id", *contract.columns]), contract, ["release_name"])
+    both = both_releases(previous, current, ["row_id", *contract.checked_columns])
+    both = check_release(both, contract, ["release_name"])
     rows = stage(both.select("release_name", "row_id", *contract.key, failed_rules(contract).alias("_ids")), "failed")
     ledger = match_records(*(rows.where(on_side(side)) for side in SIDES), contract.key, ["_ids"])
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract, ContractError, Rule
 from feedwarden.contracts.model import DERIVED_COLUMNS
-from feedwarden.functions.measures import as_rows, constant_rows, lookup, share, text_array, total
+from feedwarden.functions.measures import as_rows, built_once, constant_rows, lookup, share, text_array, total
 from feedwarden.functions.text import label_list, labels_of, number_text
 from feedwarden.operators.keys import add_key_count, add_snapshot_key
 from feedwarden.operators.plan_hints import compiled_apart
@@ -47,7 +46,7 @@ def fails(rule: Rule) -> Column:
     return F.col(f"`{flag_name(rule)}`")
 
 
-@lru_cache(maxsize=256)
+@built_once
 def failed_rules(contract: Contract, *severities: str) -> Column:
     """On the result of `apply_rules`: the failed ids of these severities in text order, comma-joined, or null."""
     return label_list({rule.id: fails(rule) for rule in contract.rules_of(*severities)})

@@ -51,15 +51,15 @@ class MasterTable(MergedTable):
         tracked = [name for name in contract.compare.tracked_fields if name not in contract.key]
         arriving = typed.select(F.lit(release_name).alias("release_name"), "row_id", *contract.key, *tracked)
         stored = self.rows() if merged else arriving.limit(0)
-        sides = (rows.withColumnRenamed("release_name", "source") for rows in (stored, arriving))
-        ledger = match_records(*sides, contract.key, ["source", *tracked])
+        sides = (rows.withColumnRenamed("release_name", "_source") for rows in (stored, arriving))
+        ledger = match_records(*sides, contract.key, ["_source", *tracked])
 
         def latest(name: str) -> Column:
             return F.when(is_removed(), F.col(f"previous_{name}")).otherwise(F.col(f"current_{name}"))
 
         action = F.when(is_removed(), "retired").when(is_new(), "inserted").when(differs(*tracked), "updated")
         master = ledger.where(is_matched() | is_new() | is_removed()).select(
-            latest("source").alias("release_name"),
+            latest("_source").alias("release_name"),
             latest("row_id").alias("row_id"),
             action.otherwise("unchanged").alias("action"),
             "previous_row_id",

@@ -18,8 +18,8 @@ from feedwarden.contracts import Contract
 from feedwarden.operators.conform import FIXES, conform_noting_fixes
 from feedwarden.operators.drift import NULLS, note_nulls
 from feedwarden.operators.layout import missing_required
-from feedwarden.operators.routing import route
-from feedwarden.operators.rules import apply_rules, check_release, check_rules
+from feedwarden.operators.routing import recheck, route
+from feedwarden.operators.rules import check_release, check_rules
 from feedwarden.plans import metrics
 from feedwarden.plans.page import report_page
 from feedwarden.plans.report import Document, quality_report
@@ -117,9 +117,9 @@ class _Run:
         unread = {name: F.lit(None) for name in contract.columns if name not in current.columns}
         checked = check_release(current.drop(*NOTES).withColumns(unread), contract, wide=True)
         rows = write_split(route(checked, contract), f"{self.folder}/rows")
-        # The written rows already have their key counts, so counting failures there saves joining those on again.
+        # Counting failures in the written rows saves joining the key counts on again and repeating most rules.
         if not contract.rules_reading(*contract.personal_columns):
-            checked = apply_rules(rows, contract)
+            checked = recheck(rows, contract, settled=contract.rules_of("error", "warning"))
         self._write(
             rules=partial(metrics.rule_metrics, checked, contract),
             split=partial(metrics.split_metrics, rows),
@@ -141,11 +141,11 @@ class _Run:
 
     def read_metrics(self) -> DataFrame:
         reader = self.spark.read.schema(metrics.METRIC_SCHEMA)
-        return reader.json(literal_pattern(f"{self.folder}/metrics"), recursiveFileLookup=True, mode="FAILFAST")
+        return reader.json(literal_pattern(f"{self.folder}/metrics"), mode="FAILFAST").drop("part")
 
     def _write(self, **parts: Callable[[], DataFrame]) -> None:
         def write(name: str) -> None:
-            parts[name]().write.json(f"{self.folder}/metrics/{name}", ignoreNullFields=False)
+            parts[name]().write.json(f"{self.folder}/metrics/part={name}", ignoreNullFields=False)
 
         run_together(self.spark, {name: partial(write, name) for name in parts})
 

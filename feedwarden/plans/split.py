@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.functions.text import labels_of
-from feedwarden.operators.routing import CLEAN, QUARANTINE, clean_rows, quarantine_rows, route
-from feedwarden.operators.rules import apply_rules, check_release, flag_name
+from feedwarden.operators.routing import CLEAN, QUARANTINE, clean_rows, quarantine_rows, recheck, route
+from feedwarden.operators.rules import check_release
 from feedwarden.operators.skew import ROW_IDENTITY
 from feedwarden.sources.storage import Storage, literal_pattern
 from feedwarden.sources.versions import VersionedFolder
@@ -70,10 +69,7 @@ class SplitTables(VersionedFolder):
         """
         latest = self.current()
         held = self.read("rows").where(F.col("destination") == QUARANTINE)
-        personal = contract.rules_reading(*contract.personal_columns)
-        failed_before = labels_of(F.concat_ws(",", "error_rules", "warning_rules"))
-        kept = held.withColumns({flag_name(rule): F.array_contains(failed_before, rule.id) for rule in personal})
-        checked = apply_rules(kept, contract.without_rules(*(rule.id for rule in personal)))
+        checked = recheck(held, contract, settled=contract.rules_reading(*contract.personal_columns))
         also_clean = [*latest.note.get("also_clean", []), latest.name]
         with self.new_version(contract_version=contract.version, also_clean=also_clean) as version:
             write_split(route(checked, contract), f"{version.path}/rows", identity)

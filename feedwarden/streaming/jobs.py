@@ -77,7 +77,13 @@ class UpsertJob(StreamJob):
             self.table.upsert(self.starting_rows(empty_table(self.spark, stream.schema)), batch_id=-1)
 
         def store(updates: DataFrame, batch_id: int) -> None:
-            self.table.upsert(self.to_store(updates), batch_id)
+            # Working the batch out in full moves the stream's state on even if the batch is stored already, and
+            # tells Spark its true size, so that a table at rest is not shuffled to join a small batch.
+            try:
+                if updates.persist().count():
+                    self.table.upsert(self.to_store(updates), batch_id)
+            finally:
+                updates.unpersist()
 
         return self.updates(stream).writeStream.outputMode("update").foreachBatch(store)
 
@@ -156,7 +162,7 @@ class ChangeAlerts(UpsertJob):
     def __init__(self, spark: SparkSession, root: str, contract: Contract, previous: DataFrame):
         super().__init__(spark, root, latest_per("previous_row_id"))
         self.contract = contract
-        self.known = stage(self._per_key(previous, "previous").where(F.col("previous_count") == 1), "known-keys")
+        self.known = stage(self._per_key(previous, "previous").where(F.col("previous_key_count") == 1), "known-keys")
 
     def updates(self, rows: DataFrame) -> DataFrame:
         return self._per_key(conform(rows, self.contract), "current")
@@ -164,9 +170,8 @@ class ChangeAlerts(UpsertJob):
     def to_store(self, updates: DataFrame) -> DataFrame:
         compare = self.contract.compare
         changed = label_list({name: differs(name) for name in sorted(compare.tracked_fields)})
-        # An outer join, so that the updates are worked out in full even if the previous release is empty.
-        ledger = updates.join(self.known, ["_hash", "_key"], "left")
-        return keep_rows(ledger, changed.isNotNull() | (F.col("current_count") > 1)).select(
+        ledger = updates.join(self.known, ["_hash", "_key"])
+        return keep_rows(ledger, changed.isNotNull() | (F.col("current_key_count") > 1)).select(
             "previous_row_id", "current_row_id", changed.alias("changed"), is_reopened(compare).alias("reopened")
         )
 
@@ -179,7 +184,7 @@ class ChangeAlerts(UpsertJob):
         key = self.contract.key
         values = (F.max(name).alias(f"{side}_{name}") for name in ["row_id", *self.contract.compare.columns])
         keys = typed.groupBy(F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key"))
-        return keys.agg(F.count("*").alias(f"{side}_count"), *values)
+        return keys.agg(F.count("*").alias(f"{side}_key_count"), *values)
 
 
 class LatestState(UpsertJob):
@@ -233,8 +238,7 @@ class DeliveryIntake(UpsertJob):
     def updates(self, rows: DataFrame) -> DataFrame:
         digests = rows.select("file_name", "landed_at", F.sha2(F.col("content").cast("binary"), 256).alias("actual"))
         intact = F.col("actual") == F.col("sha256")
-        # Outer joins here and below, so that the state is updated in full even if the manifest is empty.
-        listed = digests.dropDuplicates(["file_name"]).join(self.manifest, "file_name", "left")
+        listed = digests.dropDuplicates(["file_name"]).join(self.manifest, "file_name")
         return listed.groupBy(*self.DELIVERY).agg(
             F.count_if(intact).alias("verified"),
             F.count_if(~intact).alias("changed"),
@@ -242,14 +246,11 @@ class DeliveryIntake(UpsertJob):
         )
 
     def to_store(self, updates: DataFrame) -> DataFrame:
-        return self._status(updates.join(self.announced, self.DELIVERY, "left"))
+        return self._status(updates.join(self.announced, self.DELIVERY))
 
     def starting_rows(self, no_rows: DataFrame) -> DataFrame:
         return self._status(self.announced.join(self.updates(no_rows), self.DELIVERY, "left").fillna(0))
 
-    def result(self) -> DataFrame:
-        return self.table.rows().where(F.isnotnull("listed"))
-
     def _status(self, counts: DataFrame) -> DataFrame:
         listed, verified, changed = F.col("listed"), F.col("verified"), F.col("changed")
         missing, ready = (listed - verified - changed).alias("missing"), (verified == listed).alias("ready")

@@ -44,8 +44,6 @@ class UpsertTable(VersionedFolder):
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         latest = self.latest()
         if latest and latest.note["batch"] >= batch_id:
-            # The stream's own state only moves on if the batch is worked out.
-            changes.write.format("noop").mode("append").save()
             return
         parts, changes = latest.note["parts"] if latest else [], changes.withColumn(BATCH, F.lit(batch_id).cast("long"))
         if len(parts) >= self.max_parts:

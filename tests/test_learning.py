@@ -58,8 +58,8 @@ def test_links_are_one_to_one_and_find_the_held_out_revisions(spark, folder, lar
 def test_held_out_labels_do_not_reach_the_matcher(spark, usual_folder, monkeypatch):
     honest, read = tuples(learned.train_record_matcher(spark, usual_folder)), inputs.table
 
-    def with_held_out_labels_flipped(spark, folder, name):
-        table = read(spark, folder, name)
+    def with_held_out_labels_flipped(spark, folder, name, schema=None):
+        table = read(spark, folder, name, schema)
         return table.withColumn("same_loan", F.expr("same_loan <> held_out")) if name == "match_reviews" else table
 
     monkeypatch.setattr(inputs, "table", with_held_out_labels_flipped)

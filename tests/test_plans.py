@@ -59,6 +59,14 @@ def test_a_key_with_a_third_of_all_rows_is_joined_in_all_tasks(spark, as_if_larg
     assert sum(per_task) == 10_000 and max(per_task) < 2_000
 
 
+def test_a_session_without_its_own_settings_gets_those_for_wide_rows(spark, configure):
+    configure(WIDE_ROW_SETTINGS)
+    for key in WIDE_ROW_SETTINGS:
+        spark.conf.unset(key)
+    suit_to_wide_rows(spark)
+    assert {key: spark.conf.get(key) for key in WIDE_ROW_SETTINGS} == WIDE_ROW_SETTINGS
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, as_if_large):
     rows = spark.range(1, 201).selectExpr("id", "id AS n", "id > 150 AS late")
     expected = [(i, sum(range(151 if i > 150 else 1, i + 1)), 8775 if i > 150 else 11325) for i in range(1, 201)]
