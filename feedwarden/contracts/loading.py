@@ -28,9 +28,15 @@ def contract_from_dict(document: Mapping[str, Any]) -> Contract:
     Stray keys in a rule are errors, because an unquoted comma in YAML silently turns half a description into a key.
     Top-level keys that only document the contract, such as a changelog, are ignored.
     """
-    problems = list(_layout_problems(document))
-    if problems:
-        raise ContractError(problems)
+    try:
+        if problems := list(_layout_problems(document)):
+            raise ContractError(problems)
+        return _contract(document)
+    except (AttributeError, TypeError) as error:
+        raise ContractError([f"a value in the contract is of the wrong kind: {error}"]) from error
+
+
+def _contract(document: Mapping[str, Any]) -> Contract:
     columns = document["columns"]
     compare = dict(document.get("compare") or {})
     breakdown = compare.pop("breakdown", None) or {}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,13 @@ from feedwarden.contracts import Contract
 from feedwarden.functions.parsing import strip_float_suffix
 from feedwarden.operators.conform import clean_column_names
 from feedwarden.sources.csv_release import write_release
+from feedwarden.sources.storage import Storage, strict_json
 
-log = logging.getLogger(__name__)
+SUMMARY_FILE = "_RELEASE.json"
 
 
 def prepare_release(export: DataFrame, contract: Contract, folder: str, decimal_ids: Sequence[str] = ()) -> int:
-    """Write the contract's columns under their source headers, and return the number of rows.
+    """Write the contract's columns under their source headers. The number of rows is noted beside them and returned.
 
     Values are neither trimmed nor typed. Only the `decimal_ids` columns are repaired, by dropping their `.0`.
     """
@@ -26,5 +26,5 @@ def prepare_release(export: DataFrame, contract: Contract, folder: str, decimal_
     release = clean_column_names(export).select(*(text.alias(f.source) for f, text in (texts | repaired).items()))
     write_release(release, folder)
     rows = export.count()
-    log.info("wrote %d rows to %s", rows, folder)
+    Storage(export.sparkSession, folder).write_text(f"{folder}/{SUMMARY_FILE}", strict_json({"rows": rows}))
     return rows

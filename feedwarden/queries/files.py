@@ -12,12 +12,17 @@ from feedwarden.queries import sql_parts as sql
 from feedwarden.sources import manifest
 from feedwarden.sources.archive import with_header_line
 from feedwarden.sources.csv_release import read_release
+from feedwarden.sources.tables import spread_if_small
 
 
 def _files(spark: SparkSession, folder: str, feed: str | None = None, *tags: str) -> DataFrame:
     return with_header_line(inputs.archive(spark, folder, feed, tags))
 
 
+def _files_to_cut(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    return with_header_line(spread_if_small(inputs.archive(spark, folder, feed), by="file_name"))
+
+
 def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Hash the files as they lie in the landing folder: which were changed, never came or were never announced."""
     listed = inputs.table(spark, folder, "feed_manifest")
@@ -137,7 +142,8 @@ FILE_SCHEMA_FAULTS_SQL = f"""
 def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's number of files and rows, and the date it describes."""
     return inputs.per_feed(
-        spark, lambda feed, contract: layout.delivery_summary(_files(spark, folder, feed), contract, ["release_tag"])
+        spark,
+        lambda feed, contract: layout.delivery_summary(_files_to_cut(spark, folder, feed), contract, ["release_tag"]),
     )
 
 
@@ -154,7 +160,7 @@ RELEASE_SUMMARY_SQL = f"WITH {sql.CSV_FILES} {sql.each_feed(_delivery_summary_sq
 
 def ragged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines with too few or too many fields, so that nothing is padded or cut unnoticed."""
-    return layout.ragged_lines(_files(spark, folder))
+    return layout.ragged_lines(_files_to_cut(spark, folder))
 
 
 RAGGED_LINES_SQL = f"""

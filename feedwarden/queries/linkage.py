@@ -1,4 +1,4 @@
-"""Queries that judge the loan key, and suggest partners and groups where it fails."""
+"""Queries that weigh up the loan key, and suggest partners and groups where it fails."""
 
 from __future__ import annotations
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -55,9 +56,10 @@ def land_files(files: DataFrame, folder: str) -> LandingFolder:
     root = Storage(files.sparkSession, folder).qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = cache(FileSystem.from_uri)
         for batch in batches:
             for uri, delivery, name, content in zip(*batch.columns):
-                storage, base = FileSystem.from_uri(uri.as_py())
+                storage, base = file_system(uri.as_py())
                 storage.create_dir(f"{base}/{delivery}")
                 draft = f"{base}/{delivery}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft, compression=None) as stream:

@@ -81,6 +81,7 @@ def test_patterns_and_value_lists_mean_what_they_say(spark):
         (lambda d: d.update(loose_key=["state"]), "part of the key"),
         (lambda d: d["compare"].update(breakdown={"field": "term"}), "unknown column term"),
         (lambda d: d.update(as_of={"column": "when"}), "unknown column when"),
+        (lambda d: d.update(as_of="day"), "wrong kind"),
         (lambda d: d.update(normalize={"date_formats": ["%Y-%j"]}), "unsupported code %j"),
     ],
 )

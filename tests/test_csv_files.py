@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
+import json
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedwarden.contracts import RETAIL
-from feedwarden.plans.export import prepare_release
+from feedwarden.plans.export import SUMMARY_FILE, prepare_release
 from feedwarden.sources.archive import BYTE_ORDER_MARK, land_files
 from feedwarden.sources.csv_release import read_release
 from feedwarden.sources.files import NoFilesError
@@ -92,6 +93,7 @@ def test_landing_keeps_bytes_and_names_and_stays_in_its_folder(spark, tmp_path,
 def test_a_prepared_export_is_a_release_with_repaired_ids(spark, tmp_path):
     export = raw(spark, [line(customer_id="50123.0", description=' "A", b '), line(price="2.0", country="")], RETAIL)
     assert prepare_release(export, RETAIL, f"{tmp_path}/out", decimal_ids=["customer_id"]) == 2
+    assert json.loads((tmp_path / "out" / SUMMARY_FILE).read_text()) == {"rows": 2}
     headers = {path.read_text().splitlines()[0] for path in tmp_path.glob("out/*.csv")}
     assert headers == {"Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"}
     assert tuples(read_release(spark, f"{tmp_path}/out"), "customer_id", "description", "price", "country") == [

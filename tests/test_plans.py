@@ -59,6 +59,22 @@ def test_a_key_with_a_third_of_all_rows_is_joined_in_all_tasks(spark, as_if_larg
     assert sum(per_task) == 10_000 and max(per_task) < 2_000
 
 
+def test_slices_that_are_still_too_large_are_split_further(spark, as_if_large, configure, capsys):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "200",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(90_000).selectExpr("id AS row_id", "nullif(id, id DIV 3 * 3) AS key", "sha1(string(id)) AS text")
+    counted = add_key_count(rows, ["key"])
+    assert sum(row.key_count == 30_000 for row in counted.collect()) == 30_000
+    counted.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_a_session_without_its_own_settings_gets_those_for_wide_rows(spark, configure):
     configure(WIDE_ROW_SETTINGS)
     for key in WIDE_ROW_SETTINGS:
