@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.functions.measures import as_rows
+from feedwarden.functions.measures import any_of, as_rows, total
 from feedwarden.operators.conform import beside_published, published
-from feedwarden.operators.matching import both_releases, is_matched, side_counts
+from feedwarden.operators.matching import SIDES, both_releases, is_matched, match_records, on_side, side_counts
+from feedwarden.operators.skew import with_group_facts
 from feedwarden.sources.tables import write_table
 from feedwarden.sources.workspace import scratch_folder
 
@@ -36,7 +37,7 @@ def normalization_match_gain(previous_raw: DataFrame, current_raw: DataFrame, co
     texts = [published(name) for name in contract.key]
     variants = {"none": list(contract.key), "all": texts}
     variants |= {raw: [published(name) if name == raw else name for name in contract.key] for raw in contract.key}
-    releases = (beside_published(raw, contract) for raw in (previous_raw, current_raw))
+    releases = (beside_published(raw, contract, only=contract.key) for raw in (previous_raw, current_raw))
     both = both_releases(*releases, [*contract.key, *texts]).fillna("", texts)
     matched = F.col("matched")
     rows = ((name, matched[place], matched[0] - matched[place]) for place, name in enumerate(variants))
@@ -47,18 +48,45 @@ def normalization_match_gain(previous_raw: DataFrame, current_raw: DataFrame, co
 def suggest_key(previous: DataFrame, current: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """Build a key greedily: each step adds the candidate that matches the most records, while that is a gain.
 
-    A step is one Spark job that scores all remaining candidates; only those scores are brought back.
+    A step scores all remaining candidates at once, and only those scores are brought back. As soon as most rows are
+    paired, the pairs are set aside, and later steps group only the rows that a further field could still tell apart.
     """
     spark = previous.sparkSession
     steps: list[tuple[int, str, int]] = []
-    chosen, remaining, best = [], sorted(set(candidates)), 0
+    chosen, remaining, best, pairs = [], sorted(set(candidates)), 0, None
     with scratch_folder(spark, "key-search") as folder:
-        both = write_table(both_releases(previous, current, candidates), f"{folder}/candidates")
+        rows = write_table(both_releases(previous, current, ["row_id", *candidates]), f"{folder}/rows")
+        row_count = rows.count()
         while remaining:
-            scores = match_counts(both, [[*chosen, name] for name in remaining]).first()["matched"]
+            if pairs is None and 2 * best > row_count / 2:
+                pairs = write_table(_agreements(rows, chosen, remaining), f"{folder}/pairs")
+                rows = write_table(_crowded(rows, chosen), f"{folder}/crowded")
+            keys = [[*chosen, name] for name in remaining]
+            counts = match_counts(rows, keys)
+            if pairs is not None:
+                counts = counts.union(pairs.agg(F.array(*(_pairs_agreeing(pairs, key) for key in keys))))
+            scores = [sum(parts) for parts in zip(*(row["matched"] for row in counts.collect()))]
             if max(scores) <= best:
                 break
             best = max(scores)
             chosen.append(remaining.pop(scores.index(best)))
             steps.append((len(chosen), chosen[-1], best))
     return spark.range(1, numPartitions=1).select(as_rows("step_no int, column_name string, matched bigint", steps))
+
+
+def _agreements(both: DataFrame, key: Sequence[str], others: Sequence[str]) -> DataFrame:
+    """The pairs that the key matches, counted by which of the other columns they agree on."""
+    ledger = match_records(*(both.where(on_side(side)) for side in SIDES), key, others).where(is_matched())
+    agreeing = (F.equal_null(f"previous_{name}", f"current_{name}").alias(name) for name in others)
+    return ledger.groupBy(*agreeing).agg(F.count("*").alias("_pairs"))
+
+
+def _pairs_agreeing(agreements: DataFrame, key: Sequence[str]) -> Column:
+    """How many of the pairs a longer key still matches."""
+    return total("_pairs", where=~any_of(~F.col(name) for name in key if name in agreements.columns))
+
+
+def _crowded(both: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key both releases hold, but not exactly once each."""
+    in_both = F.least("previous_key_count", "current_key_count") > 0
+    return with_group_facts(both, key, side_counts(), in_both & ~is_matched(), "left_semi")

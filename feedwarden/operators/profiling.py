@@ -13,7 +13,7 @@ from feedwarden.functions.measures import any_of
 from feedwarden.functions.text import number_text
 from feedwarden.operators.cells import cells, for_every_column
 from feedwarden.operators.conform import typed_value
-from feedwarden.operators.plan_hints import keep_rows
+from feedwarden.operators.plan_hints import compiled_apart, keep_rows
 
 # The types to propose for a new column, narrowest first.
 DRAFT_TYPES = ("boolean", "date", "integer", "number")
@@ -21,8 +21,13 @@ DRAFT_TYPES = ("boolean", "date", "integer", "number")
 
 def column_profile(typed: DataFrame, contract: Contract) -> DataFrame:
     """Per non-personal column: nulls, exact distinct values, extremes and the most frequent value (least on a tie)."""
-    values = cells(typed, {field.name: _ordered_cell(field) for field in contract.public_fields})
-    histogram = values.groupBy("column_name", "value.number", "value.text").count()
+    texts = {field.name: F.col(field.name) for field in contract.public_fields if field.spark_type == "string"}
+    numbers = {field.name: _as_number(field) for field in contract.public_fields if field.name not in texts}
+    of_texts, of_numbers = (
+        cells(compiled_apart(typed), values).groupBy("column_name", F.col("value").cast(kind).alias(slot)).count()
+        for slot, kind, values in (("text", "string", texts), ("number", "double", numbers))
+    )
+    histogram = of_texts.unionByName(of_numbers, allowMissingColumns=True)
     filled = F.isnotnull("number") | F.isnotnull("text")
     value = F.when(filled, F.struct("number", "text"))
     summary = histogram.groupBy("column_name").agg(
@@ -94,14 +99,9 @@ def personal_data_leaks(typed: DataFrame, contract: Contract, min_length: int =
     return leaks.select("row_id", "personal_column", F.col("column_name").alias("found_in"))
 
 
-def _ordered_cell(field: Field) -> Column:
-    """A value of any type as a `(number, text)` pair that sorts as the value does."""
-    value, number, text = F.col(field.name), F.lit(None), F.lit(None)
-    if field.spark_type == "string":
-        text = value
-    else:
-        number = F.unix_date(value) if field.type == "date" else value
-    return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text"))
+def _as_number(field: Field) -> Column:
+    """A number, day or yes/no value as a double that sorts as the value does."""
+    return (F.unix_date(field.name) if field.type == "date" else F.col(field.name)).cast("double")
 
 
 def _cell_text(cell: Column, contract: Contract) -> Column:

@@ -65,7 +65,7 @@ def upsert_loan_master(spark: SparkSession, folder: str) -> DataFrame:
     """Start a master table of trackable loans from the previous release, and merge the current one into it."""
     master = MasterTable(spark, workspace_path(spark, "loan-master"))
     for side in SIDES:
-        master.merge(inputs.typed(spark, folder, "loans", side), LOANS, release_name=side)
+        master.merge(inputs.typed(spark, folder, "loans", side, _VALUES), LOANS, release_name=side)
     return master.rows()
 
 
@@ -95,7 +95,7 @@ MERGE_RETAIL_RELEASES_SQL = f"""
 
 def loan_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Which values each loan had from when to when: stored for the earlier releases, then extended by the latest."""
-    typed = inputs.typed_history(spark, folder)
+    typed = inputs.typed_history(spark, folder, _VALUES)
     is_latest = F.col(RELEASE).isin(release_numbers(typed)[-1:])
     table = HistoryTable(spark, workspace_path(spark, "loan-versions"))
     table.merge(typed.where(~is_latest), LOANS)
@@ -117,7 +117,7 @@ LOAN_VERSION_HISTORY_SQL = f"""
 
 def recurring_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether reopenings, rewritten terms and disappearances happen to the same loans again and again."""
-    typed = inputs.typed_history(spark, folder)
+    typed = inputs.typed_history(spark, folder, _VALUES)
     changes = history.recurring_changes(typed, LOANS, release_numbers(typed))
     return changes.withColumnRenamed("rewrites", "term_rewrites")
 
@@ -137,7 +137,7 @@ RECURRING_CHANGES_SQL = f"""
 
 def loan_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """One lasting id per loan across all releases, through matches and unambiguous key revisions."""
-    typed = inputs.typed_history(spark, folder)
+    typed = inputs.typed_history(spark, folder, _VALUES)
     return history.lineage(typed, LOANS, release_numbers(typed))
 
 

@@ -49,13 +49,14 @@ NORMALIZATION_MATCH_GAIN_SQL = f"SELECT *, {_matched_sql(())} - matched AS lost
 
 def suggest_snapshot_key(spark: SparkSession, folder: str) -> DataFrame:
     """The non-personal fields that, added one by one, match the most loans between the releases."""
-    return key_search.suggest_key(*inputs.typed_pair(spark, folder, "loans"), KEY_CANDIDATES)
+    return key_search.suggest_key(*inputs.typed_pair(spark, folder, "loans", KEY_CANDIDATES), KEY_CANDIDATES)
 
 
 def stepwise_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Partners for ambiguous and revised loans, found by matching the leftovers on other sets of fields."""
     passes = [WIDER_KEY, *linkage.without_each(WIDER_KEY, GIVEN_UP_IN_TURN)]
-    return linkage.stepwise_matching(*inputs.typed_pair(spark, folder, "loans"), LOANS.key, passes, IDENTIFYING)
+    releases = inputs.typed_pair(spark, folder, "loans", WIDER_KEY)
+    return linkage.stepwise_matching(*releases, LOANS.key, passes, IDENTIFYING)
 
 
 def lookalike_loan_groups(spark: SparkSession, folder: str) -> DataFrame:
