@@ -6,6 +6,7 @@ the spelling first. The check also keeps unreadable values away from the casts'
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -62,19 +63,27 @@ def parse_date(text: Column, formats: Sequence[str]) -> Column:
 
 def _date_in_format(text: Column, date_format: str) -> Column:
     pattern, year_month_day = date_shape(date_format)
-    castable_as_is = re.match(r"%Y-%m-%d(?:[ T]|$)", date_format)
-    ordered = text if castable_as_is else F.regexp_replace(text, pattern, year_month_day)
+    fits = text.rlike(pattern)
+    if re.match(r"%Y-%m-%d(?:[ T]|$)", date_format):
+        fits, ordered = text.contains("-") & fits, text
+    elif date_format == "%m/%d/%Y":
+        # As common as it is, this format is worth reordering without a second pass of the pattern.
+        year, month_day = (F.substring_index(F.trim(text), "/", parts) for parts in (-1, 2))
+        fits, ordered = text.contains("/") & fits, F.concat_ws("-", year, F.replace(month_day, F.lit("/"), F.lit("-")))
+    else:
+        ordered = F.regexp_replace(text, pattern, year_month_day)
     if "%y" in date_format:
         # As in POSIX, two-digit years run from 1969 to 2068.
         ordered = F.concat(F.when(ordered >= "69", "19").otherwise("20"), ordered)
     by_name = [spark_pattern for code, spark_pattern in MONTH_NAME_PATTERNS.items() if code in date_format]
-    return F.when(text.rlike(pattern), F.try_to_date(ordered, by_name[0]) if by_name else ordered.try_cast("date"))
+    return F.when(fits, F.try_to_date(ordered, by_name[0]) if by_name else ordered.try_cast("date"))
 
 
 def parse_number(text: Column) -> Column:
     """A finite double written with digits and an optional sign, point and exponent. Minus zero is zero."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_SHAPE) & (F.abs(number) < float("inf")), number + 0.0)
+    # The remainder leaves a finite number as it is and makes an overflow NaN, so the text is converted only once.
+    number = text.try_cast("double") % math.inf + 0.0
+    return F.when(text.rlike(NUMBER_SHAPE), F.nanvl(number, F.lit(None).cast("double")))
 
 
 def parse_integer(text: Column) -> Column:
