@@ -30,6 +30,7 @@ def null_rates(typed: DataFrame, contract: Contract) -> DataFrame:
     """
     columns = contract.public_columns
     if NULLS in typed.columns:
+        # The added combination, which no row has, gives an empty release its columns too.
         combinations = typed.groupBy(NULLS).count().union(typed.sparkSession.sql("SELECT '', 0"))
         nulls = total("count", where=F.array_contains(labels_of(F.col(NULLS)), F.col("column_name")))
         per_column = combinations.withColumn("column_name", F.explode(text_array(columns))).groupBy("column_name")

@@ -86,6 +86,7 @@ def rule_summary(checked: DataFrame, contract: Contract, within: Sequence[str] =
     rows = compiled_apart(checked.select(*within, "row_id", failed_rules(contract).alias("ids")))
     combinations = rows.groupBy(*within, "ids").agg(F.count("*").alias("n"), F.min("row_id").alias("first"))
     if not within:
+        # A combination that no row has, so that an empty release still gets its rules.
         combinations = combinations.union(checked.sparkSession.sql("SELECT NULL, 0, NULL"))
     rules = constant_rows(
         "rule_id string, check_kind string, severity string, description string",
@@ -109,14 +110,7 @@ def rule_examples(summary: DataFrame, rows: DataFrame, contract: Contract) -> Da
     per_rule = summary.toArrow()
     ids = sorted(set(per_rule["first_row_id"].drop_null().to_pylist()))
     shown = {rule.id: [name for name in rule.columns if name != "snapshot_key"] for rule in contract.rules}
-    names = sorted({name for columns in shown.values() for name in columns} - set(contract.personal_columns))
-    numbers = [name for name, kind in rows.select(*names).dtypes if kind == "double"]
-    others = [name for name in names if name not in numbers]
-    texts = F.concat(
-        F.transform(F.array(*numbers).cast("array<double>"), number_text),
-        F.array(*(F.col(name).cast("string") for name in others), *(F.lit(MASK) for _ in contract.personal_columns)),
-    )
-    values = F.map_from_arrays(text_array([*numbers, *others, *contract.personal_columns]), texts)
+    values = _values_as_text(rows, {name for names in shown.values() for name in names}, contract.personal_columns)
     examples = rows.where(F.col("row_id").isin(ids)).select(F.col("row_id").alias("first_row_id"), values.alias("_row"))
 
     def spell(name: Column) -> Column:
@@ -152,3 +146,16 @@ def _failure_sql(contract: Contract, rule: Rule) -> str:
 
 def _with_flags(keyed: DataFrame, contract: Contract) -> DataFrame:
     return keyed.withColumns({flag_name(rule): F.expr(_failure_sql(contract, rule)) for rule in contract.rules})
+
+
+def _values_as_text(rows: DataFrame, columns: set[str], personal: Sequence[str]) -> Column:
+    """A map from each of the columns to the row's value in text form, or to a mask for the personal ones."""
+    public = rows.select(*sorted(columns - set(personal))).dtypes
+    numbers = [name for name, kind in public if kind == "double"]
+    others = [name for name, kind in public if kind != "double"]
+    texts = F.concat(
+        F.transform(F.array(*numbers).cast("array<double>"), number_text),
+        F.array(*(F.col(name).cast("string") for name in others)),
+        text_array(MASK for _ in personal),
+    )
+    return F.map_from_arrays(text_array([*numbers, *others, *personal]), texts)

@@ -1,7 +1,7 @@
 """The main job: from a release's CSV files to a clean table, a quarantine table, metrics and a report.
 
 Each release is parsed and typed once, into a scratch table. Publishing the rows, comparing the releases and counting
-repairs then run side by side, each reading only the columns it needs. The number of Spark jobs does not depend on the
+repairs then run side by side, each reading only the columns it needs. The number of Spark jobs does not grow with the
 number of rules, columns or files.
 """
 

@@ -33,7 +33,11 @@ SETTINGS = WIDE_ROW_SETTINGS | {
 }
 
 LOCAL_JVM_OPTIONS = (
-    "-XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:-DontCompileHugeMethods",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
 )
 
 MAX_PARALLEL_JOBS = 8
@@ -49,7 +53,7 @@ def local_settings(cores: int, memory: str = "8g", brief: bool = False) -> dict[
 
     `brief` is for small data, on which a run is over before the JVM's optimizing compiler has paid for itself.
     """
-    options = [LOCAL_JVM_OPTIONS, f"-Xms{memory}", *(["-XX:TieredStopAtLevel=1"] if brief else [])]
+    options = [*LOCAL_JVM_OPTIONS, f"-Xms{memory}", *(["-XX:TieredStopAtLevel=1"] if brief else [])]
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
