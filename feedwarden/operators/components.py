@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.skew import attach_facts, group_facts
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import Scratch, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,16 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two bigint columns.
     """
-    # Shortcuts depend on the order of rows, so they are stored before any shuffle could mix those of two attempts.
-    edges = stage(_shortcut_within_batches(edges), "edges").distinct()
-    while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges), "edges")), "edges")
+    with Scratch(edges.sparkSession, "edges") as scratch:
+        edges = stage(as_stars(edges, scratch), "components")
     sizes = group_facts(edges, ["low"], [(F.count("*") + 1).alias("size")], identity=["high"])
     members = attach_facts(edges, sizes, ["low"], "inner", identity=["high"]).select("high", "low", "size")
     centres = edges.groupBy("low").agg(F.col("low"), F.count("*") + 1)
     return members.union(centres).toDF("node", "component", "size")
 
 
+def as_stars(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """`(high, low)` from every node to the lowest node of its component, if that is another one."""
+    # Shortcuts depend on the order of rows, so they are stored before any shuffle could mix those of two attempts.
+    stored = scratch.stage(_shortcut_within_batches(edges))
+    while not _are_stars(edges := stored.distinct()):
+        stored = scratch.replace(stored, _large_star(edges))
+        stored = scratch.replace(stored, _small_star(stored))
+    return edges
+
+
 def _shortcut_within_batches(edges: DataFrame) -> DataFrame:
     """Point each node at the lowest node it reaches within its Arrow batch, which saves whole steps over the graph."""
 
@@ -75,4 +83,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its other lower neighbours to the lowest of them."""
     downward = edges.select("high", "low").toDF("node", "neighbour")
     handed = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
-    return _with_lowest_neighbour(downward, downward).select(handed, "lowest").toDF("high", "low").distinct()
+    return _with_lowest_neighbour(downward, downward).select(handed, "lowest").toDF("high", "low")

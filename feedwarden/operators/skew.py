@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 SLICES = 64
 ROW_IDENTITY = ("row_id",)
 
-BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def group_facts(
@@ -58,10 +58,15 @@ def with_group_facts(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", identity: Sequence[str] = ROW_IDENTITY
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    identity: Sequence[str] = ROW_IDENTITY,
+    row_bytes: int = 128,
 ) -> DataFrame:
-    """Join a stored table with a few numbers per non-null key: by broadcast if it is small, in slices if not."""
-    if fits_broadcast(lookup.count(), row_bytes=128):
+    """Join a stored table with up to `row_bytes` per non-null key: by broadcast if it is small, in slices if not."""
+    if fits_broadcast(lookup.count(), row_bytes):
         return rows.join(F.broadcast(lookup), list(keys), how)
     addresses = group_facts(rows, keys, [], identity=identity)
     facts = addresses.join(lookup.withColumn("_group", F.struct(*keys)).drop(*keys), "_group")

@@ -50,6 +50,42 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, workspace_path(rows.sparkSession, label))
 
 
+class Scratch:
+    """Stages the tables that only one computation needs, and removes them at the end of its `with` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label = spark, label
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(self._spark, self._label)
+        try:
+            table = write_table(rows, f"{folder.path}/rows")
+        except BaseException:
+            folder.remove()
+            raise
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Stage the next state of a loop and remove the table that held the last one."""
+        successor = self.stage(rows)
+        self.release(table)
+        return successor
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table early, if it was staged here."""
+        if table in self._folders:
+            self._folders.pop(table).remove()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for table in list(self._folders):
+            self.release(table)
+
+
 def clear_workspace(spark: SparkSession) -> None:
     """Remove what this application put in the shared folder. DataFrames built on it cannot be read afterwards."""
     with _workspaces_lock:
