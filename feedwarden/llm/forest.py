@@ -30,7 +30,7 @@ class Forest:
 
     @classmethod
     def sized_for(cls, vectors: int, leaf_rows: int, cosine: float, recall: float, spill: float, seed: int) -> Forest:
-        """Deep enough for leaves of `leaf_rows`, with enough trees to find `recall` of the pairs of just this cosine."""
+        """Deep enough for leaves of `leaf_rows`, with the trees to find `recall` of the pairs of this cosine."""
         depth = max(1, math.ceil(math.log(max(vectors, 1) / leaf_rows, 2 / (1 + spill))))
         missed_by_one = 1 - (1 - _separation(cosine, _margin(spill))) ** depth
         return cls(max(1, math.ceil(math.log(1 - recall, max(missed_by_one, 1e-9)))), depth, spill, seed)

@@ -192,7 +192,7 @@ def _host_priors(evidence: DataFrame, languages: tuple[str, ...], fusion: Fusion
 
 
 def _favour(weights: Column, languages: Column, favoured: Column, odds: float) -> Column:
-    return F.zip_with(weights, languages, lambda weight, name: F.when(name == favoured, weight * odds).otherwise(weight))
+    return F.zip_with(weights, languages, lambda weight, name: weight * F.when(name == favoured, odds).otherwise(1))
 
 
 def _total(weights: Column) -> Column:

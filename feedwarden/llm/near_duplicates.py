@@ -112,8 +112,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             for place, texts in text_slices(batch["text"]):
                 shingles, bounds = shingle_sets(texts, similarity.shingle_words)
                 rows = batch[place].drop_columns("text").append_column("n_shingles", pa.array(np.diff(bounds)))
-                matrices = {"fingerprint": set_fingerprints(shingles, bounds), "signature": index.sign(shingles, bounds)}
-                for name, matrix in matrices.items():
+                for name, digest in (("fingerprint", set_fingerprints), ("signature", index.sign)):
+                    matrix = digest(shingles, bounds)
                     rows = rows.append_column(name, binary_array(matrix, np.arange(len(bounds)) * matrix.shape[1]))
                 yield rows
 
@@ -149,7 +149,7 @@ def _links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity, sc
 
 
 def _pivots(buckets: DataFrame) -> DataFrame:
-    """`(member, pivot)`: each bucket votes for its member with the most neighbours, and a member follows its buckets."""
+    """`(member, pivot)`: a bucket votes for its member with the most neighbours, and members follow the votes."""
     neighbours = F.sum("crowd").over(Window.partitionBy("member"))
     leaders = (
         buckets.withColumn("neighbours", neighbours)

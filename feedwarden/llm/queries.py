@@ -1,7 +1,12 @@
-"""The corpus operators with production settings, each over a whole table of a folder of Parquet tables."""
+"""The corpus operators with production settings, each over a whole table of a folder of Parquet tables.
+
+The constants ending in `_SQL` state some of the results in DuckDB SQL. Only the tests run them.
+"""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +62,47 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return check_repetition(_documents(spark, folder).select("doc_id", "text")).drop("text")
 
 
+_WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+
+REPETITION_COUNTS_SQL = f"""
+    WITH docs AS (
+        SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL.format("text")} AS words,
+            [line FOR line IN split(coalesce(text, ''), chr(10)) IF len({_WORDS_SQL.format("line")}) > 0] AS lines
+        FROM documents),
+    windows AS (
+        SELECT doc_id, start FROM docs, unnest(range(1, len(words) - 3)) AS t(start)
+        QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1),
+    repeats AS (SELECT doc_id, count(DISTINCT start + step) AS n FROM windows, range(5) AS t(step) GROUP BY 1)
+    SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
+        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
+    FROM docs LEFT JOIN repeats USING (doc_id)"""
+
+
 def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked from 85% of shared five-word shingles."""
     groups = find_near_duplicates(_documents(spark, folder), Similarity(percent=85))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+_LOWER_CASE_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+TEXT_DUPLICATES_SQL = f"""
+    WITH RECURSIVE docs AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_CASE_SQL)} AS words FROM documents),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
+        FROM docs, unnest(range(1, greatest(len(words) - 3, 2))) AS t(start) WHERE len(words) > 0),
+    sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    links AS MATERIALIZED (
+        SELECT a, b
+        FROM (SELECT x.doc_id, y.doc_id, count(*) FROM shingles x JOIN shingles y USING (shingle) GROUP BY 1, 2)
+            AS t(a, b, common)
+        JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b WHERE 100 * common >= 85 * (x.n + y.n - common)),
+    reach(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reach JOIN links ON a = other)
+    SELECT doc_id, n AS n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+    FROM sizes JOIN reach USING (doc_id) GROUP BY 1, 2"""
+
+
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's group of near copies, linked from a cosine of 0.9."""
     return find_similar_vectors(read_table(spark, folder, "embeddings"), VectorSearch(cosine=0.9))

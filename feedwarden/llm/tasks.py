@@ -78,7 +78,7 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 
 
 def with_columns_from(wrapped: DataFrame, results: Mapping[str, Column]) -> DataFrame:
-    """Unpack the caller's columns, which travelled in the struct `row` clear of any working ones, and add the results."""
+    """Unpack the caller's columns, which the struct `row` kept clear of working ones, and add the results."""
     names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
     own = (F.col("row")[name].alias(name) for name in names)
     return wrapped.select(*own, *(column.alias(name) for name, column in results.items()))

@@ -62,7 +62,8 @@ class ToxicityModel:
 
     def softmax(self, bags: SparseRows) -> np.ndarray:
         """The probability of the toxic class. Both layers are linear, so vectors are projected before the mean."""
-        harmless, toxic = (bags.dot(logits) + bias for logits, bias in zip((self.embeddings @ self.output).T, self.bias))
+        by_class = (self.embeddings @ self.output).T
+        harmless, toxic = (bags.dot(logits) + bias for logits, bias in zip(by_class, self.bias))
         return sigmoid(toxic - harmless)
 
 
