@@ -1,20 +1,23 @@
 """Check a release of CSV files against a contract, publish clean and quarantined rows, and report on it.
 
-Exit codes: 0 passed, 1 refused (faulty contract or arguments, no files, missing required column), 2 limit breached.
+Exit codes: 0 passed, 1 refused (faulty contract or arguments, no files, missing required column), 2 limit breached,
+3 the run itself failed.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import traceback
 from collections.abc import Sequence
 from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
-from feedwarden.contracts import FEEDS, Contract, ContractError, load_contract
+from feedwarden.contracts import FEEDS, ContractError
+from feedwarden.contracts.loading import read_document
 from feedwarden.operators.routing import Limits
-from feedwarden.operators.rules import check_rules
+from feedwarden.operators.rules import checked_contract
 from feedwarden.plans.gate import ExitCode, Outcome, run_delivery
 from feedwarden.session import local_settings, start_session
 from feedwarden.sources.workspace import clear_workspace
@@ -44,8 +47,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> ExitCode:
     try:
-        contract = _contract(arguments.contract)
-        check_rules(spark, contract)
+        contract = FEEDS.get(arguments.contract) or checked_contract(spark, read_document(arguments.contract))
     except ContractError as error:
         print("The contract cannot be used:", *error.problems, sep="\n  ", file=sys.stderr)
         return ExitCode.REFUSED
@@ -63,18 +65,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(local_settings(arguments.local) if arguments.local else None)
     try:
         return run(spark, arguments)
+    except Exception:
+        traceback.print_exc()
+        return ExitCode.FAILED
     finally:
         clear_workspace(spark)
         spark.stop()
 
 
-def _contract(name_or_path: str) -> Contract:
-    try:
-        return FEEDS.get(name_or_path) or load_contract(name_or_path)
-    except OSError as error:
-        raise ContractError([f"{name_or_path} cannot be read: {error.strerror}"]) from error
-
-
 def _announce(outcome: Outcome) -> None:
     if outcome.refusal:
         print(f"Refused: {outcome.refusal}", file=sys.stderr)

@@ -1,10 +1,11 @@
 """Data contracts: what a feed must look like, and the contracts that ship with the library."""
 
-from feedwarden.contracts.loading import contract_from_dict, load_contract
+from feedwarden.contracts.loading import contract_from_dict, contract_to_dict, load_contract
 from feedwarden.contracts.loans import LOANS
-from feedwarden.contracts.model import Comparison, Contract, ContractError, Field, Rule, Spellings
+from feedwarden.contracts.model import Comparison, Contract, ContractError, Fault, Field, Rule, Spellings
 from feedwarden.contracts.order_lines import ORDER_LINES
 from feedwarden.contracts.retail import RETAIL
+from feedwarden.contracts.warehouse import WAREHOUSE
 
 FEEDS = {"loans": LOANS, "retail": RETAIL}
 
@@ -13,12 +14,15 @@ __all__ = [
     "LOANS",
     "ORDER_LINES",
     "RETAIL",
+    "WAREHOUSE",
     "Comparison",
     "Contract",
     "ContractError",
+    "Fault",
     "Field",
     "Rule",
     "Spellings",
     "contract_from_dict",
+    "contract_to_dict",
     "load_contract",
 ]

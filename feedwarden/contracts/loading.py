@@ -3,56 +3,111 @@
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Collection, Iterator, Mapping
-from dataclasses import fields
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, fields
 from pathlib import Path
 from typing import Any
 
-from feedwarden.contracts.model import Comparison, Contract, ContractError, Field, Rule, Spellings
+from feedwarden.contracts.model import Comparison, Contract, ContractError, Fault, Field, Rule, Spellings
 
 DEFAULT_AS_OF = "as_of_date"
 
-_PATTERN_SEARCH = re.compile(r"\bregexp_matches\(((?:[^(),]|\([^()]*\))+),\s*'([^']*)'\s*\)", re.IGNORECASE)
-
 
 def load_contract(path: str | Path) -> Contract:
     """Read a contract from a `.json` file or, if PyYAML is installed, a YAML file."""
-    text = Path(path).read_text(encoding="utf-8")
-    return contract_from_dict(_from_json(text) if Path(path).suffix == ".json" else _from_yaml(text))
+    return contract_from_dict(read_document(path))
+
+
+def read_document(path: str | Path) -> Any:
+    try:
+        text = Path(path).read_text(encoding="utf-8")
+    except OSError as error:
+        raise _unreadable(f"{path} cannot be read: {error.strerror}") from error
+    return _from_json(text) if Path(path).suffix == ".json" else _from_yaml(text)
 
 
 def contract_from_dict(document: Mapping[str, Any]) -> Contract:
-    """Build a contract from its document form, which the README describes.
+    """Build a contract from its document form, which the README describes, or raise all faults of its structure.
 
-    Stray keys in a rule are errors, because an unquoted comma in YAML silently turns half a description into a key.
+    Stray keys in a rule are faults, because an unquoted comma in YAML silently turns half a description into a key.
     Top-level keys that only document the contract, such as a changelog, are ignored.
     """
+    if not isinstance(document, Mapping) or not isinstance(document.get("columns"), Mapping):
+        raise ContractError([Fault("missing_entry", "columns", "the contract declares no columns")])
+    faults: list[Fault] = []
     try:
-        if problems := list(_layout_problems(document)):
-            raise ContractError(problems)
-        return _contract(document)
+        contract = _contract(document, faults)
+    except ContractError as error:
+        raise ContractError([*faults, *error.faults], error.draft) from None
     except (AttributeError, TypeError) as error:
-        raise ContractError([f"a value in the contract is of the wrong kind: {error}"]) from error
-
-
-def _contract(document: Mapping[str, Any]) -> Contract:
-    columns = document["columns"]
-    compare = dict(document.get("compare") or {})
+        wrong = Fault("bad_value", "contract", f"a value in the contract is of the wrong kind: {error}")
+        raise ContractError([*faults, wrong]) from error
+    if faults:
+        raise ContractError(faults, contract)
+    return contract
+
+
+def contract_to_dict(contract: Contract) -> dict[str, Any]:
+    """The document form of a contract, in plain lists and dicts that may be edited."""
+    compare = asdict(contract.compare)
+    compare["breakdown"] = {"field": compare.pop("breakdown_field")}
+    columns = ({key: value for key, value in asdict(item).items() if value} for item in contract.fields)
+    document = {
+        "dataset": contract.dataset,
+        "version": contract.version,
+        "columns": {column.pop("name"): column for column in columns},
+        "normalize": asdict(contract.spellings),
+        "allowed": contract.allowed,
+        "as_of": {"column": contract.as_of},
+        "snapshot_key": contract.key,
+        "loose_key": contract.loose_key,
+        "compare": compare,
+        "rules": [asdict(rule) for rule in contract.rules],
+        "report": contract.report,
+    }
+    return json.loads(json.dumps(document, default=str))
+
+
+def _contract(document: Mapping[str, Any], faults: list[Fault]) -> Contract:
+    """The contract that was most likely meant, so that one fault hides no other. Those passed over go to `faults`."""
+
+    def entries(kind: str, subject: Any, spec: Any, known: Collection[str], **stand_ins: Any) -> dict[str, Any]:
+        def note(finding: str, problem: str) -> None:
+            faults.append(Fault(finding, str(subject), f"{kind} {subject} {problem}"))
+
+        if not isinstance(spec, Mapping):
+            note("bad_value", "must be a mapping")
+            return stand_ins
+        for key in (key for key in stand_ins if key not in spec):
+            note("missing_entry", f"lacks `{key}`")
+        for key in (key for key in spec if key not in known):
+            note("stray_entry", f"has stray key `{key}`")
+        return stand_ins | {key: value for key, value in spec.items() if key in known}
+
+    def column(name: str, spec: Any) -> Field:
+        return Field(name, **entries("column", name, spec, _keys_of(Field) - {"name"}, source=name, type="string"))
+
+    def rule(place: int, spec: Any) -> Rule:
+        name = str(spec.get("id", place) if isinstance(spec, Mapping) else place)
+        parts = entries("rule", name, spec, _keys_of(Rule), id=name, severity="info", sql="row_id IS NULL")
+        return Rule(**{"check": "", **parts, "id": name, "sql": str(parts["sql"])})
+
+    top = entries("the", "contract", document, document, dataset="", snapshot_key=())
+    compare_keys = _keys_of(Comparison) - {"breakdown_field"} | {"breakdown"}
+    compare = entries("section", "compare", top.get("compare") or {}, compare_keys)
     breakdown = compare.pop("breakdown", None) or {}
-    version = document.get("version")
     return Contract(
-        dataset=document["dataset"],
-        version=None if version is None else str(version),
-        fields=[Field(name, **spec) for name, spec in columns.items()],
-        key=document["snapshot_key"] or (),
-        loose_key=document.get("loose_key") or (),
-        as_of=(document.get("as_of") or {}).get("column", DEFAULT_AS_OF if DEFAULT_AS_OF in columns else None),
-        spellings=Spellings(**(document.get("normalize") or {})),
-        allowed=document.get("allowed") or {},
+        dataset=top["dataset"],
+        version=None if top.get("version") is None else str(top["version"]),
+        fields=[column(*declared) for declared in top["columns"].items()],
+        key=top["snapshot_key"] or (),
+        loose_key=top.get("loose_key") or (),
+        as_of=(top.get("as_of") or {}).get("column", DEFAULT_AS_OF if DEFAULT_AS_OF in top["columns"] else None),
+        spellings=Spellings(**entries("section", "normalize", top.get("normalize") or {}, _keys_of(Spellings))),
+        allowed=top.get("allowed") or {},
         compare=Comparison(**compare, breakdown_field=breakdown.get("field")),
-        rules=[_rule(spec) for spec in document.get("rules") or ()],
-        report=document.get("report") or {},
+        rules=[rule(*numbered) for numbered in enumerate(top.get("rules") or (), start=1)],
+        report=top.get("report") or {},
     )
 
 
@@ -60,56 +115,23 @@ def _from_json(text: str) -> Any:
     try:
         return json.loads(text)
     except json.JSONDecodeError as error:
-        raise ContractError([f"the contract is not valid JSON: {error}"]) from error
+        raise _unreadable(f"the contract is not valid JSON: {error}") from error
 
 
 def _from_yaml(text: str) -> Any:
     try:
         import yaml
     except ImportError as error:
-        raise ContractError(["YAML contracts need PyYAML; install it or use JSON"]) from error
+        raise _unreadable("YAML contracts need PyYAML; install it or use JSON") from error
     try:
         return yaml.safe_load(text)
     except yaml.YAMLError as error:
-        raise ContractError([f"the contract is not valid YAML: {error}"]) from error
-
+        raise _unreadable(f"the contract is not valid YAML: {error}") from error
 
-def _rule(spec: Mapping[str, Any]) -> Rule:
-    return Rule(**{"check": "", **spec, "id": str(spec["id"]), "sql": _in_spark_dialect(str(spec["sql"]))})
 
-
-def _in_spark_dialect(sql: str) -> str:
-    """Accept `regexp_matches(value, 'pattern')`, where backslashes are literal and `$` is the very end of the text."""
-
-    def respell(call: re.Match) -> str:
-        pattern = re.sub(r"(?<!\\)\$$", r"\\z", call[2])
-        return f"regexp_like({call[1]}, r'{pattern}')"
-
-    return _PATTERN_SEARCH.sub(respell, sql)
-
-
-def _layout_problems(document: Any) -> Iterator[str]:
-    if not isinstance(document, Mapping) or not isinstance(document.get("columns"), Mapping):
-        yield "the contract declares no columns"
-        return
-    yield from (f"the contract lacks `{key}`" for key in ("dataset", "snapshot_key") if key not in document)
-    for name, spec in document["columns"].items():
-        yield from _key_problems(f"column {name}", spec, ("source", "type"), _keys_of(Field) - {"name"})
-    for place, spec in enumerate(document.get("rules") or (), start=1):
-        name = spec.get("id", place) if isinstance(spec, Mapping) else place
-        yield from _key_problems(f"rule {name}", spec, ("id", "severity", "sql"), _keys_of(Rule))
-    yield from _key_problems("normalize", document.get("normalize") or {}, (), _keys_of(Spellings))
-    compare_keys = _keys_of(Comparison) - {"breakdown_field"} | {"breakdown"}
-    yield from _key_problems("compare", document.get("compare") or {}, (), compare_keys)
+def _unreadable(message: str) -> ContractError:
+    return ContractError([Fault("unreadable", "contract", message)])
 
 
 def _keys_of(part: type) -> set[str]:
     return {item.name for item in fields(part)}
-
-
-def _key_problems(subject: str, spec: Any, needed: Collection[str], known: Collection[str]) -> Iterator[str]:
-    if not isinstance(spec, Mapping):
-        yield f"{subject} must be a mapping"
-        return
-    yield from (f"{subject} lacks `{key}`" for key in needed if key not in spec)
-    yield from (f"{subject} has stray key `{key}`" for key in spec if key not in known)

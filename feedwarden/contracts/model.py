@@ -6,8 +6,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Any
+from functools import cached_property
+from typing import Any, NamedTuple
 
+from feedwarden.contracts.rule_text import in_spark_dialect, names_in
 from feedwarden.functions.csv_text import clean_name
 from feedwarden.functions.parsing import date_shape
 
@@ -26,13 +28,23 @@ SEPARATORS = (",", ";", "|", "\t")
 # Columns that the library adds to every row and that rules may read.
 DERIVED_COLUMNS = {"row_id": "bigint", "snapshot_key": "string", "key_count": "bigint"}
 VERDICT_COLUMNS = ("has_error", "has_warning", "flagged", "error_rules", "warning_rules", "destination")
+RESERVED_COLUMNS = (*DERIVED_COLUMNS, *VERDICT_COLUMNS, "release_name")
+
+
+class Fault(NamedTuple):
+    """One thing that is wrong with a contract: its kind, the rule or name that it concerns, and a sentence about it."""
+
+    finding: str
+    subject: str
+    message: str
 
 
 class ContractError(ValueError):
-    """A contract cannot be used; `problems` lists every reason found."""
+    """A contract cannot be used, for all of these `faults`. `draft` is as much of it as could be put together."""
 
-    def __init__(self, problems: Iterable[str]):
-        self.problems = list(problems)
+    def __init__(self, faults: Iterable[Fault], draft: Contract | None = None):
+        self.faults, self.draft = list(faults), draft
+        self.problems = [fault.message for fault in self.faults]
         super().__init__("; ".join(self.problems))
 
 
@@ -41,7 +53,8 @@ class Field:
     """One column of the typed table.
 
     `required` means that the header must exist, not that values are filled. A `pii` column is never written to any
-    output. `allowed` names the contract's value list that the column's codes should come from.
+    output. `allowed` names the contract's value list that the column's codes should come from, and `references` the
+    table whose key it holds, where related tables are validated together.
     """
 
     name: str
@@ -50,6 +63,12 @@ class Field:
     required: bool = False
     pii: bool = False
     allowed: str | None = None
+    references: str | None = None
+
+    @property
+    def parent_column(self) -> str:
+        """Where rules find the destination of the row that this column refers to."""
+        return f"{self.name}_parent"
 
     @property
     def header(self) -> str:
@@ -77,18 +96,26 @@ class Rule:
     description: str = ""
 
     def reads(self, column: str) -> bool:
-        return re.search(rf"\b{re.escape(column)}\b", self.sql, re.IGNORECASE) is not None
+        return column.lower() in self._names
+
+    @cached_property
+    def _names(self) -> frozenset[str]:
+        return names_in(self.sql)
 
 
 @dataclass(frozen=True)
 class Spellings:
-    """How the publisher may write dates (`strptime` formats), yes/no values and statuses, and what separates fields."""
+    """How the publisher may write dates (`strptime` formats), yes/no values and statuses, and what separates fields.
+
+    `multiline` permits line breaks inside quoted fields, at the price that a file is no longer split between tasks.
+    """
 
     date_formats: Sequence[str] = ("%Y-%m-%d",)
     boolean_true: Sequence[str] = ("TRUE",)
     boolean_false: Sequence[str] = ("FALSE",)
     status_map: Mapping[str, str] = field(default_factory=dict)
     separator: str = ","
+    multiline: bool = False
 
 
 @dataclass(frozen=True)
@@ -147,9 +174,18 @@ class Contract:
     report: Mapping[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        problems = [*self._field_problems(), *self._key_problems(), *self._rule_problems()]
-        if problems:
-            raise ContractError(problems)
+        if faults := [*self._field_faults(), *self._key_faults(), *self._rule_faults()]:
+            raise ContractError(faults, draft=self)
+
+    @property
+    def references(self) -> list[Field]:
+        return [item for item in self.fields if item.references]
+
+    @property
+    def readable_types(self) -> dict[str, str]:
+        """The Spark type of every column that a rule may read."""
+        declared = {item.name: SPARK_TYPES.get(item.type, "string") for item in self.fields}
+        return DERIVED_COLUMNS | {item.parent_column: "string" for item in self.references} | declared
 
     @property
     def columns(self) -> list[str]:
@@ -200,70 +236,71 @@ class Contract:
         return self.without_rules(*(rule.id for rule in self.rules_reading("key_count")))
 
     def condition(self, rule: Rule) -> str:
-        """The rule's SQL with value lists filled in. Other braces, as in the pattern `[0-9]{5}`, stay."""
+        """The rule as Spark SQL, with value lists filled in. Other braces, as in the pattern `[0-9]{5}`, stay."""
+        types = {name.lower(): kind for name, kind in self.readable_types.items()}
+        return in_spark_dialect(rule.sql, types, self.allowed)
 
-        def fill(placeholder: re.Match) -> str:
-            values = self.allowed.get(placeholder[1])
-            return placeholder[0] if values is None else ", ".join(map(_sql_literal, values))
-
-        return re.sub(r"\{(\w+)\}", fill, rule.sql)
-
-    def _field_problems(self) -> Iterator[str]:
+    def _field_faults(self) -> Iterator[Fault]:
         if not self.fields:
-            yield "the contract declares no columns"
-        yield from (f"column {name} is declared more than once" for name in _repeated(self.columns))
+            yield Fault("missing_entry", "columns", "the contract declares no columns")
+        for name in _repeated(self.columns):
+            yield Fault("duplicate_column", name, f"column {name} is declared more than once")
         for item in self.fields:
-            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", item.name):
-                yield f"column name {item.name!r} must be a letter followed by letters, digits or underscores"
-            if item.name.lower() in (*DERIVED_COLUMNS, *VERDICT_COLUMNS, "release_name"):
-                yield f"column name {item.name} is reserved"
+            name = item.name
+            if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+                yield Fault("bad_name", name, f"column name {name!r} must be a letter, then letters, digits or _")
+            if name.lower() in RESERVED_COLUMNS:
+                yield Fault("bad_name", name, f"column name {name} is reserved")
             if not item.header:
-                yield f"column {item.name} has no usable source header"
+                yield Fault("bad_source", name, f"column {name} has no usable source header")
             if item.type not in SPARK_TYPES:
-                yield f"column {item.name} has unknown type {item.type!r}"
+                yield Fault("bad_type", name, f"column {name} has unknown type {item.type!r}")
             if item.allowed and item.allowed not in self.allowed:
-                yield f"column {item.name} names unknown value list {item.allowed!r}"
+                yield Fault("bad_value_list", name, f"column {name} names unknown value list {item.allowed!r}")
         if self.spellings.separator not in SEPARATORS:
-            yield f"the separator must be one of {SEPARATORS}"
+            yield Fault("bad_value", "separator", f"the separator must be one of {SEPARATORS}")
         for date_format in self.spellings.date_formats:
             try:
                 date_shape(date_format)
             except ValueError as error:
-                yield str(error)
+                yield Fault("bad_date_format", date_format, str(error))
 
-    def _key_problems(self) -> Iterator[str]:
+    def _key_faults(self) -> Iterator[Fault]:
         if not self.key:
-            yield "the contract declares no key"
-        yield from (f"the key names {name} more than once" for name in _repeated(self.key))
-        if not set(self.loose_key) <= set(self.key):
-            yield "the loose key must be part of the key"
-        roles = {"key": self.key, "comparison": self.compare.columns, "as-of date": filter(None, [self.as_of])}
-        for role, names in roles.items():
+            yield Fault("bad_key", "", "the contract declares no key")
+        yield from (Fault("bad_key", name, f"the key names {name} more than once") for name in _repeated(self.key))
+        for name in self.loose_key:
+            if name not in self.key:
+                yield Fault("bad_loose_key", name, f"loose key field {name} must be part of the key")
+        tracked = self.compare.tracked_fields
+        roles = (
+            ("bad_key", "key", self.key),
+            ("bad_tracked_field", "comparison", tracked),
+            ("bad_comparison", "comparison", [name for name in self.compare.columns if name not in tracked]),
+            ("bad_as_of", "as-of date", filter(None, [self.as_of])),
+        )
+        for finding, role, names in roles:
             for name in names:
                 if name not in self.columns:
-                    yield f"the {role} names unknown column {name}"
+                    yield Fault(finding, name, f"the {role} names unknown column {name}")
                 elif name in self.personal_columns:
-                    yield f"the {role} may not use personal column {name}"
+                    yield Fault(finding, name, f"the {role} may not use personal column {name}")
 
-    def _rule_problems(self) -> Iterator[str]:
-        yield from (f"rule id {name} is used more than once" for name in _repeated([rule.id for rule in self.rules]))
+    def _rule_faults(self) -> Iterator[Fault]:
+        for name in _repeated([rule.id for rule in self.rules]):
+            yield Fault("duplicate_id", name, f"rule id {name} is used more than once")
+        readable = self.readable_types
         for rule in self.rules:
             if not re.fullmatch(r"[^,`]+", rule.id):
-                yield f"rule id {rule.id!r} must not be empty or hold a comma or backtick"
+                yield Fault("bad_id", rule.id, f"rule id {rule.id!r} must not be empty or hold a comma or backtick")
             if rule.severity not in SEVERITIES:
-                yield f"rule {rule.id} has unknown severity {rule.severity!r}"
+                yield Fault("bad_severity", rule.id, f"rule {rule.id} has unknown severity {rule.severity!r}")
             for name in rule.columns:
-                if name not in self.columns and name not in DERIVED_COLUMNS:
-                    yield f"rule {rule.id} names unknown column {name}"
+                if name not in readable:
+                    yield Fault("unknown_column", rule.id, f"rule {rule.id} names unknown column {name}")
 
 
 def _repeated(names: Sequence[str]) -> list[str]:
     """Names that occur more than once, ignoring case as Spark does for columns."""
     uses = Counter(name.lower() for name in names)
     return sorted({name for name in names if uses[name.lower()] > 1})
-
-
-def _sql_literal(value: Any) -> str:
-    if isinstance(value, (bool, int, float)):
-        return repr(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

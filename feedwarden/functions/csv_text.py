@@ -12,7 +12,10 @@ NAME_SEPARATORS = "[^A-Za-z0-9]+"
 # Headers that are SQL keywords, and get a leading underscore when used as column names.
 KEYWORD_HEADERS = ("program", "order", "select", "from", "group")
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
+PARSER_FIELDS = 4096
+
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf"{_QUOTED}|[^,]*+"
 _RFC_4180 = {"escape": '"', "lineSep": "\n", "mode": "PERMISSIVE"}
 
 
@@ -78,10 +81,28 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(bare, ","))
 
 
+def is_broken(record: Column, separator: str = ",") -> Column:
+    """Whether a record has a quote in an unquoted field, text after a closing quote, or a quote left open."""
+    field = f'(?:{_QUOTED}|[^"{separator}]*+)'
+    return record.contains('"') & ~record.rlike(rf"^{field}(?:[{separator}]{field})*+\z")
+
+
+def record_count(text: Column) -> Column:
+    """The number of non-empty records in LF-separated text, where a line break inside quotes ends none."""
+    field = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
+    return F.size(F.regexp_extract_all(text, F.lit(rf"()(?=[^\n]){field}(?:,{field})*+"), 1))
+
+
 def split_fields(line: Column, width: int, separator: str = ",") -> Column:
-    """A struct of exactly `width` texts. Empty and absent fields are null, and surplus fields are ignored."""
+    """A struct of exactly `width` texts. Empty and absent fields are null, and surplus fields are ignored.
+
+    The parser fails on more fields than it has room for, so a line long enough to hold as many is cut short first.
+    """
     schema = ", ".join(f"field_{place} string" for place in range(width))
-    return F.from_csv(line, schema, _RFC_4180 | {"sep": separator})
+    room = max(PARSER_FIELDS, width + 1)
+    wanted = F.regexp_extract(line, f"^(?:(?:{_QUOTED}|[^{separator}]*+)[{separator}]?+){{0,{width}}}+", 0)
+    bounded = F.when(F.octet_length(line) < room, line).otherwise(wanted)
+    return F.from_csv(bounded, schema, _RFC_4180 | {"sep": separator, "maxColumns": str(room)})
 
 
 def with_commas(header_line: Column, separator: str) -> Column:

@@ -16,7 +16,7 @@ from feedwarden.functions.measures import constant
 from feedwarden.operators.changes import reopens
 from feedwarden.operators.matching import is_matched, match_records
 from feedwarden.operators.revisions import has_loose_key
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import Scratch, stage
 
 RELEASE = "release_no"
 
@@ -149,10 +149,12 @@ def _runs_of_matches(typed: DataFrame, contract: Contract, releases: Sequence[in
 
 def _back_to_origins(links: DataFrame) -> DataFrame:
     """Replace each link's origin by its origin's origin until none has one. The reach doubles with every step."""
-    while True:
-        links = stage(links, "links")
-        onward = links.select(F.col("run_id").alias("_via"), F.col("origin").alias("_further"))
-        stepped = links.withColumn("_via", F.col("origin.id")).join(onward, "_via", "left")
-        if stepped.where(F.isnotnull("_further")).isEmpty():
-            return links
-        links = stepped.select("run_id", "length", F.coalesce("_further", "origin").alias("origin"))
+    with Scratch(links.sparkSession, "links") as scratch:
+        links = scratch.stage(links)
+        while True:
+            onward = links.select(F.col("run_id").alias("_via"), F.col("origin").alias("_further"))
+            stepped = links.withColumn("_via", F.col("origin.id")).join(onward, "_via", "left")
+            if stepped.where(F.isnotnull("_further")).isEmpty():
+                return stage(links, "origins")
+            origin = F.coalesce("_further", "origin").alias("origin")
+            links = scratch.replace(links, stepped.select("run_id", "length", origin))

@@ -13,7 +13,7 @@ from feedwarden.operators.conform import beside_published, published
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, match_records, on_side, side_counts
 from feedwarden.operators.skew import with_group_facts
 from feedwarden.sources.tables import write_table
-from feedwarden.sources.workspace import scratch_folder
+from feedwarden.sources.workspace import Scratch, scratch_folder, stage
 
 
 def match_counts(both: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
@@ -33,39 +33,48 @@ def match_counts(both: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
 
 
 def normalization_match_gain(previous_raw: DataFrame, current_raw: DataFrame, contract: Contract) -> DataFrame:
-    """The matches left, and `lost`, if `none`, one or `all` of the key fields were compared as published."""
+    """The matches left, and `lost`, if `none`, one or `all` of the key fields were compared as published.
+
+    Equal texts are equal values, so every variant only splits the groups of the typed key. A matched pair is judged by
+    which of its texts agree, and only the rows of crowded keys are grouped again under each variant.
+    """
     texts = [published(name) for name in contract.key]
     variants = {"none": list(contract.key), "all": texts}
     variants |= {raw: [published(name) if name == raw else name for name in contract.key] for raw in contract.key}
-    releases = (beside_published(raw, contract, only=contract.key) for raw in (previous_raw, current_raw))
-    both = both_releases(*releases, [*contract.key, *texts]).fillna("", texts)
+    releases = (beside_published(raw, contract, ["row_id"], contract.key) for raw in (previous_raw, current_raw))
     matched = F.col("matched")
     rows = ((name, matched[place], matched[0] - matched[place]) for place, name in enumerate(variants))
-    schema = "raw_field string, matched bigint, lost bigint"
-    return match_counts(both, list(variants.values())).select(as_rows(schema, rows))
-
-
-def suggest_key(previous: DataFrame, current: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Build a key greedily: each step adds the candidate that matches the most records, while that is a gain.
+    with Scratch(previous_raw.sparkSession, "match-gain") as scratch:
+        both = scratch.stage(both_releases(*releases, ["row_id", *contract.key, *texts]).fillna("", texts))
+        pairs, crowded = _agreements(both, contract.key, texts), _crowded(both, contract.key)
+        counts = _all_matches(pairs, crowded, list(variants.values()))
+        return stage(counts.select(as_rows("raw_field string, matched bigint, lost bigint", rows)), "match-gain")
+
+
+def suggest_key(
+    previous: DataFrame,
+    current: DataFrame,
+    candidates: Sequence[str],
+    start: Sequence[str] = (),
+    max_fields: int | None = None,
+) -> DataFrame:
+    """Build a key greedily from `start`: each step adds the candidate that matches the most records, while that gains.
 
     A step scores all remaining candidates at once, and only those scores are brought back. As soon as most rows are
     paired, the pairs are set aside, and later steps group only the rows that a further field could still tell apart.
     """
     spark = previous.sparkSession
     steps: list[tuple[int, str, int]] = []
-    chosen, remaining, best, pairs = [], sorted(set(candidates)), 0, None
+    chosen, remaining, best, pairs = list(start), sorted(set(candidates) - set(start)), 0, None
     with scratch_folder(spark, "key-search") as folder:
         rows = write_table(both_releases(previous, current, ["row_id", *candidates]), f"{folder}/rows")
         row_count = rows.count()
-        while remaining:
+        while remaining and len(chosen) != max_fields:
             if pairs is None and 2 * best > row_count / 2:
                 pairs = write_table(_agreements(rows, chosen, remaining), f"{folder}/pairs")
                 rows = write_table(_crowded(rows, chosen), f"{folder}/crowded")
             keys = [[*chosen, name] for name in remaining]
-            counts = match_counts(rows, keys)
-            if pairs is not None:
-                counts = counts.union(pairs.agg(F.array(*(_pairs_agreeing(pairs, key) for key in keys))))
-            scores = [sum(parts) for parts in zip(*(row["matched"] for row in counts.collect()))]
+            scores = (match_counts(rows, keys) if pairs is None else _all_matches(pairs, rows, keys)).first()["matched"]
             if max(scores) <= best:
                 break
             best = max(scores)
@@ -74,6 +83,13 @@ def suggest_key(previous: DataFrame, current: DataFrame, candidates: Sequence[st
     return spark.range(1, numPartitions=1).select(as_rows("step_no int, column_name string, matched bigint", steps))
 
 
+def _all_matches(agreements: DataFrame, crowded: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """`match_counts` over both the pairs that were set aside and the crowded rows."""
+    still_paired = agreements.agg(F.array(*(_pairs_agreeing(agreements, key) for key in keys)))
+    sums = (F.sum(F.col("matched")[place]) for place in range(len(keys)))
+    return match_counts(crowded, keys).union(still_paired).agg(F.array(*sums).alias("matched"))
+
+
 def _agreements(both: DataFrame, key: Sequence[str], others: Sequence[str]) -> DataFrame:
     """The pairs that the key matches, counted by which of the other columns they agree on."""
     ledger = match_records(*(both.where(on_side(side)) for side in SIDES), key, others).where(is_matched())

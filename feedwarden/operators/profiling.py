@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract, Field, Spellings
-from feedwarden.functions.measures import any_of
+from feedwarden.functions.measures import any_of, total
 from feedwarden.functions.text import number_text
 from feedwarden.operators.cells import cells, for_every_column
 from feedwarden.operators.conform import typed_value
@@ -49,14 +50,24 @@ def column_profile(typed: DataFrame, contract: Contract) -> DataFrame:
 
 def draft_column_types(raw: DataFrame, columns: Sequence[str], spellings: Spellings, percent: int = 99) -> DataFrame:
     """Propose for each raw column the narrowest type that can read at least `percent` of its filled values."""
-    values = cells(raw, columns).where(F.trim("value") != "")
-    readings = (typed_value(F.col("value"), kind, spellings).alias(kind) for kind in ("boolean", "date", "number"))
-    counts = values.select("column_name", *readings).groupBy("column_name").agg(
-        F.count("*").alias("filled"),
-        F.count("boolean").alias("as_boolean"),
-        F.count("date").alias("as_date"),
-        F.count_if(F.col("number").try_cast("int") == F.col("number")).alias("as_integer"),
-        F.count("number").alias("as_number"),
+    return propose_types(value_counts(raw.select(*columns)), columns, spellings, percent)
+
+
+def value_counts(*tables: DataFrame) -> DataFrame:
+    """`(column_name, value, count)` over all columns of some tables of text. Values are trimmed, and null is blank."""
+    values = reduce(DataFrame.union, (cells(table, table.columns) for table in tables))
+    return values.groupBy("column_name", F.coalesce(F.trim("value"), F.lit("")).alias("value")).count()
+
+
+def propose_types(values: DataFrame, columns: Sequence[str], spellings: Spellings, percent: int = 99) -> DataFrame:
+    """`draft_column_types` from the `value_counts`, so that each distinct value is parsed once."""
+    readings = {kind: typed_value(F.col("value"), kind, spellings) for kind in ("boolean", "date", "number")}
+    counts = values.where(F.col("value") != "").withColumns(readings).groupBy("column_name").agg(
+        total("count").alias("filled"),
+        total("count", where=F.isnotnull("boolean")).alias("as_boolean"),
+        total("count", where=F.isnotnull("date")).alias("as_date"),
+        total("count", where=F.col("number").try_cast("int") == F.col("number")).alias("as_integer"),
+        total("count", where=F.isnotnull("number")).alias("as_number"),
     )
     filled = F.col("filled")
     fitting = (F.when((filled > 0) & (F.col(f"as_{kind}") * 100 >= filled * percent), kind) for kind in DRAFT_TYPES)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract, Rule
 from feedwarden.contracts.model import VERDICT_COLUMNS
-from feedwarden.functions.measures import any_of, as_rows, share
+from feedwarden.functions.measures import any_of, as_rows, share, text_array, total
+from feedwarden.functions.text import labels_of
 from feedwarden.operators.plan_hints import compiled_apart, keep_rows
 from feedwarden.operators.rules import apply_rules, failed_rules, fails, flag_name
 
@@ -98,6 +99,20 @@ def split_summary(routed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("clean", F.col("row_count") - F.col("quarantined"))
 
 
+def split_of_failures(failures: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """The `split_summary` for the result of `count_failures` or `tally_release`."""
+    has_error, has_warning = (
+        F.arrays_overlap(labels_of(F.col("_failed")), text_array(rule.id for rule in contract.rules_of(severity)))
+        for severity in ("error", "warning")
+    )
+    return failures.groupBy(*within).agg(
+        total("_rows").alias("row_count"),
+        total("_rows", where=has_error).alias("quarantined"),
+        total("_rows", where=has_warning & ~has_error).alias("flagged"),
+        total("_rows", where=~has_error).alias("clean"),
+    )
+
+
 def quality_gate(summary: DataFrame, limits: Limits) -> DataFrame:
     """Hold a `split_summary` against the limits: one row per metric, with its rate and whether it is breached."""
     rows = F.col("row_count")

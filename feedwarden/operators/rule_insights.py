@@ -11,7 +11,7 @@ from feedwarden.functions.text import labels_of
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, match_records, on_side
 from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.routing import row_status, verdict
-from feedwarden.operators.rules import apply_rules, check_release, failed_rules, rule_summary
+from feedwarden.operators.rules import apply_rules, check_release, failed_rules, failure_rates, tally_release
 from feedwarden.sources.tables import text_table
 from feedwarden.sources.workspace import stage
 
@@ -23,14 +23,14 @@ def failure_patterns(checked: DataFrame, contract: Contract) -> DataFrame:
     return row_status(checked, contract).groupBy(pattern, outcome).agg(F.count("*").alias("n"))
 
 
-def rule_cooccurrence(checked: DataFrame, contract: Contract) -> DataFrame:
+def rule_cooccurrence(typed: DataFrame, contract: Contract) -> DataFrame:
     """For two rules that fail together: on how many rows, and the Jaccard `overlap` of their failing rows.
 
     Rules are paired within the counted combinations of failures, not within rows.
     """
-    each_failed = F.explode(labels_of(F.col("failed_rules")))
-    pairs = failure_patterns(checked, contract).withColumn("rule_a", each_failed).withColumn("rule_b", each_failed)
-    together = pairs.groupBy("rule_a", "rule_b").agg(F.sum("n").alias("n_both"))
+    each_failed = F.explode(labels_of(F.col("_failed")))
+    pairs = tally_release(typed, contract).withColumn("rule_a", each_failed).withColumn("rule_b", each_failed)
+    together = pairs.groupBy("rule_a", "rule_b").agg(F.sum("_rows").alias("n_both"))
     # A rule fails most often together with itself, and that is its own count.
     alone = {f"n_{side}": F.max("n_both").over(Window.partitionBy(f"rule_{side}")) for side in "ab"}
     overlap = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
@@ -39,7 +39,7 @@ def rule_cooccurrence(checked: DataFrame, contract: Contract) -> DataFrame:
 
 def rule_trend(typed: DataFrame, contract: Contract, release: str) -> DataFrame:
     """Each rule's failure rate per release, beside that of the release before and whether it is a `new_high`."""
-    rates = rule_summary(check_release(typed, contract, [release]), contract, [release])
+    rates = failure_rates(tally_release(typed, contract, [release]), contract, [release])
     in_time = Window.partitionBy("rule_id").orderBy(release)
     highest_before = F.max("fail_rate").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return rates.select(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwarden.contracts import Contract, ContractError, Rule
-from feedwarden.contracts.model import DERIVED_COLUMNS
+from feedwarden.contracts import Contract, ContractError, Fault, Rule, contract_from_dict
 from feedwarden.functions.measures import as_rows, built_once, constant_rows, lookup, share, text_array, total
 from feedwarden.functions.text import label_list, labels_of, number_text
 from feedwarden.operators.keys import add_key_count, add_snapshot_key
@@ -19,22 +19,40 @@ from feedwarden.operators.skew import ROW_IDENTITY
 MASK = "<personal>"
 
 
+def checked_contract(spark: SparkSession, document: Mapping[str, Any]) -> Contract:
+    """The contract that a document states. Otherwise one `ContractError` has all faults of its structure and rules."""
+    try:
+        contract = contract_from_dict(document)
+    except ContractError as error:
+        raise ContractError([*error.faults, *(_condition_faults(spark, error.draft) if error.draft else ())]) from None
+    check_rules(spark, contract)
+    return contract
+
+
 def check_rules(spark: SparkSession, contract: Contract) -> None:
     """Raise `ContractError` unless every rule is a condition on one row of the contract's columns. Reads no data."""
-    types = DERIVED_COLUMNS | {field.name: field.spark_type for field in contract.fields}
-    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+    if faults := list(_condition_faults(spark, contract)):
+        raise ContractError(faults)
+
+
+def _condition_faults(spark: SparkSession, contract: Contract) -> Iterator[Fault]:
+    types = contract.readable_types
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name.replace('`', '``')}`" for name, kind in types.items())
     typed = spark.sql(f"SELECT {columns}")
 
-    def fault(*rules: Rule) -> str | None:
+    def complaint(*rules: Rule) -> str | None:
         try:
             typed.where(" OR ".join(_failure_sql(contract, rule) for rule in rules))
         except AnalysisException as error:
             return str(error).strip().splitlines()[0]
         return None
 
-    if contract.rules and fault(*contract.rules):
-        faults = {rule.id: fault(rule) for rule in contract.rules}
-        raise ContractError(f"rule {name} does not compile: {text}" for name, text in faults.items() if text)
+    all_compile = not contract.rules or not complaint(*contract.rules)
+    for rule in contract.rules:
+        if not all_compile and (text := complaint(rule)):
+            yield Fault("bad_condition", rule.id, f"rule {rule.id} does not compile: {text}")
+        elif not any(map(rule.reads, types)):
+            yield Fault("bad_condition", rule.id, f"rule {rule.id} reads no column, so it judges all rows alike")
 
 
 def flag_name(rule: Rule) -> str:
@@ -59,15 +77,14 @@ def apply_rules(keyed: DataFrame, contract: Contract) -> DataFrame:
 
 
 def check_release(
-    typed: DataFrame,
-    contract: Contract,
-    within: Sequence[str] = (),
-    identity: Sequence[str] = ROW_IDENTITY,
-    wide: bool = False,
+    typed: DataFrame, contract: Contract, within: Sequence[str] = (), identity: Sequence[str] = ROW_IDENTITY
 ) -> DataFrame:
-    """Key the rows, count each key (per `within` group, if the rows are of several releases) and apply the rules."""
+    """Key the rows, count each key (per `within` group, if the rows are of several releases) and apply the rules.
+
+    The repeated keys are stored first. If they are few, the rows themselves are not shuffled.
+    """
     check_rules(typed.sparkSession, contract)
-    counted = add_key_count(typed, [*within, *contract.key], identity, wide)
+    counted = add_key_count(typed, [*within, *contract.key], identity, wide=True)
     return _with_flags(add_snapshot_key(counted, contract.key), contract)
 
 
@@ -78,27 +95,55 @@ def rule_failures(checked: DataFrame, contract: Contract) -> DataFrame:
     return failures.withColumn("severity", severity)
 
 
-def rule_summary(checked: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
-    """One row per rule, also without failures: the number and share of rows that fail it, and the first of them.
+def count_failures(checked: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """`(_failed, _rows, _first)`: each set of rule ids that some rows fail, their number and the first of them.
+
+    Rows fail few different sets, so every count over rules or verdicts can be had from this small table.
+    """
+    rows = compiled_apart(checked.select(*within, "row_id", failed_rules(contract)).toDF(*within, "_id", "_failed"))
+    return rows.groupBy(*within, "_failed").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+
 
-    Rows fail few different combinations of rules, so the pass over them only counts those.
+def tally_release(typed: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """`count_failures` of `check_release`, in one scan and without a join.
+
+    The rules that need only their row are evaluated at the scan. Rows then collapse by key and failures, and the rules
+    on `key_count` are evaluated on what is left.
     """
-    rows = compiled_apart(checked.select(*within, "row_id", failed_rules(contract).alias("ids")))
-    combinations = rows.groupBy(*within, "ids").agg(F.count("*").alias("n"), F.min("row_id").alias("first"))
+    check_rules(typed.sparkSession, contract)
+    by_row = contract.row_by_row()
+    by_key = contract.without_rules(*(rule.id for rule in by_row.rules))
+    key = [*within, *contract.key]
+    also_read = [name for name in typed.columns if name not in key and by_key.rules_reading(name)]
+    groups = count_failures(_with_flags(add_snapshot_key(typed, contract.key), by_row), by_row, [*key, *also_read])
+    # A leading hash settles nearly every comparison of the window's sort.
+    counted = groups.withColumn("key_count", F.sum("_rows").over(Window.partitionBy(F.xxhash64(*key), *key)))
+    failed = F.concat_ws(",", "_failed", failed_rules(by_key)).alias("_failed")
+    judged = _with_flags(add_snapshot_key(counted, contract.key), by_key).groupBy(*within, failed)
+    return judged.agg(F.sum("_rows").alias("_rows"), F.min("_first").alias("_first"))
+
+
+def rule_summary(checked: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """One row per rule, also without failures: the number and share of rows that fail it, and the first of them."""
+    return failure_rates(count_failures(checked, contract, within), contract, within)
+
+
+def failure_rates(combinations: DataFrame, contract: Contract, within: Sequence[str] = ()) -> DataFrame:
+    """The `rule_summary` for the result of `count_failures` or `tally_release`."""
     if not within:
         # A combination that no row has, so that an empty release still gets its rules.
-        combinations = combinations.union(checked.sparkSession.sql("SELECT NULL, 0, NULL"))
+        combinations = combinations.union(combinations.sparkSession.sql("SELECT NULL, 0, NULL"))
     rules = constant_rows(
         "rule_id string, check_kind string, severity string, description string",
         [(rule.id, rule.check, rule.severity, rule.description) for rule in contract.rules],
     )
-    failing = F.array_contains(labels_of(F.col("ids")), F.col("rule_id"))
+    failing = F.array_contains(labels_of(F.col("_failed")), F.col("rule_id"))
     per_rule = combinations.select("*", rules).groupBy(*within, "rule_id", "check_kind", "severity", "description")
     return per_rule.agg(
-        total("n", where=failing).alias("failed"),
-        F.sum("n").alias("row_count"),
-        share(total("n", where=failing), F.sum("n")).alias("fail_rate"),
-        F.min(F.when(failing, F.col("first"))).alias("first_row_id"),
+        total("_rows", where=failing).alias("failed"),
+        F.sum("_rows").alias("row_count"),
+        share(total("_rows", where=failing), F.sum("_rows")).alias("fail_rate"),
+        F.min(F.when(failing, F.col("_first"))).alias("first_row_id"),
     )
 
 
@@ -124,11 +169,12 @@ def rule_examples(summary: DataFrame, rows: DataFrame, contract: Contract) -> Da
 
 def outside_allowed_values(typed: DataFrame, contract: Contract) -> DataFrame:
     """`(row_id, column_name, bad_value)` for each filled value that is not on its column's value list."""
-    strays = (
-        (field.name, F.when(~F.col(field.name).isin(*contract.allowed[field.allowed]), F.col(field.name)))
-        for field in contract.public_fields
-        if field.allowed
-    )
+
+    def stray(name: str, value_list: str) -> Column:
+        unlisted = Rule(name, "info", "validity", f"`{name}` NOT IN ({{{value_list}}})")
+        return F.when(F.expr(contract.condition(unlisted)), F.col(name))
+
+    strays = ((field.name, stray(field.name, field.allowed)) for field in contract.public_fields if field.allowed)
     cells = typed.select("row_id", as_rows("column_name string, bad_value string", strays))
     return cells.where(F.isnotnull("bad_value"))
 

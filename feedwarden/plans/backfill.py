@@ -56,7 +56,7 @@ class Backfill(VersionedFolder):
         return pending
 
     def _step(self, typed: DataFrame, contract: Contract, releases: Sequence[int], step: Sequence[int]) -> None:
-        routed = route(check_release(typed.where(F.col(RELEASE).isin(*step)), contract, [RELEASE], wide=True), contract)
+        routed = route(check_release(typed.where(F.col(RELEASE).isin(*step)), contract, [RELEASE]), contract)
         with_predecessor = releases[max(releases.index(step[0]) - 1, 0) : releases.index(step[-1]) + 1]
         ledger = consecutive_ledger(typed, contract, with_predecessor)
         with self.new_version(releases=list(step)) as version:

@@ -1,21 +1,37 @@
-"""Running a delivery unattended, with an exit code for the scheduler."""
+"""Running deliveries unattended, with an exit code for the scheduler."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 from enum import IntEnum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
-from feedwarden.operators.routing import Limits, quality_gate, split_summary
-from feedwarden.plans.release import ReleaseRefused, Validation, validate_release
+from feedwarden.functions.measures import share
+from feedwarden.operators.layout import check_schema
+from feedwarden.operators.routing import Limits, route, split_of_failures
+from feedwarden.operators.rules import check_release, check_rules, count_failures, failure_rates
+from feedwarden.operators.skew import join_lookup
+from feedwarden.plans.metrics import with_unread_columns
+from feedwarden.plans.release import NOTES, DeliveredFiles, ReleaseRefused, Validation, validate_release
+from feedwarden.plans.split import write_split
+from feedwarden.sources.files import NoFilesError, stored_names
+from feedwarden.sources.tables import empty_table, write_table
+from feedwarden.sources.versions import VersionedFolder
+from feedwarden.sources.workspace import scratch_folder
+
+BREACH_WORDING = "%.4f%% of the rows are %s, and the limit is %.4f%%"
+OUTCOMES = """release_tag string, missing_required string, row_count bigint, quarantined bigint, flagged bigint,
+    quarantine_breach boolean, flagged_breach boolean, exit_code int, breaches array<string>"""
 
 
 class ExitCode(IntEnum):
     PASSED = 0
     REFUSED = 1
     STOPPED_AT_GATE = 2
+    FAILED = 3
 
 
 @dataclass(frozen=True)
@@ -49,6 +65,70 @@ def run_delivery(
         validation = validate_release(spark, contract, current, out, previous)
     except ReleaseRefused as refusal:
         return Outcome(refusal=refusal)
-    breached = quality_gate(split_summary(validation.rows), limits).where("breached").collect()
-    wording = "{rate:.4%} of the rows are {metric}, and the limit is {threshold:.4%}"
-    return Outcome(validation, breaches={row.metric: wording.format_map(row.asDict()) for row in breached})
+    breaches = {
+        metric: BREACH_WORDING % (100 * rate, metric, 100 * limit)
+        for metric, limit in limits.by_metric().items()
+        if limit is not None and (rate := validation.split[metric] / max(validation.split["rows"], 1)) > limit
+    }
+    return Outcome(validation, breaches=breaches)
+
+
+def gate_inbox(spark: SparkSession, contract: Contract, pattern: str, out: str, limits: Limits = Limits()) -> DataFrame:
+    """Validate and gate any number of deliveries in one pass, and return their `OUTCOMES`.
+
+    Each folder of matching files is a delivery, with row ids and key counts of its own. The next version of `out` gets
+    `rows/release_name=<folder>/destination=<table>` and `reports/release_name=<folder>` for those that are not
+    refused, and then the table of `outcomes`. No content of a file can stop the run, so none can affect another.
+    """
+    check_rules(spark, contract)
+    try:
+        files = DeliveredFiles(spark, contract, pattern)
+    except NoFilesError:
+        return empty_table(spark, OUTCOMES)
+    with scratch_folder(spark, "inbox") as scratch, VersionedFolder(spark, out).new_version() as version:
+        deliveries = write_table(_missing_columns(files.headers, contract), f"{scratch}/deliveries")
+        accepted = deliveries.where(F.size("missing_required") == 0)
+        typed = files.ingest("current", f"{scratch}/rows", per_folder=True).drop(*NOTES)
+        typed = join_lookup(typed, accepted.select("_folder", "_delivery"), ["_folder"], row_bytes=512)
+        checked = check_release(with_unread_columns(typed, contract), contract, ["_folder"])
+        routed = route(checked, contract).drop("_folder").withColumnRenamed("_delivery", "release_name")
+        write_split(routed, f"{version.path}/rows", within=["release_name"])
+
+        failures = write_table(count_failures(checked, contract, ["_folder"]), f"{scratch}/failures")
+        rule = F.struct("rule_id", "severity", "description", "failed", "fail_rate", "first_row_id")
+        rules = failure_rates(failures, contract, ["_folder"]).groupBy("_folder")
+        counted = deliveries.join(split_of_failures(failures, contract, ["_folder"]), "_folder", "left").fillna(0)
+        reports = counted.join(rules.agg(F.array_sort(F.collect_list(rule)).alias("rules")), "_folder", "left")
+        reports = reports.withColumnsRenamed({"_folder": "release_tag", "_delivery": "release_name"})
+        reports.where(F.size("missing_required") == 0).write.partitionBy("release_name").json(f"{version.path}/reports")
+        return write_table(_outcomes(counted, limits), f"{version.path}/outcomes")
+
+
+def _missing_columns(headers: DataFrame, contract: Contract) -> DataFrame:
+    """Per `_folder`: the required and optional columns that none of its files has, and a name that is safe to store."""
+    missing = (
+        F.array_sort(F.collect_list(F.when(F.col("status") == status, F.col("column_name")))).alias(status)
+        for status in ("missing_required", "missing_optional")
+    )
+    folders = check_schema(headers, contract, ["folder"]).groupBy(F.col("folder").alias("_folder")).agg(*missing)
+    return folders.withColumn("_delivery", stored_names(F.col("_folder")))
+
+
+def _outcomes(counted: DataFrame, limits: Limits) -> DataFrame:
+    def breach(metric: str, limit: float | None) -> Column:
+        percent = 100 * share(F.col(metric), F.col("row_count"))
+        wording = F.format_string(BREACH_WORDING, percent, F.lit(metric), F.lit(100.0 * (limit or 0)))
+        return F.when(limits.breached(metric), wording)
+
+    refused = F.size("missing_required") > 0
+    breaches = F.array_compact(F.array(*(breach(*limit) for limit in limits.by_metric().items())))
+    at_gate = F.when(F.size(breaches) > 0, ExitCode.STOPPED_AT_GATE.value).otherwise(ExitCode.PASSED.value)
+    figures = {name: F.col(name) for name in ("row_count", "quarantined", "flagged")}
+    figures |= {"quarantine_breach": limits.breached("quarantined"), "flagged_breach": limits.breached("flagged")}
+    return counted.select(
+        F.col("_folder").alias("release_tag"),
+        F.when(refused, F.array_join("missing_required", ",")).alias("missing_required"),
+        *(F.when(~refused, figure).alias(name) for name, figure in figures.items()),
+        F.when(refused, ExitCode.REFUSED.value).otherwise(at_gate).alias("exit_code"),
+        breaches.alias("breaches"),
+    )

@@ -7,7 +7,7 @@ metric holds NaN or a value from a personal column.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,46 +18,63 @@ from feedwarden.functions.csv_text import header_style
 from feedwarden.functions.measures import as_rows
 from feedwarden.functions.text import text_form
 from feedwarden.operators import changes
-from feedwarden.operators.conform import sum_fixes
-from feedwarden.operators.drift import null_rate_drift
+from feedwarden.operators.conform import FIXES, sum_fixes
+from feedwarden.operators.drift import NULLS, note_nulls, null_rate_drift
 from feedwarden.operators.layout import layout_findings, release_summary
-from feedwarden.operators.matching import is_matched, match_records, matching_counts, new_by_group
+from feedwarden.operators.matching import SIDES, is_matched, match_records, matching_counts, new_by_group
 from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.revisions import probable_revisions, revision_summary
-from feedwarden.operators.routing import route, split_summary
-from feedwarden.operators.rules import check_release, rule_examples, rule_summary
-from feedwarden.sources.csv_release import RAGGED
+from feedwarden.operators.routing import split_of_failures
+from feedwarden.operators.rules import check_release, count_failures, failure_rates, rule_examples
+from feedwarden.session import run_together
+from feedwarden.sources.csv_release import BROKEN, RAGGED
 from feedwarden.sources.tables import empty_table
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import Scratch, stage
 
 METRIC_SCHEMA = "section string, subject string, metric string, amount double, detail string"
 
-# The sections whose number of rows depends on the data and not on the contract.
-OPEN_ENDED_SECTIONS = (
-    "files_previous",
-    "files_current",
-    "layout_previous",
-    "layout_current",
-    "transition",
-    "new_by_group",
-    "changes_by_status",
-)
+
+def is_open_ended() -> Column:
+    """Whether a metric is of a kind whose number of rows depends on the data and not on the contract."""
+    section = F.col("section")
+    lists = section.isin("files_previous", "files_current", "transition", "new_by_group", "changes_by_status")
+    return lists | (section.startswith("layout_") & (F.col("subject") == "unexpected"))
 
 
 def quality_metrics(previous: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:
-    """All metrics of two releases that are at hand as results of `conform_noting_fixes`."""
-    checked = check_release(current, contract)
-    differences = stage(differences_between(previous, current, contract), "differences")
-    parts = [
-        value_metrics(previous, contract, "previous"),
-        value_metrics(current, contract, "current"),
-        rule_metrics(checked, contract),
-        split_metrics(route(checked, contract)),
-        null_rate_metrics(previous, current, contract),
-        change_metrics(differences, contract, current.count()),
-        revision_metrics(differences, contract),
-    ]
-    return reduce(DataFrame.union, parts)
+    """All metrics of two results of `conform_noting_fixes`. Each is typed once, and stored until they are done."""
+    spark = current.sparkSession
+    with Scratch(spark, "metrics") as scratch:
+        storing = {
+            side: partial(scratch.stage, noted.select("row_id", *stored_columns(contract, side), FIXES, NULLS))
+            for side, noted in zip(SIDES, (note_nulls(previous, contract), note_nulls(current, contract)))
+        }
+        previous, current = run_together(spark, storing).values()
+        checked = check_release(with_unread_columns(current, contract), contract)
+        failures = scratch.stage(count_failures(checked, contract))
+        differences = scratch.stage(differences_between(previous, current, contract))
+        parts = [
+            value_metrics(previous, contract, "previous"),
+            value_metrics(current, contract, "current"),
+            rule_metrics(failures, checked, contract),
+            split_metrics(split_of_failures(failures, contract)),
+            null_rate_metrics(previous, current, contract),
+            change_metrics(differences, contract, current.count()),
+            revision_metrics(differences, contract),
+        ]
+        return stage(reduce(DataFrame.union, parts), "metrics")
+
+
+def stored_columns(contract: Contract, side: str) -> list[str]:
+    """Personal values are stored only if a rule reads them, and earlier values only if they are compared."""
+    if side == "current":
+        return [field.name for field in contract.fields if not field.pii or contract.rules_reading(field.name)]
+    compared = {*contract.key, *contract.compare.columns, contract.as_of}
+    return [name for name in contract.public_columns if name in compared]
+
+
+def with_unread_columns(stored: DataFrame, contract: Contract) -> DataFrame:
+    return stored.withColumns({name: F.lit(None) for name in contract.columns if name not in stored.columns})
 
 
 def file_metrics(headers: DataFrame, contract: Contract, side: str) -> DataFrame:
@@ -68,7 +85,8 @@ def file_metrics(headers: DataFrame, contract: Contract, side: str) -> DataFrame
 
 
 def ragged_metrics(lines: DataFrame, side: str) -> DataFrame:
-    return _metrics(lines.agg(F.count_if(RAGGED).alias("n")), [("ragged_lines", "all", side, F.col("n"))])
+    counts = lines.agg(F.count_if(RAGGED).alias("ragged_lines"), F.count_if(BROKEN).alias("broken_records"))
+    return _metrics(counts, ((name, "all", side, F.col(name)) for name in counts.columns))
 
 
 def value_metrics(noted: DataFrame, contract: Contract, side: str) -> DataFrame:
@@ -78,16 +96,16 @@ def value_metrics(noted: DataFrame, contract: Contract, side: str) -> DataFrame:
     return _metrics(release_summary(noted, contract), size).union(_metrics(sum_fixes(noted), [fix]))
 
 
-def rule_metrics(checked: DataFrame, contract: Contract) -> DataFrame:
+def rule_metrics(failures: DataFrame, checked: DataFrame, contract: Contract) -> DataFrame:
     rule = F.col("rule_id")
     figures = [("rule", rule, name, F.col(name)) for name in ("failed", "fail_rate")]
     example = ("example", rule, "row_id", F.col("first_row_id"), F.col("example"))
-    return _metrics(rule_examples(rule_summary(checked, contract), checked, contract), [*figures, example])
+    return _metrics(rule_examples(failure_rates(failures, contract), checked, contract), [*figures, example])
 
 
-def split_metrics(routed: DataFrame) -> DataFrame:
+def split_metrics(summary: DataFrame) -> DataFrame:
     figures = (("split", "all", name, F.col(name)) for name in ("quarantined", "flagged", "clean"))
-    return _metrics(split_summary(routed), figures)
+    return _metrics(summary, figures)
 
 
 def null_rate_metrics(previous: DataFrame, current: DataFrame, contract: Contract) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from html import escape
+from itertools import chain, islice
 
 from feedwarden.operators.changes import REPORTED_TRANSITIONS
-from feedwarden.plans.report import Document
+from feedwarden.plans.report import Document, Figures, layout_drift, status_transitions
 
 STYLE = """
     body { font: 15px/1.5 system-ui, sans-serif; max-width: 64rem; margin: 2rem auto; padding: 0 1rem; }
@@ -16,38 +17,42 @@ STYLE = """
 """
 
 
-def report_page(report: Document) -> str:
+def report_page(report: Document, figures: Figures) -> Iterator[str]:
+    """The lines of the page. It asks `figures` for lists of its own, to be read after those of the report."""
     words = report["report"]
 
     def label(column: str) -> str:
         return words.get("labels", {}).get(column, column.replace("_", " "))
 
     title = f"{words.get('title', 'Release quality')}: {report['dataset']}"
-    body = [_element("h1", title), *_verdicts(report["current"])]
-    if "diff" in report:
-        body += [*_changes(report["diff"], words, label), *_drift(report, label)]
-    body += [_element("p", note) for note in [*report["notes"], words.get("privacy_note")] if note]
     head = f'<meta charset="utf-8">{_element("title", title)}<style>{STYLE}</style>'
-    return "\n".join(["<!doctype html>", f'<html lang="en"><head>{head}</head><body>', *body, "</body></html>\n"])
+    parts = [["<!doctype html>", f'<html lang="en"><head>{head}</head><body>', _element("h1", title)]]
+    parts.append(_verdicts(report["current"]))
+    if "diff" in report:
+        moves = islice(status_transitions(figures), REPORTED_TRANSITIONS)
+        parts += [_changes(report["diff"], moves, words, label), _drift(report, layout_drift(figures), label)]
+    notes = (_element("p", note) for note in [*report["notes"], words.get("privacy_note")] if note)
+    return (f"{line}\n" for line in chain(*parts, notes, ["</body></html>"]))
 
 
 def _verdicts(release: Document) -> Iterator[str]:
     counts = [release["split"][name] for name in ("rows", "quarantined", "clean", "flagged")]
-    yield _table(["As of", "Rows", "Quarantined", "Clean", "Clean but flagged"], [[release["as_of"], *counts]])
+    yield from _table(["As of", "Rows", "Quarantined", "Clean", "Clean but flagged"], [[release["as_of"], *counts]])
     if ragged := release["schema"]["ragged_lines"]:
-        yield _element("p", f"Lines that were padded or cut to fit their header: {ragged:,}.")
+        broken = release["schema"]["broken_records"]
+        yield _element("p", f"Lines that do not fit their header: {ragged:,}, of which {broken:,} have broken quoting.")
     yield _element("h2", "Rules")
     shown = ("rule_id", "severity", "check", "description", "failed", "fail_rate", "example")
     rows = ([rule[name] for name in shown] for rule in release["rules"])
-    yield _table(["Rule", "Severity", "Kind", "Fails when", "Rows", "Share", "First example"], rows)
+    yield from _table(["Rule", "Severity", "Kind", "Fails when", "Rows", "Share", "First example"], rows)
 
 
-def _changes(diff: Document, words: Document, label: Callable[[str], str]) -> Iterator[str]:
+def _changes(diff: Document, moves: Iterable[Document], words: Document, label: Callable[[str], str]) -> Iterator[str]:
     records, counts = words.get("entity", "records").capitalize(), diff["matching"]
     key = words.get("match_description", ", ".join(map(label, diff["key_fields"])))
     yield _element("h2", "Since the previous release")
     yield _element("p", f"{records} are paired by {key}. {words.get('expected_change', '')}")
-    yield _table(
+    yield from _table(
         [records, "Previous", "Current"],
         [
             ["All", diff["rows"]["previous"], diff["rows"]["current"]],
@@ -56,28 +61,28 @@ def _changes(diff: Document, words: Document, label: Callable[[str], str]) -> It
             ["Ambiguous", counts["ambiguous_previous"], counts["ambiguous_current"]],
         ],
     )
-    yield _table(["Changed field", records], ([label(name), n] for name, n in diff.get("changed_fields", {}).items()))
-    moves = diff.get("status_transitions", [])[:REPORTED_TRANSITIONS]
-    yield _table(["Status before", "Status now", records], (list(move.values()) for move in moves))
+    changed = diff.get("changed_fields", {})
+    yield from _table(["Changed field", records], ([label(name), n] for name, n in changed.items()))
+    yield from _table(["Status before", "Status now", records], (list(move.values()) for move in moves))
     if "resolved_reopened" in diff:
         yield _element("p", f"{diff['resolved_reopened']:,} {words.get('reopen_note', 'were reopened.')}")
     if revised := diff.get("probable_key_revisions"):
         yield _element("p", f"{revised['records']:,} of the new ones are probably removed ones with a revised key.")
-        yield _table(["Revised field", records], ([label(name), n] for name, n in revised["changed"].items()))
+        yield from _table(["Revised field", records], ([label(name), n] for name, n in revised["changed"].items()))
 
 
-def _drift(report: Document, label: Callable[[str], str]) -> Iterator[str]:
+def _drift(report: Document, layout: Iterable[Document], label: Callable[[str], str]) -> Iterator[str]:
     drift = report["schema_drift"]
     dates = [f"{side.capitalize()} ({report[side]['as_of'] or 'undated'})" for side in ("previous", "current")]
     yield _element("h2", "How the files changed")
-    layouts = ([label(row["item"]), row["detail"], row["previous"], row["current"]] for row in drift["layout"])
-    yield _table(["Files with", "", *dates], layouts)
+    layouts = ([label(row["item"]), row["detail"], row["previous"], row["current"]] for row in layout)
+    yield from _table(["Files with", "", *dates], layouts)
     formats = ([label(row["column"]), label(row["kind"]), row["previous"], row["current"]] for row in drift["formats"])
-    yield _table(["Values of", "Repair", *dates], formats)
+    yield from _table(["Values of", "Repair", *dates], formats)
     yield _element("p", f"Shifts in the share of missing values: {drift['null_rate_shifts'] or 'none'}.")
 
 
-def _table(headings: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
+def _table(headings: Sequence[str], rows: Iterable[Sequence[object]]) -> Iterator[str]:
     """A table, or nothing if there are no rows. Whole numbers are counts, and fractions are shares."""
 
     def cell(value: object) -> str:
@@ -85,8 +90,10 @@ def _table(headings: Sequence[str], rows: Iterable[Sequence[object]]) -> str:
             return f'<td class="figure">{format(value, "," if isinstance(value, int) else ".3%")}</td>'
         return _element("td", "–" if value is None else value)
 
-    body = "".join(f"\n<tr>{''.join(map(cell, row))}</tr>" for row in rows)
-    return body and f"<table><tr>{''.join(_element('th', heading) for heading in headings)}</tr>{body}</table>"
+    lines = (f"<tr>{''.join(map(cell, row))}</tr>" for row in rows)
+    if first := next(lines, None):
+        yield f"<table><tr>{''.join(_element('th', heading) for heading in headings)}</tr>"
+        yield from chain([first], lines, ["</table>"])
 
 
 def _element(tag: str, text: object) -> str:

@@ -7,39 +7,42 @@ number of rules, columns or files.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
+from feedwarden.functions.csv_text import clean_name
 from feedwarden.operators.conform import FIXES, conform_noting_fixes
 from feedwarden.operators.drift import NULLS, note_nulls
 from feedwarden.operators.layout import missing_required
-from feedwarden.operators.routing import recheck, route
-from feedwarden.operators.rules import check_release, check_rules
+from feedwarden.operators.routing import recheck, route, split_summary
+from feedwarden.operators.rules import check_release, check_rules, count_failures
 from feedwarden.plans import metrics
 from feedwarden.plans.page import report_page
-from feedwarden.plans.report import Document, quality_report
-from feedwarden.plans.split import SplitTables, write_split
+from feedwarden.plans.report import Document, Figures, json_pieces, quality_report
+from feedwarden.plans.split import PAGE_FILE, REPORT_FILE, SplitTables, write_split
 from feedwarden.session import run_together
-from feedwarden.sources.csv_release import POSITION_COLUMNS, RAGGED, CsvRelease, assign_row_ids
-from feedwarden.sources.files import NoFilesError
-from feedwarden.sources.storage import literal_pattern, strict_json
-from feedwarden.sources.tables import write_table
+from feedwarden.sources.csv_release import BROKEN, POSITION_COLUMNS, RAGGED, CsvRelease, assign_row_ids
+from feedwarden.sources.files import UnreadableFiles
+from feedwarden.sources.storage import Storage, literal_pattern
+from feedwarden.sources.tables import text_table, write_table
 from feedwarden.sources.workspace import scratch_folder
 
-REPORT_FILE = "quality_report.json"
-PAGE_FILE = "quality_report.html"
-
 # What is noted about a row while it is read, to be counted later.
-NOTES = (RAGGED, FIXES, NULLS)
+NOTES = (RAGGED, BROKEN, FIXES, NULLS)
+
+# A release is given as a pattern for its CSV files, or as a raw table with a unique `row_id`.
+Source = str | DataFrame
 
 
 class ReleaseRefused(Exception):
-    """A release has no files, or lacks a required column in all of them. Nothing was written."""
+    """A release has no readable files, or lacks a required column in all of them. Nothing was written."""
 
     def __init__(self, reason: str, missing: list[str] | None = None):
         super().__init__(reason)
@@ -48,46 +51,86 @@ class ReleaseRefused(Exception):
 
 @dataclass(frozen=True)
 class Validation:
-    """What a run published in `folder`. `rows` is both tables read back, told apart by `destination`."""
+    """What a run published in `folder`.
+
+    `rows` is both tables read back, told apart by `destination`. `split` counts all `rows`, and those that are
+    `quarantined`, `flagged` and `clean`.
+    """
 
     folder: str
     rows: DataFrame
     metrics: DataFrame
-    report: Document
+    split: Document
+
+    @cached_property
+    def report(self) -> Document:
+        """The published report, loaded whole. Where its lists are too long for that, query `metrics`."""
+        return json.loads(Storage(self.rows.sparkSession, self.folder).read_text(f"{self.folder}/{REPORT_FILE}"))
 
 
 def validate_release(
-    spark: SparkSession, contract: Contract, current: str, out: str, previous: str | None = None
+    spark: SparkSession, contract: Contract, current: Source, out: str, previous: Source | None = None
 ) -> Validation:
-    """Validate the files matching `current`, compare them with those matching `previous`, and publish under `out`.
+    """Validate the `current` release, compare it with the `previous` one, and publish under `out`.
 
     The outputs become the next version of `SplitTables(spark, out)`, all at once. A faulty contract raises
     `ContractError` before any data is read, and an unusable release raises `ReleaseRefused` before anything is written.
     """
     check_rules(spark, contract)
-    patterns = {"current": current} | ({} if previous is None else {"previous": previous})
-    files = run_together(spark, {side: partial(_admit, spark, contract, side, patterns[side]) for side in patterns})
+    sources = {"current": current} | ({} if previous is None else {"previous": previous})
+    releases = run_together(spark, {side: partial(_admit, spark, contract, side, sources[side]) for side in sources})
 
     tables = SplitTables(spark, out)
     with scratch_folder(spark, "release") as scratch, tables.new_version(contract_version=contract.version) as version:
         run = _Run(spark, contract, scratch, version.path)
-        typed = run_together(spark, {side: partial(run.ingest, side, files[side]) for side in files})
-        steps = {"rows": partial(run.publish_rows, typed["current"])}
-        if previous is not None:
-            steps["comparison"] = partial(run.compare, typed["previous"], typed["current"])
-        steps |= {side: partial(run.describe, side, files[side], typed[side]) for side in files}
-        rows = run_together(spark, steps)["rows"]
-        figures = run.read_metrics()
+        rows, measured = run.publish(releases), run.read_metrics()
+        figures = Figures(measured)
         report = quality_report(figures, contract)
-        tables.storage.write_text(f"{version.path}/{REPORT_FILE}", strict_json(report))
-        tables.storage.write_text(f"{version.path}/{PAGE_FILE}", report_page(report))
-    return Validation(version.path, rows, figures, report)
+        page = report_page(report, figures)
+        tables.storage.write_text(f"{version.path}/{REPORT_FILE}", chain(json_pieces(report), "\n"))
+        tables.storage.write_text(f"{version.path}/{PAGE_FILE}", page)
+    return Validation(version.path, rows, measured, report["current"]["split"])
+
+
+class DeliveredFiles:
+    """A release as CSV files."""
+
+    def __init__(self, spark: SparkSession, contract: Contract, pattern: str):
+        self._contract = contract
+        self._files = CsvRelease(spark, pattern, contract.spellings.separator, contract.spellings.multiline)
+        self.headers = self._files.headers
+
+    def ingest(self, side: str, path: str, per_folder: bool = False) -> DataFrame:
+        """Store the typed rows at `path`, and return them with `row_id` and their `NOTES`."""
+        raw = self._files.scan([field.header for field in self._contract.fields])
+        stored = write_table(_noted(raw, self._contract, side, POSITION_COLUMNS), path)
+        rows = assign_row_ids(stored, self.headers, per_folder)
+        return rows.withColumnRenamed("_row_id", "row_id").drop("_file_name", "_line_no")
 
 
-def _admit(spark: SparkSession, contract: Contract, side: str, pattern: str) -> CsvRelease:
+class _LoadedTable:
+    """A release as a raw table, which the report describes as one file."""
+
+    def __init__(self, contract: Contract, raw: DataFrame):
+        self._contract, self._raw = contract, raw
+        header_line = ",".join(map(clean_name, raw.drop("row_id").columns))
+        table = text_table(raw.sparkSession, file_name=["table"], header_line=[header_line])
+        self.headers = table.withColumn("size_bytes", F.lit(None))
+
+    def ingest(self, side: str, path: str) -> DataFrame:
+        raw = self._raw.withColumns(dict.fromkeys((RAGGED, BROKEN), F.lit(False)))
+        return write_table(_noted(raw, self._contract, side, ("row_id",)), path)
+
+
+def _noted(raw: DataFrame, contract: Contract, side: str, ids: tuple[str, ...]) -> DataFrame:
+    typed = note_nulls(conform_noting_fixes(raw, contract, keep=[*ids, RAGGED, BROKEN]), contract)
+    return typed.select(*ids, *metrics.stored_columns(contract, side), *NOTES)
+
+
+def _admit(spark: SparkSession, contract: Contract, side: str, source: Source) -> DeliveredFiles | _LoadedTable:
     try:
-        release = CsvRelease(spark, pattern, contract.spellings.separator)
-    except NoFilesError as error:
+        release = DeliveredFiles(spark, contract, source) if isinstance(source, str) else _LoadedTable(contract, source)
+    except UnreadableFiles as error:
         raise ReleaseRefused(str(error)) from error
     missing = missing_required(release.headers, contract)
     if missing:
@@ -104,25 +147,26 @@ class _Run:
     scratch: str
     folder: str
 
-    def ingest(self, side: str, release: CsvRelease) -> DataFrame:
-        """The typed rows of a release, with `row_id` and their `NOTES`."""
-        raw = release.scan([field.header for field in self.contract.fields])
-        typed = note_nulls(conform_noting_fixes(raw, self.contract, keep=[*POSITION_COLUMNS, RAGGED]), self.contract)
-        kept = typed.select(*POSITION_COLUMNS, *self._needed_columns(side), *NOTES)
-        rows = assign_row_ids(write_table(kept, f"{self.scratch}/{side}"))
-        return rows.withColumnRenamed("_row_id", "row_id").drop("_file_name", "_line_no")
+    def publish(self, releases: Mapping[str, DeliveredFiles | _LoadedTable]) -> DataFrame:
+        """Write both tables and all metrics, and return the tables' rows."""
+        reading = {side: partial(release.ingest, side, f"{self.scratch}/{side}") for side, release in releases.items()}
+        typed = run_together(self.spark, reading)
+        steps = {"rows": partial(self.publish_rows, typed["current"])}
+        if "previous" in typed:
+            steps["comparison"] = partial(self.compare, typed["previous"], typed["current"])
+        steps |= {side: partial(self.describe, side, releases[side].headers, typed[side]) for side in typed}
+        return run_together(self.spark, steps)["rows"]
 
     def publish_rows(self, current: DataFrame) -> DataFrame:
         contract = self.contract
-        unread = {name: F.lit(None) for name in contract.columns if name not in current.columns}
-        checked = check_release(current.drop(*NOTES).withColumns(unread), contract, wide=True)
+        checked = check_release(metrics.with_unread_columns(current.drop(*NOTES), contract), contract)
         rows = write_split(route(checked, contract), f"{self.folder}/rows")
         # Counting failures in the written rows saves joining the key counts on again and repeating most rules.
         if not contract.rules_reading(*contract.personal_columns):
             checked = recheck(rows, contract, settled=contract.rules_of("error", "warning"))
         self._write(
-            rules=partial(metrics.rule_metrics, checked, contract),
-            split=partial(metrics.split_metrics, rows),
+            rules=lambda: metrics.rule_metrics(count_failures(checked, contract), checked, contract),
+            split=lambda: metrics.split_metrics(split_summary(rows)),
         )
         return rows
 
@@ -135,8 +179,8 @@ class _Run:
             null_rates=partial(metrics.null_rate_metrics, previous, current, contract),
         )
 
-    def describe(self, side: str, release: CsvRelease, typed: DataFrame) -> None:
-        files = metrics.file_metrics(release.headers, self.contract, side).union(metrics.ragged_metrics(typed, side))
+    def describe(self, side: str, headers: DataFrame, typed: DataFrame) -> None:
+        files = metrics.file_metrics(headers, self.contract, side).union(metrics.ragged_metrics(typed, side))
         self._write(**{side: lambda: files.union(metrics.value_metrics(typed, self.contract, side))})
 
     def read_metrics(self) -> DataFrame:
@@ -148,11 +192,3 @@ class _Run:
             parts[name]().write.json(f"{self.folder}/metrics/part={name}", ignoreNullFields=False)
 
         run_together(self.spark, {name: partial(write, name) for name in parts})
-
-    def _needed_columns(self, side: str) -> list[str]:
-        """Personal values are stored only if a rule reads them, and earlier values only if they are compared."""
-        contract = self.contract
-        if side == "current":
-            return [field.name for field in contract.fields if not field.pii or contract.rules_reading(field.name)]
-        compared = {*contract.key, *contract.compare.columns, contract.as_of}
-        return [name for name in contract.public_columns if name in compared]

@@ -1,37 +1,71 @@
-"""The nested quality report of a run, put together from its metrics table and the contract's wording."""
+"""The nested quality report of a run, put together from its metrics table and the contract's wording.
+
+The figures whose number the contract fixes are collected. The lists that grow with the data (files, unexpected headers,
+groups, transitions) are iterators over one sorted pass, and go into the file entry by entry. None is ever cut short.
+"""
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import Contract
 from feedwarden.operators.drift import NULL_RATE_THRESHOLD
-from feedwarden.plans.metrics import OPEN_ENDED_SECTIONS
-
-# The report is for reading. It has every figure that the contract fixes, and lists files, groups and transitions from
-# the largest down until it holds this many figures. The metrics table beside it is always whole.
-REPORT_FIGURES = 50_000
+from feedwarden.plans.metrics import is_open_ended
 
 Document = dict[str, Any]
 
 
+@dataclass(frozen=True)
+class Entries:
+    """A JSON object whose `(name, value)` entries come one at a time."""
+
+    pairs: Iterator[tuple[str, Any]]
+
+
 class Figures:
-    """The reported rows of a metrics table, by section, in an order that depends on nothing but their values."""
+    """The rows of a metrics table, by section, in an order that depends on nothing but their values."""
 
-    def __init__(self, metrics: DataFrame, limit: int):
-        by_importance = F.col("section").isin(*OPEN_ENDED_SECTIONS), F.col("section").startswith("files_")
-        rows = metrics.orderBy(*by_importance, F.desc("amount"), *metrics.columns).limit(limit + 1).collect()
-        self.complete = len(rows) <= limit
+    def __init__(self, metrics: DataFrame):
+        self._metrics = metrics
         self._sections: dict[str, list[Row]] = defaultdict(list)
-        for row in rows[:limit]:
+        for row in sorted(metrics.where(~is_open_ended()).collect(), key=itemgetter("subject", "metric")):
             self._sections[row.section].append(row)
+        self._lists: list[Column] = []
+        self._listed: Iterator[Row] | None = None
+        self._ahead: Row | None = None
+
+    def listed(self, where: str, by_number: str = "NULL", by_text: str = "NULL") -> Iterator[Row]:
+        """The rows that meet a condition: by falling number and text, then by subject and metric, blanks last.
+
+        Ask for all lists before reading any, and read them in the same order.
+        """
+        number = len(self._lists)
+        place = f"struct({number} AS list_no, double({by_number}) AS by_number, string({by_text}) AS by_text)"
+        self._lists.append(F.when(F.expr(where), F.expr(place)))
+        return self._read_list(number)
+
+    def _read_list(self, number: int) -> Iterator[Row]:
+        if self._listed is None:
+            entries = self._metrics.select("*", F.inline(F.array_compact(F.array(*self._lists))))
+            names = (F.nullif(F.col(name), F.lit("")).asc_nulls_last() for name in ("subject", "metric"))
+            self._listed = entries.orderBy("list_no", F.desc("by_number"), F.desc("by_text"), *names).toLocalIterator()
+            self._ahead = next(self._listed, None)
+        while self._ahead and self._ahead.list_no <= number:
+            row, self._ahead = self._ahead, next(self._listed, None)
+            if row.list_no == number:
+                yield row
 
     def rows(self, section: str, subject: str | None = None) -> list[Row]:
-        """The rows of a section, or of one subject in it, greatest amount first."""
+        """The collected rows of a section, or of one subject in it."""
         return [row for row in self._sections[section] if subject in (None, row.subject)]
 
     def get(self, section: str, subject: str, metric: str) -> Row:
@@ -44,16 +78,14 @@ class Figures:
         return {metric: self.count(section, "all", metric) for metric in metrics}
 
 
-def quality_report(metrics: DataFrame, contract: Contract, limit: int = REPORT_FIGURES) -> Document:
+def quality_report(figures: Figures, contract: Contract) -> Document:
     """The report document. It names no folder and no time of run, so the same input gives the same document."""
-    figures = Figures(metrics, limit)
     compared = bool(figures.rows("matching"))
     report = {
         "dataset": contract.dataset,
         "contract_version": contract.version,
         "report": dict(contract.report),
         "notes": list(contract.report.get("notes", [])),
-        "lists_complete": figures.complete,
     }
     if compared:
         report["previous"] = _release(figures, contract, "previous")
@@ -63,30 +95,61 @@ def quality_report(metrics: DataFrame, contract: Contract, limit: int = REPORT_F
     return report
 
 
-def _release(figures: Figures, contract: Contract, side: str) -> Document:
-    def files_per(item: str) -> dict[str, int]:
-        return dict(sorted((row.metric, int(row.amount)) for row in figures.rows(f"layout_{side}", item)))
+def json_pieces(value: Any, indent: str = "") -> Iterator[str]:
+    """A document as strict JSON, a piece at a time, so that its iterators are never held whole."""
+    if isinstance(value, (Mapping, Entries)):
+        pairs = value.items() if isinstance(value, Mapping) else value.pairs
+        brackets, items = "{}", ((json.dumps(str(name), ensure_ascii=False) + ": ", item) for name, item in pairs)
+    elif isinstance(value, (list, tuple, Iterator)):
+        brackets, items = "[]", (("", item) for item in value)
+    else:
+        yield json.dumps(value, ensure_ascii=False, allow_nan=False, default=str)
+        return
+    opened = False
+    for name, item in items:
+        yield f"{',' if opened else brackets[0]}\n{indent}  {name}"
+        yield from json_pieces(item, f"{indent}  ")
+        opened = True
+    yield f"\n{indent}{brackets[1]}" if opened else brackets
+
+
+def status_transitions(figures: Figures) -> Iterator[Document]:
+    """The most common first."""
+    rows = figures.listed("section = 'transition'", by_number="amount")
+    return ({"previous": row.subject or None, "current": row.metric or None, "n": int(row.amount)} for row in rows)
 
-    files = sorted((row.subject, row.detail) for row in figures.rows(f"files_{side}"))
-    styles, lacking = files_per("header_style"), files_per("missing")
-    file_count = sum(styles.values())
+
+def layout_drift(figures: Figures) -> Iterator[Document]:
+    return _side_by_side(figures.listed("section IN ('layout_previous', 'layout_current')"), "item", "detail")
+
+
+def _side_by_side(sorted_rows: Iterable[Row], *names: str) -> Iterator[Document]:
+    for finding, rows in groupby(sorted_rows, itemgetter("subject", "metric")):
+        counts = {row.section.rpartition("_")[2]: int(row.amount) for row in rows}
+        yield dict(zip(names, finding)) | {"previous": 0, "current": 0} | counts
+
+
+def _release(figures: Figures, contract: Contract, side: str) -> Document:
+    files, unexpected = f"section = 'files_{side}'", f"section = 'layout_{side}' AND subject = 'unexpected'"
+    file_count = int(sum(row.amount for row in figures.rows(f"layout_{side}", "header_style")))
+    lacking = {row.metric: int(row.amount) for row in figures.rows(f"layout_{side}", "missing")}
     absent = [field for field in contract.fields if lacking.get(field.name) == file_count]
-    fixes = sorted((f"{row.subject}__{row.metric}", int(row.amount)) for row in figures.rows(f"fixes_{side}"))
     return {
-        "files": [name for name, _ in files],
+        "files": (row.subject for row in figures.listed(files)),
         "as_of": figures.get("as_of", "all", side).detail,
         "schema": {
-            "files": [name for name, _ in files],
+            "files": (row.subject for row in figures.listed(files)),
             "file_count": file_count,
             "rows": figures.count("rows", "all", side),
             "ragged_lines": figures.count("ragged_lines", "all", side),
-            "header_style": [f"{name}: {style}" for name, style in files],
+            "broken_records": figures.count("broken_records", "all", side),
+            "header_style": (f"{row.subject}: {row.detail}" for row in figures.listed(files)),
             "missing_required": [field.name for field in absent if field.required],
             "missing_optional": [field.name for field in absent if not field.required],
             "missing_in_some_files": {name: n for name, n in lacking.items() if n < file_count},
-            "unexpected": list(files_per("unexpected")),
+            "unexpected": (row.metric for row in figures.listed(unexpected)),
         },
-        "normalizations": dict(fixes),
+        "normalizations": {f"{row.subject}__{row.metric}": int(row.amount) for row in figures.rows(f"fixes_{side}")},
     }
 
 
@@ -110,9 +173,6 @@ def _validation(figures: Figures, contract: Contract) -> Document:
 
 
 def _comparison(figures: Figures, contract: Contract) -> Document:
-    def most_common_first(section: str) -> list[Row]:
-        return sorted(figures.rows(section), key=lambda r: (-r.amount, not r.subject, r.subject, not r.metric))
-
     compare = contract.compare
     outcomes = ("matched", "only_previous", "only_current", "ambiguous_previous", "ambiguous_current")
     diff = {
@@ -121,18 +181,16 @@ def _comparison(figures: Figures, contract: Contract) -> Document:
         "matching": figures.counts("matching", *outcomes),
     }
     if compare.group_field:
-        as_value = float if compare.group_field in contract.columns_of_type("number", "integer") else str
-        groups = sorted(figures.rows("new_by_group"), key=lambda row: as_value(row.subject), reverse=True)
-        diff["new_by_group"] = {row.subject: int(row.amount) for row in groups}
+        order = "by_number" if compare.group_field in contract.columns_of_type("number", "integer") else "by_text"
+        groups = figures.listed("section = 'new_by_group'", **{order: "subject"})
+        diff["new_by_group"] = Entries((row.subject, int(row.amount)) for row in groups)
     if compare.tracked_fields:
         diff["changed_fields"] = {name: figures.count("changed", name) for name in compare.tracked_fields}
     if compare.status_field:
-        diff["status_transitions"] = [
-            {"previous": row.subject or None, "current": row.metric or None, "n": int(row.amount)}
-            for row in most_common_first("transition")
-        ]
+        diff["status_transitions"] = status_transitions(figures)
     if compare.status_field and compare.breakdown_field:
-        rows = [{"status_now": r.subject or None, "n": int(r.amount)} for r in most_common_first("changes_by_status")]
+        statuses = figures.listed("section = 'changes_by_status'", by_number="amount")
+        rows = ({"status_now": row.subject or None, "n": int(row.amount)} for row in statuses)
         diff["changes_by_status"] = {"field": compare.breakdown_field, "rows": rows}
     if compare.tracks_reopening:
         diff["resolved_reopened"] = figures.count("reopened")
@@ -146,13 +204,7 @@ def _comparison(figures: Figures, contract: Contract) -> Document:
 
 
 def _drift(figures: Figures, contract: Contract) -> Document:
-    def side_by_side(section: str, *names: str) -> list[Document]:
-        found: dict[tuple[str, str], dict[str, int]] = defaultdict(lambda: {"previous": 0, "current": 0})
-        for side in ("previous", "current"):
-            for row in figures.rows(f"{section}_{side}"):
-                found[row.subject, row.metric][side] = int(row.amount)
-        return [dict(zip(names, finding)) | counts for finding, counts in sorted(found.items())]
-
+    fixes = figures.rows("fixes_previous") + figures.rows("fixes_current")
     names = {"previous": "null_previous", "current": "null_current", "change": "change"}
     rates = [
         {"column": column} | {name: figures.get("null_rate", column, metric).amount for metric, name in names.items()}
@@ -160,8 +212,8 @@ def _drift(figures: Figures, contract: Contract) -> Document:
     ]
     shifts = [rate for rate in rates if abs(rate["change"] or 0) > NULL_RATE_THRESHOLD]
     return {
-        "layout": side_by_side("layout", "item", "detail"),
-        "formats": side_by_side("fixes", "column", "kind"),
+        "layout": layout_drift(figures),
+        "formats": list(_side_by_side(sorted(fixes, key=itemgetter("subject", "metric")), "column", "kind")),
         "null_rate_shifts": ", ".join(map("{column} ({null_previous:.1%} to {null_current:.1%})".format_map, shifts)),
         "null_rates": rates,
     }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +14,12 @@ from feedwarden.contracts import Contract
 from feedwarden.operators.routing import CLEAN, QUARANTINE, clean_rows, quarantine_rows, recheck, route
 from feedwarden.operators.rules import check_release
 from feedwarden.operators.skew import ROW_IDENTITY
-from feedwarden.sources.storage import Storage, literal_pattern
-from feedwarden.sources.versions import VersionedFolder
+from feedwarden.sources.storage import Storage, literal_pattern, strict_json
+from feedwarden.sources.versions import Version, VersionedFolder
+
+REPORT_FILE = "quality_report.json"
+PAGE_FILE = "quality_report.html"
+POINTER_FILE = "latest.json"
 
 
 def write_split(
@@ -37,8 +43,22 @@ class SplitTables(VersionedFolder):
     """A clean and a quarantine table that are always replaced together.
 
     A version made by `replay` holds only the rows it released, and names the versions that hold the other clean rows.
+    For readers without this library, `latest.json` names the newest complete outputs, relative to the root.
     """
 
+    @contextmanager
+    def new_version(self, **note: Any) -> Iterator[Version]:
+        with super().new_version(**note) as version:
+            yield version
+        pointer = {
+            "version": version.name,
+            "clean": [f"{name}/rows/destination={CLEAN}" for name in [*note.get("also_clean", []), version.name]],
+            "quarantine": [f"{version.name}/rows/destination={QUARANTINE}"],
+        }
+        if self.storage.exists(f"{version.path}/{REPORT_FILE}"):
+            pointer |= {"report": f"{version.name}/{REPORT_FILE}", "page": f"{version.name}/{PAGE_FILE}"}
+        self.storage.point(f"{self.root}/{POINTER_FILE}", strict_json(pointer))
+
     def rows(self) -> DataFrame:
         """Both tables, with each row's `destination` and whether it was `released` from quarantine by a replay."""
         latest = self.current()
@@ -57,7 +77,7 @@ class SplitTables(VersionedFolder):
 
     def publish(self, typed: DataFrame, contract: Contract, identity: Sequence[str] = ROW_IDENTITY) -> None:
         """Check a whole typed release and replace both tables with the result."""
-        routed = route(check_release(typed, contract, identity=identity, wide=True), contract)
+        routed = route(check_release(typed, contract, identity=identity), contract)
         with self.new_version(contract_version=contract.version) as version:
             write_split(routed, f"{version.path}/rows", identity)
 

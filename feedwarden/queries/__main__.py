@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from feedwarden.queries.catalog import all_queries
@@ -16,15 +17,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("name", nargs="?", choices=queries, metavar="name", help="leave out to list the queries")
     parser.add_argument("--data", metavar="FOLDER", default=".", help="the folder that holds the tables")
     parser.add_argument("--out", metavar="FOLDER", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--store", metavar="FOLDER", help="keep the query's model or other outputs in this folder")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
     arguments = parser.parse_args(argv)
     if arguments.name is None:
         for name, query in queries.items():
             print(f"{name:35}{query.__doc__.splitlines()[0]}")
         return
+    query, options = queries[arguments.name], {"store": arguments.store} if arguments.store else {}
+    if options and "store" not in inspect.signature(query).parameters:
+        parser.error(f"{arguments.name} takes no --store")
     spark = start_session(local_settings(arguments.local) if arguments.local else None)
     try:
-        result = queries[arguments.name](spark, arguments.data)
+        result = query(spark, arguments.data, **options)
         if arguments.out:
             result.write.parquet(arguments.out)
         else:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOPICS = (
     "releases", "files", "values", "rules", "rule_families", "verdicts", "comparison", "drift", "profiles", "history",
-    "linkage", "streams", "learned",
+    "linkage", "streams", "learned", "contracts",
 )
 
 
@@ -23,5 +23,5 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters) == ["spark", "folder"]
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "folder"]
     }

@@ -6,27 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import FEEDS, Contract
-from feedwarden.operators import layout
+from feedwarden.operators import layout, redeliveries
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
 from feedwarden.sources import manifest
 from feedwarden.sources.archive import with_header_line
 from feedwarden.sources.csv_release import read_release
-from feedwarden.sources.tables import spread_if_small
+from feedwarden.sources.workspace import stage
 
 
 def _files(spark: SparkSession, folder: str, feed: str | None = None, *tags: str) -> DataFrame:
     return with_header_line(inputs.archive(spark, folder, feed, tags))
 
 
-def _files_to_cut(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
-    return with_header_line(spread_if_small(inputs.archive(spark, folder, feed), by="file_name"))
-
-
 def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Hash the files as they lie in the landing folder: which were changed, never came or were never announced."""
     listed = inputs.table(spark, folder, "feed_manifest")
-    return manifest.verify_manifest(spark, inputs.landed(spark, folder).pattern(), listed)
+    with inputs.landed(inputs.archive(spark, folder)) as landing:
+        return stage(manifest.verify_manifest(spark, landing.pattern(), listed), "verified-files")
 
 
 VERIFY_MANIFEST_SQL = """
@@ -38,7 +35,8 @@ VERIFY_MANIFEST_SQL = """
 
 def _read_deliveries(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     columns = [field.header for field in FEEDS[feed].public_fields]
-    return read_release(spark, inputs.landed(spark, folder, feed).pattern(feed), columns, folder_as="release_tag")
+    with inputs.landed(inputs.archive(spark, folder, feed)) as landing:
+        return read_release(spark, landing.pattern(feed), columns, folder_as="release_tag")
 
 
 def read_loan_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +141,7 @@ def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery's number of files and rows, and the date it describes."""
     return inputs.per_feed(
         spark,
-        lambda feed, contract: layout.delivery_summary(_files_to_cut(spark, folder, feed), contract, ["release_tag"]),
+        lambda feed, contract: layout.delivery_summary(_files(spark, folder, feed), contract, ["release_tag"]),
     )
 
 
@@ -160,7 +158,7 @@ RELEASE_SUMMARY_SQL = f"WITH {sql.CSV_FILES} {sql.each_feed(_delivery_summary_sq
 
 def ragged_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines with too few or too many fields, so that nothing is padded or cut unnoticed."""
-    return layout.ragged_lines(_files_to_cut(spark, folder))
+    return layout.ragged_lines(_files(spark, folder))
 
 
 RAGGED_LINES_SQL = f"""
@@ -199,3 +197,8 @@ def _schema_drift_sql(feed: str, contract: Contract) -> str:
 
 
 SCHEMA_DRIFT_SQL = f"WITH {sql.CSV_FILES} {sql.each_feed(_schema_drift_sql)}"
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The inbox's files whose content came before under another name, and how many rows each would double."""
+    return redeliveries.redelivered_files(inputs.table(spark, folder, "inbox_files"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,11 @@ from feedwarden.operators.conform import conform
 from feedwarden.operators.history import RELEASE
 from feedwarden.operators.matching import SIDES, match_records, stack
 from feedwarden.operators.routing import Limits
-from feedwarden.operators.rules import check_release
-from feedwarden.session import run_together, suit_to_wide_rows
+from feedwarden.operators.rules import check_release, tally_release
+from feedwarden.session import run_together
 from feedwarden.sources.archive import LandingFolder, land_files
-from feedwarden.sources.tables import read_table, spread_if_small
-from feedwarden.sources.workspace import workspace_path
+from feedwarden.sources.tables import read_table
+from feedwarden.sources.workspace import scratch_folder
 
 # The shares of quarantined and flagged rows up to which a release of either feed may be used.
 LIMITS = Limits(max_quarantine_rate=0.001, max_flagged_rate=0.05)
@@ -30,14 +31,13 @@ Columns = Collection[str] | None
 
 
 def table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
-    suit_to_wide_rows(spark)
     return read_table(spark, folder, name, schema)
 
 
 def _published(spark: SparkSession, folder: str, name: str, contract: Contract, ids: str) -> DataFrame:
     """A raw table under the schema that its contract declares, which saves a job to find the schema out."""
     texts = ", ".join(f"{field.header} string" for field in contract.fields)
-    return spread_if_small(table(spark, folder, name, f"{ids}, {texts}"), by="row_id")
+    return table(spark, folder, name, f"{ids}, {texts}")
 
 
 def raw(spark: SparkSession, folder: str, feed: str, side: str = "current") -> DataFrame:
@@ -70,6 +70,12 @@ def checked(spark: SparkSession, folder: str, feed: str, also: Sequence[str] = (
     return check_release(typed(spark, folder, feed, only=[*contract.checked_columns, *also]), contract)
 
 
+def tally(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """How many rows of the current release fail which set of rules."""
+    contract = FEEDS[feed]
+    return tally_release(typed(spark, folder, feed, only=contract.checked_columns), contract)
+
+
 def ledger(spark: SparkSession, folder: str, feed: str, carry: Sequence[str] = ()) -> DataFrame:
     key = FEEDS[feed].key
     return match_records(*typed_pair(spark, folder, feed, [*key, *carry]), key, carry)
@@ -83,9 +89,11 @@ def archive(spark: SparkSession, folder: str, feed: str | None = None, tags: Seq
     return files.where(F.col("release_tag").isin(*tags)) if tags else files
 
 
-def landed(spark: SparkSession, folder: str, feed: str | None = None, tags: Sequence[str] = ()) -> LandingFolder:
-    """The same files, unpacked into a new shared folder."""
-    return land_files(archive(spark, folder, feed, tags), workspace_path(spark, "landing"))
+@contextmanager
+def landed(files: DataFrame) -> Iterator[LandingFolder]:
+    """Archived files, unpacked into a shared folder. They hold personal data, and go when the `with` block ends."""
+    with scratch_folder(files.sparkSession, "landing") as folder:
+        yield land_files(files, folder)
 
 
 def per_feed(spark: SparkSession, build: Callable[[str, Contract], DataFrame]) -> DataFrame:

@@ -12,8 +12,8 @@ from feedwarden.operators.history import RELEASE
 from feedwarden.operators.matching import SIDES, stack
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
-from feedwarden.sources.tables import spread_if_small
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.versions import VersionedFolder
+from feedwarden.sources.workspace import workspace_path
 
 LENDER_ATTRIBUTES = (
     "bank_name", "bank_fdic_number", "bank_ncua_number", "bank_street", "bank_city", "bank_state", "bank_zip",
@@ -70,7 +70,7 @@ LENDER_ATTRIBUTE_CONFLICTS_SQL = _CURRENT_SQL + sql.union(
 def draft_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """A proposed type for each raw column of the previous loan release, as a first draft of a contract."""
     personal = (field.header for field in LOANS.fields if field.pii)
-    raw = spread_if_small(inputs.table(spark, folder, "loans_previous"), by="row_id").drop(*personal)
+    raw = inputs.table(spark, folder, "loans_previous").drop(*personal)
     return profiling.draft_column_types(raw, [name for name, kind in raw.dtypes if kind == "string"], LOANS.spellings)
 
 
@@ -101,10 +101,11 @@ def approx_number_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stack("release_name", {side: estimates.approx_quantiles(rows, columns, PERCENTS) for side, rows in releases})
 
 
-def approx_release_overlap(spark: SparkSession, folder: str) -> DataFrame:
+def approx_release_overlap(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """How many keys any two releases share, estimated from one small stored sketch per release."""
     sketches = estimates.key_sketches(inputs.typed_history(spark, folder), LOANS.key, RELEASE)
-    return estimates.release_overlap(stage(sketches, "key-sketches"), RELEASE)
+    kept = VersionedFolder(spark, store or workspace_path(spark, "key-sketches"))
+    return estimates.release_overlap(kept.write("sketches", sketches), RELEASE)
 
 
 def sampled_rule_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,29 +4,32 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.contracts import FEEDS, LOANS, ORDER_LINES, RETAIL, Contract
+from feedwarden.contracts import FEEDS, LOANS, ORDER_LINES, RETAIL, WAREHOUSE, Contract
+from feedwarden.functions.measures import lookup
 from feedwarden.operators.conform import adopt_typed, conform, conform_noting_fixes
 from feedwarden.operators.matching import SIDES, stack
-from feedwarden.operators.routing import route
+from feedwarden.operators.routing import CLEAN, clean_rows, route
 from feedwarden.operators.rule_insights import failure_patterns
 from feedwarden.operators.rules import apply_rules, check_release, check_rules
 from feedwarden.plans import metrics
 from feedwarden.plans.export import prepare_release
-from feedwarden.plans.gate import run_delivery
-from feedwarden.plans.release import REPORT_FILE, ReleaseRefused, Validation, validate_release
-from feedwarden.plans.split import SplitTables
+from feedwarden.plans.gate import gate_inbox
+from feedwarden.plans.related import validate_related
+from feedwarden.plans.release import ReleaseRefused, Validation, validate_release
+from feedwarden.plans.split import POINTER_FILE, SplitTables
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
 from feedwarden.session import run_together
 from feedwarden.sources.storage import literal_pattern
-from feedwarden.sources.tables import ORIGIN_COLUMNS, empty_table, spread_if_small, with_origin
-from feedwarden.sources.workspace import workspace_path
+from feedwarden.sources.tables import ORIGIN_COLUMNS, empty_table, with_origin
+from feedwarden.sources.workspace import stage, workspace_path
 
 log = logging.getLogger(__name__)
 
@@ -37,31 +40,39 @@ HEADLINE_SECTIONS = (
 _VERDICT = ("destination", "flagged", "error_rules", "warning_rules", "key_count")
 _LOAN_VERDICTS = ("row_id", *_VERDICT, "approval_date", "gross_approval", "borrower_zip", "loan_status")
 _RETAIL_VERDICTS = ("row_id", *RETAIL.columns, *_VERDICT)
+_LOAN_TEXTS = (
+    "row_id", "destination", "error_rules", "warning_rules", "key_count", "program", "borrower_city", "bank_street",
+    "naics_description", "approval_date", "gross_approval", "loan_status",
+)
 
 
-def _validate(spark: SparkSession, folder: str, feed: str, compare: bool) -> Validation | None:
-    """Land the feed's current full delivery (to compare, also the previous one) and run the job; None if refused."""
-    contract, (previous, current) = FEEDS[feed], inputs.FULL_DELIVERIES[feed]
+def _validate(archive: DataFrame, feed: str, contract: Contract, *tags: str) -> Validation | None:
+    """Land a delivery, and perhaps the one before it, and run the job on them; None if it is refused."""
+    spark = archive.sparkSession
     check_rules(spark, contract)
-    landing = inputs.landed(spark, folder, feed, [previous, current] if compare else [current])
-    earlier = landing.pattern(feed, previous) if compare else None
-    try:
-        return validate_release(spark, contract, landing.pattern(feed, current), workspace_path(spark, feed), earlier)
-    except ReleaseRefused as refusal:
-        log.warning("%s was refused: %s", feed, refusal)
-        return None
+    with inputs.landed(archive.where((F.col("feed") == feed) & F.col("release_tag").isin(*tags))) as landing:
+        current, *previous = (landing.pattern(feed, tag) for tag in tags)
+        try:
+            return validate_release(spark, contract, current, workspace_path(spark, feed), *previous)
+        except ReleaseRefused as refusal:
+            log.warning("%s was refused: %s", feed, refusal)
+            return None
+
+
+def _published_rows(archive: DataFrame, feed: str, contract: Contract, tag: str) -> DataFrame:
+    if validation := _validate(archive, feed, contract, tag):
+        return validation.rows
+    no_rows = conform(empty_table(archive.sparkSession, "row_id bigint"), contract)
+    return route(check_release(no_rows, contract), contract)
 
 
 def _validated_rows(spark: SparkSession, folder: str, feed: str, columns: Sequence[str]) -> DataFrame:
-    if validation := _validate(spark, folder, feed, compare=False):
-        return validation.rows.select(*columns)
-    contract = FEEDS[feed]
-    no_rows = conform(empty_table(spark, "row_id bigint"), contract)
-    return route(check_release(no_rows, contract), contract).select(*columns)
+    _, current = inputs.FULL_DELIVERIES[feed]
+    return _published_rows(inputs.archive(spark, folder), feed, FEEDS[feed], current).select(*columns)
 
 
 def _published_metrics(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    validation = _validate(spark, folder, feed, compare=True)
+    validation = _validate(inputs.archive(spark, folder), feed, FEEDS[feed], *reversed(inputs.FULL_DELIVERIES[feed]))
     return validation.metrics if validation else empty_table(spark, metrics.METRIC_SCHEMA)
 
 
@@ -144,6 +155,12 @@ def validate_retail_release(spark: SparkSession, folder: str) -> DataFrame:
 VALIDATE_RETAIL_RELEASE_SQL = _validated_rows_sql("retail", _RETAIL_VERDICTS)
 
 
+def validate_multiline_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the inbox's half-year loan delivery, whose quoted fields hold line breaks, and read both tables back."""
+    contract = replace(LOANS, spellings=replace(LOANS.spellings, multiline=True))
+    return _published_rows(inputs.table(spark, folder, "inbox_files"), "loans", contract, "2026h1").select(*_LOAN_TEXTS)
+
+
 def compare_loan_releases(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the current loan delivery, compare it with the previous one, and return the main published metrics."""
     return _headline(_published_metrics(spark, folder, "loans"))
@@ -175,47 +192,72 @@ TABLE_QUALITY_METRICS_SQL = _headline_sql(LOANS, "loans_previous", "loans_curren
 
 
 def publish_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report of the two-release loan job, and return each of its top-level sections as text or JSON."""
-    validation = _validate(spark, folder, "loans", compare=True)
-    if validation is None:
-        return empty_table(spark, "section string, content string")
-    report = spark.read.text(literal_pattern(f"{validation.folder}/{REPORT_FILE}"), wholetext=True)
-    return report.select(F.explode(F.from_json("value", "map<string, string>")).alias("section", "content"))
-
-
-_GATE_SCHEMA = pa.schema(
-    dict.fromkeys(["feed", "release_tag", "missing_required"], pa.string())
-    | dict.fromkeys(["row_count", "quarantined", "flagged"], pa.int64())
-    | dict.fromkeys(["quarantine_breach", "flagged_breach"], pa.bool_())
-    | {"exit_code": pa.int32()}
+    """Publish the report and page of the two-release loan job, and return their figures in the contract's words."""
+    wording = {name: name.replace("_", " ") for name in LOANS.public_columns} | LOANS.report["labels"]
+    wording |= {rule.id: rule.description for rule in LOANS.rules}
+    return _published_metrics(spark, folder, "loans").withColumn("label", lookup(F.col("subject"), wording))
+
+
+def publish_newest_release(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """A drill of three runs on one folder, the second stopped halfway: what an outside reader finds after each."""
+    out = store or workspace_path(spark, "newest-loans")
+
+    def publish(side: str) -> None:
+        validate_release(spark, LOANS, inputs.raw(spark, folder, "loans", side), out)
+
+    def stop_after_the_clean_table() -> None:
+        with suppress(InterruptedError), SplitTables(spark, out).new_version() as version:
+            routed = route(check_release(inputs.typed(spark, folder, "loans"), LOANS), LOANS)
+            clean_rows(routed).write.parquet(f"{version.path}/rows/destination={CLEAN}")
+            raise InterruptedError
+
+    runs = (partial(publish, "previous"), stop_after_the_clean_table, partial(publish, "current"))
+    sightings = []
+    for run_no, run in enumerate(runs, start=1):
+        run()
+        sightings.append(stage(_seen_from_outside(spark, out).select(F.lit(run_no).alias("run_no"), "*"), "seen"))
+    return reduce(DataFrame.union, sightings)
+
+
+def _seen_from_outside(spark: SparkSession, out: str) -> DataFrame:
+    """Follow the pointer with nothing but Spark's own readers."""
+    root = literal_pattern(out)
+    pointer = spark.read.json(f"{root}/{POINTER_FILE}", multiLine=True).first()
+    tables = ([f"{root}/{path}" for path in paths] for paths in (pointer.clean, pointer.quarantine))
+    clean, held = (spark.read.parquet(*paths) for paths in tables)
+    facts = "current struct<as_of date, split struct<rows bigint>>"
+    parts = (
+        clean.select(F.lit(True).alias("clean"), "flagged"),
+        held.select(F.lit(True).alias("held")),
+        spark.read.json(f"{root}/{pointer.report}", facts, multiLine=True),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).agg(
+        F.count("clean").alias("clean_rows"),
+        F.count_if("flagged").alias("flagged_rows"),
+        F.count("held").alias("quarantine_rows"),
+        F.max("current.split.rows").alias("report_rows"),
+        F.max("current.as_of").alias("report_as_of"),
+    )
+
+
+PUBLISH_NEWEST_RELEASE_SQL = sql.union(
+    f"""SELECT {run_no} AS run_no, count(*) FILTER (NOT quarantined) AS clean_rows,
+        count(*) FILTER (flagged) AS flagged_rows, count(*) FILTER (quarantined) AS quarantine_rows,
+        count(*) AS report_rows, max(as_of_date) AS report_as_of
+    FROM {sql.checked(LOANS, f"loans_{side}")}"""
+    for run_no, side in enumerate(("previous", "previous", "current"), start=1)
 )
 
 
-def gate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every delivery as a job of its own, as a scheduler would, and list how each one ended."""
-    landing = inputs.landed(spark, folder)
-
-    def run(feed: str, tag: str) -> dict:
-        out = workspace_path(spark, feed)
-        outcome = run_delivery(spark, FEEDS[feed], landing.pattern(feed, tag), out, limits=inputs.LIMITS)
-        entry = {"feed": feed, "release_tag": tag, "exit_code": int(outcome.exit_code)}
-        if outcome.refusal:
-            return entry | {"missing_required": ",".join(outcome.refusal.missing_required)}
-        for breach in outcome.breaches.values():
-            log.warning("%s %s was stopped at the gate: %s", feed, tag, breach)
-        split = outcome.validation.report["current"]["split"]
-        return entry | {
-            "row_count": split["rows"],
-            "quarantined": split["quarantined"],
-            "flagged": split["flagged"],
-            "quarantine_breach": "quarantined" in outcome.breaches,
-            "flagged_breach": "flagged" in outcome.breaches,
-        }
-
-    known = inputs.archive(spark, folder).where(F.col("feed").isin(*FEEDS))
-    deliveries = sorted(known.select("feed", "release_tag").distinct().collect())
-    entries = run_together(spark, {delivery: partial(run, *delivery) for delivery in deliveries})
-    return spark.createDataFrame(pa.Table.from_pylist(list(entries.values()), _GATE_SCHEMA))
+def gate_deliveries(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Validate, publish and gate every delivery of both feeds, and list the exit code with which each one ended."""
+    out = store or workspace_path(spark, "deliveries")
+
+    def gate(feed: str, contract: Contract) -> DataFrame:
+        with inputs.landed(inputs.archive(spark, folder, feed)) as landing:
+            return gate_inbox(spark, contract, landing.pattern(feed), f"{out}/{feed}", inputs.LIMITS)
+
+    return inputs.per_feed(spark, gate).drop("breaches")
 
 
 def _gate_sql(feed: str, contract: Contract) -> str:
@@ -262,7 +304,7 @@ PREPARE_RETAIL_RELEASES_SQL = sql.each_side(
 
 def validate_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     """Split the typed order lines under their own contract, and count the combinations of rules that they fail."""
-    lines = spread_if_small(with_origin(inputs.table(spark, folder, "lineitem")), by="source_row")
+    lines = with_origin(inputs.table(spark, folder, "lineitem"))
     tables = SplitTables(spark, workspace_path(spark, "order-lines"))
     tables.publish(adopt_typed(lines, ORDER_LINES), ORDER_LINES, identity=ORIGIN_COLUMNS)
     return failure_patterns(apply_rules(tables.rows(), ORDER_LINES), ORDER_LINES)
@@ -289,3 +331,30 @@ VALIDATE_TYPED_TABLE_SQL = f"""
                 count(*) OVER (PARTITION BY l_orderkey, l_linenumber) AS copies
             FROM lineitem))
     GROUP BY ALL"""
+
+
+def validate_related_tables(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Split customers, orders and order lines so that the clean tables join without gaps, and count the reasons."""
+    tables = {name: with_origin(inputs.table(spark, folder, name)) for name in WAREHOUSE}
+    published = validate_related(spark, tables, WAREHOUSE, store or workspace_path(spark, "warehouse"), ORIGIN_COLUMNS)
+    reasons = stack("table_name", {name: split.rows().select("error_rules") for name, split in published.items()})
+    return reasons.fillna("").groupBy("table_name", "error_rules").agg(F.count("*").alias("n"))
+
+
+def _related_errors_sql(amount: str, has_parent: bool = True) -> str:
+    failing = {"V1": f"{amount} IS NULL OR isnan({amount}) OR {amount} < 0"}
+    failing |= {"X1": "parent.errors IS NULL", "X2": "parent.errors <> ''"} if has_parent else {}
+    return f"coalesce(array_to_string({sql.failed_list(failing)}, ','), '') AS errors"
+
+
+VALIDATE_RELATED_TABLES_SQL = f"""
+    WITH c AS (SELECT c_custkey, {_related_errors_sql("c_acctbal", has_parent=False)} FROM customer),
+    o AS (
+        SELECT o_orderkey, {_related_errors_sql("o_totalprice")}
+        FROM orders LEFT JOIN c parent ON o_custkey = c_custkey),
+    l AS (SELECT {_related_errors_sql("l_extendedprice")} FROM lineitem LEFT JOIN o parent ON l_orderkey = o_orderkey)
+    SELECT *, count(*) AS n
+    FROM (
+        SELECT 'customer', errors FROM c UNION ALL SELECT 'orders', errors FROM o
+        UNION ALL SELECT 'lineitem', errors FROM l) AS t(table_name, error_rules)
+    GROUP BY ALL"""

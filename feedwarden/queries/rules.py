@@ -49,7 +49,7 @@ RETAIL_RULE_FLAGS_SQL = f"""
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each rule fails in the current release of each feed."""
     summary = inputs.per_feed(
-        spark, lambda feed, contract: rules.rule_summary(inputs.checked(spark, folder, feed), contract)
+        spark, lambda feed, contract: rules.failure_rates(inputs.tally(spark, folder, feed), contract)
     )
     return summary.drop("first_row_id")
 
@@ -68,7 +68,7 @@ def rule_examples(spark: SparkSession, folder: str) -> DataFrame:
 
     def examples(feed: str, contract: Contract) -> DataFrame:
         typed = inputs.typed(spark, folder, feed, only=contract.checked_columns)
-        summary = rules.rule_summary(rules.check_release(typed, contract), contract)
+        summary = rules.failure_rates(rules.tally_release(typed, contract), contract)
         return rules.rule_examples(summary, typed, contract).select("rule_id", "first_row_id", "example")
 
     return inputs.per_feed(spark, examples).withColumnRenamed("first_row_id", "row_id")
@@ -113,7 +113,7 @@ ALLOWED_VALUE_VIOLATIONS_SQL = f"""
 
 def rule_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """The loan rules that fail on the same rows, pointing to a common cause or a redundant rule."""
-    return rule_insights.rule_cooccurrence(inputs.checked(spark, folder, "loans"), LOANS)
+    return rule_insights.rule_cooccurrence(inputs.typed(spark, folder, "loans", only=LOANS.checked_columns), LOANS)
 
 
 RULE_COOCCURRENCE_SQL = f"""

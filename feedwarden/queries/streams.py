@@ -11,7 +11,6 @@ from feedwarden.contracts import LOANS, RETAIL
 from feedwarden.operators.history import RELEASE
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
-from feedwarden.session import suit_to_wide_rows
 from feedwarden.sources.tables import table_path
 from feedwarden.sources.workspace import workspace_path
 from feedwarden.streaming import jobs
@@ -25,7 +24,6 @@ _LOAN = ("row_id", *(field.header for field in LOANS.fields if field.name in (*L
 
 
 def _arriving(spark: SparkSession, folder: str, table: str, columns: Sequence[str]) -> DataFrame:
-    suit_to_wide_rows(spark)
     return replay_table(spark, table_path(folder, table), columns)
 
 

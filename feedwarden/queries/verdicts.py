@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.contracts import FEEDS, LOANS, RETAIL, Contract
 from feedwarden.contracts.loans import LOANS_V2
+from feedwarden.functions.parsing import strip_float_suffix
 from feedwarden.operators import routing, scorecards
 from feedwarden.operators.history import RELEASE
-from feedwarden.operators.rules import check_release
+from feedwarden.operators.reversals import unmatched_reversals
+from feedwarden.operators.rules import tally_release
 from feedwarden.plans.split import SplitTables
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
@@ -103,8 +106,8 @@ LOAN_ROW_STATUS_SQL = f"""
 
 def split_by_release(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined, flagged and clean rows of each release in the series."""
-    checked = check_release(inputs.typed_history(spark, folder, LOANS.checked_columns), LOANS, [RELEASE])
-    return routing.split_summary(routing.route(checked, LOANS), [RELEASE])
+    failures = tally_release(inputs.typed_history(spark, folder, LOANS.checked_columns), LOANS, [RELEASE])
+    return routing.split_of_failures(failures, LOANS, [RELEASE])
 
 
 SPLIT_BY_RELEASE_SQL = f"""
@@ -114,9 +117,12 @@ SPLIT_BY_RELEASE_SQL = f"""
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the share of quarantined or flagged rows in each current release breaches its limit."""
-    return inputs.per_feed(
-        spark, lambda feed, _: routing.quality_gate(routing.split_summary(_routed(spark, folder, feed)), inputs.LIMITS)
-    )
+
+    def gate(feed: str, contract: Contract) -> DataFrame:
+        summary = routing.split_of_failures(inputs.tally(spark, folder, feed), contract)
+        return routing.quality_gate(summary, inputs.LIMITS)
+
+    return inputs.per_feed(spark, gate)
 
 
 QUALITY_GATE_SQL = sql.each_feed(
@@ -180,3 +186,32 @@ INVOICE_VERDICTS_SQL = f"""
         nullif(concat_ws(',', {sql.listed(_SHARED_BY_AN_INVOICE, "if(count(DISTINCT {0}) > 1, '{0}', NULL)")}), '')
             AS conflicts
     FROM {sql.checked(RETAIL, "retail_current")} r WHERE invoice IS NOT NULL GROUP BY 1"""
+
+
+_CANCELLED_LINE = ("invoice", "customer_id", "stock_code", "invoice_ts", "quantity")
+
+
+def unmatched_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's cancellations that no earlier sale of that product to that customer accounts for."""
+    lines = inputs.typed(spark, folder, "retail", "ledger", _CANCELLED_LINE).select("row_id", *_CANCELLED_LINE)
+    lines = lines.withColumn("customer_id", strip_float_suffix(F.col("customer_id")))
+    sign_fits_invoice = F.col("invoice").startswith("C") == (F.col("quantity") < 0)
+    movement = F.when(sign_fits_invoice, F.col("quantity"))
+    return unmatched_reversals(lines, ["customer_id", "stock_code"], "invoice_ts", movement)
+
+
+UNMATCHED_CANCELLATIONS_SQL = rf"""
+    WITH lines AS (
+        SELECT * REPLACE (regexp_replace(customer_id, '\.0$', '') AS customer_id)
+        FROM {sql.typed(RETAIL, "retail_ledger")}
+        WHERE invoice LIKE 'C%' AND quantity < 0 OR invoice NOT LIKE 'C%' AND quantity > 0),
+    earlier AS (
+        SELECT *, customer_id IS NULL OR stock_code IS NULL OR invoice_ts IS NULL AS lost,
+            list(CAST(quantity AS BIGINT)) OVER (
+                PARTITION BY customer_id, stock_code ORDER BY invoice_ts, quantity < 0, row_id)[:-2] AS moves
+        FROM lines QUALIFY quantity < 0)
+    SELECT row_id, {sql.listed(_CANCELLED_LINE)},
+        -CAST(quantity AS BIGINT) - if(lost, 0, list_reduce([0] || moves, lambda held, move: greatest(held + move, 0)))
+            AS unmatched_units,
+        CASE WHEN lost THEN 'untraceable' WHEN list_max(moves) > 0 THEN 'exceeds_sales' ELSE 'no_sale' END AS reason
+    FROM earlier WHERE unmatched_units > 0"""

@@ -67,7 +67,10 @@ def local_settings(cores: int, memory: str = "8g", brief: bool = False) -> dict[
 
 
 def suit_to_wide_rows(spark: SparkSession) -> None:
-    """Give a session that was started elsewhere the `WIDE_ROW_SETTINGS`, except those that its owner has set."""
+    """Give a session that was started elsewhere the `WIDE_ROW_SETTINGS`, except those that its owner has set.
+
+    That is the owner's call: nothing else in the library changes a session for good.
+    """
     for key, value in WIDE_ROW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -5,16 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.csv_text import without_carriage_return
-from feedwarden.sources.files import arrow_uri, stored_name, stored_names
+from feedwarden.sources.file_tasks import HASH_PREFIX, SPELLING_FILE, arrow_location
+from feedwarden.sources.files import stored_name, stored_names
 from feedwarden.sources.storage import Storage, literal_pattern
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -56,22 +55,25 @@ def land_files(files: DataFrame, folder: str) -> LandingFolder:
     root = Storage(files.sparkSession, folder).qualified(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system = cache(FileSystem.from_uri)
+        storage, base = arrow_location(quote(root, safe=":/@"))
+
+        def put(parts: list[str], content: bytes | pa.Buffer) -> None:
+            draft = "/".join([base, *parts[:-1], f".{uuid.uuid4().hex}.draft"])
+            with storage.open_output_stream(draft, compression=None) as stream:
+                stream.write(content)
+            storage.move(draft, "/".join([base, *parts]))
+
         for batch in batches:
-            for uri, delivery, name, content in zip(*batch.columns):
-                storage, base = file_system(uri.as_py())
-                storage.create_dir(f"{base}/{delivery}")
-                draft = f"{base}/{delivery}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, f"{base}/{delivery}/{name}")
+            for names, parts, content in zip(batch["names"].to_pylist(), batch["parts"].to_pylist(), batch["content"]):
+                storage.create_dir("/".join([base, *parts[:-1]]))
+                for depth, part in enumerate(parts):
+                    if part.startswith(HASH_PREFIX):
+                        put([*parts[:depth], SPELLING_FILE.format(part)], names[depth].encode())
+                put(parts, content.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    placed = files.select(
-        arrow_uri(F.lit(quote(root, safe=":/@"))).alias("root"),
-        F.concat_ws("/", stored_names(F.col("feed")), stored_names(F.col("release_tag"))).alias("delivery"),
-        stored_names(F.col("file_name")).alias("name"),
-        F.col("content").cast("binary"),
-    )
+    names = F.array("feed", "release_tag", "file_name")
+    parts = F.transform(names, stored_names)
+    placed = files.select(names.alias("names"), parts.alias("parts"), F.col("content").cast("binary"))
     placed.mapInArrow(write, "files bigint").write.format("noop").mode("append").save()
     return LandingFolder(root)

@@ -2,23 +2,31 @@
 
 Spark's CSV reader applies one header to all files by position and drops blank lines unseen. So the files are read as
 splittable lines, which Spark's CSV parser then cuts into fields, and each file's own header decides which field feeds
-which column. A line ends in LF or CRLF and never inside a field.
+which column. A line ends in LF or CRLF. Where fields may hold line breaks, a file cannot be split, and each is streamed
+by one task; "line" then means a whole record.
+
+A line with broken quoting has no values: its fields may have shifted, and personal text with them.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwarden.functions.csv_text import header_names, split_fields, with_commas, without_carriage_return
+from feedwarden.functions.csv_text import header_names, is_broken, split_fields, with_commas, without_carriage_return
 from feedwarden.functions.measures import constant, text_array, with_value
 from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import by_measured_size
-from feedwarden.sources.files import file_name, folder_name, scan_files
+from feedwarden.sources.file_tasks import first_record, multiline_records
+from feedwarden.sources.files import UnreadableFiles, inspect_files, scan_files, with_names
 from feedwarden.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Where a line was read: its file, the start of its split, a short name for that split, and two counters that rise by
 # one within a split, the first with every line and the second with every line that is not empty.
 SPLIT_NAME = ["_task", "_split_hash"]
@@ -28,37 +36,33 @@ POSITION_COLUMNS = ("_path", "_split", *SPLIT_NAME, "_line", "_filled_line")
 STRETCH_BYTES = 128 * 1024 * 1024
 LAYOUT_TYPE = "struct<fields int, places array<int>>"
 
-# Whether a line has fewer or more fields than its header, or leaves a quote open.
-RAGGED = "_ragged"
+# Whether a line does not give just the fields of its header, and whether that is because its quoting is broken.
+RAGGED, BROKEN = "_ragged", "_broken"
 END_MARK = "\x03"
 
 
 class CsvRelease:
-    """The CSV files that match a name pattern. Raises `NoFilesError` if there are none.
+    """The CSV files that match a name pattern. Raises `UnreadableFiles` if there are none, or hidden ones.
 
-    `headers` has a row per file, empty ones included, with its `file_name` and `header_line`.
+    `headers` has a row per file, empty ones included, with its `file_name`, `folder`, `size_bytes` and `header_line`.
+    A broken header counts as empty.
     """
 
-    def __init__(self, spark: SparkSession, pattern: str, separator: str = ","):
+    def __init__(self, spark: SparkSession, pattern: str, separator: str = ",", multiline: bool = False):
         self._separator = separator
         text, paths = scan_files(spark, pattern, "text", lineSep="\n")
-        self._lines = text.select(
-            without_carriage_return(F.col("value")).alias("_text"),
-            F.col("_metadata.file_size").alias("_size"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.spark_partition_id().alias("_task"),
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("_split_hash"),
-            F.monotonically_increasing_id().alias("_line"),
-            F.when(~F.col("value").isin("", "\r"), F.monotonically_increasing_id()).alias("_filled_line"),
-        )
-        starts = self._lines.where(F.col("_split") == 0).unionByName(paths.toDF("_path"), allowMissingColumns=True)
-        # A file has one size. Taking it as a set makes Spark hash the lines by file, where it would else sort them.
-        files = starts.groupBy("_path").agg(
-            with_commas(F.coalesce(F.min_by("_text", "_line"), F.lit("")), separator).alias("header_line"),
-            F.coalesce(F.array_max(F.collect_set("_size")), F.lit(0)).alias("size_bytes"),
-        )
-        self.headers = stage(files.withColumn("file_name", file_name(F.col("_path"))), "headers")
+        self._lines = _multiline_records(paths, separator) if multiline else _split_lines(text)
+        self._keep_headers(inspect_files(paths, partial(first_record, separator=separator, multiline=multiline)))
+        if error := self.headers.agg(F.min("error")).first()[0]:
+            if multiline:
+                raise UnreadableFiles(error)
+            log.warning("scanning all of %s for its headers, as tasks cannot open it themselves: %s", pattern, error)
+            self._keep_headers(_first_lines_by_scan(self._lines, paths))
+
+    def _keep_headers(self, files: DataFrame) -> None:
+        header = F.when(is_broken(F.col("found"), self._separator), "").otherwise(F.col("found"))
+        files = files.withColumn("header_line", with_commas(header, self._separator))
+        self.headers = stage(files.drop("found"), "headers")
 
     def column_names(self) -> list[str]:
         """The cleaned headers of all files, in the order in which they first appear."""
@@ -67,13 +71,15 @@ class CsvRelease:
         return [row["col"] for row in sorted(first_seen.collect(), key=lambda row: (row["at"], row["col"]))]
 
     def scan(self, columns: Sequence[str]) -> DataFrame:
-        """Every line, header and empty ones included, as `POSITION_COLUMNS`, `RAGGED` and these cleaned headers.
+        """Every line, header and empty ones included, as `POSITION_COLUMNS`, `RAGGED`, `BROKEN` and these headers.
 
         The positions hold for one reading only. Store the rows, after any row-by-row work, and pass the stored table
         to `assign_row_ids`.
         """
         columns = list(dict.fromkeys(columns))
         lines, most_fields = self._with_layout(columns)
+        lines = lines.withColumn(BROKEN, is_broken(F.col("_text"), self._separator))
+        lines = lines.withColumn("_text", F.when(~F.col(BROKEN), F.col("_text")))
 
         def cut(text: Column) -> Column:
             return split_fields(text, most_fields + 1, self._separator)
@@ -84,7 +90,7 @@ class CsvRelease:
         judged = marked.withColumn(RAGGED, ~F.array("cut.*")[F.col("_layout.fields")].eqNullSafe(END_MARK))
         recut = judged.withColumn("cut", F.when(F.col(RAGGED), cut(F.col("_text"))).otherwise(F.col("cut")))
         picks = (f"get(_fields, _layout.places[{place}]) AS `{name}`" for place, name in enumerate(columns))
-        return recut.withColumn("_fields", F.array("cut.*")).selectExpr(*POSITION_COLUMNS, RAGGED, *picks)
+        return recut.withColumn("_fields", F.array("cut.*")).selectExpr(*POSITION_COLUMNS, RAGGED, BROKEN, *picks)
 
     def _with_layout(self, columns: Sequence[str]) -> tuple[DataFrame, int]:
         """The lines with their file's `_layout`, and the greatest number of fields in any header.
@@ -116,8 +122,39 @@ class CsvRelease:
         return looked_up.withColumn("_layout", F.coalesce("_layout", usual)), most_fields
 
 
-def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFrame:
-    """Turn the stored result of `CsvRelease.scan` into data rows with `_row_id`, `_file_name` and `_line_no`.
+def _split_lines(text: DataFrame) -> DataFrame:
+    return text.select(
+        without_carriage_return(F.col("value")).alias("_text"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.spark_partition_id().alias("_task"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("_split_hash"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.when(~F.col("value").isin("", "\r"), F.monotonically_increasing_id()).alias("_filled_line"),
+    )
+
+
+def _multiline_records(paths: DataFrame, separator: str) -> DataFrame:
+    schema = "_path string, _text binary, _line bigint, _filled_line bigint"
+    records = paths.mapInArrow(partial(multiline_records, separator=separator), schema)
+    whole_file = {"_split": F.lit(0).cast("bigint"), "_task": F.hash("_path"), "_split_hash": F.xxhash64("_path")}
+    return records.withColumns(whole_file | {"_text": F.col("_text").cast("string")})
+
+
+def _first_lines_by_scan(lines: DataFrame, paths: DataFrame) -> DataFrame:
+    """What `inspect_files` would find, for stores and codecs that only Spark can read."""
+    starts = lines.where(F.col("_split") == 0).unionByName(paths, allowMissingColumns=True)
+    # A file has one size. Taking it as a set makes Spark hash the lines by file, where it would else sort them.
+    files = starts.groupBy("_path").agg(
+        F.coalesce(F.min_by("_text", "_line"), F.lit("")).alias("found"),
+        F.coalesce(F.array_max(F.collect_set("_size")), F.lit(0)).alias("size_bytes"),
+    )
+    return with_names(files)
+
+
+def assign_row_ids(stored_lines: DataFrame, headers: DataFrame, per_folder: bool = False) -> DataFrame:
+    """Turn the stored `scan` of a release with these `headers` into rows with `_row_id`, `_file_name` and `_line_no`.
 
     Ids count from 1 without gaps, by file name and then line, however the files were split among tasks. The rows are
     not sorted: lines are counted per split, and each split is told where it starts. With `per_folder`, every `_folder`
@@ -132,17 +169,19 @@ def assign_row_ids(stored_lines: DataFrame, per_folder: bool = False) -> DataFra
         (F.count("_filled_line") - header_rows).alias("rows"),
         (F.min("_filled_line") + header_rows).alias("first_row"),
     )
-    names = {"_folder": folder_name(F.col("_path")), "_file_name": file_name(F.col("_path"))}
-    splits = stage(splits.withColumns(names), "splits")
+    names = headers.select("_path", "folder", "file_name").toDF("_path", "_folder", "_file_name")
+    splits = stage(splits.join(names, "_path"), "splits")
     split_count = splits.count()
     lines_so_far = F.sum("lines").over(Window.partitionBy("_path").orderBy("_split"))
     starts = running_totals(splits, ["_file_name", "_path", "_split"], ["rows"], within, split_count).select(
         *SPLIT_NAME,
+        *within,
+        "_file_name",
         (lines_so_far - F.col("lines") - F.col("first_line") + 1).alias("_line_shift"),
         (F.col("rows_so_far") - F.col("rows") - F.col("first_row") + 1).alias("_row_shift"),
     )
-    starts = by_measured_size(stage(starts, "split-starts"), split_count, row_bytes=64)
-    placed = stored_lines.join(starts, SPLIT_NAME).withColumns(names).select(
+    starts = by_measured_size(stage(starts, "split-starts"), split_count, row_bytes=128)
+    placed = stored_lines.join(starts, SPLIT_NAME).select(
         *within,
         (F.col("_filled_line") + F.col("_row_shift")).alias("_row_id"),
         "_file_name",
@@ -158,15 +197,16 @@ def read_release(
     columns: Sequence[str] | None = None,
     folder_as: str | None = None,
     separator: str = ",",
+    multiline: bool = False,
 ) -> DataFrame:
     """One row per data line of the matching files: `row_id`, `file_name`, `line_no` and the columns as text.
 
     `columns` are cleaned headers, by default all that occur; one that is named like an added column gets the prefix
     `source_`. With `folder_as`, each folder is read as a release of its own and named in a first column of that name.
     """
-    release = CsvRelease(spark, pattern, separator)
-    lines = stage(release.scan(release.column_names() if columns is None else columns).drop(RAGGED), "lines")
-    rows = assign_row_ids(lines, per_folder=folder_as is not None)
+    release = CsvRelease(spark, pattern, separator, multiline)
+    lines = stage(release.scan(release.column_names() if columns is None else columns).drop(RAGGED, BROKEN), "lines")
+    rows = assign_row_ids(lines, release.headers, per_folder=folder_as is not None)
     added = {"_folder": folder_as, "_row_id": "row_id", "_file_name": "file_name", "_line_no": "line_no"}
     displaced = {name: f"source_{name}" for name in added.values()}
     return rows.toDF(*((added | displaced).get(name, name) for name in rows.columns))

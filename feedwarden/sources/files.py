@@ -2,30 +2,51 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import islice
 from urllib.parse import quote_plus
 
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.sources.tables import text_table
+from feedwarden.sources.file_tasks import HASH_PREFIX, describe_files
+from feedwarden.sources.storage import Storage
 
 # A publisher's name is stored as it is only if it is plain. Any other could leave its folder, act as a pattern, or be
 # taken by Spark for a hidden or compressed file, so it is percent-encoded behind this prefix.
 PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9_-]*(?:\.csv)?"
 ESCAPE_PREFIX = "escaped~"
+LONGEST_STORED_NAME = 120
 
+# The hidden files and folders that Spark, this library and file browsers leave beside the data.
+BOOKKEEPING = r"_SUCCESS|_RELEASE\.json|_temporary|_spark_metadata|\.DS_Store|\..*\.(?:crc|draft|name)"
+HIDDEN_FILES_NAMED = 20
 
-class NoFilesError(FileNotFoundError):
+
+class UnreadableFiles(OSError):
+    """The files that a name pattern matches cannot be read as a release."""
+
+
+class NoFilesError(UnreadableFiles, FileNotFoundError):
     """A name pattern matches no file."""
 
 
+class HiddenFilesError(UnreadableFiles):
+    """A name pattern matches files that Spark would silently leave out, as their names start with `_` or `.`."""
+
+
 def scan_files(spark: SparkSession, pattern: str, file_format: str, **options: str) -> tuple[DataFrame, DataFrame]:
-    """A scan of the matching files (a matching folder stands for all files in it), and a table of their `path`s.
+    """A scan of the matching files (a matching folder stands for all files in it), and a table of their `_path`s.
 
-    The table also has the empty files, which a scan never shows. It is Spark's own listing, so no folder is read twice.
+    The table also has the empty files, which a scan never shows. It is Spark's own listing, and stays in the JVM.
     """
+    if hidden := list(islice(_hidden_data(spark, pattern), HIDDEN_FILES_NAMED)):
+        raise HiddenFilesError(f"Spark cannot read names that start with _ or . so please rename: {', '.join(hidden)}")
     reader = spark.read.format(file_format).options(recursiveFileLookup=True, **options)
     try:
         scan = reader.load(pattern.removesuffix("/*"))
@@ -33,38 +54,51 @@ def scan_files(spark: SparkSession, pattern: str, file_format: str, **options: s
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise NoFilesError(f"no file matches {pattern}") from error
-    paths = [re.sub(r"^(\w+):///", r"\1:/", uri) for uri in scan.inputFiles()]
-    if not paths:
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    if uris.isEmpty():
         raise NoFilesError(f"no file matches {pattern}")
-    return scan, text_table(spark, path=paths)
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    as_scanned = F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("_path")
+    return scan, DataFrame(listing.toDF(), spark).select(as_scanned)
+
+
+def inspect_files(paths: DataFrame, read: Callable[[FileSystem, str], str]) -> DataFrame:
+    """Open each file in a task: its `file_name`, `folder` and `size_bytes`, and what `read` has `found`, or `error`."""
+    schema = "_path string, long_name string, long_folder string, found string, error string, size_bytes bigint"
+    described = with_names(paths.mapInArrow(partial(describe_files, read=read), schema))
+    spelled_out = {"file_name": F.coalesce("long_name", "file_name"), "folder": F.coalesce("long_folder", "folder")}
+    return described.withColumns(spelled_out).drop("long_name", "long_folder")
+
+
+def with_names(files: DataFrame) -> DataFrame:
+    """Add the publisher's names for the file at each `_path` and for the folder that holds it."""
+    last_two = F.substring_index("_path", "/", -2)
+    parts = {"file_name": F.substring_index(last_two, "/", -1), "folder": F.substring_index(last_two, "/", 1)}
+    return files.withColumns({name: _original_name(part) for name, part in parts.items()})
 
 
 def stored_name(name: str) -> str:
     """The name under which a publisher's file, feed or release is kept in a folder."""
-    if re.fullmatch(PLAIN_NAME, name):
-        return name
-    return ESCAPE_PREFIX + quote_plus(name).replace(".", "%2E").replace("~", "%7E")
+    escaped = ESCAPE_PREFIX + quote_plus(name).replace(".", "%2E").replace("~", "%7E")
+    readable = name if re.fullmatch(PLAIN_NAME, name) else escaped
+    return readable if len(readable) <= LONGEST_STORED_NAME else HASH_PREFIX + hashlib.sha256(name.encode()).hexdigest()
 
 
 def stored_names(name: Column) -> Column:
     """`stored_name` for a column of names."""
     encoded = F.replace(F.replace(F.url_encode(name), F.lit("."), F.lit("%2E")), F.lit("*"), F.lit("%2A"))
-    return F.when(name.rlike(rf"^{PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit(ESCAPE_PREFIX), encoded))
-
-
-def file_name(path: Column) -> Column:
-    """The publisher's name for the file at this URI."""
-    return _original_name(F.substring_index(path, "/", -1))
-
-
-def folder_name(path: Column) -> Column:
-    """The name of the folder that holds the file at this URI."""
-    return _original_name(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
-
-
-def arrow_uri(uri: Column) -> Column:
-    """A Hadoop URI as Arrow's file systems spell it, for the few steps that open files from Python tasks."""
-    return F.regexp_replace(uri, "^s3[an]:", "s3:")
+    readable = F.when(name.rlike(rf"^{PLAIN_NAME}\z"), name).otherwise(F.concat(F.lit(ESCAPE_PREFIX), encoded))
+    hashed = F.concat(F.lit(HASH_PREFIX), F.sha2(name, 256))
+    return F.when(F.length(readable) <= LONGEST_STORED_NAME, readable).otherwise(hashed)
+
+
+def _hidden_data(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the hidden files and folders that the pattern matches or that lie below a match."""
+    storage = Storage(spark, pattern)
+    while storage.any_match(pattern):
+        names = storage.names_matching(pattern, "[_.]*")
+        yield from (name for name in names if not re.fullmatch(BOOKKEEPING, name))
+        pattern = f"{pattern}/*"
 
 
 def _original_name(uri_part: Column) -> Column:

@@ -2,47 +2,19 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.sources.files import NoFilesError, arrow_uri, file_name, scan_files
+from feedwarden.sources.file_tasks import sha256
+from feedwarden.sources.files import NoFilesError, inspect_files, scan_files
 from feedwarden.sources.tables import empty_table
 
-WHOLE_FILE_BYTES = 256 * 1024 * 1024
-BLOCK_BYTES = 8 * 1024 * 1024
-
-
-def file_digests(spark: SparkSession, pattern: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """`(file_name, actual_sha256, size_bytes)` of the matching files.
-
-    Spark holds a file in memory to hash it, so those above `whole_file_bytes` are hashed block by block instead.
-    """
-
-    def hash_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            digests = []
-            for uri in batch["path"].to_pylist():
-                storage, path = FileSystem.from_uri(uri)
-                digest = hashlib.sha256()
-                with storage.open_input_stream(path, compression=None) as stream:
-                    while block := stream.read(BLOCK_BYTES):
-                        digest.update(block)
-                digests.append(digest.hexdigest())
-            yield batch.append_column("actual_sha256", pa.array(digests, pa.string()))
 
-    scan, paths = scan_files(spark, pattern, "binaryFile")
-    files = scan.select(F.col("_metadata.file_path").alias("path"), F.col("length").alias("size_bytes"), "content")
-    fits = F.col("size_bytes") <= whole_file_bytes
-    small = files.where(fits).select("path", "size_bytes", F.sha2("content", 256).alias("actual_sha256"))
-    large = files.where(~fits).select(arrow_uri(F.col("path")).alias("path"), "size_bytes")
-    empty = paths.join(files, "path", "left_anti").select("path", F.lit(0), F.sha2(F.lit(""), 256))
-    digests = small.union(large.mapInArrow(hash_in_blocks, "path string, size_bytes bigint, actual_sha256 string"))
-    return digests.union(empty).select(file_name(F.col("path")).alias("file_name"), "actual_sha256", "size_bytes")
+def file_digests(spark: SparkSession, pattern: str) -> DataFrame:
+    """`(file_name, actual_sha256, size_bytes)` of the matching files, each hashed block by block in a task."""
+    _, paths = scan_files(spark, pattern, "binaryFile")
+    digest = F.coalesce("found", F.raise_error(F.col("error"))).alias("actual_sha256")
+    return inspect_files(paths, sha256).select("file_name", digest, "size_bytes")
 
 
 def verify_manifest(spark: SparkSession, pattern: str, manifest: DataFrame) -> DataFrame:

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -38,8 +42,17 @@ class Storage:
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size_bytes(self, path: str) -> int:
-        return self._files.getContentSummary(self._path(path)).getLength()
+    def any_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._path(pattern)))
+
+    def names_matching(self, pattern: str, name_pattern: str) -> Iterator[str]:
+        """The names of those matches of `pattern` that also fit `name_pattern`. No other leaves the JVM."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+        return (entry.getPath().getName() for entry in self._files.globStatus(self._path(pattern), wanted) or ())
+
+    def files_and_bytes(self, path: str) -> tuple[int, int]:
+        summary = self._files.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
@@ -51,18 +64,33 @@ class Storage:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
+    def write_text(self, path: str, text: str | Iterable[str]) -> None:
+        """Create a file that appears whole or not at all, from a text or its pieces. None is ever replaced."""
         if self.exists(path):
             raise FileExistsError(path)
-        draft = self._path(f"{path}.draft")
+        if not self._files.rename(self._draft(path, text), self._path(path)):
+            raise OSError(f"could not create {path}")
+
+    def point(self, path: str, text: str) -> None:
+        """Set a pointer file in one step, so that a reader finds the old text or the new one."""
+        draft = self._draft(path, text)
+        if not self._files.rename(draft, self._path(path)):
+            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            overwrite = SparkContext._gateway.new_array(rename, 1)
+            overwrite[0] = rename.OVERWRITE
+            context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            files = context.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(draft, self._path(path), overwrite)
+
+    def _draft(self, path: str, text: str | Iterable[str]) -> Any:
+        draft = self._path(self._path(path).getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode("utf-8")))
+            for pieces in batched([text] if isinstance(text, str) else text, 10_000):
+                stream.write(bytearray("".join(pieces).encode("utf-8")))
         finally:
             stream.close()
-        if not self._files.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        return draft
 
 
 class OwnFolder(Storage):

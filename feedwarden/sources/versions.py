@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.sources.storage import OwnFolder, Storage, literal_pattern, strict_json
+from feedwarden.sources.tables import write_table
 
 COMMIT_MARKER = "_COMMITTED.json"
 
@@ -60,6 +61,11 @@ class VersionedFolder:
         """A Parquet table of the latest version."""
         return self.spark.read.parquet(literal_pattern(f"{self.current().path}/{table}"))
 
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Commit a version that holds just this table, and return it as read back."""
+        with self.new_version() as version:
+            return write_table(rows, f"{version.path}/{table}")
+
     @contextmanager
     def new_version(self, **note: Any) -> Iterator[Version]:
         """An empty version that is committed if the `with` block ends without an error."""

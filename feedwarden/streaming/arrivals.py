@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +10,29 @@ from pyspark.sql.types import StructType
 from feedwarden.sources.storage import Storage, literal_pattern
 from feedwarden.sources.workspace import workspace_path
 
-BYTES_WORTH_A_TASK = 128 * 1024
+BATCH_BYTES = 64 * 1024**3
 
 
 def arriving_files(
-    spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the files that appear in a folder. The schema is declared, never inferred."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The rows of the files that appear in a folder, in batches of whole files up to `batch_bytes`, or of one file.
+
+    The schema is declared, never inferred.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(literal_pattern(inbox))
 
 
-def replay_table(spark: SparkSession, path: str, columns: Sequence[str], batches: int = 3) -> DataFrame:
-    """Stream these columns of a whole stored table in about this many batches, to catch a job up.
+def replay_table(spark: SparkSession, path: str, columns: Sequence[str], min_batches: int = 3) -> DataFrame:
+    """Stream these columns of a whole stored table in bounded batches, to catch a job up.
 
-    A table with enough files is streamed from where it lies. Any other is first cut into files in the shared folder.
+    A batch takes whole files, so a table of too few is first cut into more in the shared folder.
     """
     table = spark.read.parquet(path).select(*columns)
-    files = len(table.inputFiles())
-    if files < batches:
-        tasks = math.ceil(Storage(spark, path).size_bytes(path) / batches / BYTES_WORTH_A_TASK)
-        files, path = batches * min(tasks, spark.sparkContext.defaultParallelism), workspace_path(spark, "inbox")
-        table.repartition(files).write.parquet(path)
-    return arriving_files(spark, path, table.schema, files // batches)
+    files, size = Storage(spark, path).files_and_bytes(path)
+    if files < min_batches:
+        path = workspace_path(spark, "inbox")
+        table.repartition(min_batches).write.parquet(path)
+        _, size = Storage(spark, path).files_and_bytes(path)
+    return arriving_files(spark, path, table.schema, min(BATCH_BYTES, size // min_batches + 1))

@@ -2,12 +2,15 @@
 
 None of them uses a watermark: a row counts however late it arrives, so the results do not depend on arrival order,
 batch sizes or restarts. State is aggregated per task before it is shuffled, so copies of one key do not pile up.
+It is kept on disk in RocksDB, unless the session names another store.
 """
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,14 +23,39 @@ from feedwarden.operators.changes import differs, is_reopened
 from feedwarden.operators.conform import conform
 from feedwarden.operators.history import RELEASE, key_timeline
 from feedwarden.operators.keys import add_snapshot_key
+from feedwarden.operators.matching import is_matched, match_records
 from feedwarden.operators.plan_hints import keep_rows
 from feedwarden.operators.routing import Limits, route, verdict_counts
 from feedwarden.operators.rules import apply_rules
 from feedwarden.sources.storage import literal_pattern
 from feedwarden.sources.tables import empty_table
+from feedwarden.sources.versions import VersionedFolder
 from feedwarden.sources.workspace import stage
+from feedwarden.streaming.arrivals import arriving_files
 from feedwarden.streaming.upserts import BATCH, Fold, UpsertTable, latest_per
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so those that are unset need only be lent for that."""
+    with _starting:
+        lent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in lent:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)
+
 
 class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str):
@@ -45,7 +73,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Look for new rows at an interval such as `1 minute`; without one, end when all that arrived is done."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.root}/checkpoint")
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived and return the result."""
@@ -157,34 +186,34 @@ class ChangeAlerts(UpsertJob):
     """An alert for each arriving record whose tracked fields differ from the typed `previous` release.
 
     An alert is withdrawn when a second row with its key arrives, because the pair is then no longer matched.
+
+    The previous release is stored when the job first starts, and streamed into its state like the arriving one. So a
+    batch looks up only its own keys, and never reads or shuffles the previous release again.
     """
 
     def __init__(self, spark: SparkSession, root: str, contract: Contract, previous: DataFrame):
-        super().__init__(spark, root, latest_per("previous_row_id"))
+        super().__init__(spark, root, latest_per(*contract.key))
         self.contract = contract
-        self.known = stage(self._per_key(previous, "previous").where(F.col("previous_key_count") == 1), "known-keys")
+        stored = VersionedFolder(spark, f"{root}/previous")
+        previous = previous.select(*dict.fromkeys(["row_id", *contract.key, *contract.compare.columns]))
+        if stored.latest() is None:
+            with stored.new_version() as version:
+                previous.write.parquet(f"{version.path}/rows")
+        self.previous = arriving_files(spark, f"{stored.current().path}/rows", previous.schema)
 
     def updates(self, rows: DataFrame) -> DataFrame:
-        return self._per_key(conform(rows, self.contract), "current")
-
-    def to_store(self, updates: DataFrame) -> DataFrame:
-        compare = self.contract.compare
+        key, compare = self.contract.key, self.contract.compare
+        previous = self.previous if rows.isStreaming else empty_table(self.spark, self.previous.schema)
+        ledger = match_records(previous, conform(rows, self.contract), key, compare.columns)
         changed = label_list({name: differs(name) for name in sorted(compare.tracked_fields)})
-        ledger = updates.join(self.known, ["_hash", "_key"])
-        return keep_rows(ledger, changed.isNotNull() | (F.col("current_key_count") > 1)).select(
-            "previous_row_id", "current_row_id", changed.alias("changed"), is_reopened(compare).alias("reopened")
+        turned_ambiguous = (F.least("previous_key_count", "current_key_count") > 0) & ~is_matched()
+        return keep_rows(ledger, changed.isNotNull() | turned_ambiguous).select(
+            *key, "previous_row_id", "current_row_id", changed.alias("changed"), is_reopened(compare).alias("reopened")
         )
 
     def result(self) -> DataFrame:
         """The standing alerts. In the table, a withdrawn one is a row in which nothing `changed`."""
-        return self.table.rows().where(F.isnotnull("changed"))
-
-    def _per_key(self, typed: DataFrame, side: str) -> DataFrame:
-        """One side of a ledger."""
-        key = self.contract.key
-        values = (F.max(name).alias(f"{side}_{name}") for name in ["row_id", *self.contract.compare.columns])
-        keys = typed.groupBy(F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key"))
-        return keys.agg(F.count("*").alias(f"{side}_key_count"), *values)
+        return self.table.rows().where(F.isnotnull("changed")).drop(*self.contract.key)
 
 
 class LatestState(UpsertJob):

@@ -37,14 +37,15 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Plan as for large tables: nothing is spread or broadcast for being small, and shuffles keep their partitions."""
-    monkeypatch.setattr("feedwarden.sources.tables.SPREAD_BYTES", ())
+def as_if_large(configure):
+    """Plan as for large tables: nothing is broadcast for being small, and shuffles keep their partitions."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

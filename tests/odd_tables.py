@@ -148,6 +148,12 @@ def tables() -> dict[str, pa.Table]:
             "l_shipdate": rng.choices([datetime(1998, 1, 1)] * 5 + [None], k=200),
         }
     )
+    built["customer"] = pa.table({"c_custkey": range(12), "c_acctbal": rng.choices(numbers, k=12)})
+    orders = {"o_custkey": rng.choices([*range(14), None], k=50), "o_totalprice": rng.choices(numbers, k=50)}
+    built["orders"] = pa.table({"o_orderkey": range(50), **orders})
+
+    moves = [{"quantity": str(rng.randint(-9, 3)), "invoice_ts": f"2024-12-{rng.randint(0, 12)}"} for _ in range(900)]
+    built["retail_ledger"] = raw_table(_numbered(rng, [_row(rng, RETAIL) | move for move in moves]), RETAIL)
     return built
 
 

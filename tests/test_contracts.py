@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from feedwarden.contracts import LOANS, ORDER_LINES, RETAIL, ContractError, Rule, contract_from_dict, load_contract
+from feedwarden.contracts import LOANS, ORDER_LINES, RETAIL, Contract, ContractError, Field, Rule
+from feedwarden.contracts.loading import contract_from_dict, contract_to_dict, load_contract
 from feedwarden.operators.conform import conform
-from feedwarden.operators.rules import apply_rules, check_rules
+from feedwarden.operators.rules import apply_rules, check_rules, checked_contract, outside_allowed_values
 from feedwarden.sources.tables import text_table
 from tests.samples import tuples
 
@@ -94,7 +95,52 @@ def test_a_faulty_document_is_rejected(spoil, problem):
 
 def test_every_rule_that_is_not_a_row_condition_is_named(spark):
     faulty = ["colour = 'red'", "price <", "sum(price) > 0", "row_number() OVER (ORDER BY price) = 1", "invoice_ts"]
+    faulty += ["'price' IS NULL", '"colour" IS NULL', "price /"]
     rules = [Rule(f"bad{place}", "error", "validity", sql) for place, sql in enumerate(faulty)]
     with pytest.raises(ContractError) as refusal:
         check_rules(spark, replace(RETAIL, rules=[*RETAIL.rules, *rules]))
     assert [problem.split()[1] for problem in refusal.value.problems] == [rule.id for rule in rules]
+
+
+def test_one_check_names_the_faults_of_layout_structure_and_rules(spark):
+    document = copy.deepcopy(DOCUMENT) | {"snapshot_key": ["serial"], "as_of": {"column": "when"}}
+    del document["columns"]["state"]["type"]
+    document["rules"].append({"id": "shape", "severity": "fatal", "sql": "meter >", "oops": 1})
+    with pytest.raises(ContractError) as refusal:
+        checked_contract(spark, document)
+    assert sorted(fault[:2] for fault in refusal.value.faults) == [
+        ("bad_as_of", "when"),
+        ("bad_condition", "shape"),
+        ("bad_key", "serial"),
+        ("bad_loose_key", "meter"),
+        ("bad_severity", "shape"),
+        ("duplicate_id", "shape"),
+        ("missing_entry", "state"),
+        ("stray_entry", "shape"),
+    ]
+
+
+def test_a_contract_survives_its_document_form():
+    assert contract_to_dict(contract_from_dict(contract_to_dict(LOANS))) == contract_to_dict(LOANS)
+
+
+def test_rules_mean_what_they_do_in_standard_sql(spark):
+    failing_rows = {
+        "code NOT IN ({codes})": [2, 3],
+        "upper(code) IN ({codes})": [1],
+        "a IN ({codes})": [1, 2],
+        '"Code" IS NULL': [4],
+        "a / b > 1": [1],
+        "a/-abs(b) < -1 -- a / remark": [1],
+        "a / (b - b) IS NULL AND a % b = 0 AND mod(a, b) = 0 AND int(a) DIV b = 5": [1],
+        "a / CASE WHEN b < 3 THEN b END / 2.5e-1 = 20": [1],
+        "code LIKE '%/%' OR 1 / (1 / b) = 2": [1],
+    }
+    fields = [Field("code", "code", allowed="codes"), Field("a", "a", "number"), Field("b", "b", "integer")]
+    rules = [Rule(f"R{place}", "error", "validity", sql) for place, sql in enumerate(failing_rows)]
+    contract = Contract("Codes", fields, ["code"], rules, allowed={"codes": [10, 20]})
+    raw = text_table(spark, row_id="1234", code=["10", "010", "XX", None], a=["10", "20.0", "1", None], b="2090")
+    typed = conform(raw.withColumn("row_id", raw.row_id.cast("bigint")), contract)
+    checked = apply_rules(typed, contract).orderBy("row_id").collect()
+    assert {rule.sql: [row.row_id for row in checked if row[f"fails_{rule.id}"]] for rule in rules} == failing_rows
+    assert tuples(outside_allowed_values(typed, contract), "bad_value") == [("010",), ("XX",)]

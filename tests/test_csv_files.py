@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import json
 
 import pytest
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 from feedwarden.contracts import RETAIL
 from feedwarden.plans.export import SUMMARY_FILE, prepare_release
 from feedwarden.sources.archive import BYTE_ORDER_MARK, land_files
-from feedwarden.sources.csv_release import read_release
-from feedwarden.sources.files import NoFilesError
+from feedwarden.sources.csv_release import CsvRelease, read_release
+from feedwarden.sources.file_tasks import records
+from feedwarden.sources.files import HiddenFilesError, NoFilesError
 from feedwarden.sources.manifest import file_digests
 from feedwarden.sources.tables import text_table
 from tests.samples import csv_text, line, raw, tuples, write_file
@@ -79,14 +81,60 @@ def test_a_pattern_without_files_is_an_error(spark, tmp_path, pattern):
         read_release(spark, f"{tmp_path}/{pattern}")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
-def test_landing_keeps_bytes_and_names_and_stays_in_its_folder(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("pattern", ["*/*.csv", "*", ""])
+def test_files_that_spark_would_skip_are_named_and_not_lost(spark, tmp_path, pattern):
+    for name in ("a.csv", "_SUCCESS"):
+        write_file(tmp_path / "q1" / name, "a\n1\n")
+    assert read_release(spark, f"{tmp_path}/{pattern}").count() == 1
+    write_file(tmp_path / "q1/_b.csv", "a\n2\n")
+    with pytest.raises(HiddenFilesError, match="_b.csv"):
+        read_release(spark, f"{tmp_path}/{pattern}")
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_any_number_of_surplus_fields_is_ignored_and_broken_lines_have_no_values(spark, tmp_path, multiline):
+    long = "é" * 30_000
+    lines = ["a,b", '1,"x,y"' + "," * 21_000, f'"{long}",2', '3,x"y', '"4"x,y', "5,6" + ',""' * 21_000, '7,"open']
+    rows = read_release(spark, write_file(tmp_path / "a.csv", "\n".join(lines)), multiline=multiline)
+    values = [("1", "x,y"), (long, "2"), (None, None), (None, None), ("5", "6"), (None, None)]
+    assert [row[1:] for row in tuples(rows, "row_id", "a", "b")] == values
+
+
+def test_line_breaks_in_quotes_come_back_as_written(spark, tmp_path):
+    rows = [{"a": a, "b": b} for a, b in (("x\ny", "\r\n"), ('"\n"', "\n\n1,2\n"), ("x\ry", " z\r\n "))]
+    text = BYTE_ORDER_MARK + csv_text(rows, {"a": "A\n", "b": "B"}, quote_all=True, line_end="\r\n\n")
+    found = read_release(spark, write_file(tmp_path / "a.csv", text), multiline=True)
+    assert tuples(found, "row_id", "a", "b") == [(place, *row.values()) for place, row in enumerate(rows, 1)]
+
+
+def test_a_stray_quote_opens_nothing():
+    text = b'a"b,c\n"a"b",c\n"a"b,"c\nd"\n"a""\nb"\n"open\nend'
+    expected = [b'a"b,c', b'"a"b",c', b'"a"b,"c\nd"', b'"a""\nb"', b'"open\nend']
+    assert list(records(io.BytesIO(text), ",", multiline=True)) == expected
+
+
+def test_headers_are_found_without_reading_the_rest_of_a_file(spark, tmp_path):
+    # Deliberately cut off: unpacking it to the end is an error.
+    packed = gzip.compress(b"a,b\n" + b"".join(b"%d,%d\n" % (n, n * n) for n in range(300_000)), compresslevel=1)
+    (tmp_path / "cut.csv.gz").write_bytes(packed[:-1000])
+    assert tuples(CsvRelease(spark, str(tmp_path)).headers, "header_line") == [("a,b",)]
+
+
+def test_files_that_only_spark_can_open_are_read_too(spark, tmp_path):
+    text_table(spark, a=["1"]).coalesce(1).write.csv(f"{tmp_path}/q1", header=True, compression="deflate")
+    assert tuples(read_release(spark, f"{tmp_path}/q1"), "row_id", "a") == [(1, "1")]
+
+
+@pytest.mark.parametrize("tag", ["?", "квартал " * 40], ids=["short", "long"])
+def test_landing_keeps_bytes_and_names_and_stays_in_its_folder(spark, tmp_path, tag):
     files = {"a.csv": BYTE_ORDER_MARK + "a\r\n1", "../../up": "é", "_a": "x", "a*[b].gz": "y", "escaped~%": "z", "": ""}
-    archive = text_table(spark, file_name=[*files], content=[*files.values()])
-    archive = archive.selectExpr("*", "'..' AS feed", "'?' AS release_tag")
-    landing = land_files(archive, str(tmp_path / "in box"))
+    files |= {"я" * 300 + ".csv": "a\n3", "б" * 53 + ".csv": "a\n2"}
+    archive = text_table(spark, file_name=[*files], content=[*files.values()], release_tag=[tag] * len(files))
+    landing = land_files(archive.selectExpr("*", "'..' AS feed"), str(tmp_path / "in box"))
     expected = [(name, hashlib.sha256(text.encode()).hexdigest(), len(text.encode())) for name, text in files.items()]
-    assert tuples(file_digests(spark, landing.pattern("..", "?"), whole_file_bytes)) == sorted(expected)
+    assert tuples(file_digests(spark, landing.pattern("..", tag))) == sorted(expected)
+    rows = read_release(spark, landing.pattern(), "a", folder_as="tag")
+    assert tuples(rows, "tag", "row_id", "a") == [(tag, 1, "1"), (tag, 2, "2"), (tag, 3, "3")]
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
 
 

@@ -46,6 +46,21 @@ def test_shuffles_are_as_few_as_can_be(plan_of, query, shuffles):
     assert len(re.findall(r"^\(\d+\) Exchange", plan_of(query), re.MULTILINE)) == shuffles
 
 
+@pytest.mark.parametrize(
+    "query, tables",
+    [
+        (rules.rule_summary, 2),
+        (verdicts.quality_gate, 2),
+        (verdicts.split_by_release, 1),
+        (rules.rule_trend, 1),
+        (rules.rule_cooccurrence, 1),
+    ],
+)
+def test_counting_failures_takes_one_scan_per_table_and_no_join(plan_of, query, tables):
+    plan = plan_of(query)
+    assert len(re.findall("ReadSchema", plan)) == tables and "Join" not in plan
+
+
 def test_only_the_columns_in_use_are_read(plan_of):
     read = re.findall("ReadSchema: (.*)", plan_of(rule_families.fiscal_year_failures))
     assert read == ["struct<row_id:bigint,approvaldate:string,approvalfy:string>"]
@@ -75,10 +90,13 @@ def test_slices_that_are_still_too_large_are_split_further(spark, as_if_large, c
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
-def test_a_session_without_its_own_settings_gets_those_for_wide_rows(spark, configure):
+def test_a_session_gets_the_settings_for_wide_rows_only_on_request(spark, usual_folder, configure):
     configure(WIDE_ROW_SETTINGS)
     for key in WIDE_ROW_SETTINGS:
         spark.conf.unset(key)
+    before = spark.conf.getAll
+    values.conform_loans(spark, usual_folder)
+    assert spark.conf.getAll == before
     suit_to_wide_rows(spark)
     assert {key: spark.conf.get(key) for key in WIDE_ROW_SETTINGS} == WIDE_ROW_SETTINGS
 

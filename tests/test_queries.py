@@ -21,7 +21,8 @@ NEED_FILES = ("read_loan_files", "read_retail_files")
 JOINING = (
     "loan_rule_failures", "snapshot_keys", "ambiguous_keys", "probable_revisions", "unexplained_removals",
     "merge_retail_releases", "number_drift", "learn_range_limits", "gapless_row_ids", "loan_lineage",
-    "read_loan_files", "validate_typed_table", "stream_change_alerts",
+    "read_loan_files", "validate_typed_table", "stream_change_alerts", "validate_related_tables",
+    "unmatched_cancellations",
 )
 
 

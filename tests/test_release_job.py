@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedwarden import cli
-from feedwarden.contracts import LOANS, RETAIL, ContractError, Rule
+from feedwarden.contracts import LOANS, RETAIL, Comparison, Contract, ContractError, Field, Rule
 from feedwarden.plans import release
-from feedwarden.plans.release import PAGE_FILE, REPORT_FILE, ReleaseRefused, validate_release
-from feedwarden.plans.report import quality_report
-from feedwarden.plans.split import SplitTables
-from feedwarden.queries.releases import all_release_metrics, publish_quality_report
-from tests.samples import FAULTLESS, csv_text, line, loan, source_headers, tuples, write_file
+from feedwarden.plans.export import prepare_release
+from feedwarden.plans.release import ReleaseRefused, validate_release
+from feedwarden.plans.split import PAGE_FILE, POINTER_FILE, REPORT_FILE, SplitTables
+from feedwarden.queries.releases import publish_quality_report
+from feedwarden.sources.workspace import shared_folder
+from tests.samples import FAULTLESS, csv_text, line, loan, raw, source_headers, tuples, write_file
 
 OLD_FORMAT = {"as_of_date": "3/31/2026", "approval_date": "5/9/2018", "borrower_zip": "5401"}
 PREVIOUS = [
@@ -102,10 +103,38 @@ def test_outputs_are_strict_json_without_personal_values(run):
     assert_nothing_personal(run.folder)
 
 
-def test_a_report_that_cannot_list_everything_says_so_and_keeps_its_totals(run):
-    cut = quality_report(run.metrics, LOANS, limit=run.metrics.count() - 3)
-    assert run.report["lists_complete"] and not cut["lists_complete"]
-    assert (cut["current"]["files"], cut["current"]["schema"]["file_count"], cut["diff"]) == ([], 2, run.report["diff"])
+def test_the_report_lists_every_one_of_very_many_groups_and_every_finding(spark, tmp_path):
+    fields = [Field("id", "id", "integer"), Field("note", "note")]
+    contract = Contract("Ids", fields, ["id"], compare=Comparison(group_field="id"))
+    previous = write_file(tmp_path / "previous.csv", "id,note\n")
+    current = write_file(tmp_path / "current.csv", "id,extra\n" + "".join(f"{n},\n" for n in range(60_000)))
+    report = validate_release(spark, contract, current, f"{tmp_path}/out", previous).report
+    assert list(report["diff"]["new_by_group"].items()) == [(str(n), 1) for n in reversed(range(60_000))]
+    schema = report["current"]["schema"]
+    assert (schema["file_count"], schema["missing_optional"], schema["unexpected"]) == (1, ["note"], ["extra"])
+    assert [tuple(finding.values()) for finding in report["schema_drift"]["layout"]] == [
+        ("header_style", "unquoted, lowercase", 1, 1),
+        ("missing", "note", 0, 1),
+        ("unexpected", "extra", 0, 1),
+    ]
+
+
+@pytest.mark.parametrize("multiline, verdicts", [(False, ["quarantine"] * 2), (True, ["clean"])])
+def test_a_line_break_in_a_name_never_gets_personal_text_published(spark, tmp_path, multiline, verdicts):
+    contract = replace(LOANS, spellings=replace(LOANS.spellings, multiline=multiline))
+    text = csv_text([loan(borrower_name="The\nQuillfeather Bakery")], source_headers(LOANS))
+    checked = validate_release(spark, contract, write_file(tmp_path / "q.csv", text), f"{tmp_path}/out")
+    assert [row.destination for row in checked.rows.collect()] == verdicts
+    assert checked.report["current"]["schema"]["broken_records"] == verdicts.count("quarantine")
+    assert_nothing_personal(tmp_path / "out")
+
+
+def test_a_prepared_export_validates_row_for_row(spark, tmp_path):
+    texts = ["TWO\nLINES", 'A "B",\r\nC', "PLAIN"]
+    prepare_release(raw(spark, [line(description=text) for text in texts], RETAIL), RETAIL, f"{tmp_path}/in")
+    contract = replace(RETAIL, spellings=replace(RETAIL.spellings, multiline=True))
+    rows = validate_release(spark, contract, f"{tmp_path}/in", f"{tmp_path}/out").rows
+    assert [row[0] for row in tuples(rows, "description")] == sorted(texts)
 
 
 def test_a_rerun_replaces_the_outputs_with_equal_ones_and_a_failed_one_with_nothing(spark, inbox, run, monkeypatch):
@@ -118,6 +147,9 @@ def test_a_rerun_replaces_the_outputs_with_equal_ones_and_a_failed_one_with_noth
     with pytest.raises(ZeroDivisionError):
         validate_release(spark, LOANS, f"{inbox}/q1.csv", out)
     assert SplitTables(spark, out).current().path == again.folder
+    pointer = json.loads(Path(out, POINTER_FILE).read_text())
+    assert [len(pq.read_table(Path(out, *pointer[table]))) for table in ("clean", "quarantine")] == [3, 1]
+    assert Path(out, pointer["report"]) == Path(again.folder, REPORT_FILE)
     assert tuples(SplitTables(spark, out).rows(), *run.rows.columns) == tuples(run.rows)
 
 
@@ -177,8 +209,7 @@ def test_the_smallest_contract_runs_too_and_ragged_lines_are_counted(spark, tmp_
     assert (report["diff"]["matching"]["matched"], report["current"]["schema"]["ragged_lines"]) == (5, 3)
 
 
-def test_the_published_report_agrees_with_the_published_metrics(spark, usual_folder):
-    sections = dict(publish_quality_report(spark, usual_folder).collect())
-    figures = all_release_metrics(spark, usual_folder).where("section = 'new_by_group'")
-    assert json.loads(sections["diff"])["new_by_group"] == dict(figures.select("subject", "amount").collect())
-    assert json.loads(sections["report"]) == LOANS.report
+def test_the_published_figures_carry_the_contracts_words_and_no_landed_file_stays(spark, usual_folder):
+    labels = dict(publish_quality_report(spark, usual_folder).select("subject", "label").collect())
+    assert (labels["naics_code"], labels["V5"]) == ("industry code", "Impossible rate")
+    assert not list(Path(shared_folder(spark)).glob("*/landing-*"))

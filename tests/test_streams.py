@@ -52,7 +52,7 @@ def test_shuffled_arrivals_and_a_batch_that_comes_twice_change_nothing(spark, od
         job = job_type(spark, f"{tmp_path}/job", *arguments(spark, odd_folder))
         if isinstance(job, jobs.UpsertJob):
             job.table.max_parts = 2
-        return job.catch_up(arriving_files(spark, f"{tmp_path}/inbox", schema, files_per_batch=1))
+        return job.catch_up(arriving_files(spark, f"{tmp_path}/inbox", schema, batch_bytes=1))
 
     restart_after_arrival(0)
     # As after a stop between storing the first batch and Spark's noting that it is done.
@@ -93,3 +93,18 @@ def test_compaction_removes_only_what_the_same_run_wrote(spark, tmp_path):
         table.upsert(spark.range(batch_id, batch_id + 1), batch_id)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
     assert table.rows().count() == 4
+
+
+@pytest.mark.parametrize("chosen", [None, jobs.STATE_SETTINGS[jobs.STATE_STORE].replace("RocksDB", "HDFSBacked")])
+def test_state_is_on_disk_by_default_and_a_batch_reads_only_its_own_rows(spark, tmp_path, configure, chosen):
+    configure({jobs.STATE_STORE: chosen} if chosen else {})
+    book = [loan(row_id=number, jobs_supported=str(number)) for number in range(50)]
+    job = jobs.ChangeAlerts(spark, f"{tmp_path}/job", LOANS, typed(spark, book))
+    (tmp_path / "inbox").mkdir()
+    for part in range(2):
+        pq.write_table(raw_table(book[part : part + 1]), tmp_path / f"inbox/{part}.parquet")
+    query = job.start(arriving_files(spark, f"{tmp_path}/inbox", raw(spark, book).schema, batch_bytes=1))
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [51, 1]
+    assert ("rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics) == (chosen is None)
+    assert spark.conf.get(jobs.STATE_STORE, None) == chosen
