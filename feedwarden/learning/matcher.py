@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from feedwarden.contracts import Contract
 from feedwarden.functions.measures import constant
 from feedwarden.learning.stored import StoredModel
-from feedwarden.operators.linkage import sole_pairs, without_each
+from feedwarden.operators.linkage import blocked_pairs
 from feedwarden.operators.matching import SIDES, both_releases, is_new, is_removed, match_records, on_side
 from feedwarden.operators.skew import fits_broadcast
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import Scratch, stage
 
 PAIR = ["previous_row_id", "current_row_id"]
 THRESHOLD = 0.5
@@ -85,41 +85,38 @@ def evaluate(scored: DataFrame, label: str) -> dict[str, float | None]:
 
 
 def link_revised(
-    previous: DataFrame,
-    current: DataFrame,
-    contract: Contract,
-    matcher: RecordMatcher,
-    tie_breakers: Sequence[Sequence[str]],
+    previous: DataFrame, current: DataFrame, contract: Contract, matcher: RecordMatcher, stable_facts: Sequence[str]
 ) -> DataFrame:
     """Propose one-to-one links `(previous_row_id, current_row_id, score)` between removed and new rows.
 
-    Two rows are a candidate if they are the only ones of their releases to share the key less one field, or the loose
-    key. Crowded groups are not paired out but told apart by each set of stable `tie_breakers` in turn; the last set is
-    also tried alone, for rows of which several key fields were revised.
+    Candidates share one half of the key, the loose key, or the `stable_facts` that a revision leaves alone. Crowded
+    blocks are told apart by the matcher's other columns, in two orders, so that no single changed value hides a pair.
     """
-    ledger = match_records(previous, current, contract.key)
-    ids = stage(ledger.where(is_new() | is_removed()).select(*PAIR), "unmatched-ids")
-    sides = (
-        typed.join(ids.select(F.col(f"{side}_row_id").alias("row_id")).dropna(), "row_id", "left_semi")
-        for side, typed in zip(SIDES, (previous, current))
-    )
-    unmatched = stage(both_releases(*sides, ["row_id", *contract.public_columns]), "unmatched-rows")
-
-    parts_of_key = [*without_each(contract.key, contract.key), list(contract.loose_key)]
-    blocks = [[*part, *extra] for part in parts_of_key for extra in [(), *tie_breakers]] + list(tie_breakers[-1:])
-    candidates = stage(sole_pairs(unmatched, [fields for fields in blocks if fields]).distinct(), "candidates")
-    evidence = with_evidence(candidates, *(unmatched.where(on_side(side)) for side in SIDES), matcher.columns)
-    agreeing_key_fields = sum(F.col("agrees")[list(matcher.columns).index(name)] for name in contract.key)
-    scored = stage(matcher.score(evidence), "scored-candidates")
-    likely = scored.where(F.col("predicted") & (agreeing_key_fields >= MIN_AGREEING_KEY_FIELDS))
-    return best_one_to_one(likely.select(*PAIR, "score"))
+    key = list(contract.key)
+    changing = {*key, *contract.compare.expected_changes, contract.as_of}
+    facts = [name for _, name in sorted(zip(matcher.weights, matcher.columns), reverse=True) if name not in changing]
+    splits = [[*facts[::2], *facts[1::2], *key], [*facts[1::2], *facts[::2], *reversed(key)]]
+    blocks = [fields for fields in (key[::2], key[1::2], contract.loose_key, stable_facts) if fields]
+    with Scratch(previous.sparkSession, "revisions") as scratch:
+        ids = scratch.stage(match_records(previous, current, key).where(is_new() | is_removed()).select(*PAIR))
+        sides = (
+            typed.join(ids.select(F.col(f"{side}_row_id").alias("row_id")).dropna(), "row_id", "left_semi")
+            for side, typed in zip(SIDES, (previous, current))
+        )
+        unmatched = scratch.stage(both_releases(*sides, ["row_id", *contract.public_columns]))
+        candidates = scratch.stage(blocked_pairs(unmatched, blocks, splits, scratch).distinct())
+        evidence = with_evidence(candidates, *(unmatched.where(on_side(side)) for side in SIDES), matcher.columns)
+        agreeing_key_fields = sum(F.col("agrees")[list(matcher.columns).index(name)] for name in key)
+        scored = scratch.stage(matcher.score(evidence))
+        likely = scored.where(F.col("predicted") & (agreeing_key_fields >= MIN_AGREEING_KEY_FIELDS))
+        return best_one_to_one(likely.select(*PAIR, "score"))
 
 
 def best_one_to_one(scored: DataFrame) -> DataFrame:
     """Take the pairs that are the best for both their rows, drop those rows' other pairs, and repeat.
 
     This equals taking pairs greedily by falling `score`. A row's pairs meet in one task, so they should be few; in
-    `link_revised` a row has at most one per block.
+    `link_revised` a row has at most four per block.
     """
     best_first = F.desc("score"), F.xxhash64(*PAIR), *PAIR
     place = F.greatest(*(F.row_number().over(Window.partitionBy(row).orderBy(*best_first)) for row in PAIR))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from feedwarden.functions.measures import constant
 from feedwarden.learning.stored import StoredModel
 from feedwarden.operators.plan_hints import keep_rows
-from feedwarden.sources.workspace import stage
+from feedwarden.sources.workspace import Scratch
 
 LOWEST_RATE, HIGHEST_RATE = 2.0, 25.0
 SUSPICIOUS_GAP = 3.0
 
 CODES = ("processing_method", "fixed_or_variable", "revolver", "collateral")
-CODE_SLOTS = 128
-MAX_YEARS = 60
+
+# Every effect is drawn towards zero as by so many loans, which settles the fit and hardly moves even a thin year.
+PRIOR_LOANS = 0.3
 
 
 def is_usable() -> Column:
@@ -36,45 +37,43 @@ def is_plausible() -> Column:
 class RateModel(StoredModel):
     """Rate = level of the approval year + slope * logarithm of the amount + effects of a few product codes.
 
-    It is fitted by ridge regression with each year as a step from the year before, so a year with few loans or none
-    keeps its neighbour's level. Codes are hashed into slots, which needs no list of them and copes with unseen ones.
+    It is fitted by ridge regression with a feature for every year and code of the training loans. `effects` has their
+    weights. A year without loans keeps the level of the nearest year before it, and an unseen code has no effect.
     """
 
     first_year: int
     year_levels: list[float]
     amount_slope: float
-    code_effects: list[float]
+    effects: dict[str, dict[str, float]]
     median: float
 
     @classmethod
     def train(cls, loans: DataFrame) -> RateModel:
         training = keep_rows(loans, is_usable() & is_plausible())
-        year = F.year("approval_date")
-        outline = F.percentile_approx(year, [0.001, 0.999]), F.percentile_approx("interest_rate", 0.5)
-        span, median = training.agg(*outline).first()
-        if median is None:
+        count, median = training.agg(F.count("*"), F.percentile_approx("interest_rate", 0.5)).first()
+        if not count:
             middle = (LOWEST_RATE + HIGHEST_RATE) / 2
-            return cls(0, [middle], 0.0, [0.0] * CODE_SLOTS, middle)
-        years = list(range(max(span[0], span[1] - MAX_YEARS), span[1] + 1))
+            return cls(0, [middle], 0.0, {}, middle)
 
         # Alike loans are averaged first, so the regression sees a weighted row per kind of loan and not per loan.
-        kinds = training.groupBy(year.alias("year"), F.array(*_code_slots()).alias("slots"), F.round(_size() * 2)).agg(
+        traits = [F.year("approval_date").cast("string").alias("year"), *(_code(name).alias(name) for name in CODES)]
+        kinds = training.groupBy(*traits, F.round(_size() * 2).alias("size_class")).agg(
             F.avg(_size()).alias("size"), F.avg("interest_rate").alias("label"), F.count("*").alias("loans")
         )
-        steps = F.transform(constant(years, "array<int>"), lambda step: F.col("year") >= step)
-        slots = F.transform(F.sequence(F.lit(0), F.lit(CODE_SLOTS - 1)), lambda slot: F.array_contains("slots", slot))
-        features = array_to_vector(F.array_append(F.concat(steps, slots).cast("array<double>"), F.col("size")))
-        regression = LinearRegression(weightCol="loans", solver="normal", regParam=1e-3, standardization=False)
-        fitted = regression.fit(stage(kinds, "kinds-of-loan").withColumn("features", features))
-        year_steps, code_effects, (slope,) = np.split(fitted.coefficients.toArray(), [len(years), -1])
-        levels = fitted.intercept + np.cumsum(year_steps)
-        return cls(years[0], levels.tolist(), float(slope), code_effects.tolist(), median)
+        with Scratch(loans.sparkSession, "kinds-of-loan") as scratch:
+            intercept, slope, effects = _regress(scratch.stage(kinds), ["year", *CODES], PRIOR_LOANS / count)
+        by_year = {int(year): intercept + effect for year, effect in effects.pop("year").items()}
+        levels = [by_year[min(by_year)]]
+        for year in range(min(by_year) + 1, max(by_year) + 1):
+            levels.append(by_year.get(year, levels[-1]))
+        return cls(min(by_year), levels, slope, effects, median)
 
     def score(self, loans: DataFrame) -> DataFrame:
         """`(row_id, interest_rate, expected_rate, suspicious)` for each usable loan."""
-        levels, effects = (constant(values, "array<double>") for values in (self.year_levels, self.code_effects))
         year_no = _clamp(F.year("approval_date") - self.first_year, 0, len(self.year_levels) - 1)
-        rate = F.get(levels, year_no) + self.amount_slope * _size() + sum(F.get(effects, at) for at in _code_slots())
+        rate = F.get(constant(self.year_levels, "array<double>"), year_no) + self.amount_slope * _size()
+        for name, by_code in self.effects.items():
+            rate += F.coalesce(F.try_element_at(constant(by_code, "map<string, double>"), _code(name)), F.lit(0.0))
         expected = _clamp(rate, LOWEST_RATE, HIGHEST_RATE).alias("expected_rate")
         rates = keep_rows(loans, is_usable()).select("row_id", "interest_rate", expected)
         return rates.withColumn("suspicious", F.abs(F.col("interest_rate") - F.col("expected_rate")) > SUSPICIOUS_GAP)
@@ -94,8 +93,25 @@ def _size() -> Column:
     return F.log1p("gross_approval")
 
 
-def _code_slots() -> list[Column]:
-    return [F.pmod(F.hash(F.lit(name), name), CODE_SLOTS) for name in CODES]
+def _code(name: str) -> Column:
+    """A code as text that is never null or empty."""
+    return F.concat_ws("", F.lit("="), F.col(name).cast("string"))
+
+
+def _regress(kinds: DataFrame, traits: list[str], ridge: float) -> tuple[float, float, dict[str, dict[str, float]]]:
+    """The intercept, the slope of `size`, and the effect of each value of each trait."""
+    numbers, flags = ([f"{name}_{stage}" for name in traits] for stage in ("number", "flags"))
+    steps = [
+        StringIndexer(inputCols=traits, outputCols=numbers, stringOrderType="alphabetAsc", handleInvalid="keep"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags),
+        VectorAssembler(inputCols=["size", *flags], outputCol="features"),
+        LinearRegression(weightCol="loans", regParam=ridge, standardization=False),
+    ]
+    indexer, _, _, fitted = Pipeline(stages=steps).fit(kinds).stages
+    weights = iter(fitted.coefficients.toArray().tolist())
+    slope = next(weights)
+    effects = {name: dict(zip(values, weights)) for name, values in zip(traits, indexer.labelsArray)}
+    return fitted.intercept, slope, effects
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.components import connected_components
 from feedwarden.operators.key_search import match_counts
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, on_side, side_counts
+from feedwarden.operators.ordering import number_rows
 from feedwarden.operators.skew import with_group_facts
 from feedwarden.sources.storage import literal_pattern
 from feedwarden.sources.tables import write_table
-from feedwarden.sources.workspace import stage, workspace_path
+from feedwarden.sources.workspace import Scratch, stage, workspace_path
 
 
 def without_each(fields: Sequence[str], dropped: Sequence[str]) -> list[list[str]]:
@@ -22,12 +23,37 @@ def without_each(fields: Sequence[str], dropped: Sequence[str]) -> list[list[str
     return [[name for name in fields if name != gone] for gone in dropped]
 
 
-def sole_pairs(both: DataFrame, field_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """`(previous_row_id, current_row_id)` wherever the values of a field set occur exactly once in each release."""
-    columns = list(dict.fromkeys(name for fields in field_sets for name in fields))
-    groups = both.groupBy(*columns) if len(field_sets) == 1 else both.groupingSets(field_sets, *columns)
-    row_ids = (F.max(F.when(on_side(side), F.col("row_id"))).alias(f"{side}_row_id") for side in SIDES)
-    return groups.agg(*side_counts(), *row_ids).where(is_matched()).select("previous_row_id", "current_row_id")
+def sole_pairs(both: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """`(previous_row_id, current_row_id)` wherever the values of the fields occur exactly once in each release."""
+    groups = both.groupBy(*fields).agg(*side_counts(), *_row_of_each_side())
+    return groups.where(is_matched()).select("previous_row_id", "current_row_id")
+
+
+def blocked_pairs(
+    both: DataFrame, blocks: Sequence[Sequence[str]], splits: Sequence[Sequence[str]], scratch: Scratch
+) -> DataFrame:
+    """Candidate pairs among the rows that agree on all fields of some block, however crowded it is.
+
+    A block with one row of each release is a pair. A crowded one is split on the columns of each of the `splits`, one
+    after the other, until nothing separates its rows. Two rows that are alone at any depth of that lie side by side
+    when the block is sorted by those columns, so one sort does all depths, and every row gets at most two partners.
+    """
+    hashes = F.array(*(F.xxhash64(F.lit(number), *fields) for number, fields in enumerate(blocks)))
+    members = both.select("release_name", "row_id", F.explode(hashes).alias("_block"))
+    in_both = F.least("previous_key_count", "current_key_count") > 0
+    members = scratch.stage(with_group_facts(members, ["_block"], side_counts(), in_both, "inner"))
+
+    paths = F.array(*(F.array(*map(F.hash, columns)) for columns in splits))
+    crowded = members.where(~is_matched()).join(both, ["release_name", "row_id"])
+    crowded = crowded.select("_block", F.posexplode(paths).alias("_split", "_path"), "row_id", "release_name")
+    crowded = scratch.stage(crowded)
+    placed = number_rows(crowded, crowded.columns, "_place", row_count=crowded.count())
+    gaps = placed.withColumn("_gap", F.explode(F.array("_place", F.col("_place") + 1)))
+    return sole_pairs(members.where(is_matched()), ["_block"]).union(sole_pairs(gaps, ["_gap", "_block", "_split"]))
+
+
+def _row_of_each_side() -> list[Column]:
+    return [F.max(F.when(on_side(side), F.col("row_id"))).alias(f"{side}_row_id") for side in SIDES]
 
 
 def stepwise_matching(
@@ -45,7 +71,7 @@ def stepwise_matching(
     spark = previous.sparkSession
 
     def pairs_of(rows: DataFrame, fields: Sequence[str], round_no: int, pass_no: int) -> DataFrame:
-        return sole_pairs(rows, [fields]).withColumns({"round_no": F.lit(round_no), "pass_no": F.lit(pass_no)})
+        return sole_pairs(rows, fields).withColumns({"round_no": F.lit(round_no), "pass_no": F.lit(pass_no)})
 
     both = both_releases(previous, current, ["row_id", *key, *needed, *(n for fields in later_passes for n in fields)])
     on_key = stage(pairs_of(both, key, 0, 1), "key-pairs")

@@ -1,4 +1,8 @@
-"""Queries that learn from the previous loan release or from clerks' verdicts, store what they learned, and apply it."""
+"""Queries that learn from the previous loan release or from clerks' verdicts, store what they learned, and apply it.
+
+Each takes a `store` folder of its own. What an earlier run left there is applied without learning again. Without a
+store, what is learned lasts as long as the application's workspace.
+"""
 
 from __future__ import annotations
 
@@ -25,13 +29,10 @@ log = logging.getLogger(__name__)
 
 RANGE_COLUMNS = ("gross_approval", "interest_rate", "term_months", "jobs_supported")
 
-# Facts that a revision of the key leaves alone, for telling crowded loans apart: first two of them, then all.
-TIE_BREAKERS = (
-    ("lender_id", "naics_code"),
-    (
-        "lender_id", "naics_code", "first_disbursement_date", "term_months", "business_type", "fixed_or_variable",
-        "revolver", "collateral",
-    ),
+# Facts that a revision of the key leaves alone, by which a loan is found even if several key fields changed.
+STABLE_FACTS = (
+    "lender_id", "naics_code", "first_disbursement_date", "term_months", "business_type", "fixed_or_variable",
+    "revolver", "collateral",
 )
 
 # The traits of a loan that can be expected from another, as (trait, given).
@@ -55,10 +56,11 @@ def _trusted_loans(spark: SparkSession, folder: str) -> DataFrame:
     return keep_rows(row_status(checked, contract), ~F.col("has_error"))
 
 
-def learn_range_limits(spark: SparkSession, folder: str) -> DataFrame:
+def learn_range_limits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Number ranges per fiscal year, learned from the previous clean release, and the current values outside them."""
-    limits = RangeLimits(spark, workspace_path(spark, "range-limits"))
-    limits.learn(_trusted_loans(spark, folder), RANGE_COLUMNS, group="approval_fy")
+    limits = RangeLimits(spark, store or workspace_path(spark, "range-limits"))
+    if not limits.latest():
+        limits.learn(_trusted_loans(spark, folder), RANGE_COLUMNS, group="approval_fy")
     return limits.check(inputs.typed(spark, folder, "loans"))
 
 
@@ -84,32 +86,36 @@ def _trained_matcher(evidence: DataFrame) -> RecordMatcher:
     return RecordMatcher.train(evidence.where(~F.col("held_out")), "same_loan", LOANS.public_columns)
 
 
-def train_record_matcher(spark: SparkSession, folder: str) -> DataFrame:
+def train_record_matcher(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Learn whether two rows are the same loan, score the held-out pairs, and store the model with its accuracy."""
+    models = VersionedFolder(spark, store or workspace_path(spark, "record-matcher"))
     evidence = _labelled_evidence(spark, folder)
-    matcher = _trained_matcher(evidence)
+    matcher = RecordMatcher.load(models) if models.latest() else _trained_matcher(evidence)
     scored = matcher.score(evidence.where("held_out"))
     quality = evaluate(scored, "same_loan")
     log.info("record matcher on held-out pairs: %s", quality)
-    matcher.save(VersionedFolder(spark, workspace_path(spark, "record-matcher")), held_out=quality)
+    matcher.save(models, held_out=quality)
     return scored.select("review_id", *PAIR, "score", "predicted")
 
 
-def link_revised_loans(spark: SparkSession, folder: str) -> DataFrame:
+def link_revised_loans(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Write suggested links between removed and new loans, also where date, amount, ZIP or state was revised."""
-    matcher = _trained_matcher(_labelled_evidence(spark, folder))
-    links = link_revised(*inputs.typed_pair(spark, folder, "loans"), LOANS, matcher, TIE_BREAKERS)
-    return stage(links, "suggested-links")
+    models = VersionedFolder(spark, store or workspace_path(spark, "record-matcher"))
+    if not models.latest():
+        _trained_matcher(_labelled_evidence(spark, folder)).save(models)
+    links = link_revised(*inputs.typed_pair(spark, folder, "loans"), LOANS, RecordMatcher.load(models), STABLE_FACTS)
+    return VersionedFolder(spark, f"{models.root}/suggestions").write("links", links)
 
 
-def expected_rate_model(spark: SparkSession, folder: str) -> DataFrame:
+def expected_rate_model(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Each current loan's expected rate, with far-off rates marked. The model is stored with its error on new loans."""
     previous, current = inputs.typed_pair(spark, folder, "loans")
-    model = RateModel.train(previous)
+    models = VersionedFolder(spark, store or workspace_path(spark, "rate-model"))
+    model = RateModel.load(models) if models.latest() else RateModel.train(previous)
     scored = stage(model.score(current), "expected-rates")
     errors = model.errors(scored.join(new_records(inputs.ledger(spark, folder, "loans"), []), "row_id", "left_semi"))
     log.info("rate model on new loans: %s", errors)
-    model.save(VersionedFolder(spark, workspace_path(spark, "rate-model")), on_new_loans=errors)
+    model.save(models, on_new_loans=errors)
     return scored
 
 
@@ -135,9 +141,10 @@ def loan_traits() -> dict[str, Column]:
     }
 
 
-def row_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+def row_anomaly_scores(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The current loans without any error or warning, ranked by how oddly they combine their values."""
-    habits = Habits(spark, workspace_path(spark, "loan-habits"), loan_traits(), LOAN_EXPECTATIONS)
-    habits.learn(_trusted_loans(spark, folder))
+    habits = Habits(spark, store or workspace_path(spark, "loan-habits"), loan_traits(), LOAN_EXPECTATIONS)
+    if not habits.latest():
+        habits.learn(_trusted_loans(spark, folder))
     current = row_status(inputs.checked(spark, folder, "loans", also=LOANS.public_columns), LOANS)
     return habits.rank(keep_rows(current, ~F.col("has_error") & ~F.col("has_warning")))

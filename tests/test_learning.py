@@ -1,6 +1,7 @@
 """Learned checks: their accuracy on data they have not seen, and their behaviour on odd or no data."""
 
 import math
+import random
 import statistics
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import LOANS
-from feedwarden.learning.matcher import PAIR, best_one_to_one
+from feedwarden.learning.matcher import PAIR, RecordMatcher, best_one_to_one, link_revised
 from feedwarden.learning.oddities import Habits
 from feedwarden.learning.rates import RateModel
 from feedwarden.queries import comparison, inputs, learned, verdicts
@@ -67,6 +68,50 @@ def test_held_out_labels_do_not_reach_the_matcher(spark, usual_folder, monkeypat
     assert [row[3] for row in flipped] == pytest.approx([row[3] for row in honest], abs=1e-6)
 
 
+def links_between(spark, previous, current):
+    matcher = RecordMatcher(LOANS.public_columns, [1.0] * 40, -37.0)
+    links = link_revised(typed(spark, previous), typed(spark, current), LOANS, matcher, learned.STABLE_FACTS)
+    return tuples(links, *PAIR)
+
+
+def test_siblings_that_were_both_revised_are_both_linked(spark):
+    sibling = {"borrower_city": "Elsewhere", "project_county": "ADDISON", "franchise_code": "F1"}
+    previous = [loan(jobs_supported="3"), loan(jobs_supported="7", **sibling)]
+    current = [loan(jobs_supported="8", **sibling), loan(jobs_supported="4")]
+    assert links_between(spark, previous, current) == [(1, 2), (2, 1)]
+
+
+def test_links_are_found_where_every_block_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr("feedwarden.operators.ordering.ONE_RANGE_ROWS", -1)
+    rng = random.Random(5)
+    facts = ("borrower_city", "project_county", "franchise_code", "business_age", "bank_city", "congressional_district")
+    previous = [loan(jobs_supported=str(n), **{name: str(rng.randrange(30)) for name in facts}) for n in range(2000)]
+    current = [row | {"jobs_supported": str(rng.randrange(10**4, 10**9))} for row in previous]
+    for row in current[::3]:
+        row[rng.choice(facts)] = "changed"
+    links = links_between(spark, previous, current)
+    assert sum(before == now for before, now in links) >= 0.85 * len(previous)
+
+
+def test_a_thin_newest_year_and_every_code_get_their_own_level(spark):
+    loans = spark.range(200_150).selectExpr(
+        "id AS row_id",
+        "make_date(if(id < 150, 2025, 2015 + id % 10), 3, 1) AS approval_date",
+        "5e4 + id % 7 AS gross_approval",
+        "string(id % 301) AS processing_method",
+        "double(if(id < 150, 11, 5) + id % 301 % 2 * 4) AS interest_rate",
+        *(f"NULL AS {name}" for name in ("fixed_or_variable", "revolver", "collateral")),
+    )
+    gaps = RateModel.train(loans).score(loans).selectExpr("max(abs(interest_rate - expected_rate))")
+    assert gaps.first()[0] < 0.1
+
+
+def test_a_model_that_one_run_stored_is_applied_by_the_next(spark, usual_folder, tmp_path, monkeypatch):
+    first = tuples(learned.expected_rate_model(spark, usual_folder, str(tmp_path)))
+    monkeypatch.delattr(RateModel, "train")
+    assert tuples(learned.expected_rate_model(spark, usual_folder, str(tmp_path))) == first
+
+
 def test_a_row_that_loses_its_best_partner_takes_the_next(spark):
     scored = pa.table({PAIR[0]: [1, 2, 2, 3], PAIR[1]: [1, 1, 2, 2], "score": [0.9, 0.8, 0.7, 0.6]})
     assert tuples(best_one_to_one(spark.createDataFrame(scored))) == [(1, 1, 0.9), (2, 2, 0.7)]
