@@ -14,7 +14,7 @@ from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,7 @@ from feedwarden.llm.arrays import binary_array, raw_bytes
 
 CACHE_ENTRIES = 500_000
 CACHED_BYTES = 64
-ENCODED_AT_ONCE = 8192
+ENCODED_AT_ONCE = 512
 
 # SentencePiece's sign for a space.
 SPACE_SIGN = "▁"
@@ -98,9 +98,23 @@ class TokenizersEncoder(Encoder):
             token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in parts["added_tokens"]
         )
         super().__init__(plain_splitter and parts["normalizer"] is None and not spanning)
+        # A byte-level token is spelled with one character per byte, and an added one as it stands in the text.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
     def encode(self, pretokens: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(pretoken, add_special_tokens=False).ids for pretoken in pretokens]
+        """A call costs more than a word, so the pre-tokens that could follow each other go in as one text."""
+        fit_in_line = [self._cuttable and text[0] in " \n" and text[-1] not in BLANKS for text in pretokens]
+        line = list(compress(pretokens, fit_in_line))
+        ids = self._ids("".join(line))
+        byte_ends = np.cumsum([len(text.encode()) for text in line])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_ends, side="right").tolist()
+        cut_apart = (ids[start:end] for start, end in pairwise([0, *ends]))
+        return [next(cut_apart) if fits else self._ids(text) for text, fits in zip(pretokens, fit_in_line)]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 class SentencePieceEncoder(Encoder):
