@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "one",
     "  two  words \n",
     "\nfirst\n\n\nthird \n last\r\n",
-    "no break  spaces\u0085 　\nand\x1f \x1c\n separators  here",
-    "É é İ ß 漢字 😀😀 é \x00 ﻿ �",
+    "no\u00a0break\u2003 spaces\u0085 \u3000\nand\x1f \x1c\n separators\u2028 here",
+    "É é İ ß 漢字 😀😀 é \x00 \ufeff �",
     "it's  we'll\t'd 12345 3.14 <s> </s> <unk> <|endoftext|> a<|endoftext|>b  <|endoftext|>\n",
     "▁ a▁b ▁▁ c▁ \n▁",
     "# * $ % & | < > #*$",

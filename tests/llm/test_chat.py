@@ -19,7 +19,8 @@ FORGED = st.lists(st.sampled_from([*CHATML.control_strings, "<", "\\", "|im_end|
 
 
 def conversations(spark, rows):
-    table = pa.Table.from_pylist([dict(zip(TURNS.names, row)) for row in random.Random(1).sample(rows, len(rows))], TURNS)
+    shuffled = random.Random(1).sample(rows, len(rows))
+    table = pa.Table.from_pylist([dict(zip(TURNS.names, row)) for row in shuffled], TURNS)
     return with_clashing_columns(spark.createDataFrame(table).repartition(3))
 
 

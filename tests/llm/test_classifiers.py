@@ -4,7 +4,6 @@ import random
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from feedwarden.llm.language import Fusion, fit_languages, identify_languages, page_evidence
 from feedwarden.llm.quality_model import fit_quality, score_quality

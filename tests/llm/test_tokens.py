@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.samples import tuples
 
 VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json")
-FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0 　▁aZ1.;{é漢😀'", " ", "  ", "the", "'s", "<|endoftext|>", "<s>", "à"]
+FRAGMENTS = [*" \n\r\t\x0b\x1c\x85\xa0\u2003\u3000▁aZ1.;{é漢😀'", " ", "  ", "the", "'s", "<|endoftext|>", "<s>", "à"]
 
 
 def library_encoder(file):
