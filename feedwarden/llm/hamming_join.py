@@ -40,8 +40,8 @@ def shared_buckets(signed: DataFrame, index: HammingIndex, scratch: Scratch) ->
     postings = postings.withColumn("slice", F.pmod(F.xxhash64("member"), "slices").cast("int"))
 
     def drop_lone_members(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sizes = np.diff(group_bounds(batch, ["group", "slice"]))
-        crowd = np.repeat(sizes, sizes) * batch["slices"].to_numpy()
+        sizes, slices = np.diff(group_bounds(batch, ["group", "slice"])), batch["slices"].to_numpy().astype(np.int64)
+        crowd = np.where(slices > 1, slices * SLICE_ROWS, np.repeat(sizes, sizes))
         yield batch.append_column("crowd", pa.array(crowd)).filter(pa.array(crowd > 1))
 
     schema = "group long, member long, slices int, slice int, crowd long"

@@ -4,9 +4,11 @@
 2. Signatures meet under the keys of the multi-index. Only documents that share a key go further, with their texts.
 3. Each of them is tried against its pivot, the most central document of its buckets. That connects most of a large
    group of copies with one comparison each.
-4. The Hamming join finds all remaining close pairs, leaving out those that hang on the same pivot. They are confirmed
+4. Documents with too many shingles of their own to link with anybody leave the crowded buckets. That clears the
+   buckets of a common passage, and the fringe of a group of copies.
+5. The Hamming join finds all remaining close pairs, leaving out those that hang on the same pivot. They are confirmed
    in blocks, to which a text is sent once however many pairs it is in.
-5. The links are joined into components.
+6. The links are joined into components.
 """
 
 from __future__ import annotations
@@ -18,21 +20,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.arrays import binary_array, bounds_of, run_bounds
+from feedwarden.llm.arrays import binary_array, bounds_of, owners_of, run_bounds
 from feedwarden.llm.hamming_join import close_pairs, shared_buckets
 from feedwarden.llm.signatures import HammingIndex, set_fingerprints, shingle_sets
 from feedwarden.llm.tasks import map_groups, text_slices
 from feedwarden.operators.components import as_stars
-from feedwarden.operators.skew import by_measured_size, join_lookup
+from feedwarden.operators.skew import by_measured_size, join_lookup, with_group_facts
 from feedwarden.sources.workspace import Scratch, stage
 
 # Documents with one pivot are cut into cells of about so many bytes and documents at most. A block is two cells.
 CELL_BYTES = 2 * 1024 * 1024
 CELL_DOCUMENTS = 256
 
+IS_CROWDED = "slices > 1 OR crowd > 32"
+
 SKETCHES = "doc_id long, text_hash long, n_bytes int, n_shingles long, fingerprint binary, signature binary"
 
 
@@ -126,16 +130,19 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One `member` for each non-empty shingle set: the lowest id among its `documents`."""
     of_member = (F.min_by(name, "doc_id").alias(name) for name in ("text_hash", "n_bytes", "n_rows"))
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "signature")
+    sets = sketches.where("n_shingles > 0").groupBy("fingerprint", "signature", "n_shingles")
     return sets.agg(F.min("doc_id").alias("member"), F.count("*").alias("documents"), *of_member)
 
 
 def _links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Enough confirmed `(member, linked)` pairs to connect all that similar pairs connect."""
     buckets = shared_buckets(distinct_sets, similarity.index, scratch)
-    suspects = scratch.stage(_pivots(buckets).join(distinct_sets.drop("fingerprint"), "member"))
+    standing = F.sum("crowd").alias("neighbours"), F.bool_or(F.expr(IS_CROWDED)).alias("in_crowd")
+    suspects = scratch.stage(buckets.groupBy("member").agg(*standing).join(distinct_sets.drop("fingerprint"), "member"))
     texts = scratch.stage(_one_row_each(docs, suspects.withColumnRenamed("member", "doc_id")).toDF("member", "text"))
-    suspects = _with_cells(suspects, scratch)
+    own = scratch.stage(_own_shingles(suspects.where("in_crowd"), texts, similarity))
+    suspects = suspects.join(own, "member", "left").fillna({"own": 0})
+    suspects = _with_cells(scratch.stage(suspects.join(_pivots(buckets, suspects), "member")), scratch)
 
     followers = suspects.where("member != pivot")
     pivot_pairs = followers.select("cell", F.array("pivot"), F.array("member")).toDF("block", "lefts", "rights")
@@ -144,23 +151,55 @@ def _links(docs: DataFrame, distinct_sets: DataFrame, similarity: Similarity, sc
     labelled = suspects.join(at_pivot, "member", "left").withColumn("label", F.coalesce("label", "member"))
 
     labelled = scratch.stage(labelled.select("member", "signature", "label", "cell"))
-    other_pairs = scratch.stage(close_pairs(buckets, labelled, similarity.index, scratch))
+    contenders = buckets.where(~F.expr(IS_CROWDED)).select("group", "member")
+    contenders = contenders.union(_contenders_in_crowds(buckets, suspects, similarity.percent, scratch))
+    other_pairs = close_pairs(contenders, labelled, similarity.index, scratch)
     return first_links.union(scratch.stage(_confirm(other_pairs, texts, similarity, scratch)))
 
 
-def _pivots(buckets: DataFrame) -> DataFrame:
-    """`(member, pivot)`: a bucket votes for its member with the most neighbours, and members follow the votes."""
-    neighbours = F.sum("crowd").over(Window.partitionBy("member"))
+def _own_shingles(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(member, own)`: how many shingles of a document no other one in the `crowd` has."""
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, part in text_slices(batch["text"]):
+                shingles, bounds = shingle_sets(part, similarity.shingle_words)
+                distinct, first, holders = np.unique(shingles.view(np.int64), return_index=True, return_counts=True)
+                holder = batch["member"][place].take(owners_of(bounds)[first])
+                yield pa.record_batch({"shingle": distinct, "member": holder, "holders": holders})
+
+    texts = texts.join(by_measured_size(crowd.select("member"), crowd.count(), row_bytes=32), "member", "semi")
+    shingles = texts.mapInArrow(count_holders, "shingle long, member long, holders long").groupBy("shingle")
+    own = shingles.agg(F.sum("holders").alias("holders"), F.min("member").alias("member")).where("holders = 1")
+    return own.groupBy("member").agg(F.count("*").alias("own"))
+
+
+def _pivots(buckets: DataFrame, suspects: DataFrame) -> DataFrame:
+    """`(member, pivot)`: the leader of most of a member's buckets, by most neighbours and then fewest own shingles."""
+    claims = suspects.select("member", F.struct("neighbours", -F.col("own"), "member").alias("claim"))
     leaders = (
-        buckets.withColumn("neighbours", neighbours)
+        buckets.join(claims, "member")
         .groupBy("group", "slices")
-        .agg(F.max(F.struct("neighbours", "member")).alias("leader"))
+        .agg(F.max("claim").alias("leader"))
         .select("group", "leader", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
     )
     votes = buckets.join(leaders, ["group", "slice"]).repartition("member").groupBy("member", "leader").count()
     return votes.groupBy("member").agg(F.max(F.struct("count", "leader"))["leader"]["member"].alias("pivot"))
 
 
+def _contenders_in_crowds(buckets: DataFrame, suspects: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The `(group, member)` of crowded buckets, less the members that provably link with nobody there.
+
+    A member's own shingles are in no intersection. At best it has all others in common with the bucket's smallest set.
+    """
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("own")
+    sizes = suspects.where(F.col("in_crowd") & (100 * shared >= percent * size)).select("member", "n_shingles", "own")
+    members = buckets.where(IS_CROWDED).select("group", "member").join(sizes, "member")
+    members = with_group_facts(members, ["group"], [F.min(size).alias("smallest")], how="inner", identity=["member"])
+    least_union = size + F.col("smallest") - shared
+    return scratch.stage(members.where(100 * shared >= percent * least_union).select("group", "member"))
+
+
 def _with_cells(suspects: DataFrame, scratch: Scratch) -> DataFrame:
     """Add a `cell` of bounded size that keeps the documents around one pivot together."""
     load = F.sum(F.greatest(F.col("n_bytes") / CELL_BYTES, F.lit(1 / CELL_DOCUMENTS)))
@@ -170,9 +209,14 @@ def _with_cells(suspects: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Bring each block's pair lists and texts together, and give `(member, linked)` for a right and its left."""
+    """Bring each block's pairs and texts together, and give `(member, linked)` for a right and its left.
+
+    A block's lists are joined into one first, which the size of its two cells bounds.
+    """
+    lists = F.collect_list(F.struct("lefts", "rights"))
+    sides = (F.flatten(lists[side]).alias(side) for side in ("lefts", "rights"))
+    pairs = scratch.stage(pairs.groupBy("block").agg(*sides))
     needed = pairs.select("block", F.explode(F.array_union("lefts", "rights")).alias("member"))
-    needed = scratch.stage(needed.distinct())
     sent = texts.join(by_measured_size(needed, needed.count(), row_bytes=64), "member")
     blocks = sent.unionByName(pairs, allowMissingColumns=True)
     return map_groups(blocks, ["block"], lambda batch: _confirm_blocks(batch, similarity), "member long, linked long")

@@ -50,6 +50,8 @@ def texts():
         *[prose("copied", 30)] * 150,
         *(edited(original, 1 + seed % 5, seed) for seed in range(250)),
         original,
+        *(edited(original, 6, seed // 2) + " twin" * (seed % 2) for seed in range(2000, 2010)),
+        *(" ".join(edited(original, 3, 7).split()[:words]) for words in (150, 175)),
         *chain,
         *(f"{passage} {prose(seed, 5 + seed % 30)}" for seed in range(80)),
         *(prose(seed, 40) for seed in range(50)),
@@ -70,6 +72,21 @@ def test_slicing_crowded_buckets_and_cells_changes_nothing(spark, texts, no_broa
     assert tuples(found, "doc_id", "n_shingles", "component_id", "kept") == groups_by_all_pairs(texts, 80)
 
 
+def test_a_large_loose_crowd_leaves_few_pairs_to_confirm(spark, monkeypatch):
+    listed = []
+
+    def counting_pairs(*arguments):
+        pairs = close_pairs(*arguments)
+        listed.extend(len(row.lefts) for row in pairs.collect())
+        return pairs
+
+    monkeypatch.setattr("feedwarden.llm.near_duplicates.close_pairs", counting_pairs)
+    original = prose("crowd", 200)
+    texts = [original, *(edited(original, 1 + seed % 8, seed) for seed in range(8000))]
+    found = find_near_duplicates(documents(spark, texts), Similarity(percent=85))
+    assert 3000 < found.where("component_id = 0").count() < 5000 and sum(listed) < len(texts)
+
+
 def test_the_threshold_is_exact_and_whole_texts_count(spark):
     def numbered(mark, shingles):
         return " ".join(f"{mark}{place}" for place in range(shingles + 4))
