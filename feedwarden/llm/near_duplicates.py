@@ -88,19 +88,27 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row for each document that `find_near_duplicates` keeps, with all of its columns."""
-    kept = find_near_duplicates(docs, similarity).where("kept")
+    verdicts = find_near_duplicates(docs, similarity)
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.struct("*").alias("row"))
-    return _one_row_each(rows, kept).select("row.*")
+    staying = _by_id(rows.where("doc_id IS NOT NULL"), verdicts.where("NOT kept OR n_rows > 1"), "anti")
+    return _with_one_of_repeated(staying, rows, verdicts.where("kept")).select("row.*")
 
 
 def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def _by_id(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    return docs.join(by_measured_size(stored.select("doc_id"), stored.count(), row_bytes=32), "doc_id", how)
+
+
 def _one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The row that stands for each wanted document. Only rows with a repeated id are compared with each other."""
-    single, repeated = wanted.where("n_rows = 1").select("doc_id"), wanted.where("n_rows > 1")
-    rows = docs.join(by_measured_size(single, single.count(), row_bytes=32), "doc_id", "semi")
+    return _with_one_of_repeated(_by_id(docs, wanted.where("n_rows = 1"), "semi"), docs, wanted)
+
+
+def _with_one_of_repeated(rows: DataFrame, docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the row that stands for each wanted document whose id repeats. No other rows are compared with each other."""
+    repeated = wanted.where("n_rows > 1")
     if not (count := repeated.count()):
         return rows
     chosen = by_measured_size(repeated.select("doc_id", "text_hash"), count, row_bytes=64)
