@@ -63,6 +63,12 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _WORDS_SQL = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_SHINGLES_SQL = """(
+    SELECT doc_id, start,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
+    QUALIFY start <= greatest(n - 5, 0))"""
 
 REPETITION_COUNTS_SQL = f"""
     WITH docs AS (
@@ -70,8 +76,7 @@ REPETITION_COUNTS_SQL = f"""
             [line FOR line IN split(coalesce(text, ''), chr(10)) IF len({_WORDS_SQL.format("line")}) > 0] AS lines
         FROM documents),
     windows AS (
-        SELECT doc_id, start FROM docs, unnest(range(1, len(words) - 3)) AS t(start)
-        QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 4]) > 1),
+        SELECT doc_id, start FROM {_SHINGLES_SQL} QUALIFY count(*) OVER (PARTITION BY doc_id, shingle) > 1),
     repeats AS (SELECT doc_id, count(DISTINCT start + step) AS n FROM windows, range(5) AS t(step) GROUP BY 1)
     SELECT doc_id, len(words) AS n_words, length(coalesce(array_to_string(words, ''), '')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -89,9 +94,7 @@ _LOWER_CASE_SQL = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_l
 
 TEXT_DUPLICATES_SQL = f"""
     WITH RECURSIVE docs AS (SELECT doc_id, {_WORDS_SQL.format(_LOWER_CASE_SQL)} AS words FROM documents),
-    shingles AS MATERIALIZED (
-        SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-        FROM docs, unnest(range(1, greatest(len(words) - 3, 2))) AS t(start) WHERE len(words) > 0),
+    shingles AS MATERIALIZED (SELECT DISTINCT doc_id, shingle FROM {_SHINGLES_SQL}),
     sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
     links AS MATERIALIZED (
         SELECT a, b

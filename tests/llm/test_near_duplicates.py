@@ -108,6 +108,14 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_pairs_at_the_threshold_leave_the_radius_as_rarely_as_promised():
+    index = HammingIndex.for_similarity(0.85, symbols=144, bits=8, miss_rate=0.01)
+    unions = np.random.default_rng(1).integers(0, 2**64, (20_000, 200), np.uint64)
+    left, right = (index.sign(sets.ravel(), np.arange(20_001) * 185) for sets in (unions[:, 15:], unions[:, :185]))
+    distances = (left != right).sum(axis=1)
+    assert distances.var() == pytest.approx(144 * 0.15 * 0.85, rel=0.05) and (distances > index.radius).mean() <= 0.012
+
+
 def test_the_hamming_join_gives_every_pair_within_the_radius_once(spark, small_batches, monkeypatch):
     monkeypatch.setattr("feedwarden.llm.hamming_join.SLICE_ROWS", 8)
     monkeypatch.setattr("feedwarden.llm.hamming_join.LOAD_SAMPLING", 2)
