@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,18 +14,25 @@ from feedwarden.operators.conform import clean_column_names
 from feedwarden.sources.csv_release import write_release
 from feedwarden.sources.storage import Storage, strict_json
 
+log = logging.getLogger(__name__)
+
 SUMMARY_FILE = "_RELEASE.json"
 
 
 def prepare_release(export: DataFrame, contract: Contract, folder: str, decimal_ids: Sequence[str] = ()) -> int:
     """Write the contract's columns under their source headers. The number of rows is noted beside them and returned.
 
-    Values are neither trimmed nor typed. Only the `decimal_ids` columns are repaired, by dropping their `.0`.
+    Values are neither trimmed nor typed. Only the `decimal_ids` columns are repaired, by dropping their `.0`. If any
+    holds a line break, the note says `multiline`, which the contract that reads the release then has to permit.
     """
     texts = {field: F.col(field.header) for field in contract.public_fields}
     repaired = {field: strip_float_suffix(text) for field, text in texts.items() if field.name in decimal_ids}
     release = clean_column_names(export).select(*(text.alias(f.source) for f, text in (texts | repaired).items()))
     write_release(release, folder)
-    rows = export.count()
-    Storage(export.sparkSession, folder).write_text(f"{folder}/{SUMMARY_FILE}", strict_json({"rows": rows}))
+    has_break = F.concat_ws("", *texts.values()).contains("\n")
+    rows, multiline = clean_column_names(export).agg(F.count("*"), F.bool_or(has_break)).first()
+    if multiline and not contract.spellings.multiline:
+        log.warning("values in %s hold line breaks: set `multiline` in the contract that reads it", folder)
+    summary = {"rows": rows} | ({"multiline": True} if multiline else {})
+    Storage(export.sparkSession, folder).write_text(f"{folder}/{SUMMARY_FILE}", strict_json(summary))
     return rows

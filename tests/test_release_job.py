@@ -10,7 +10,7 @@ import pytest
 from feedwarden import cli
 from feedwarden.contracts import LOANS, RETAIL, Comparison, Contract, ContractError, Field, Rule
 from feedwarden.plans import release
-from feedwarden.plans.export import prepare_release
+from feedwarden.plans.export import SUMMARY_FILE, prepare_release
 from feedwarden.plans.release import ReleaseRefused, validate_release
 from feedwarden.plans.split import PAGE_FILE, POINTER_FILE, REPORT_FILE, SplitTables
 from feedwarden.queries.releases import publish_quality_report
@@ -132,7 +132,8 @@ def test_a_line_break_in_a_name_never_gets_personal_text_published(spark, tmp_pa
 def test_a_prepared_export_validates_row_for_row(spark, tmp_path):
     texts = ["TWO\nLINES", 'A "B",\r\nC', "PLAIN"]
     prepare_release(raw(spark, [line(description=text) for text in texts], RETAIL), RETAIL, f"{tmp_path}/in")
-    contract = replace(RETAIL, spellings=replace(RETAIL.spellings, multiline=True))
+    noted = json.loads((tmp_path / "in" / SUMMARY_FILE).read_text())
+    contract = replace(RETAIL, spellings=replace(RETAIL.spellings, multiline=noted["multiline"]))
     rows = validate_release(spark, contract, f"{tmp_path}/in", f"{tmp_path}/out").rows
     assert [row[0] for row in tuples(rows, "description")] == sorted(texts)
 
