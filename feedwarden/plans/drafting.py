@@ -23,7 +23,7 @@ MAX_KEY_FIELDS = 7
 KEY_CANDIDATES = 14
 
 
-def survey_columns(releases: Sequence[DataFrame], spellings: Spellings, personal: Collection[str] = ()) -> DataFrame:
+def profile_columns(releases: Sequence[DataFrame], spellings: Spellings, personal: Collection[str] = ()) -> DataFrame:
     """What the pooled releases suggest for each text column. The `personal` ones are not read.
 
     A column is `required` if every release has it. Its `missing_severity` is an error if it is blank in at most 0.1%
@@ -31,7 +31,7 @@ def survey_columns(releases: Sequence[DataFrame], spellings: Spellings, personal
     """
     texts = [[name for name, kind in raw.dtypes if kind == "string" and name not in personal] for raw in releases]
     columns = list(dict.fromkeys(name for names in texts for name in names))
-    with Scratch(releases[0].sparkSession, "survey") as scratch:
+    with Scratch(releases[0].sparkSession, "profile") as scratch:
         counts = scratch.stage(value_counts(*(raw.select(*names) for raw, names in zip(releases, texts))))
         types = scratch.stage(propose_types(counts, columns, spellings))
         counts = counts.withColumnRenamed("column_name", "source_name")
@@ -46,7 +46,7 @@ def survey_columns(releases: Sequence[DataFrame], spellings: Spellings, personal
         rows, blank = F.col("rows"), F.col("rows") - F.col("filled")
         few = (F.size("common") <= MAX_LISTED_VALUES) & (F.col("covered") * 100 >= F.col("filled") * 99)
         severity = F.when(blank * 1000 <= rows, "error").when(blank * 20 <= rows, "warning").otherwise("info")
-        survey = types.join(spread, "source_name", "left").select(
+        profile = types.join(spread, "source_name", "left").select(
             "source_name",
             F.col("source_name").isin(*set(columns).intersection(*texts)).alias("required"),
             "proposed_type",
@@ -54,14 +54,14 @@ def survey_columns(releases: Sequence[DataFrame], spellings: Spellings, personal
             severity.alias("missing_severity"),
             F.coalesce("chance_equal", F.lit(1.0)).alias("chance_equal"),
         )
-        return stage(survey, "survey")
+        return stage(profile, "profile")
 
 
 def draft_contract(
-    dataset: str, previous: DataFrame, current: DataFrame, survey: DataFrame, spellings: Spellings
+    dataset: str, previous: DataFrame, current: DataFrame, profile: DataFrame, spellings: Spellings
 ) -> Contract:
-    """The contract that a `survey_columns` suggests, with a key searched for. Unsurveyed text columns are personal."""
-    findings = {_column_name(row.source_name): row for row in survey.collect()}
+    """The contract that a `profile_columns` suggests, with a key searched for. Text columns it lacks are personal."""
+    findings = {_column_name(row.source_name): row for row in profile.collect()}
     sources = dict.fromkeys(name for raw in (current, previous) for name, kind in raw.dtypes if kind == "string")
     fields = [_field(source, findings.get(_column_name(source))) for source in sources]
     public = [field for field in fields if not field.pii]

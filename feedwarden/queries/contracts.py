@@ -27,8 +27,8 @@ def draft_contract(spark: SparkSession, folder: str, store: str | None = None) -
     """Draft a contract from the two loan releases as if the feed were new, store it, and validate the later one."""
     previous, current = (inputs.table(spark, folder, f"loans_{side}") for side in SIDES)
     personal = [field.header for field in LOANS.fields if field.pii]
-    survey = drafting.survey_columns([previous, current], LOANS.spellings, personal)
-    draft = drafting.draft_contract("Drafted loans", previous, current, survey, LOANS.spellings)
+    profile = drafting.profile_columns([previous, current], LOANS.spellings, personal)
+    draft = drafting.draft_contract("Drafted loans", previous, current, profile, LOANS.spellings)
 
     drafts = VersionedFolder(spark, store or workspace_path(spark, "drafts"))
     with drafts.new_version() as version:
@@ -38,7 +38,7 @@ def draft_contract(spark: SparkSession, folder: str, store: str | None = None) -
 
     in_key = F.col("source_name").isin([field.source for field in loaded.fields if field.name in loaded.key])
     listed = F.array_join("allowed_values", "|")
-    return survey.drop("chance_equal").withColumns({"allowed_values": listed, "in_key": in_key})
+    return profile.drop("chance_equal").withColumns({"allowed_values": listed, "in_key": in_key})
 
 
 def run_user_contracts(spark: SparkSession, folder: str) -> DataFrame:

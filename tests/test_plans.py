@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from feedwarden.contracts import LOANS
+from feedwarden.operators.conform import conform_noting_fixes
 from feedwarden.operators.keys import add_key_count
 from feedwarden.operators.ordering import running_totals
+from feedwarden.plans.metrics import quality_metrics
 from feedwarden.queries import comparison, drift, profiles, rule_families, rules, values, verdicts
 from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows
-from tests.samples import tuples
+from tests.samples import loan, raw, tuples
 
 
 @pytest.fixture
@@ -61,6 +64,18 @@ def test_counting_failures_takes_one_scan_per_table_and_no_join(plan_of, query,
     assert len(re.findall("ReadSchema", plan)) == tables and "Join" not in plan
 
 
+def test_all_metrics_together_read_each_raw_row_once(spark):
+    rows_read, release = spark.sparkContext.accumulator(0), raw(spark, [loan()] * 3)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    noted = conform_noting_fixes(release.mapInArrow(counted, release.schema), LOANS)
+    assert quality_metrics(noted, noted, LOANS).collect() and rows_read.value == 6
+
+
 def test_only_the_columns_in_use_are_read(plan_of):
     read = re.findall("ReadSchema: (.*)", plan_of(rule_families.fiscal_year_failures))
     assert read == ["struct<row_id:bigint,approvaldate:string,approvalfy:string>"]

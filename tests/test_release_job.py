@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from feedwarden.plans.export import SUMMARY_FILE, prepare_release
 from feedwarden.plans.release import ReleaseRefused, validate_release
 from feedwarden.plans.split import PAGE_FILE, POINTER_FILE, REPORT_FILE, SplitTables
 from feedwarden.queries.releases import publish_quality_report
+from feedwarden.sources.storage import Storage
 from feedwarden.sources.workspace import shared_folder
 from tests.samples import FAULTLESS, csv_text, line, loan, raw, source_headers, tuples, write_file
 
@@ -154,6 +156,14 @@ def test_a_rerun_replaces_the_outputs_with_equal_ones_and_a_failed_one_with_noth
     assert tuples(SplitTables(spark, out).rows(), *run.rows.columns) == tuples(run.rows)
 
 
+def test_the_pointer_moves_on_also_where_a_plain_rename_never_replaces(spark, tmp_path):
+    storage, pointer = Storage(spark, str(tmp_path)), f"{tmp_path}/{POINTER_FILE}"
+    storage.point(pointer, "first")
+    storage._files = mock.Mock(wraps=storage._files, rename=lambda *_: False)
+    storage.point(pointer, "second")
+    assert storage.read_text(pointer) == "second"
+
+
 def test_a_rule_may_read_a_personal_column_without_publishing_it(spark, inbox, tmp_path):
     nosy = Rule("P1", "error", "validity", "borrower_name LIKE '%Bakery'", ["borrower_name"])
     checked = validate_release(spark, replace(LOANS, rules=[nosy]), f"{inbox}/q1.csv", str(tmp_path))
