@@ -12,8 +12,8 @@ import os
 import re
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, compress, pairwise
 from pathlib import Path
 
@@ -23,10 +23,11 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedwarden.llm.arrays import binary_array, raw_bytes
+from feedwarden.llm.arrays import binary_array, bounds_of, hash_strings, ranges, raw_bytes
+from feedwarden.llm.hash_table import ABSENT, HashTable
 
-CACHE_ENTRIES = 500_000
-CACHED_BYTES = 64
+CACHE_ENTRIES = 1 << 20
+CACHE_IDS_PER_ENTRY = 5
 ENCODED_AT_ONCE = 512
 
 # SentencePiece's sign for a space.
@@ -43,21 +44,55 @@ class PreTokens:
     bounds: np.ndarray
 
 
+class IdCache:
+    """The ids of pre-tokens by their hash, in about 50 MB of flat arrays. It starts afresh when it is full."""
+
+    def __init__(self) -> None:
+        self._ids = np.empty(CACHE_ENTRIES * CACHE_IDS_PER_ENTRY, np.uint32)
+        self._bounds = np.zeros(CACHE_ENTRIES + 1, np.int32)
+        self._table, self._entries = HashTable(CACHE_ENTRIES, np.int32), 0
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which of the hashes are known, the ids of those in a row, and how many each has."""
+        entries = self._table.lookup(hashes)
+        known = entries != ABSENT
+        starts = self._bounds[entries[known]]
+        lengths = self._bounds[entries[known] + 1] - starts
+        return known, self._ids[ranges(starts, lengths)], lengths
+
+    def keep(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        first, last, start = self._entries, self._entries + len(hashes), int(self._bounds[self._entries])
+        if last > CACHE_ENTRIES or start + len(ids) > len(self._ids):
+            self._table.clear()
+            self._entries = 0
+            return
+        self._table.insert(hashes, np.arange(first, last))
+        self._ids[start : start + len(ids)] = ids
+        self._bounds[first : last + 1], self._entries = start + bounds_of(lengths), last
+
+
 class Encoder(ABC):
     """Gives the ids that the tokenizer's own library gives, without begin or end tokens, truncation or padding."""
 
     def __init__(self, cuttable: bool):
         self._cuttable = cuttable
-        self._cache: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _cache(self) -> IdCache:
+        return IdCache()
 
     @abstractmethod
     def encode(self, pretokens: list[str]) -> list[list[int]]:
         """The ids of each pre-token, from the library."""
 
-    def each(self, pretokens: Iterable[bytes]) -> Iterator[list[int]]:
-        """The ids of each UTF-8 pre-token in turn, past the cache."""
-        for some in batched(pretokens, ENCODED_AT_ONCE):
-            yield from self.encode([pretoken.decode(errors="replace") for pretoken in some])
+    def fresh_ids(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of UTF-8 pre-tokens in a row, and how many each has, past the cache."""
+        ids, lengths = array("I"), array("q")
+        for some in batched(pretokens.to_numpy(zero_copy_only=False), ENCODED_AT_ONCE):
+            for encoded in self.encode([pretoken.decode(errors="replace") for pretoken in some]):
+                ids.fromlist(encoded)
+                lengths.append(len(encoded))
+        return np.asarray(ids), np.asarray(lengths)
 
     def cut(self, texts: pa.Array) -> PreTokens:
         data, text_bounds = raw_bytes(texts)
@@ -70,18 +105,16 @@ class Encoder(ABC):
         return PreTokens(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
     def cached_ids(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct pre-tokens and the bounds of each one's. The cache starts afresh when it is full."""
-        if len(self._cache) > CACHE_ENTRIES:
-            self._cache.clear()
-        keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, keys))
-        misses = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(misses, self.each(keys[place] for place in misses)):
-            found[place] = array("I", ids).tobytes()
-            if len(keys[place]) <= CACHED_BYTES:
-                self._cache[keys[place]] = found[place]
-        data, bounds = raw_bytes(pa.array(found, pa.large_binary()))
-        return data.view(np.uint32), bounds // 4
+        """The ids of distinct pre-tokens in a row, and the bounds of each one's."""
+        hashes, lengths = hash_strings(pretokens), np.empty(len(pretokens), np.int64)
+        known, known_ids, known_lengths = self._cache.find(hashes)
+        new_ids, new_lengths = self.fresh_ids(pretokens.filter(~known))
+        self._cache.keep(hashes[~known], new_ids, new_lengths)
+        lengths[known], lengths[~known] = known_lengths, new_lengths
+        from_cache = np.repeat(known, lengths)
+        ids = np.empty(len(from_cache), np.uint32)
+        ids[from_cache], ids[~from_cache] = known_ids, new_ids
+        return ids, bounds_of(lengths)
 
 
 class TokenizersEncoder(Encoder):

@@ -8,40 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from feedwarden.llm.arrays import hash_strings, run_sums
-from feedwarden.llm.encoders import CACHED_BYTES, Encoder
+from feedwarden.llm.encoders import Encoder
+from feedwarden.llm.hash_table import ABSENT, HashTable
 from feedwarden.llm.samples import SampleBound, sampled_texts
 from feedwarden.llm.tasks import Shared, map_texts
 
 FREQUENCY_SAMPLE = SampleBound(rows=5_000, text_bytes=12 * 1024 * 1024)
-ABSENT = -1
 
-
-class LengthTable:
-    """An open-addressing table from the 64-bit hash of a pre-token to its number of tokens, at nine bytes a slot."""
-
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray):
-        size = 1 << (2 * len(hashes)).bit_length()
-        self._hashes, self._lengths = np.zeros(size, np.uint64), np.full(size, ABSENT, np.int8)
-        slots = self._home_slots(hashes)
-        while len(slots):
-            _, first = np.unique(slots, return_index=True)
-            placed = first[self._lengths[slots[first]] == ABSENT]
-            self._hashes[slots[placed]], self._lengths[slots[placed]] = hashes[placed], lengths[placed]
-            hashes, lengths, slots = (np.delete(column, placed) for column in (hashes, lengths, (slots + 1) % size))
-
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of tokens for each hash, or `ABSENT`."""
-        lengths = np.full(len(hashes), ABSENT)
-        sought, slots = np.arange(len(hashes)), self._home_slots(hashes)
-        while len(sought):
-            hit = self._hashes[slots] == hashes[sought]
-            lengths[sought[hit]] = self._lengths[slots[hit]]
-            further = ~hit & (self._lengths[slots] != ABSENT)
-            sought, slots = sought[further], (slots[further] + 1) % len(self._hashes)
-        return lengths
-
-    def _home_slots(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % len(self._hashes)).astype(np.int64)
+# The longest pre-token in the table, so that one byte holds its number of tokens and a slot takes nine.
+TABLE_BYTES = 64
 
 
 def count_tokens(
@@ -62,16 +37,18 @@ def count_tokens(
     return docs.withColumn(output, map_texts(lambda texts: _count(texts, *shared.value), "text", "long"))
 
 
-def frequent_lengths(docs: DataFrame, encoder: Encoder, entries: int, sample: SampleBound) -> LengthTable:
+def frequent_lengths(docs: DataFrame, encoder: Encoder, entries: int, sample: SampleBound) -> HashTable:
     with sampled_texts(docs, sample) as drawn:
         pretokens = encoder.cut(drawn.select("text").toArrow()["text"].combine_chunks())
     by_frequency = np.argsort(-np.bincount(pretokens.codes), kind="stable")
-    short = pc.binary_length(pretokens.distinct).to_numpy() <= CACHED_BYTES
+    short = pc.binary_length(pretokens.distinct).to_numpy() <= TABLE_BYTES
     frequent = pretokens.distinct.take(by_frequency[short[by_frequency]][:entries])
-    return LengthTable(hash_strings(frequent), np.array([len(ids) for ids in encoder.each(frequent.to_pylist())]))
+    table = HashTable(len(frequent), np.int8)
+    table.insert(hash_strings(frequent), encoder.fresh_ids(frequent)[1])
+    return table
 
 
-def _count(texts: pa.Array, encoder: Encoder, table: LengthTable) -> pa.Array:
+def _count(texts: pa.Array, encoder: Encoder, table: HashTable) -> pa.Array:
     pretokens = encoder.cut(texts)
     lengths = table.lookup(hash_strings(pretokens.distinct))
     misses = np.flatnonzero(lengths == ABSENT)

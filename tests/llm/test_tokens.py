@@ -15,8 +15,9 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from feedwarden.llm.encoders import load_encoder
+from feedwarden.llm.hash_table import ABSENT, HashTable
 from feedwarden.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack_pieces
-from feedwarden.llm.token_counts import ABSENT, LengthTable, count_tokens
+from feedwarden.llm.token_counts import count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.samples import tuples
 
@@ -51,7 +52,8 @@ def test_the_usual_vocabularies_are_cut_into_words(file):
 
 def test_the_table_finds_hashes_that_crowd_one_slot():
     hashes = np.arange(40, dtype=np.uint64) << 32 | 127
-    table = LengthTable(hashes[:30], np.arange(30))
+    table = HashTable(30, np.int8)
+    table.insert(hashes[:30], np.arange(30))
     assert table.lookup(hashes).tolist() == [*range(30), *[ABSENT] * 10]
 
 
