@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -17,6 +19,16 @@ from pyspark.sql import functions as F
 from feedwarden.llm.arrays import run_bounds
 
 SLICE_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def suit_to_long_texts(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a megabyte at a time, unless its owner chose a size. No result changes.
+
+    By default a batch may hold 64 MB, of which the JVM and the worker each keep several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, "1m")
 
 
 class Shared:
@@ -29,6 +41,7 @@ class Shared:
     def value(self) -> Any:
         box = self._box.value
         if "value" not in box:
+            _return_free_memory()
             box["value"] = pickle.loads(box["pickled"])
         return box["value"]
 
@@ -39,6 +52,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
     sizes = pc.binary_length(texts).to_numpy()
     for start, end in pairwise(run_bounds(np.cumsum(sizes) // slice_bytes).tolist()):
         yield slice(start, end), texts[start:end]
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A worker serves many jobs, and its allocators would each keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def map_texts(measure: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:

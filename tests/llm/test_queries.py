@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from feedwarden.llm import queries
+from feedwarden.llm.tasks import BATCH_BYTES_SETTING
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, with_clashing_columns
 
@@ -88,3 +89,12 @@ def test_empty_tables_give_empty_results(spark, usual_folder, tmp_path):
         pq.write_table(pq.read_schema(f"{usual_folder}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
     for query in (corpus_pipeline.run, queries.languages, queries.quality_scores, queries.source_mix):
         assert query(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("chosen, used", [(None, "1m"), ("8m", "8m")])
+def test_the_pipeline_bounds_batches_unless_the_owner_did(spark, usual_folder, configure, chosen, used):
+    configure({BATCH_BYTES_SETTING: used})
+    if chosen is None:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    corpus_pipeline.pack(spark, documents(spark, ["text"]), usual_folder)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == used
