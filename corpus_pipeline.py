@@ -1,6 +1,7 @@
 """From raw documents to a packing plan for training: filter, deduplicate, mix and pack.
 
 Each stage takes the documents that the one before it kept. Its models are fitted on the tables of the data folder.
+Stages may be run on their own, so each makes sure that the session passes texts to Python in small batches.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from feedwarden.llm import queries
 from feedwarden.llm.language import identify_languages
 from feedwarden.llm.mixing import mix_sources, repeat_copies, repeating_weights, word_count
 from feedwarden.llm.near_duplicates import Similarity, drop_near_duplicates
+from feedwarden.llm.tasks import suit_to_long_texts
 from feedwarden.llm.toxicity import score_toxicity
 from feedwarden.sources.tables import read_table
 from feedwarden.sources.workspace import Scratch, stage
@@ -24,29 +26,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     In this stage and the next three, columns other than those of the documents table are dropped.
     """
+    suit_to_long_texts(spark)
     identified = identify_languages(docs, queries.language_model(spark, sf_dir), host="source")
     return identified.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Each row is judged by its text, null being empty."""
+    suit_to_long_texts(spark)
     scored = score_toxicity(docs, queries.toxicity_model(spark, sf_dir))
     return scored.where(F.col("score") < queries.TOXIC_FROM).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the lowest id in each group of near copies. Wordless texts stay, and rows without an id go."""
+    suit_to_long_texts(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), Similarity(percent=80, shingle_words=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often as the source weights call for: never, once or twice. Null is a source of its own."""
+    suit_to_long_texts(spark)
     weights = repeating_weights(docs, queries.SOURCE_WEIGHTS)
     return repeat_copies(mix_sources(docs, word_count("text"), weights, queries.MIX_BUDGET)).select(*DOCUMENT_COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row in training sequences, so a repeated document twice. Null text is empty."""
+    suit_to_long_texts(spark)
     return queries.packing_plan(docs)
 
 
