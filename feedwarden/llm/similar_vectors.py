@@ -1,10 +1,17 @@
-"""Near-duplicate embeddings: exact cosines within the leaves of a random-projection forest, joined into components."""
+"""Near-duplicate embeddings: compared within the leaves of a random-projection forest, verified, and joined.
+
+1. Equal vectors are reduced to the one with the lowest id, which is routed to its leaves in every tree.
+2. The leaves compare byte codes, with the threshold lowered by all that rounding can account for. That loses no link.
+3. A whole vector travels only to the leaves where it first met a possible partner. Its cosines are verified there.
+4. The links are counted and joined into components.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -16,8 +23,9 @@ from feedwarden.llm.arrays import bounds_of, list_array, owners_of, run_bounds,
 from feedwarden.llm.forest import Forest
 from feedwarden.llm.tasks import group_bounds, map_groups
 from feedwarden.llm.tiles import TILE, deal_into_tiles
+from feedwarden.llm.vector_codes import byte_codes, coded_directions
 from feedwarden.operators.components import as_stars
-from feedwarden.operators.skew import join_lookup, with_group_facts
+from feedwarden.operators.skew import by_measured_size, join_lookup, with_group_facts
 from feedwarden.sources.workspace import Scratch, stage
 
 ROWS_AT_ONCE = 256
@@ -77,27 +85,41 @@ def _links(distinct: DataFrame, search: VectorSearch, scratch: Scratch) -> DataF
     """`(member, links, linked)`: parts of each distinct vector's number of links, and a vector that it reaches."""
     count, longest = distinct.select(F.count("*"), F.max(F.size("vector"))).first()
     forest = Forest.sized_for(count, search.leaf_rows, search.cosine, search.recall, search.spill, search.seed)
-    routed = scratch.stage(distinct.select("member", "copies", "vector", _leaves(forest).alias("leaves")))
+    code = F.arrow_udf(byte_codes, "binary")("vector").alias("code")
+    routed = scratch.stage(distinct.select("member", "copies", "vector", code, _leaves(forest).alias("leaves")))
     balls = scratch.stage(_balls(routed, search, 8 * (longest or 0), scratch))
+    suspects = scratch.stage(_suspects(routed, balls, search, scratch))
+
+    count, most_leaves = suspects.select(F.count("*"), F.max(F.size("earlier_leaves"))).first()
+    suspects = by_measured_size(suspects, count, row_bytes=128 + 8 * (most_leaves or 0))
+    whole = routed.select("member", "copies", "vector").join(suspects, "member")
+    in_leaves = _map_tiles(whole, partial(_links_in_tile, cosine=search.cosine), "member long, links long, linked long")
+    in_balls = with_group_facts(balls, ["label"], [F.sum("copies").alias("size")], how="inner", identity=["member"])
+    return scratch.stage(in_leaves.union(in_balls.select("member", F.col("size") - F.col("copies"), "label")))
+
 
+def _suspects(routed: DataFrame, balls: DataFrame, search: VectorSearch, scratch: Scratch) -> DataFrame:
+    """The members of each `TILE` whose codes do not rule out a link there, with their `label` and `earlier_leaves`."""
     labelled = join_lookup(routed, balls.select("member", "label"), ["member"], "left", ["member"])
     members = labelled.select("*", F.posexplode("leaves").alias("place", "group")).select(
         "group",
         "member",
         F.coalesce("label", "member").alias("label"),
-        "copies",
-        "vector",
+        "code",
         F.slice("leaves", 1, F.col("place")).alias("earlier_leaves"),
     )
     tiles = deal_into_tiles(members, search.leaf_rows, scratch)
+    return _map_tiles(tiles, partial(_suspects_in_tile, cosine=search.cosine), tiles.drop("code").schema.simpleString())
+
 
-    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _map_tiles(tiles: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Call `work` with each tile: its lower slice and then its upper one, each by ascending `member`."""
+
+    def tile_by_tile(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for start, end in pairwise(group_bounds(batch, TILE)):
-            yield _links_in_tile(batch[start:end], search.cosine)
+            yield work(batch[start:end].sort_by([("upper", "ascending"), ("member", "ascending")]))
 
-    in_leaves = map_groups(tiles, TILE, compare, "member long, links long, linked long")
-    in_balls = with_group_facts(balls, ["label"], [F.sum("copies").alias("size")], how="inner", identity=["member"])
-    return scratch.stage(in_leaves.union(in_balls.select("member", F.col("size") - F.col("copies"), "label")))
+    return map_groups(tiles, TILE, tile_by_tile, schema)
 
 
 def _balls(routed: DataFrame, search: VectorSearch, vector_bytes: int, scratch: Scratch) -> DataFrame:
@@ -146,26 +168,18 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _links_in_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
-    """A pair may share many leaves. It counts in the first of them."""
-    tile = tile.sort_by([("upper", "ascending"), ("member", "ascending")])
-    members, labels, copies, upper = (tile[name].to_numpy() for name in ("member", "label", "copies", "upper"))
-    units, similar = _units(tile["vector"]), np.zeros((len(tile), len(tile)), bool)
-    one_slice, lower_rows = tile["low_slice"][0] == tile["high_slice"][0], np.count_nonzero(upper == 0)
-    steps = [slice(start, min(start + ROWS_AT_ONCE, lower_rows)) for start in range(0, lower_rows, ROWS_AT_ONCE)]
-    for rows in steps:
-        first = rows.start if one_slice else lower_rows
-        found = units[rows] @ units[first:].T >= cosine
-        similar[rows, first:] = np.triu(found, 1) if one_slice else found
-    involved = np.flatnonzero(similar.any(axis=0) | similar.any(axis=1))
-    for rows in _rows_sharing_a_value(tile["earlier_leaves"].take(involved)):
-        similar[np.ix_(involved[rows], involved[rows])] = False
+def _suspects_in_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
+    units, slack = coded_directions(tile["code"])
+    possible = _new_pairs(tile, units, cosine - slack - slack.max())
+    return tile.drop_columns("code").take(_paired_rows(possible))
 
+
+def _links_in_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
+    members, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
+    similar = _new_pairs(tile, _units(tile["vector"]), np.full(len(tile), cosine))
     links, reached = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for rows in steps:
+    for rows in _steps(len(tile)):
         left, right = np.divmod(np.flatnonzero(similar[rows]) + rows.start * len(tile), len(tile))
-        in_no_ball = labels[left] != labels[right]
-        left, right = left[in_no_ball], right[in_no_ball]
         np.add.at(links, np.concatenate((left, right)), copies[np.concatenate((right, left))])
         roots, lowest = spanning_links(reached[left], reached[right])
         reached[roots] = lowest
@@ -173,6 +187,31 @@ def _links_in_tile(tile: pa.RecordBatch, cosine: float) -> pa.RecordBatch:
     return pa.record_batch({"member": members, "links": links, "linked": members[reached]}).filter(pa.array(links > 0))
 
 
+def _new_pairs(tile: pa.RecordBatch, units: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Mark the tile's pairs whose cosine reaches the `least` of their first row, and which are counted nowhere else.
+
+    A pair in one ball is counted there. Any other may share many leaves, and counts in the first of them.
+    """
+    labels, lower_rows = tile["label"].to_numpy(), np.count_nonzero(tile["upper"].to_numpy() == 0)
+    one_slice, pairs = tile["low_slice"][0] == tile["high_slice"][0], np.zeros((len(tile), len(tile)), bool)
+    for rows in _steps(lower_rows):
+        first = rows.start if one_slice else lower_rows
+        found = (units[rows] @ units[first:].T >= least[rows, None]) & (labels[rows, None] != labels[first:])
+        pairs[rows, first:] = np.triu(found, 1) if one_slice else found
+    paired = _paired_rows(pairs)
+    for rows in _rows_sharing_a_value(tile["earlier_leaves"].take(paired)):
+        pairs[np.ix_(paired[rows], paired[rows])] = False
+    return pairs
+
+
+def _paired_rows(pairs: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
+
+
+def _steps(rows: int) -> Iterator[slice]:
+    return (slice(start, min(start + ROWS_AT_ONCE, rows)) for start in range(0, rows, ROWS_AT_ONCE))
+
+
 def _rows_sharing_a_value(lists: pa.Array) -> Iterator[np.ndarray]:
     """For each value that several of the lists hold, the numbers of those lists."""
     values = lists.flatten().to_numpy()

@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedwarden.llm import similar_vectors
 from feedwarden.llm.forest import Forest
 from feedwarden.llm.hamming_join import close_pairs, shared_buckets
 from feedwarden.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from feedwarden.llm.signatures import HammingIndex
 from feedwarden.llm.similar_vectors import VectorSearch, find_similar_vectors
 from feedwarden.llm.tiles import TILE, deal_into_tiles
+from feedwarden.llm.vector_codes import byte_codes, coded_directions
 from feedwarden.sources.workspace import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.samples import tuples
@@ -160,6 +162,35 @@ def test_links_between_vectors_equal_those_of_all_pairs(spark, request, small_ba
     assert tuples(found) == [(vec_id, degree[vec_id], low, vec_id == low) for vec_id, low in lowest.items()]
 
 
+@pytest.mark.parametrize("length", [1, 2, 64, 1536])
+def test_the_slack_of_byte_codes_covers_their_rounding(length):
+    rng = np.random.default_rng(length)
+    rounded_away = np.where(np.arange(length), rng.choice([-0.499, 0.499, 0.501], (50, 1)), 127)
+    vectors = np.concatenate((rng.normal(size=(100, length)), rng.standard_cauchy((100, length)), rounded_away))
+    vectors = np.concatenate((vectors, np.ones((1, length))))
+    exact = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    coded, slack = coded_directions(byte_codes(pa.array(list(vectors))))
+    assert (np.abs(coded @ coded.T - exact @ exact.T) <= slack[:, None] + slack).all()
+
+
+def test_only_possible_partners_are_verified_and_the_threshold_is_exact(spark, monkeypatch):
+    verified, find_suspects = [], similar_vectors._suspects
+
+    def noting_suspects(*arguments):
+        suspects = find_suspects(*arguments)
+        verified.extend(row.member for row in suspects.collect())
+        return suspects
+
+    monkeypatch.setattr(similar_vectors, "_suspects", noting_suspects)
+    rng, cosines = np.random.default_rng(5), [0.9 + 1e-12, 0.9 - 1e-12] * 50
+    planes = np.linalg.qr(rng.normal(size=(100, 64, 2))).Q
+    partners = [plane @ [cosine, (1 - cosine**2) ** 0.5] for plane, cosine in zip(planes, cosines)]
+    vectors = [*planes[:, :, 0], *partners, *rng.normal(size=(2000, 64))]
+    found = find_similar_vectors(embeddings(spark, vectors), VectorSearch(recall=1 - 1e-6, leaf_rows=256))
+    assert tuples(found.where("NOT kept")) == [(100 + first, 1, first, False) for first in range(0, 100, 2)]
+    assert sorted(verified) == list(range(200))
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0], [-1.0, -1.0], [1.0, 1.0]]
