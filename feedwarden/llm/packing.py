@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from feedwarden.llm.arrays import binary_array, bounds_of, ranges, run_sums
 from feedwarden.llm.encoders import Encoder
-from feedwarden.llm.tasks import Shared, text_slices
+from feedwarden.llm.tasks import Shared, text_slices, with_columns_from
+from feedwarden.operators.skew import join_lookup
 from feedwarden.sources.workspace import stage
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -46,7 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 32_768) ->
 
     Pieces are dealt at random into shards of about `shard_pieces`, each of which one task packs. All shards so have
     the same mix of lengths, and sharding costs about one partly filled sequence each. Equal lengths go by `doc_id` and
-    `piece`, so a rerun gives the same sequences.
+    `piece`, so a rerun gives the same sequences. The exception is a shard overfilled by rows with one null or repeated
+    id. Nothing tells those apart but where they are stored, so they are dealt again by that.
     """
     pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
@@ -58,7 +60,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 32_768) ->
         return shard.drop("sequence_id").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
 
     # Sequences are numbered from their shard's number upward, in steps of the number of shards.
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)))
+    dealt = _deal(pieces, shards, shard_pieces)
     return dealt.groupBy("sequence_id").applyInArrow(pack, StructType(list(dealt.schema)).add("offset", "long"))
 
 
@@ -123,6 +125,17 @@ class OpenBins:
             node //= 2
 
 
+def _deal(stored: DataFrame, shards: int, shard_pieces: int) -> DataFrame:
+    """Add the number of each stored piece's shard, as `sequence_id`. A retried task finds the same numbers."""
+    by_id = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias("shard")
+    place = stored.metadataColumn("_metadata")
+    by_place = F.pmod(F.xxhash64(place["file_name"], place["row_index"]), F.lit(shards))
+    overfull = stage(stored.groupBy(by_id).count().where(F.col("count") > 2 * shard_pieces), "overfull-shards")
+    rows = stored.select(F.struct("*").alias("row"), by_id, by_place.alias("other_shard"))
+    shard = F.when(F.isnull("count"), F.col("shard")).otherwise(F.col("other_shard"))
+    return with_columns_from(join_lookup(rows, overfull, ["shard"], "left", ["other_shard"]), {"sequence_id": shard})
+
+
 def _encode(texts: pa.Array, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text's followed by `end_id`, and how many each text has."""
     pretokens = encoder.cut(texts)

@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -111,3 +111,16 @@ def test_ties_fall_alike_and_repeated_and_unnamed_rows_are_packed_too(spark):
 
     assert packed(rows, 1) == packed(rows, 5) and len(packed(rows, 2)) == 32
     assert packed([], 1) == count_tokens(documents(spark, []), load_encoder(VOCABULARIES[0])).collect() == []
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_third_of_all_pieces_without_an_id_is_spread_over_the_shards(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    pieces = spark.range(6000).selectExpr(
+        "if(id < 2000, NULL, id) AS doc_id", "0 AS piece", "if(id < 2000, 6L, 1L) AS length", "id AS _metadata"
+    )
+    packed = pack_pieces(pieces, capacity=8, shard_pieces=300).collect()
+    assert sorted(row["_metadata"] for row in packed) == list(range(6000))
+    assert max(Counter(row.sequence_id % 20 for row in packed).values()) <= 600
+    assert len({row.sequence_id for row in packed}) <= 1.1 * 2000
