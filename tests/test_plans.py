@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold up on large tables."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from feedwarden.contracts import LOANS
 from feedwarden.operators.conform import conform_noting_fixes
 from feedwarden.operators.keys import add_key_count
 from feedwarden.operators.ordering import running_totals
+from feedwarden.operators.skew import join_lookup
 from feedwarden.plans.metrics import quality_metrics
 from feedwarden.queries import comparison, drift, profiles, rule_families, rules, values, verdicts
 from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows
@@ -105,6 +107,42 @@ def test_slices_that_are_still_too_large_are_split_further(spark, as_if_large, c
     assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
+def test_lines_are_shuffled_once_for_their_parent_and_their_key_count(spark, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr("feedwarden.operators.skew.BROADCAST_BYTES", -1)
+    lines = spark.range(600).selectExpr("id AS row_id", "id DIV 6 AS order_no", "id % 2 AS line_no", "hex(id) AS note")
+    orders = spark.range(90).selectExpr("id AS order_no", "'clean' AS parent")
+    counted = add_key_count(join_lookup(lines, orders, ["order_no"], "left"), ["order_no", "line_no"], wide=True)
+    counted.explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Exchange\nInput .*note#", capsys.readouterr().out, re.MULTILINE)) == 1
+    expected = [(i, "clean" if i < 540 else None, 3) for i in range(600)]
+    assert tuples(counted, "row_id", "parent", "key_count") == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1024, -1])
+def test_crowds_among_many_repeated_keys_are_joined_and_counted_exactly(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("feedwarden.operators.skew.BROADCAST_BYTES", broadcast_bytes)
+    rows, parents = _two_crowds_and_many_pairs(spark)
+    counted = add_key_count(join_lookup(rows, parents, ["key"], "left"), ["key"], wide=True)
+    found = counted.groupBy("key_count", F.col("parent") == F.col("key")).count()
+    expected = {(10_000, None, 10_000), (10_000, True, 10_000), (2, True, 4_000), (2, None, 6_000)}
+    assert set(map(tuple, found.collect())) == expected
+
+
+def test_crowds_among_many_repeated_keys_are_spread_over_all_tasks(spark, as_if_large, configure, monkeypatch):
+    monkeypatch.setattr("feedwarden.operators.skew.BROADCAST_BYTES", 1024)
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows, parents = _two_crowds_and_many_pairs(spark)
+    for result in (join_lookup(rows, parents, ["key"], "left"), add_key_count(rows, ["key"], wide=True)):
+        tasks = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
+        assert tasks.total() == 30_000 and max(tasks.values()) < 4_000
+
+
+def _two_crowds_and_many_pairs(spark):
+    key = "CASE WHEN id >= 20000 THEN id DIV 2 WHEN id >= 10000 THEN 7 END AS key"
+    parents = spark.range(12_000).selectExpr("int(id) AS key", "id AS parent")
+    return spark.range(30_000).selectExpr("id AS row_id", key), parents
+
+
 def test_a_session_gets_the_settings_for_wide_rows_only_on_request(spark, usual_folder, configure):
     configure(WIDE_ROW_SETTINGS)
     for key in WIDE_ROW_SETTINGS:
