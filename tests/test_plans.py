@@ -2,18 +2,22 @@
 
 import re
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import LOANS
 from feedwarden.operators.conform import conform_noting_fixes
+from feedwarden.operators.key_search import suggest_key
 from feedwarden.operators.keys import add_key_count
 from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import join_lookup
 from feedwarden.plans.metrics import quality_metrics
+from feedwarden.plans.release import validate_release
 from feedwarden.queries import comparison, drift, profiles, rule_families, rules, values, verdicts
-from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows
+from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows, wide_row_settings
 from tests.samples import loan, raw, tuples
 
 
@@ -154,6 +158,58 @@ def test_a_session_gets_the_settings_for_wide_rows_only_on_request(spark, usual_
     assert {key: spark.conf.get(key) for key in WIDE_ROW_SETTINGS} == WIDE_ROW_SETTINGS
 
 
+@pytest.fixture
+def plain_session(spark, configure):
+    configure(WIDE_ROW_SETTINGS)
+    for key in WIDE_ROW_SETTINGS:
+        spark.conf.unset(key)
+    return spark
+
+
+@pytest.fixture
+def tables_written(spark, monkeypatch):
+    """The columns and row count of each Parquet table that is written, and the method size limit in force then."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        write(writer, path)
+        table = spark.read.parquet(path)
+        written.append((table.columns, table.count(), spark.conf.get("spark.sql.codegen.hugeMethodLimit")))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return written
+
+
+def test_validation_runs_compilable_code_and_restores_the_session(plain_session, tables_written, tmp_path):
+    before = plain_session.conf.getAll
+    validate_release(plain_session, LOANS, raw(plain_session, [loan()]), str(tmp_path))
+    assert {limit for _, _, limit in tables_written} == {"8000"} and plain_session.conf.getAll == before
+
+
+def test_lent_settings_stay_until_the_last_block_ends_and_spare_the_owners(plain_session):
+    propagation, limit = WIDE_ROW_SETTINGS
+    conf = plain_session.conf
+    conf.set(propagation, "true")
+    with ExitStack() as first:
+        first.enter_context(wide_row_settings(plain_session))
+        with wide_row_settings(plain_session):
+            first.close()
+            assert (conf.get(propagation), conf.get(limit)) == ("true", "8000")
+    assert (conf.get(propagation, None), conf.get(limit, None)) == ("true", None)
+
+
+def test_the_key_search_sets_pairs_aside_after_every_step_that_pairs_most_rows(spark, tables_written):
+    rows = spark.range(100).selectExpr(
+        "id AS row_id",
+        "if(id < 70, id, NULL) AS a",
+        "if(id BETWEEN 70 AND 89, string(id), NULL) AS b",
+        "if(id BETWEEN 90 AND 96, double(id), NULL) AS c",
+        "if(id > 96, id, NULL) AS d",
+    )
+    assert tuples(suggest_key(rows, rows, list("abcd"))) == [(1, "a", 70), (2, "b", 90), (3, "c", 97), (4, "d", 100)]
+    assert [count for columns, count, _ in tables_written if "row_id" in columns] == [200, 60, 20, 6]
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, as_if_large):
     rows = spark.range(1, 201).selectExpr("id", "id AS n", "id > 150 AS late")
     expected = [(i, sum(range(151 if i > 150 else 1, i + 1)), 8775 if i > 150 else 11325) for i in range(1, 201)]
