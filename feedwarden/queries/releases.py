@@ -15,6 +15,7 @@ from feedwarden.contracts import FEEDS, LOANS, ORDER_LINES, RETAIL, WAREHOUSE, C
 from feedwarden.functions.measures import lookup
 from feedwarden.operators.conform import adopt_typed, conform, conform_noting_fixes
 from feedwarden.operators.matching import SIDES, stack
+from feedwarden.operators.plan_hints import compiled_apart
 from feedwarden.operators.routing import CLEAN, clean_rows, route
 from feedwarden.operators.rule_insights import failure_patterns
 from feedwarden.operators.rules import apply_rules, check_release, check_rules
@@ -26,7 +27,7 @@ from feedwarden.plans.release import ReleaseRefused, Validation, validate_releas
 from feedwarden.plans.split import POINTER_FILE, SplitTables
 from feedwarden.queries import inputs
 from feedwarden.queries import sql_parts as sql
-from feedwarden.session import run_together
+from feedwarden.session import run_together, wide_row_settings
 from feedwarden.sources.storage import literal_pattern
 from feedwarden.sources.tables import ORIGIN_COLUMNS, empty_table, with_origin
 from feedwarden.sources.workspace import stage, workspace_path
@@ -206,8 +207,8 @@ def publish_newest_release(spark: SparkSession, folder: str, store: str | None =
         validate_release(spark, LOANS, inputs.raw(spark, folder, "loans", side), out)
 
     def stop_after_the_clean_table() -> None:
-        with suppress(InterruptedError), SplitTables(spark, out).new_version() as version:
-            routed = route(check_release(inputs.typed(spark, folder, "loans"), LOANS), LOANS)
+        with wide_row_settings(spark), suppress(InterruptedError), SplitTables(spark, out).new_version() as version:
+            routed = route(check_release(compiled_apart(inputs.typed(spark, folder, "loans")), LOANS), LOANS)
             clean_rows(routed).write.parquet(f"{version.path}/rows/destination={CLEAN}")
             raise InterruptedError
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from contextlib import ExitStack
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import join_lookup
 from feedwarden.plans.metrics import quality_metrics
 from feedwarden.plans.release import validate_release
-from feedwarden.queries import comparison, drift, profiles, rule_families, rules, values, verdicts
+from feedwarden.queries import comparison, drift, profiles, releases, rule_families, rules, values, verdicts
 from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows, wide_row_settings
-from tests.samples import loan, raw, tuples
+from tests.samples import loan, raw, raw_table, tuples
 
 
 @pytest.fixture
@@ -186,6 +187,20 @@ def test_validation_runs_compilable_code_and_restores_the_session(plain_session,
     assert {limit for _, _, limit in tables_written} == {"8000"} and plain_session.conf.getAll == before
 
 
+def test_every_run_on_one_folder_writes_its_rows_in_compilable_code(plain_session, tables_written, tmp_path):
+    pq.write_table(raw_table([loan()]), tmp_path / "loans_previous.parquet")
+    pq.write_table(raw_table([loan()] * 2), tmp_path / "loans_current.parquet")
+    seen = releases.publish_newest_release(plain_session, str(tmp_path))
+    assert tuples(seen, "run_no", "clean_rows", "flagged_rows") == [(1, 1, 0), (2, 1, 0), (3, 2, 2)]
+    assert {limit for columns, _, limit in tables_written if "row_id" in columns} == {"8000"}
+
+
+def test_values_are_typed_and_their_repairs_noted_in_one_projection(spark, tmp_path, capsys):
+    pq.write_table(raw_table([loan()]), tmp_path / "loans.parquet")
+    conform_noting_fixes(spark.read.parquet(str(tmp_path)), LOANS).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) Project", capsys.readouterr().out, re.MULTILINE)) == 1
+
+
 def test_lent_settings_stay_until_the_last_block_ends_and_spare_the_owners(plain_session):
     propagation, limit = WIDE_ROW_SETTINGS
     conf = plain_session.conf
