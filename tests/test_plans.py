@@ -17,9 +17,10 @@ from feedwarden.operators.ordering import running_totals
 from feedwarden.operators.skew import join_lookup
 from feedwarden.plans.metrics import quality_metrics
 from feedwarden.plans.release import validate_release
+from feedwarden.plans.split import SplitTables
 from feedwarden.queries import comparison, drift, profiles, releases, rule_families, rules, values, verdicts
 from feedwarden.session import WIDE_ROW_SETTINGS, suit_to_wide_rows, wide_row_settings
-from tests.samples import loan, raw, raw_table, tuples
+from tests.samples import loan, raw, raw_table, tuples, typed
 
 
 @pytest.fixture
@@ -187,6 +188,12 @@ def test_validation_runs_compilable_code_and_restores_the_session(plain_session,
     assert {limit for _, _, limit in tables_written} == {"8000"} and plain_session.conf.getAll == before
 
 
+def test_publishing_runs_compilable_code_and_restores_the_session(plain_session, tables_written, tmp_path):
+    before = plain_session.conf.getAll
+    SplitTables(plain_session, str(tmp_path)).publish(typed(plain_session, [loan()]), LOANS)
+    assert {limit for _, _, limit in tables_written} == {"8000"} and plain_session.conf.getAll == before
+
+
 def test_every_run_on_one_folder_writes_its_rows_in_compilable_code(plain_session, tables_written, tmp_path):
     pq.write_table(raw_table([loan()]), tmp_path / "loans_previous.parquet")
     pq.write_table(raw_table([loan()] * 2), tmp_path / "loans_current.parquet")
