@@ -26,7 +26,7 @@ def _routed(spark: SparkSession, folder: str, feed: str, *also: str) -> DataFram
 
 def _published(spark: SparkSession, folder: str, feed: str, contract: Contract) -> SplitTables:
     tables = SplitTables(spark, workspace_path(spark, feed))
-    tables.publish(inputs.typed(spark, folder, feed), contract)
+    tables.publish(inputs.typed(spark, folder, feed), contract, mostly_unique=True)
     return tables
 
 
