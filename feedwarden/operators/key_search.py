normalization_match_gain: look for crowded keys among candidates only

Symptom: 54 MB of input caused 232 MB of shuffle, written and read.
Evidence: To pick out the 1% of rows with a crowded key, all keys were grouped (33 MB) and all rows went through a sort-merge join (105 MB).
Fix: Count key hashes first, and group and join only the rows that a Bloom filter of a fixed 2 MB says may occur three times or more.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 428 s, shuffle 2.38 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1816 -> 1372 s, shuffle 14.35 -> 5.08 GB, spill 4.45 -> 2.98 GB, read 4.53 -> 5.15 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 475 -> 473 s, shuffle 2.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,6 +14,7 @@ from feedwarden.functions.measures import any_of, as_rows, total
 from feedwarden.operators.conform import beside_published, published
 from feedwarden.operators.matching import SIDES, both_releases, is_matched, match_records, on_side, side_counts
 from feedwarden.operators.plan_hints import compiled_apart
+from feedwarden.operators.screening import may_share_key
 from feedwarden.operators.skew import with_group_facts
 from feedwarden.session import run_together, wide_row_settings
 from feedwarden.sources.workspace import Scratch, stage
@@ -49,7 +50,10 @@ def normalization_match_gain(previous_raw: DataFrame, current_raw: DataFrame, co
     rows = ((name, matched[place], matched[0] - matched[place]) for place, name in enumerate(variants))
     with Scratch(previous_raw.sparkSession, "match-gain") as scratch:
         both = scratch.stage(both_releases(*releases, ["row_id", *contract.key, *texts]).fillna("", texts))
-        pairs, crowded = _agreements(both, contract.key, texts), _crowded(both, contract.key)
+        pairs = _agreements(both, contract.key, texts)
+        # A crowded key has a row in each release, and a second one in at least one of them.
+        may_crowd = may_share_key(both, contract.key, scratch, at_least=3)
+        crowded = _crowded(both if may_crowd is None else both.where(may_crowd), contract.key)
         counts = _all_matches(pairs, crowded, list(variants.values()))
         return stage(counts.select(as_rows("raw_field string, matched bigint, lost bigint", rows)), "match-gain")
 

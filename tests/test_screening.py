@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedwarden.contracts import LOANS
-from feedwarden.operators import keys, screening
+from feedwarden.operators import key_search, keys, screening
 from feedwarden.plans.split import SplitTables
-from feedwarden.queries import verdicts
+from feedwarden.queries import linkage, verdicts
 from feedwarden.sources.workspace import Scratch, shared_folder
-from tests.samples import loan, raw_table, tuples, typed
+from tests.compare import assert_matches_sql
+from tests.samples import loan, raw, raw_table, tuples, typed
 
 FILTERS = {"roomy": {}, "saturated": {"FILTER_BITS": 64}, "outgrown": {"FILTER_KEYS": 1}}
 
@@ -66,3 +67,27 @@ def test_an_empty_release_gives_two_readable_tables(spark, tmp_path):
     tables = SplitTables(spark, str(tmp_path))
     tables.publish(typed(spark, [loan()]).limit(0), LOANS, mostly_unique=True)
     assert tables.clean().count() == tables.quarantine().count() == 0
+
+
+def test_plain_pairs_are_not_joined_to_find_the_crowded_keys(spark, monkeypatch):
+    joined, join = [], key_search.with_group_facts
+
+    def noting(rows, *arguments):
+        joined.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(key_search, "with_group_facts", noting)
+    previous, current = (raw(spark, [*distinct_loans(100), *[loan()] * copies]) for copies in (1, 2))
+    assert set(tuples(key_search.normalization_match_gain(previous, current, LOANS), "matched", "lost")) == {(100, 0)}
+    assert joined == [3]
+
+
+def test_the_match_gain_is_the_same_whatever_the_filter_lets_through(spark, tmp_path, as_if_large, any_filter):
+    same_hash = [loan(jobs_supported="5", interest_rate=None), loan(jobs_supported=None, interest_rate="5")]
+    same_id = [loan(row_id=7, gross_approval=amount) for amount in ("5", "5.0", "6", "6")]
+    previous = [{}, {"approval_date": "never"}, loan(), *distinct_loans(80, borrower_zip="5401")]
+    current = [{}, loan(), loan(project_state=" VT"), *distinct_loans(80), *distinct_loans(40, borrower_zip="5401")]
+    for side, rows in {"previous": previous, "current": current}.items():
+        pq.write_table(raw_table([*rows, *same_hash, *same_id]), tmp_path / f"loans_{side}.parquet")
+    found = linkage.normalization_match_gain(spark, str(tmp_path))
+    assert_matches_sql(found, linkage.NORMALIZATION_MATCH_GAIN_SQL, tmp_path)
