normalization_match_gain: do not shuffle texts that the key already spells

Symptom: Pairing the releases still shuffled 90 MB of the query's 105 MB, for 54 MB of input.
Evidence: Each row carried its key twice, typed and as published, also where the text is just how the typed value prints.
Fix: Such texts travel as null. Both rows of a pair have the same typed values, so they agree exactly as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 476 -> 428 s, shuffle 2.38 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1816 -> 1372 s, shuffle 14.35 -> 5.08 GB, spill 4.45 -> 2.98 GB, read 4.53 -> 5.15 GB, longest task 35 -> 35 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 475 -> 473 s, shuffle 2.37 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -50,7 +50,7 @@ def normalization_match_gain(previous_raw: DataFrame, current_raw: DataFrame, co
     rows = ((name, matched[place], matched[0] - matched[place]) for place, name in enumerate(variants))
     with Scratch(previous_raw.sparkSession, "match-gain") as scratch:
         both = scratch.stage(both_releases(*releases, ["row_id", *contract.key, *texts]).fillna("", texts))
-        pairs = _agreements(both, contract.key, texts)
+        pairs = _agreements(_without_plain_spellings(both, contract.key), contract.key, texts)
         # A crowded key has a row in each release, and a second one in at least one of them.
         may_crowd = may_share_key(both, contract.key, scratch, at_least=3)
         crowded = _crowded(both if may_crowd is None else both.where(may_crowd), contract.key)
@@ -96,6 +96,19 @@ def suggest_key(
     return spark.range(1, numPartitions=1).select(as_rows("step_no int, column_name string, matched bigint", steps))
 
 
+def _without_plain_spellings(both: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Make a published text null where it is just how its typed value prints, so that it need not be shuffled.
+
+    The texts must not be null already. Rows of one key have the same values, so they still agree exactly as before.
+    """
+
+    def other_spelling(name: str) -> Column:
+        text = F.col(published(name))
+        return F.when(text != F.coalesce(F.col(name).cast("string"), F.lit("")), text)
+
+    return both.withColumns({published(name): other_spelling(name) for name in key})
+
+
 def _matches_with_each(both: DataFrame, key: Sequence[str], others: Sequence[str]) -> list[int]:
     """For each of the other columns, how many records the key matches once that column is added to it.
 

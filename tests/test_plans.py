@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedwarden.contracts import LOANS
+from feedwarden.operators import key_search
 from feedwarden.operators.conform import conform_noting_fixes
 from feedwarden.operators.key_search import suggest_key
 from feedwarden.operators.keys import add_key_count
@@ -232,6 +233,18 @@ def test_the_key_search_sets_pairs_aside_after_every_step_that_pairs_most_rows(s
     assert [count for columns, count, _ in tables_written if "row_id" in columns] == [200, 60, 20, 6]
 
 
+def test_pairs_carry_only_the_texts_that_their_values_do_not_spell(spark, monkeypatch):
+    carried, match = [], key_search.match_records
+
+    def noting(previous, current, key, carry):
+        carried.extend(set(*tuples(side, *carry)) for side in (previous, current))
+        return match(previous, current, key, carry)
+
+    monkeypatch.setattr(key_search, "match_records", noting)
+    key_search.normalization_match_gain(raw(spark, [loan(borrower_zip="5401")]), raw(spark, [loan()]), LOANS)
+    assert carried == [{None, "5401"}, {None}]
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, as_if_large):
     rows = spark.range(1, 201).selectExpr("id", "id AS n", "id > 150 AS late")
     expected = [(i, sum(range(151 if i > 150 else 1, i + 1)), 8775 if i > 150 else 11325) for i in range(1, 201)]

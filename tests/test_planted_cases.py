@@ -211,6 +211,14 @@ def test_comparing_a_field_as_published_can_also_gain_matches(ask):
     assert tuples(found.where("lost <> 0")) == [("all", 2, -1), ("borrower_zip", 0, 1), ("gross_approval", 3, -2)]
 
 
+def test_a_pair_agrees_as_published_only_if_its_texts_are_the_same(ask):
+    same = [("5.0", "5.0"), ("5", "5"), (None, ""), ("n/a", "n/a"), ("1.0E7", "1.0E7")]
+    other = [("5.0", "5"), ("5", "05"), ("", "n/a"), (None, " "), ("-0.0", "0.0"), ("1.0E7", "10000000")]
+    previous, current = (loans("interest_rate", *texts) for texts in zip(*same, *other))
+    found = ask(linkage.normalization_match_gain, loans_previous=previous, loans_current=current)
+    assert tuples(found.where("lost <> 0")) == [("all", 5, 6), ("interest_rate", 5, 6)]
+
+
 DELIVERED = [
     ("a", "retail", "1", '\ufeff"Customer ID",Order,,customer-id,InvoiceDate\r\n,,,,2024-12-9\r\n\r\n"1,""",2\r\n  '),
     ("b", "retail", "1", "invoicedate,price\n2024-12-10 1:2:3,1,\n2025-02-30,1"),
